@@ -1,0 +1,37 @@
+"""Writing each row as a file with a name of its own, which Spark's file writers can't do."""
+
+from collections.abc import Iterator
+from urllib.parse import quote
+from uuid import uuid4
+
+import pyarrow as pa
+from pyarrow.fs import FileSystem
+from pyspark.sql import DataFrame
+
+from gleanhouse.sources.filesystem import Folder
+
+
+def write_text_files(files: DataFrame, folder: str) -> int:
+    """Write rows of ``(name, content)`` as UTF-8 files from the executors; returns their number.
+
+    The folder must be new or empty. A file gets its name only when it is complete, so a task
+    that is lost or runs twice leaves the same visible files.
+    """
+    target = Folder(files.sparkSession, folder)
+    if target.names():
+        raise FileExistsError(f"{folder} is not empty")
+    target.create()
+    # Hadoop's s3a scheme is s3 to Arrow.
+    uri = quote(target.location, safe="/:@").replace("s3a://", "s3://", 1)
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        filesystem, root = FileSystem.from_uri(uri)
+        draft = f"{root}/.draft-{uuid4().hex}"
+        for batch in batches:
+            for name, content in zip(batch["name"], batch["content"]):
+                with filesystem.open_output_stream(draft) as stream:
+                    stream.write(content.as_buffer())
+                filesystem.move(draft, f"{root}/{name.as_py()}")
+            yield batch.select(["name"])
+
+    return files.select("name", "content").mapInArrow(write, "name string").count()
