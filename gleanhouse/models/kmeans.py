@@ -1,0 +1,19 @@
+"""K-means that doesn't depend on one lucky start."""
+
+from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.sql import DataFrame
+
+from gleanhouse.session import side_by_side
+
+
+def best_kmeans(points: DataFrame, groups: int, starts: int = 3, **settings) -> KMeansModel:
+    """Fit ``features`` from several starts at once; keep the tightest fit with the most groups."""
+
+    def fit(seed: int) -> KMeansModel:
+        return KMeans(k=groups, seed=seed, **settings).fit(points)
+
+    def badness(model: KMeansModel) -> tuple[int, float]:
+        filled = sum(size > 0 for size in model.summary.clusterSizes)
+        return -filled, model.summary.trainingCost
+
+    return min(side_by_side(points.sparkSession, fit, range(starts)), key=badness)
