@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from gleanhouse.functions.urls import is_topic_url
 from gleanhouse.jobs.report import Report, report
-from gleanhouse.operators.quality import count_where
+from gleanhouse.operators.quality import totals
 from gleanhouse.plans import discovery
 from gleanhouse.plans.discovery import DUPLICATE_LIMIT, ListFlow
 from gleanhouse.plans.list_pages import link_rows
@@ -32,10 +32,10 @@ def enqueue_sweeps(
     rows = discovery.new_queue_rows(links, queue, flow.source_type, run_time)
     (added,) = store.commit(append(flow.queue, rows), progress={flow.name: run_time.isoformat()})
 
-    totals = judged.agg(F.sum(F.array_size("links") + F.col("skipped")), F.sum("ignored"))
-    reached, ignored = (total or 0 for total in totals.first())
+    sums = totals(judged, reached=F.array_size("links") + F.col("skipped"), ignored="ignored")
     saved = added.count()
-    return report(flow.name, added, saved=saved, skipped=reached - saved, ignored=ignored)
+    skipped = sums["reached"] - saved
+    return report(flow.name, added, saved=saved, skipped=skipped, ignored=sums["ignored"])
 
 
 def has_enqueued(store: TableStore, flow: ListFlow, run_time: datetime) -> bool:
@@ -49,12 +49,14 @@ def enqueue_backfill(store: TableStore, flow: ListFlow, run_time: datetime) -> R
     Returns the new queue rows with the place of their first sighting and their ``sightings``.
     """
     queue = store.read(flow.queue)
-    links = materialize(link_rows(flow.read_pages(store.read(LIST_CAPTURES))))
-    unknown = discovery.unknown_links(links, flow.known_links(queue))
+    links = link_rows(flow.read_pages(store.read(LIST_CAPTURES)))
+    seen = materialize(discovery.first_sightings(links, flow.identity))
+    unknown = discovery.unknown_links(seen, flow.known_links(queue))
     rows = discovery.new_queue_rows(unknown, queue, flow.source_type, run_time)
     (added,) = store.commit(append(flow.queue, rows))
-    saved = added.count()
-    return report(f"{flow.name}_backfill", rows, saved=saved, skipped=links.count() - saved)
+
+    listed, saved = totals(seen, links="sightings")["links"], added.count()
+    return report(f"{flow.name}_backfill", rows, saved=saved, skipped=listed - saved)
 
 
 def discover_topics(store: TableStore, run_time: datetime, forum: Forum = DEFAULT_FORUM) -> Report:
@@ -63,13 +65,14 @@ def discover_topics(store: TableStore, run_time: datetime, forum: Forum = DEFAUL
     Returns the new queue rows. Links that aren't this forum's topics count as ``invalid``.
     """
     queue = store.read(TOPIC_QUEUE)
-    candidates = materialize(discovery.topic_candidates(store.read(LIST_CAPTURES), forum))
+    candidates = discovery.topic_candidates(store.read(LIST_CAPTURES), forum)
+    seen = materialize(discovery.first_sightings(candidates, ["url"]))
     valid = is_topic_url(F.col("url"), forum.base_url)
-    known = queue.select(F.col("source_url").alias("url"))
-    unknown = discovery.unknown_links(candidates.where(valid), known)
+    unknown = discovery.unknown_links(seen.where(valid), queue.selectExpr("source_url AS url"))
     rows = discovery.new_queue_rows(unknown, queue, METADATA_FLOW, run_time)
     (added,) = store.commit(append(TOPIC_QUEUE, rows))
 
-    links, saved = count_where(candidates, valid=valid, invalid=~valid), added.count()
+    sightings, saved = F.col("sightings"), added.count()
+    links = totals(seen, valid=F.when(valid, sightings), invalid=F.when(~valid, sightings))
     skipped = links["valid"] - saved
     return report("discover_topics", added, saved=saved, skipped=skipped, invalid=links["invalid"])

@@ -14,7 +14,14 @@ from gleanhouse.operators.merge import delete_set_null
 from gleanhouse.operators.quality import count_where
 from gleanhouse.plans import queue
 from gleanhouse.plans.audit import stack_queues
-from gleanhouse.schemas import NEWS_MASTER, NEWS_QUEUE, TOPIC_MASTER, TOPIC_QUEUE, Table
+from gleanhouse.schemas import (
+    NEWS_MASTER,
+    NEWS_QUEUE,
+    PAGE_CAPTURES,
+    TOPIC_MASTER,
+    TOPIC_QUEUE,
+    Table,
+)
 from gleanhouse.sources.store import TableStore, replace, upsert
 
 
@@ -44,10 +51,12 @@ def claim_batches(
     return report("claim_batches", claimed, claimed=written.count())
 
 
-def record_reports(store: TableStore, reports: DataFrame, table: Table = NEWS_QUEUE) -> Report:
-    """Apply the fetchers' ``(seq_no, status, update_dt)`` reports. Returns the changed rows."""
-    (changed,) = store.commit(upsert(table, queue.apply_reports(store.read(table), reports)))
-    return report("record_reports", changed, updated=changed.count())
+def record_fetches(store: TableStore, table: Table = NEWS_QUEUE) -> Report:
+    """Mark claimed rows as collecting or failed by their newest capture. Returns those rows."""
+    fetched = queue.record_fetches(store.read(table), store.read(PAGE_CAPTURES))
+    (written,) = store.commit(upsert(table, fetched))
+    failed = F.col("status") == queue.FAILED
+    return report("record_fetches", written, **count_where(written, loaded=~failed, failed=failed))
 
 
 def retry_failed(

@@ -1,4 +1,4 @@
-"""Joining rows with very uneven keys to a table that has one row per key."""
+"""Joins that stay cheap when one key dominates, or when one side is far larger."""
 
 from collections.abc import Sequence
 
@@ -29,3 +29,14 @@ def having_key_in(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Da
 def lacking_key_in(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key doesn't occur in ``others``. Either side may have a hot key."""
     return lookup(rows, others.select(*keys).distinct(), keys, "left_anti")
+
+
+def narrowed_to(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of a large table that a materialized batch asks about. Neither repeats a key.
+
+    An outer or anti join from the batch would shuffle the whole table, because Spark can't
+    broadcast the side that it keeps. This join it can: if the batch's measured size is below the
+    broadcast threshold, the table is filtered at its scan, ahead of any aggregate. Above it, the
+    table is shuffled once, and the join that follows reuses that partitioning.
+    """
+    return table.join(batch.select(*keys), list(keys), "left_semi")

@@ -1,7 +1,6 @@
 """Updates, upserts and deletes for tables kept in immutable files.
 
 The operators return only the rows that change, which is all that a commit has to write.
-``apply_changes`` turns those into the whole next table.
 """
 
 from collections.abc import Sequence
@@ -10,6 +9,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gleanhouse.operators.joins import narrowed_to
+from gleanhouse.sources.scratch import materialize
+
 
 class Upserted(NamedTuple):
     updated: DataFrame
@@ -21,12 +23,6 @@ class Deleted(NamedTuple):
     detached: DataFrame
 
 
-def apply_changes(stored: DataFrame, changed: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The next table: changed rows take the place of the stored rows with their key."""
-    untouched = stored.join(changed.select(*key), list(key), "left_anti")
-    return untouched.unionByName(changed).select(*stored.columns)
-
-
 def update_rows(stored: DataFrame, values: DataFrame, key: str) -> DataFrame:
     """The stored rows that ``values`` names once by key, with its other columns overwritten."""
     overwritten = [name for name in values.columns if name != key]
@@ -40,22 +36,23 @@ def upsert_rows(
 
     A key's ``updatable`` columns come from its last record. The others keep their stored values,
     or those of its first record if the key is new. A null key never matches, so every such
-    record is inserted. Inserted rows have the columns of ``records``.
+    record is inserted. ``order`` must be unique. Inserted rows have the columns of ``records``.
     """
     fixed = [name for name in records.columns if name != key and name not in updatable]
-    merged = (
-        records.where(F.col(key).isNotNull())
-        .groupBy(key)
+    keyless = F.when(F.isnull(key), F.col(order)).alias("_keyless")
+    merged = materialize(
+        records.groupBy(key, keyless)
         .agg(
             F.min_by(F.struct(*fixed), order).alias("_first"),
             F.max_by(F.struct(*updatable), order).alias("_last"),
         )
         .select(key, "_first.*", "_last.*")
     )
-    new = merged.join(stored.select(key), key, "left_anti")
+    keyed = merged.where(F.col(key).isNotNull())
+    new = keyed.join(narrowed_to(stored.select(key), keyed, [key]), key, "left_anti")
     return Upserted(
-        updated=update_rows(stored, merged.select(key, *updatable), key),
-        inserted=new.unionByName(records.where(F.col(key).isNull())),
+        updated=update_rows(stored, keyed.select(key, *updatable), key),
+        inserted=new.unionByName(merged.where(F.isnull(key))),
     )
 
 

@@ -103,10 +103,15 @@ def constraint_violations(tables: Mapping[str, DataFrame], rules: Sequence[Rule]
     return reduce(DataFrame.union, reports)
 
 
+def totals(rows: DataFrame, **values: Column | str) -> dict[str, int]:
+    """The sum of each named value, or 0, from one scan."""
+    sums = rows.agg(*map(F.sum, values.values())).first()
+    return {name: total or 0 for name, total in zip(values, sums)}
+
+
 def count_where(rows: DataFrame, **conditions: Column) -> dict[str, int]:
     """How many rows meet each named condition, from one scan."""
-    counts = (F.count_if(condition).alias(name) for name, condition in conditions.items())
-    return rows.agg(*counts).first().asDict()
+    return totals(rows, **{name: condition.cast("int") for name, condition in conditions.items()})
 
 
 def valid_ratio(rows: DataFrame, valid: Column) -> DataFrame:

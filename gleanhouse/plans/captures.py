@@ -2,10 +2,11 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 
 from gleanhouse.operators.dedup import last_per_key
 from gleanhouse.operators.extract import spread
+from gleanhouse.operators.joins import narrowed_to
 
 CAPTURE_ORDER = ("fetched_at", "capture_id")
 
@@ -23,13 +24,10 @@ def latest_captures(captures: DataFrame) -> DataFrame:
     return last_per_key(captures, ["url"], CAPTURE_ORDER)
 
 
-def attach_pages(urls: DataFrame, captures: DataFrame, needed: Column | None = None) -> DataFrame:
-    """Add ``html`` and ``load_error`` of the newest capture to rows with a distinct ``url``.
+def attach_pages(urls: DataFrame, captures: DataFrame) -> DataFrame:
+    """Add the newest capture's ``html`` and ``load_error`` to materialized, distinct URLs.
 
-    Both are null if there is no capture or the row isn't ``needed``. Pass materialized rows: if
-    Spark can see that they are few, it drops all other pages at the scan, before any shuffle.
+    Both are null for a URL that was never captured.
     """
-    wanted = urls if needed is None else urls.where(needed)
     newest = latest_captures(captures.select("url", "html", "load_error", *CAPTURE_ORDER))
-    pages = newest.join(wanted, "url", "left_semi").drop(*CAPTURE_ORDER)
-    return urls.join(pages, "url", "left")
+    return urls.join(narrowed_to(newest, urls, ["url"]).drop(*CAPTURE_ORDER), "url", "left")

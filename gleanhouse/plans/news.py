@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from gleanhouse.functions.times import local_time
 from gleanhouse.operators.ordering import largest_id, number_rows
+from gleanhouse.plans import queue
 from gleanhouse.plans.captures import attach_pages
 from gleanhouse.plans.item_pages import with_article
-from gleanhouse.plans.queue import DONE, DUPLICATE, FAILED, route_urls, with_status, with_url_facts
-from gleanhouse.sources.scratch import materialize
+from gleanhouse.plans.queue import DONE, DUPLICATE, FAILED
 
 ARTICLE_FIELDS = ("news_title", "news_pub_date", "news_desc")
 # What decides the status of a URL's queue rows.
@@ -19,9 +19,10 @@ VERDICT = ("url", "first_seq_no", "target_seq_no", "fail_reason")
 
 def read_articles(taken: DataFrame, master: DataFrame, captures: DataFrame) -> DataFrame:
     """Per URL of the taken rows, its verdict and article. Pages of stored URLs aren't parsed."""
-    urls = materialize(route_urls(taken, master))
-    pages = attach_pages(urls, captures, needed=F.isnull("target_seq_no"))
-    return with_article(pages).select(*VERDICT, *ARTICLE_FIELDS)
+    urls = queue.requested_urls(taken)
+    pages = attach_pages(urls, captures).join(queue.targets(urls, master), "url", "left")
+    unread = pages.withColumn("html", F.when(F.isnull("target_seq_no"), F.col("html")))
+    return with_article(unread).select(*VERDICT, *ARTICLE_FIELDS)
 
 
 def settle(taken: DataFrame, verdicts: DataFrame, run_time: datetime) -> DataFrame:
@@ -32,17 +33,18 @@ def settle(taken: DataFrame, verdicts: DataFrame, run_time: datetime) -> DataFra
         .when(F.col("seq_no") == F.col("first_seq_no"), DONE)
         .otherwise(DUPLICATE)
     )
-    judged = with_url_facts(taken, verdicts.select(*VERDICT), "inner")
-    return with_status(judged, status, run_time).select(*taken.columns)
+    judged = queue.with_url_facts(taken, verdicts.select(*VERDICT), "inner")
+    return queue.with_status(judged, status, run_time).select(*taken.columns)
 
 
 def as_master_rows(articles: DataFrame, run_time: datetime) -> DataFrame:
-    """The articles that passed validation, with the master table's other values."""
-    return articles.where(F.isnull("fail_reason")).withColumns(
+    """Add the master table's other values to extracted articles."""
+    return articles.withColumns(
         {"news_url": F.col("url"), "publisher": F.lit(""), "news_update": local_time(run_time)}
     )
 
 
 def new_articles(articles: DataFrame, master: DataFrame, run_time: datetime) -> DataFrame:
     """The master rows to add for ``read_articles``, numbered in queue order."""
-    return number_rows(as_master_rows(articles, run_time), ["first_seq_no"], after=largest_id(master))
+    passed = articles.where(F.isnull("fail_reason"))
+    return as_master_rows(number_rows(passed, ["first_seq_no"], after=largest_id(master)), run_time)

@@ -9,10 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gleanhouse.functions.times import local_time
-from gleanhouse.operators.dedup import last_per_key
-from gleanhouse.operators.joins import lookup
-from gleanhouse.operators.merge import update_rows
+from gleanhouse.operators.joins import lookup, narrowed_to
 from gleanhouse.operators.ordering import slice_rows
+from gleanhouse.plans.captures import CAPTURE_ORDER, latest_captures
+from gleanhouse.sources.scratch import materialize
 
 # The status codes. Operators cancel rows by hand with '6' and '7'; no job does.
 PENDING, CLAIMED, COLLECTING, FAILED, DUPLICATE, DONE = "0", "1", "2", "5", "8", "9"
@@ -57,13 +57,20 @@ def done_unless(error: Column | str) -> Column:
     return F.when(F.isnull(error), DONE).otherwise(FAILED)
 
 
-def apply_reports(queue: DataFrame, reports: DataFrame) -> DataFrame:
-    """Apply fetchers' ``(seq_no, status, update_dt)`` reports; each row's last one wins.
+def record_fetches(queue: DataFrame, captures: DataFrame) -> DataFrame:
+    """Move claimed rows on by what was fetched since: collecting if it loaded, else failed.
 
-    Within one second, the higher code is the later one. Unknown rows are ignored.
+    Of several fetches the last one wins, and ``update_dt`` takes its time.
     """
-    reports = reports.select("seq_no", "status", "update_dt")
-    return update_rows(queue, last_per_key(reports, ["seq_no"], ["update_dt", "status"]), "seq_no")
+    fetches = captures.select("url", *CAPTURE_ORDER, F.col("html").isNotNull().alias("loaded"))
+    claimed = with_url_facts(queue.where(F.col("status") == CLAIMED), latest_captures(fetches), "inner")
+    fetched = F.col("fetched_at")
+    status = F.when(F.col("loaded"), COLLECTING).otherwise(FAILED)
+    return (
+        claimed.where(F.isnull("update_dt") | (fetched >= F.col("update_dt")))
+        .withColumns({"status": status, "update_dt": fetched})
+        .select(*queue.columns)
+    )
 
 
 def retry_failed(queue: DataFrame, run_time: datetime, limit: int = RETRY_LIMIT) -> DataFrame:
@@ -100,15 +107,18 @@ def stored_urls(master: DataFrame) -> DataFrame:
     )
 
 
-def route_urls(taken: DataFrame, master: DataFrame) -> DataFrame:
-    """One row per ``url`` of the taken rows: ``first_seq_no`` among them, and ``target_seq_no``.
+def requested_urls(taken: DataFrame) -> DataFrame:
+    """One materialized row per ``url`` of the taken rows, with ``first_seq_no`` among them.
 
     A URL may be queued millions of times, so the jobs decide once per URL and not per row.
     """
-    urls = taken.groupBy(F.col("source_url").alias("url")).agg(
-        F.min("seq_no").alias("first_seq_no")
-    )
-    return urls.join(stored_urls(master), "url", "left")
+    urls = taken.groupBy(F.col("source_url").alias("url"))
+    return materialize(urls.agg(F.min("seq_no").alias("first_seq_no")))
+
+
+def targets(urls: DataFrame, master: DataFrame) -> DataFrame:
+    """``stored_urls`` for just these ``requested_urls``."""
+    return narrowed_to(stored_urls(master), urls, ["url"])
 
 
 def with_url_facts(rows: DataFrame, per_url: DataFrame, how: str = "left") -> DataFrame:

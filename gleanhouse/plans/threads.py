@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gleanhouse.functions.times import local_time
-from gleanhouse.operators.joins import having_key_in
+from gleanhouse.operators.joins import having_key_in, narrowed_to
 from gleanhouse.operators.merge import update_rows
 from gleanhouse.operators.ordering import largest_id, number_rows, top_per_group
 from gleanhouse.plans.captures import CAPTURE_ORDER, attach_pages
@@ -17,7 +17,8 @@ from gleanhouse.plans.queue import (
     RETRY_LIMIT,
     THREAD_FLOW,
     done_unless,
-    route_urls,
+    requested_urls,
+    targets,
     with_url_facts,
 )
 from gleanhouse.sources.scratch import materialize
@@ -25,8 +26,8 @@ from gleanhouse.sources.scratch import materialize
 
 def read_threads(taken: DataFrame, master: DataFrame, captures: DataFrame) -> DataFrame:
     """Per URL of the taken rows, its route and thread. Only a new thread keeps its page."""
-    urls = materialize(route_urls(taken, master))
-    threads = with_thread(attach_pages(urls, captures))
+    urls = requested_urls(taken)
+    threads = with_thread(attach_pages(urls, captures).join(targets(urls, master), "url", "left"))
     is_new = F.isnull("target_seq_no") & F.isnull("fail_reason")
     kept = threads.withColumn("full_contents", F.when(is_new, F.col("html")))
     return kept.drop("html", "load_error")
@@ -94,7 +95,7 @@ def _first_verdicts(urls: DataFrame, captures: DataFrame, count: int) -> DataFra
     listed = having_key_in(captures.select("url", *CAPTURE_ORDER).distinct(), urls, ["url"])
     earliest = materialize(top_per_group(listed, ["url"], CAPTURE_ORDER, count))
     pages = captures.select("capture_id", "html").dropDuplicates(["capture_id"])
-    chosen = pages.join(earliest, "capture_id", "left_semi")
+    chosen = narrowed_to(pages, earliest, ["capture_id"])
     verdicts = with_verdict(chosen, THREAD_ELEMENTS).join(earliest, "capture_id")
     tries = F.sort_array(F.collect_list(F.struct("place", "capture_id", "fail_reason")))
     return verdicts.groupBy("url").agg(tries.alias("tries"))

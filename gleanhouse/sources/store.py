@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleanhouse.operators.dedup import last_per_key
-from gleanhouse.operators.merge import apply_changes
 from gleanhouse.schemas import Table
 from gleanhouse.session import side_by_side
 from gleanhouse.sources.filesystem import Folder
@@ -88,10 +87,10 @@ class TableStore:
         rows = reduce(DataFrame.union, added or [table.rows(self.spark)])
         if not changed:
             return rows
-        newest = reduce(DataFrame.union, changed)
-        if len(changed) > 1:
-            newest = last_per_key(newest, table.key, ["_commit"])
-        return apply_changes(rows, newest.drop("_commit"), table.key)
+        versions = reduce(DataFrame.union, changed)
+        newest = last_per_key(versions, table.key, ["_commit"]) if len(changed) > 1 else versions
+        untouched = rows.join(versions, list(table.key), "left_anti")
+        return untouched.select(*table.columns).union(newest.select(*table.columns))
 
     def prepare(self, change: Change) -> Change:
         """Write a change without publishing it, so that its commit's other changes can read it."""

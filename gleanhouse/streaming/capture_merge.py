@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gleanhouse.operators.dedup import first_per_key
+from gleanhouse.operators.joins import narrowed_to
 from gleanhouse.operators.ordering import largest_id, number_rows
 from gleanhouse.plans.captures import CAPTURE_ORDER
 from gleanhouse.schemas import Table
@@ -38,26 +39,34 @@ class CaptureMerge:
         columns = {self.key: "string", "seq_no": "bigint", "first": _CAPTURE, "last": _CAPTURE}
         return Table(f"{self.name}_origins", columns, key=(self.key,))
 
-    def changes(self, store: TableStore, pages: DataFrame) -> list[Change]:
-        """What extracted pages change in the master table and in ``origins``."""
-        master = store.read(self.master)
-        merged = materialize(self._merge(pages, master, store.read(self.origins)))
-        new = merged.where(F.isnull("seq_no")).select(self.key, "first")
-        ids = number_rows(new, ["first", self.key], "new_seq_no", after=largest_id(master))
-        rows = merged.join(ids.drop("first"), self.key, "left")
-        rows = rows.withColumn("seq_no", F.coalesce("seq_no", "new_seq_no"))
-        return [upsert(self.master, rows), upsert(self.origins, rows)]
+    def arrivals(self, pages: DataFrame) -> DataFrame:
+        """Per key of the extracted pages, the ``earliest`` and ``latest`` without ``fail_reason``.
 
-    def _merge(self, pages: DataFrame, master: DataFrame, origins: DataFrame) -> DataFrame:
+        Both are null if all of a key's pages failed. The result is materialized.
+        """
         capture = F.struct(*CAPTURE_ORDER).alias("capture")
-        arrived = pages.groupBy(self.key).agg(
-            F.min_by(F.struct(capture, *self.from_first), capture).alias("earliest"),
-            F.max_by(F.struct(capture, *self.from_last), capture).alias("latest"),
+        order = F.when(F.isnull("fail_reason"), capture)
+        return materialize(
+            pages.groupBy(self.key).agg(
+                F.min_by(F.struct(capture, *self.from_first), order).alias("earliest"),
+                F.max_by(F.struct(capture, *self.from_last), order).alias("latest"),
+            )
         )
-        keys = pages.select(self.key).distinct()
-        targets = first_per_key(master, [self.key], ["seq_no"]).join(keys, self.key, "left_semi")
-        rows = arrived.join(targets, self.key, "left")
-        rows = rows.join(origins.drop("seq_no"), self.key, "left")
+
+    def changes(self, store: TableStore, arrivals: DataFrame) -> list[Change]:
+        """What ``arrivals`` change in the master table and in ``origins``."""
+        master = store.read(self.master)
+        passed = arrivals.where(F.col("earliest").isNotNull())
+        merged = self._merge(passed, master, store.read(self.origins))
+        # New rows have no seq_no and so sort first: they take the numbers after the stored ones.
+        numbered = number_rows(merged, ["seq_no", "first"], "number", after=largest_id(master))
+        rows = numbered.withColumn("seq_no", F.coalesce("seq_no", "number"))
+        return [upsert(self.master, rows), upsert(self.origins, rows)]
+
+    def _merge(self, arrivals: DataFrame, master: DataFrame, origins: DataFrame) -> DataFrame:
+        key, rows = [self.key], arrivals
+        for stored in (first_per_key(master, key, ["seq_no"]), origins.drop("seq_no")):
+            rows = rows.join(narrowed_to(stored, arrivals, key), key, "left")
 
         earliest, latest = F.col("earliest.capture"), F.col("latest.capture")
         is_first = F.isnull("seq_no") | (earliest < F.col("first"))

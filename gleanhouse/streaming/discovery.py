@@ -6,8 +6,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from gleanhouse.plans.discovery import ListFlow, new_queue_rows, unknown_links
+from gleanhouse.plans.discovery import ListFlow, first_sightings, new_queue_rows, unknown_links
 from gleanhouse.plans.list_pages import link_rows
+from gleanhouse.sources.scratch import materialize
 from gleanhouse.sources.store import Change, TableStore, append
 from gleanhouse.streaming.runner import start_stream
 
@@ -27,7 +28,8 @@ def stream_links(
 
     def step(tables: TableStore, batch: DataFrame, _: int) -> list[Change]:
         queue = tables.read(flow.queue)
-        links = unknown_links(link_rows(flow.read_pages(batch)), flow.known_links(queue))
+        seen = materialize(first_sightings(link_rows(flow.read_pages(batch)), flow.identity))
+        links = unknown_links(seen, flow.known_links(queue))
         return [append(flow.queue, new_queue_rows(links, queue, flow.source_type, clock()))]
 
     return start_stream(flow.name, store, captures, step, every)

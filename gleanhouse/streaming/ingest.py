@@ -57,16 +57,16 @@ def stream_articles(
 
     def step(tables: TableStore, batch: DataFrame, _: int) -> list[Change]:
         now = clock()
-        waiting = _OpenRows(tables, ARTICLES.name, NEWS_QUEUE, queue.NEWS_FLOW)
-        urls = queue.route_urls(waiting.rows, tables.read(NEWS_MASTER))
-        is_stored = F.col("target_seq_no").isNotNull()
-        pages = _wanted_pages(batch, urls.where(~is_stored), tables.read(ARTICLES.origins))
-        pages = materialize(item_pages.with_article(pages).drop("html"))
+        waiting = _OpenRows(tables, ARTICLES, NEWS_QUEUE, queue.NEWS_FLOW)
+        pages = item_pages.with_article(waiting.wanted(batch))
+        arrivals = ARTICLES.arrivals(news.as_master_rows(pages, now))
 
-        verdicts = urls.join(_best_verdicts(pages), "url", "left")
-        settled = news.settle(waiting.rows, verdicts.where(is_stored | F.col("captured")), now)
-        articles = news.as_master_rows(pages, now)
-        return [*ARTICLES.changes(tables, articles), *waiting.changes(settled)]
+        urls = queue.requested_urls(waiting.rows)
+        stored = queue.targets(urls, tables.read(NEWS_MASTER))
+        verdicts = urls.join(stored, "url", "left").join(_verdicts(arrivals), "url", "left")
+        decided = verdicts.where(F.col("target_seq_no").isNotNull() | F.col("captured"))
+        settled = news.settle(waiting.rows, decided, now)
+        return [*ARTICLES.changes(tables, arrivals), *waiting.changes(settled)]
 
     return start_stream(ARTICLES.name, store, captures, step, every)
 
@@ -80,17 +80,14 @@ def stream_threads(
     """Insert pending threads from their first valid capture, with the comments of their last."""
 
     def step(tables: TableStore, batch: DataFrame, _: int) -> list[Change]:
-        waiting = _OpenRows(tables, THREADS.name, TOPIC_QUEUE, queue.THREAD_FLOW)
-        urls = waiting.rows.select(F.col("source_url").alias("url"))
-        pages = _wanted_pages(batch, urls, tables.read(THREADS.origins))
-        pages = materialize(item_pages.with_thread(pages))
+        waiting = _OpenRows(tables, THREADS, TOPIC_QUEUE, queue.THREAD_FLOW)
+        pages = item_pages.with_thread(waiting.wanted(batch))
+        stored_as = {"url": "news_url", "html": "full_contents"}
+        arrivals = THREADS.arrivals(pages.withColumnsRenamed(stored_as))
 
-        judged = queue.with_url_facts(waiting.rows, _best_verdicts(pages), "inner")
+        judged = queue.with_url_facts(waiting.rows, _verdicts(arrivals), "inner")
         settled = queue.with_status(judged, queue.done_unless("fail_reason"), clock())
-        threads = pages.where(F.isnull("fail_reason")).withColumnsRenamed(
-            {"url": "news_url", "html": "full_contents"}
-        )
-        return [*THREADS.changes(tables, threads), *waiting.changes(settled)]
+        return [*THREADS.changes(tables, arrivals), *waiting.changes(settled)]
 
     return start_stream(THREADS.name, store, captures, step, every)
 
@@ -101,39 +98,44 @@ def stream_topics(
     """Upsert every captured topic by its id, so that titles and votes are the newest seen."""
 
     def step(tables: TableStore, batch: DataFrame, _: int) -> list[Change]:
-        pages = item_pages.with_metadata(spread(batch), forum).drop("html")
-        return TOPICS.changes(tables, materialize(pages.withColumnRenamed("url", "news_url")))
+        pages = item_pages.with_metadata(spread(batch), forum)
+        topics = pages.withColumns({"news_url": F.col("url"), "fail_reason": F.lit(None)})
+        return TOPICS.changes(tables, TOPICS.arrivals(topics))
 
-    topics = item_pages.loaded_topic_pages(captures).where(topic_id("url").isNotNull())
-    return start_stream(TOPICS.name, store, topics, step, every)
+    identified = item_pages.loaded_topic_pages(captures).where(topic_id("url").isNotNull())
+    return start_stream(TOPICS.name, store, identified, step, every)
 
 
 class _OpenRows:
     """The queue rows that a stream may settle: the pending ones and those that it failed itself."""
 
-    def __init__(self, store: TableStore, stream: str, table: Table, source_type: str):
-        self._table = table
-        self._failures = Table(f"{stream}_failures", {"seq_no": "bigint"})
-        rows = store.read(table).withColumn("old_status", F.col("status"))
-        failed = rows.where(F.col("status") == queue.FAILED)
-        failed_here = failed.join(store.read(self._failures), "seq_no", "left_semi")
-        self.rows = queue.pending(rows, source_type).unionByName(failed_here)
+    def __init__(self, store: TableStore, merge: CaptureMerge, table: Table, source_type: str):
+        self._store, self._merge, self._table = store, merge, table
+        self._failures = Table(f"{merge.name}_failures", {"seq_no": "bigint"})
+        status = F.col("status")
+        unfinished = store.read(table).where(
+            (F.col("source_type") == source_type) & status.isin(queue.PENDING, queue.FAILED)
+        )
+        failures = store.read(self._failures).distinct().withColumn("failed_here", F.lit(True))
+        rows = unfinished.join(failures, "seq_no", "left").withColumn("old_status", status)
+        self.rows = materialize(rows.where((status == queue.PENDING) | F.col("failed_here")))
+
+    def wanted(self, captures: DataFrame) -> DataFrame:
+        """The captures worth parsing: those of open rows, and of URLs collected before."""
+        collected = self._store.read(self._merge.origins).select("news_url")
+        urls = self.rows.selectExpr("source_url AS url").union(collected)
+        return spread(having_key_in(captures, urls, ["url"]))
 
     def changes(self, settled: DataFrame) -> list[Change]:
         moved = settled.where(F.col("status") != F.col("old_status"))
-        failed = moved.where(F.col("status") == queue.FAILED)
-        return [upsert(self._table, moved), append(self._failures, failed)]
-
-
-def _wanted_pages(batch: DataFrame, waiting: DataFrame, origins: DataFrame) -> DataFrame:
-    """The captures of URLs that are waiting or that this stream has collected before."""
-    wanted = waiting.select("url").union(origins.select("news_url"))
-    return spread(having_key_in(batch, wanted, ["url"]))
+        written = self._store.prepare(upsert(self._table, moved))
+        return [written, append(self._failures, written.rows.where(F.col("status") == queue.FAILED))]
 
 
-def _best_verdicts(pages: DataFrame) -> DataFrame:
-    """Per captured URL, a ``fail_reason`` that is null if any of its captures passed."""
-    return pages.groupBy("url").agg(
-        F.when(F.every(F.col("fail_reason").isNotNull()), "every capture").alias("fail_reason"),
+def _verdicts(arrivals: DataFrame) -> DataFrame:
+    """Per ``captured`` URL, a ``fail_reason`` that is null if any of its captures passed."""
+    return arrivals.select(
+        F.col("news_url").alias("url"),
+        F.when(F.isnull("earliest"), "no valid capture").alias("fail_reason"),
         F.lit(True).alias("captured"),
     )

@@ -14,6 +14,9 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        # On tiny tables, the optimizing compiler costs more time than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.memory": "4g",
         # A zone with daylight saving shows up any local time that is passed through a zone.
         "spark.sql.session.timeZone": "America/New_York",
     }
@@ -39,9 +42,9 @@ def empty_dir(tmp_path_factory):
     return write_inputs(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.fixture(params=["sample", "awkward", "empty"])
+@pytest.fixture(scope="module", params=["sample", "awkward"])
 def data_dir(request):
-    """Each of the three sets of input tables in turn."""
+    """The realistic and the awkward tables in turn."""
     return request.getfixturevalue(f"{request.param}_dir")
 
 

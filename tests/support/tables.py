@@ -73,7 +73,7 @@ def run_sql(folder, sql):
 
 
 def dicts(frame):
-    return [row.asDict() for row in frame.collect()]
+    return frame.toArrow().to_pylist()
 
 
 def tuples(frame, *columns):
@@ -82,10 +82,11 @@ def tuples(frame, *columns):
     return sorted(map(tuple, rows), key=lambda row: [(value is not None, value) for value in row])
 
 
-def assert_same_rows(frame, expected):
-    """The DataFrame has exactly the expected rows, compared in its own columns."""
-    columns, actual = frame.columns, dicts(frame)
-    inexact = [name for name, kind in frame.dtypes if kind == "double"]
+def assert_same_rows(result, expected):
+    """A DataFrame or Arrow table has exactly the expected rows, compared in its own columns."""
+    table = result if isinstance(result, pa.Table) else result.toArrow()
+    columns, actual = table.column_names, table.to_pylist()
+    inexact = [field.name for field in table.schema if field.type == pa.float64()]
 
     def exact(row):
         values = (row[name] for name in columns if name not in inexact)

@@ -1,6 +1,7 @@
 """Every query with an exact result against a second definition of it."""
 
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -16,13 +17,27 @@ SQL = {
 ROW_BY_ROW = {name: getattr(row_by_row, name) for name in QUERIES if hasattr(row_by_row, name)}
 
 
+@pytest.fixture(scope="module")
+def running(request, spark, data_dir):
+    """The selected queries, started side by side: on small tables each leaves most cores idle."""
+    selected = [item for item in request.session.items if item.module is request.module]
+    names = dict.fromkeys(item.callspec.params["name"] for item in selected)
+    with ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(_computed, QUERIES[name], spark, data_dir) for name in names}
+        pool.shutdown(cancel_futures=True)
+
+
+def _computed(query, spark, data_dir):
+    return query(spark, data_dir).toArrow()
+
+
 @pytest.mark.parametrize("name", SQL)
-def test_query_equals_its_sql(spark, data_dir, name):
-    result, expected = QUERIES[name](spark, data_dir), run_sql(data_dir, SQL[name])
-    assert all(list(row) == result.columns for row in expected[:1])
+def test_query_equals_its_sql(running, data_dir, name):
+    result, expected = running[name].result(), run_sql(data_dir, SQL[name])
+    assert all(list(row) == result.column_names for row in expected[:1])
     assert_same_rows(result, expected)
 
 
 @pytest.mark.parametrize("name", ROW_BY_ROW)
-def test_query_equals_working_row_by_row(spark, data_dir, name):
-    assert_same_rows(QUERIES[name](spark, data_dir), ROW_BY_ROW[name](Tables(data_dir)))
+def test_query_equals_working_row_by_row(running, data_dir, name):
+    assert_same_rows(running[name].result(), ROW_BY_ROW[name](Tables(data_dir)))
