@@ -5,7 +5,7 @@ import pytest
 from gleanhouse.session import build_session
 from gleanhouse.sources.store import TableStore
 from tests.support.awkward import awkward_tables
-from tests.support.tables import write_inputs
+from tests.support.tables import Tables, write_inputs
 
 
 @pytest.fixture(scope="session")
@@ -14,7 +14,8 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-        # On tiny tables, the optimizing compiler costs more time than it saves.
+        # On tiny tables, compiling and optimizing code costs more time than it saves.
+        "spark.sql.codegen.wholeStage": "false",
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.driver.memory": "4g",
         # A zone with daylight saving shows up any local time that is passed through a zone.
@@ -52,3 +53,24 @@ def data_dir(request):
 def store(spark, tmp_path, awkward_dir):
     """A new store that starts from the awkward tables."""
     return TableStore(spark, str(tmp_path / "store"), awkward_dir)
+
+
+@pytest.fixture
+def expected(awkward_dir):
+    """The rows that ``store`` starts from, for a test to change as the job should."""
+    return Tables(awkward_dir)
+
+
+@pytest.fixture
+def configure(spark):
+    """Change session settings until the test ends."""
+    before = {}
+
+    def apply(settings):
+        for name, value in settings.items():
+            before.setdefault(name, spark.conf.get(name))
+            spark.conf.set(name, value)
+
+    yield apply
+    for name, value in before.items():
+        spark.conf.set(name, value)

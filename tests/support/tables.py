@@ -72,13 +72,18 @@ def run_sql(folder, sql):
         return [dict(zip(result.columns, row)) for row in result.fetchall()]
 
 
-def dicts(frame):
-    return frame.toArrow().to_pylist()
+def frame(spark, columns, *rows):
+    """A DataFrame from space-separated column names and tuples."""
+    return spark.createDataFrame(pa.table(list(map(list, zip(*rows))), names=columns.split()))
 
 
-def tuples(frame, *columns):
+def dicts(result):
+    return result.toArrow().to_pylist()
+
+
+def tuples(result, *columns):
     """Some columns of a DataFrame as sorted tuples, nulls first."""
-    rows = frame.select(*columns or frame.columns).collect()
+    rows = result.select(*columns or result.columns).collect()
     return sorted(map(tuple, rows), key=lambda row: [(value is not None, value) for value in row])
 
 
@@ -100,3 +105,9 @@ def assert_same_rows(result, expected):
         for name in inexact:
             close = None if want[name] is None else pytest.approx(want[name], rel=1e-9, abs=1e-9)
             assert got[name] == close, (name, got)
+
+
+def assert_same_tables(store, expected, *tables):
+    """What a store has committed for these tables equals ``expected``'s rows in every column."""
+    for table in tables:
+        assert_same_rows(store.reopen().read(table), getattr(expected, table.name))
