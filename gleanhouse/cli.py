@@ -100,6 +100,7 @@ OPTIONS: dict[str, dict[str, Any]] = {
     "delivery": {"help": "the delivery to merge, as YYYYMM"},
     "hold_out_every": {"type": int, "help": "hold out comments whose id is a multiple of this"},
     "use_saved_model": {"action": "store_true", "help": "don't train afresh"},
+    "namespace": {"help": "the catalog namespace to fill"},
     "database": {"type": Database, "metavar": "JDBC_URL", "help": "a database all executors reach"},
     "every": {"help": "poll at this interval, such as '1 minute' (default: stop when idle)"},
 }

@@ -67,14 +67,6 @@ def parse_year_month(text: Column | str) -> Column:
     return F.to_date(matching(text, _YEAR + "(?:0[1-9]|1[0-2])"), "yyyyMM")
 
 
-def parse_minute(text: Column | str) -> Column:
-    """A time written as exactly 'YYYYMMDDHHMM'; else null."""
-    digits = matching(text, _YEAR + "[0-9]{8}").cast("bigint")
-    year = F.floor(digits / 10**8)
-    month, day, hour, minute = (F.floor(digits / 10**shift) % 100 for shift in (6, 4, 2, 0))
-    return F.try_make_timestamp_ntz(year, month, day, hour, minute, F.lit(0))
-
-
 def leading_date(text: Column | str) -> Column:
     """The valid 'YYYY-MM-DD' date that a text starts with; else null."""
     return matching(F.substring(text, 1, 10), _DATE).try_cast("date")

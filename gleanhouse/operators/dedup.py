@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """Each key's whole row that comes first in the order. Nulls sort first."""
+    """Each key's whole row that comes first in an order of non-null values."""
     return _pick(rows, keys, order, F.min_by)
 
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """Each key's whole row that comes last in the order. Nulls sort first."""
+    """Each key's whole row that comes last in an order of non-null values."""
     return _pick(rows, keys, order, F.max_by)
 
 
@@ -26,8 +26,11 @@ def _pick(
     order: Sequence[Column | str],
     choose: Callable[[Column, Column | str], Column],
 ) -> DataFrame:
-    columns = rows.columns
-    values = F.struct(*(name for name in columns if name not in keys))
-    rank = order[0] if len(order) == 1 else F.struct(*order)
-    chosen = rows.groupBy(*keys).agg(choose(values, rank).alias("_row"))
+    columns, groups = rows.columns, rows.groupBy(*keys)
+    values = [name for name in columns if name not in keys]
+    if len(order) == 1:
+        # One aggregate per column lets Spark drop the unused ones, all the way down to the scan.
+        return groups.agg(*(choose(name, order[0]).alias(name) for name in values)).select(*columns)
+    # A composite order is too costly to keep and compare once per column.
+    chosen = groups.agg(choose(F.struct(*values), F.struct(*order)).alias("_row"))
     return chosen.select(*(name if name in keys else f"_row.{name}" for name in columns))

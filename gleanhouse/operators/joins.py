@@ -1,10 +1,14 @@
 """Joins that stay cheap when one key dominates, or when one side is far larger."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+MAX_BROADCAST_BYTES = 32 * 2**20
+# What a key takes in a broadcast hash table beyond its own bytes.
+_BYTES_PER_ENTRY = 64
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows``, in which one key may dominate, to a ``table`` with one row per key.
@@ -31,12 +35,16 @@ def lacking_key_in(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> D
     return lookup(rows, others.select(*keys).distinct(), keys, "left_anti")
 
 
-def narrowed_to(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of a large table that a materialized batch asks about. Neither repeats a key.
+def narrowing(batch: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    """A filter that cuts a large table down to a materialized batch's keys before they are joined.
 
     An outer or anti join from the batch would shuffle the whole table, because Spark can't
-    broadcast the side that it keeps. This join it can: if the batch's measured size is below the
-    broadcast threshold, the table is filtered at its scan, ahead of any aggregate. Above it, the
-    table is shuffled once, and the join that follows reuses that partitioning.
+    broadcast the side that it keeps. If the batch's keys measure at most ``MAX_BROADCAST_BYTES``,
+    they are broadcast and the table is filtered at its scan. Otherwise it is left whole, and the
+    join shuffles it.
     """
-    return table.join(batch.select(*keys), list(keys), "left_semi")
+    wanted = batch.select(*keys)
+    size = F.sum(F.octet_length(F.concat_ws("", *keys)) + _BYTES_PER_ENTRY)
+    if (wanted.agg(size).first()[0] or 0) > MAX_BROADCAST_BYTES:
+        return lambda table: table
+    return lambda table: table.join(F.broadcast(wanted), list(keys), "left_semi")

@@ -9,7 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gleanhouse.operators.joins import narrowed_to
+from gleanhouse.operators.joins import narrowing
 from gleanhouse.sources.scratch import materialize
 
 
@@ -49,7 +49,8 @@ def upsert_rows(
         .select(key, "_first.*", "_last.*")
     )
     keyed = merged.where(F.col(key).isNotNull())
-    new = keyed.join(narrowed_to(stored.select(key), keyed, [key]), key, "left_anti")
+    stored = narrowing(keyed, [key])(stored).select(*stored.columns)
+    new = keyed.join(stored, key, "left_anti")
     return Upserted(
         updated=update_rows(stored, keyed.select(key, *updatable), key),
         inserted=new.unionByName(merged.where(F.isnull(key))),

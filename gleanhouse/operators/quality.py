@@ -131,13 +131,14 @@ def layer_counts(layers: Mapping[str, DataFrame]) -> DataFrame:
 
 def profile_text_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column: blanks, longest stripped value and estimated distinct values, from one scan."""
-    cells = rows.unpivot([], list(columns), "column_name", "value")
-    return (
-        cells.withColumn("value", non_empty(strip_text("value")))
-        .groupBy("column_name")
-        .agg(
-            F.count_if(F.isnull("value")).alias("blanks"),
-            F.max(F.length("value")).alias("max_chars"),
-            distinct_estimate("value").alias("distinct_values"),
+
+    def profile(name: str) -> Column:
+        return F.struct(
+            F.lit(name).alias("column_name"),
+            (F.count("*") - F.count(name)).alias("blanks"),
+            F.max(F.length(name)).alias("max_chars"),
+            distinct_estimate(name).alias("distinct_values"),
         )
-    )
+
+    values = rows.select(*(non_empty(strip_text(name)).alias(name) for name in columns))
+    return values.agg(F.inline(F.array(*map(profile, columns))))

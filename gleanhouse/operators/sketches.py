@@ -5,11 +5,13 @@ from math import ceil
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gleanhouse.sources.scratch import materialize
+
 # 2^14 HyperLogLog registers take 8 kB and have a standard error of 0.8%.
 _REGISTER_BITS = 14
 # A frequent-items sketch with n counters is never off by more than 3.5 / n of all items.
 _FREQUENT_ITEMS_ERROR = 3.5
-# The sketches of all tasks are first merged in this many groups, and only those in one task.
+# The tasks' sketches are merged in this many groups, so that no task has to merge them all.
 _MERGE_GROUPS = 256
 
 
@@ -24,22 +26,21 @@ def frequent_items(items: DataFrame, column: str, share: float, tolerance: float
     No value below ``share - tolerance`` is returned, and an estimated count is off by less than
     ``tolerance`` times the exact ``total``. Nulls don't count.
     """
-    counters = ceil(_FREQUENT_ITEMS_ERROR / (tolerance / 2))
-    candidates = ceil(1 / (share - tolerance))
-    sketches = (
+    # A group's sketch and the cut after its leading items each err by a quarter of the tolerance.
+    kept = ceil(4 / tolerance)
+    counters = ceil(_FREQUENT_ITEMS_ERROR * kept)
+    summaries = materialize(
         items.where(F.col(column).isNotNull())
-        .groupBy(F.spark_partition_id() % _MERGE_GROUPS)
+        .groupBy((F.spark_partition_id() % _MERGE_GROUPS).alias("group"))
         .agg(
-            F.expr(f"approx_top_k_accumulate({column}, {counters})").alias("sketch"),
-            F.count("*").alias("total"),
+            F.expr(f"approx_top_k({column}, {kept}, {counters})").alias("leading"),
+            F.count("*").alias("size"),
         )
     )
-    merged = sketches.agg(
-        F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"),
-        F.sum("total").alias("total"),
-    )
+    total = summaries.agg(F.sum("size")).first()[0] or 0
     return (
-        merged.select(F.inline(F.expr(f"approx_top_k_estimate(sketch, {candidates})")), "total")
-        .where(F.col("count") >= (share - tolerance / 2) * F.col("total"))
-        .toDF(column, "occurrences", "total")
+        summaries.select(F.inline("leading"))
+        .groupBy(F.col("item").alias(column))
+        .agg(F.sum("count").alias("occurrences"), F.lit(total).cast("bigint").alias("total"))
+        .where(F.col("occurrences") >= (share - tolerance / 2) * total)
     )

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 
 from gleanhouse.operators.dedup import last_per_key
 from gleanhouse.operators.extract import spread
-from gleanhouse.operators.joins import narrowed_to
 
 CAPTURE_ORDER = ("fetched_at", "capture_id")
 
@@ -25,9 +24,6 @@ def latest_captures(captures: DataFrame) -> DataFrame:
 
 
 def attach_pages(urls: DataFrame, captures: DataFrame) -> DataFrame:
-    """Add the newest capture's ``html`` and ``load_error`` to materialized, distinct URLs.
-
-    Both are null for a URL that was never captured.
-    """
+    """Add the newest capture's ``html`` and ``load_error`` to distinct URLs; null without one."""
     newest = latest_captures(captures.select("url", "html", "load_error", *CAPTURE_ORDER))
-    return urls.join(narrowed_to(newest, urls, ["url"]).drop(*CAPTURE_ORDER), "url", "left")
+    return urls.join(newest.drop(*CAPTURE_ORDER), "url", "left")

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleanhouse.functions.times import local_time
-from gleanhouse.operators.joins import lacking_key_in, lookup, narrowed_to
+from gleanhouse.operators.joins import lacking_key_in, lookup, narrowing
 from gleanhouse.operators.ordering import largest_id, number_rows
 from gleanhouse.plans import list_pages
 from gleanhouse.plans.captures import CAPTURE_ORDER
@@ -70,7 +70,8 @@ def first_sightings(links: DataFrame, identity: Sequence[str]) -> DataFrame:
 def unknown_links(sightings: DataFrame, known: DataFrame) -> DataFrame:
     """The materialized ``first_sightings`` that ``known``, a table of identities, doesn't hold."""
     identity = known.columns
-    return sightings.join(narrowed_to(known.distinct(), sightings, identity), identity, "left_anti")
+    relevant = narrowing(sightings, identity)(known)
+    return sightings.join(relevant.distinct(), identity, "left_anti")
 
 
 def judge_sweeps(pages: DataFrame, known: DataFrame, limit: int = DUPLICATE_LIMIT) -> DataFrame:

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from gleanhouse.functions.times import local_time
 from gleanhouse.operators.ordering import largest_id, number_rows
 from gleanhouse.plans import queue
-from gleanhouse.plans.captures import attach_pages
 from gleanhouse.plans.item_pages import with_article
 from gleanhouse.plans.queue import DONE, DUPLICATE, FAILED
 
@@ -19,8 +18,7 @@ VERDICT = ("url", "first_seq_no", "target_seq_no", "fail_reason")
 
 def read_articles(taken: DataFrame, master: DataFrame, captures: DataFrame) -> DataFrame:
     """Per URL of the taken rows, its verdict and article. Pages of stored URLs aren't parsed."""
-    urls = queue.requested_urls(taken)
-    pages = attach_pages(urls, captures).join(queue.targets(urls, master), "url", "left")
+    pages = queue.requested_pages(taken, captures, master)
     unread = pages.withColumn("html", F.when(F.isnull("target_seq_no"), F.col("html")))
     return with_article(unread).select(*VERDICT, *ARTICLE_FIELDS)
 

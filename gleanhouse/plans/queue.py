@@ -3,15 +3,16 @@
 A function that changes rows returns just those rows, with all their columns.
 """
 
+from collections.abc import Callable
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gleanhouse.functions.times import local_time
-from gleanhouse.operators.joins import lookup, narrowed_to
+from gleanhouse.operators.joins import lookup, narrowing
 from gleanhouse.operators.ordering import slice_rows
-from gleanhouse.plans.captures import CAPTURE_ORDER, latest_captures
+from gleanhouse.plans.captures import CAPTURE_ORDER, attach_pages, latest_captures
 from gleanhouse.sources.scratch import materialize
 
 # The status codes. Operators cancel rows by hand with '6' and '7'; no job does.
@@ -100,11 +101,11 @@ def release_stranded(
     return with_status(checked, status, run_time).drop("target_seq_no")
 
 
-def stored_urls(master: DataFrame) -> DataFrame:
+def stored_urls(master: DataFrame, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Each stored ``url`` with ``target_seq_no``, the first master row that holds it."""
-    return master.groupBy(F.col("news_url").alias("url")).agg(
-        F.min("seq_no").alias("target_seq_no")
-    )
+    rows = master.select(F.col("news_url").alias("url"), "seq_no")
+    rows = narrow(rows) if narrow else rows
+    return rows.groupBy("url").agg(F.min("seq_no").alias("target_seq_no"))
 
 
 def requested_urls(taken: DataFrame) -> DataFrame:
@@ -116,9 +117,14 @@ def requested_urls(taken: DataFrame) -> DataFrame:
     return materialize(urls.agg(F.min("seq_no").alias("first_seq_no")))
 
 
-def targets(urls: DataFrame, master: DataFrame) -> DataFrame:
-    """``stored_urls`` for just these ``requested_urls``."""
-    return narrowed_to(stored_urls(master), urls, ["url"])
+def requested_pages(
+    taken: DataFrame, captures: DataFrame, master: DataFrame | None = None
+) -> DataFrame:
+    """The ``requested_urls`` with their newest capture and, given a master, ``target_seq_no``."""
+    urls = requested_urls(taken)
+    narrow = narrowing(urls, ["url"])
+    pages = attach_pages(urls, narrow(captures))
+    return pages if master is None else pages.join(stored_urls(master, narrow), "url", "left")
 
 
 def with_url_facts(rows: DataFrame, per_url: DataFrame, how: str = "left") -> DataFrame:

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gleanhouse.functions.times import local_time
-from gleanhouse.operators.joins import having_key_in, narrowed_to
+from gleanhouse.operators.joins import having_key_in, narrowing
 from gleanhouse.operators.merge import update_rows
 from gleanhouse.operators.ordering import largest_id, number_rows, top_per_group
-from gleanhouse.plans.captures import CAPTURE_ORDER, attach_pages
+from gleanhouse.plans.captures import CAPTURE_ORDER
 from gleanhouse.plans.item_pages import NOT_LOADED, THREAD_ELEMENTS, with_thread, with_verdict
 from gleanhouse.plans.queue import (
     DONE,
@@ -17,8 +17,7 @@ from gleanhouse.plans.queue import (
     RETRY_LIMIT,
     THREAD_FLOW,
     done_unless,
-    requested_urls,
-    targets,
+    requested_pages,
     with_url_facts,
 )
 from gleanhouse.sources.scratch import materialize
@@ -26,8 +25,7 @@ from gleanhouse.sources.scratch import materialize
 
 def read_threads(taken: DataFrame, master: DataFrame, captures: DataFrame) -> DataFrame:
     """Per URL of the taken rows, its route and thread. Only a new thread keeps its page."""
-    urls = requested_urls(taken)
-    threads = with_thread(attach_pages(urls, captures).join(targets(urls, master), "url", "left"))
+    threads = with_thread(requested_pages(taken, captures, master))
     is_new = F.isnull("target_seq_no") & F.isnull("fail_reason")
     kept = threads.withColumn("full_contents", F.when(is_new, F.col("html")))
     return kept.drop("html", "load_error")
@@ -94,8 +92,8 @@ def _first_verdicts(urls: DataFrame, captures: DataFrame, count: int) -> DataFra
     """Per URL, ``tries``: the verdicts on its first ``count`` captures. No others are parsed."""
     listed = having_key_in(captures.select("url", *CAPTURE_ORDER).distinct(), urls, ["url"])
     earliest = materialize(top_per_group(listed, ["url"], CAPTURE_ORDER, count))
-    pages = captures.select("capture_id", "html").dropDuplicates(["capture_id"])
-    chosen = narrowed_to(pages, earliest, ["capture_id"])
-    verdicts = with_verdict(chosen, THREAD_ELEMENTS).join(earliest, "capture_id")
+    pages = narrowing(earliest, ["capture_id"])(captures.select("capture_id", "html"))
+    chosen = pages.dropDuplicates(["capture_id"]).join(earliest, "capture_id")
+    verdicts = with_verdict(chosen, THREAD_ELEMENTS)
     tries = F.sort_array(F.collect_list(F.struct("place", "capture_id", "fail_reason")))
     return verdicts.groupBy("url").agg(tries.alias("tries"))

@@ -10,9 +10,8 @@ from gleanhouse.functions.urls import topic_id
 from gleanhouse.operators.joins import lookup
 from gleanhouse.operators.merge import Upserted, upsert_rows
 from gleanhouse.operators.ordering import largest_id, number_rows
-from gleanhouse.plans.captures import attach_pages
 from gleanhouse.plans.item_pages import with_metadata
-from gleanhouse.plans.queue import DONE, requested_urls, with_outcome, with_url_facts
+from gleanhouse.plans.queue import DONE, requested_pages, with_outcome, with_url_facts
 from gleanhouse.plans.sites import DEFAULT_FORUM, Forum
 
 # What may change on a topic's page. Its other columns keep the values first stored.
@@ -23,7 +22,7 @@ NO_PAGE = "no page"
 def read_topics(taken: DataFrame, captures: DataFrame, forum: Forum = DEFAULT_FORUM) -> DataFrame:
     """Per URL of the taken rows, its metadata, or the ``error`` that kept its page from loading."""
     error = F.when(F.isnull("html"), F.coalesce("load_error", F.lit(NO_PAGE)))
-    return with_metadata(attach_pages(requested_urls(taken), captures), forum).select(
+    return with_metadata(requested_pages(taken, captures), forum).select(
         "url", error.alias("error"), "topic_id", "external_url", *CHANGING_FIELDS
     )
 

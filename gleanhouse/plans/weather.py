@@ -3,14 +3,18 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gleanhouse.functions.times import hour_start, minutes, parse_minute, seconds_between
+from gleanhouse.functions.times import hour_start, minutes, seconds_between
 from gleanhouse.operators.dedup import last_per_key
 from gleanhouse.schemas import WEATHER_READINGS
 
-# Entries are parsed one by one, so that a bad one doesn't take its whole answer with it.
-ANSWER_SCHEMA = "struct<status: string, rows: array<string>>"
-ENTRY_SCHEMA = "struct<tm: variant, temp: double, humidity: double, wind: double, rain: double>"
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# The service's answer, and one minute's entry in it. A value of another type reads as null.
+ANSWER_SCHEMA = "struct<status: string, rows: array<{entry}>>"
+ENTRY_SCHEMA = "struct<tm: timestamp_ntz, temp: double, humidity: double, wind: double, rain: double>"
+_JSON_OPTIONS = {
+    "timestampNTZFormat": "yyyyMMddHHmm",
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+}
 
 # Each measure's column and its key in an entry, and the service's mark for "not measured".
 MEASURES = {"temp_c": "temp", "humidity": "humidity", "wind": "wind", "rain": "rain"}
@@ -19,36 +23,27 @@ NOT_MEASURED = -99.9
 CORRECTION_ORDER = ("received_at", "payload_id", "pos")
 
 
-def _with_entries(payloads: DataFrame) -> DataFrame:
-    """Replace ``body`` by ``entries``, which is null unless it is one whole 'OK' answer."""
-    # Spark ignores whatever follows a JSON value. Inside brackets, that is an error.
-    bracketed = F.concat(F.lit("["), "body", F.lit("]"))
-    parsed = payloads.withColumn(
-        "answers", F.from_json(bracketed, f"array<{ANSWER_SCHEMA}>", _STRICT_JSON)
-    )
-    answer = F.get("answers", 0)
-    usable = (F.array_size("answers") == 1) & (answer["status"] == "OK")
-    return parsed.withColumn("entries", F.when(usable, answer["rows"])).drop("body", "answers")
-
-
 def entry_rows(payloads: DataFrame) -> DataFrame:
-    """One row per entry, or per payload that has none. ``observed_at`` is null if it is no reading."""
-    entries = _with_entries(payloads).select(
+    """One row per entry, or per payload without any; ``observed_at`` is null unless it is a reading.
+
+    A payload is ``usable`` if its body is one whole answer with status 'OK' and a list of rows.
+    """
+    # An entry that isn't an object voids its whole typed list. Only then is each parsed alone.
+    one_by_one = F.transform(
+        _listed_entries("string"), lambda entry: F.from_json(entry, ENTRY_SCHEMA, _JSON_OPTIONS)
+    )
+    parsed = payloads.withColumn("entries", F.coalesce(_listed_entries(ENTRY_SCHEMA), one_by_one))
+    entries = parsed.select(
         "payload_id",
         "station_id",
         "received_at",
         F.col("entries").isNotNull().alias("usable"),
-        F.posexplode_outer("entries").alias("pos", "entry"),
-    ).withColumn("entry", F.from_json("entry", ENTRY_SCHEMA, _STRICT_JSON))
-    stamp = F.col("entry.tm")
-    stamp_text = F.when(F.schema_of_variant(stamp) == "STRING", stamp.cast("string"))
+        "entries",
+    ).select("*", F.posexplode_outer("entries").alias("pos", "entry"))
+    minute = F.when(F.year("entry.tm").between(1, 9999), F.col("entry.tm"))
     values = {name: F.nullif(f"entry.{key}", F.lit(NOT_MEASURED)) for name, key in MEASURES.items()}
-    return (
-        entries.withColumns({"stamp": stamp_text, **values})
-        .withColumn("observed_at", parse_minute("stamp"))
-        .withColumn("obs_day", F.col("observed_at").cast("date"))
-        .drop("entry", "stamp")
-    )
+    times = {"observed_at": minute, "obs_day": minute.cast("date")}
+    return entries.withColumns(values | times).drop("entries", "entry")
 
 
 def corrected(readings: DataFrame) -> DataFrame:
@@ -146,3 +141,16 @@ def feed_gaps(readings: DataFrame) -> DataFrame:
         (F.floor(seconds_between(before, after) / 60) - 1).alias("missing_minutes"),
     )
     return gaps.where(F.col("missing_minutes") > 0)
+
+
+def _listed_entries(entry_type: str) -> Column:
+    """The rows of ``body`` as an array of this type; null unless the payload is usable."""
+    # Spark ignores whatever follows a JSON value. Inside brackets, that is an error.
+    bracketed = F.concat(F.lit("["), "body", F.lit("]"))
+    schema = f"array<{ANSWER_SCHEMA.format(entry=entry_type)}>"
+    answers = F.transform(
+        F.from_json(bracketed, schema, _JSON_OPTIONS),
+        lambda answer, index: F.when((index == 0) & (answer["status"] == "OK"), answer["rows"]),
+    )
+    # The last value is also the first only if there is just one.
+    return F.try_element_at(answers, F.lit(-1))

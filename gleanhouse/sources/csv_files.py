@@ -25,10 +25,16 @@ _VERBATIM = {
 def read_csv_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     """Read CSV files as a table's columns without changing a value. Absent text is ''.
 
-    Fields may hold line breaks, so each file is read by one task: deliver many files.
+    A delivery's lines all end in LF or all in CRLF. Fields may hold line breaks too, so each
+    file is read by one task: deliver many files.
     """
-    reader = spark.read.schema(table.schema).options(multiLine=True, **_VERBATIM)
-    return reader.csv(folder).fillna("")
+    # Told that lines end in CRLF, the parser would also rewrite any CRLF inside a field.
+    reader = spark.read.schema(table.schema).options(multiLine=True, lineSep="\n", **_VERBATIM)
+    rows, header = reader.csv(folder), spark.read.text(folder, lineSep="\n").first()
+    if header and header.value.endswith("\r"):
+        last = rows.columns[-1]
+        rows = rows.dropna("all").withColumn(last, F.regexp_replace(last, r"\r\z", ""))
+    return rows.fillna("")
 
 
 def write_csv_table(rows: DataFrame, folder: str) -> None:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gleanhouse.operators.dedup import first_per_key
-from gleanhouse.operators.joins import narrowed_to
+from gleanhouse.operators.joins import narrowing
 from gleanhouse.operators.ordering import largest_id, number_rows
 from gleanhouse.plans.captures import CAPTURE_ORDER
 from gleanhouse.schemas import Table
@@ -64,9 +64,10 @@ class CaptureMerge:
         return [upsert(self.master, rows), upsert(self.origins, rows)]
 
     def _merge(self, arrivals: DataFrame, master: DataFrame, origins: DataFrame) -> DataFrame:
-        key, rows = [self.key], arrivals
-        for stored in (first_per_key(master, key, ["seq_no"]), origins.drop("seq_no")):
-            rows = rows.join(narrowed_to(stored, arrivals, key), key, "left")
+        key = [self.key]
+        narrow = narrowing(arrivals, key)
+        rows = arrivals.join(first_per_key(narrow(master), key, ["seq_no"]), key, "left")
+        rows = rows.join(narrow(origins).drop("seq_no"), key, "left")
 
         earliest, latest = F.col("earliest.capture"), F.col("latest.capture")
         is_first = F.isnull("seq_no") | (earliest < F.col("first"))

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gleanhouse.functions.urls import topic_id
 from gleanhouse.operators.extract import spread
-from gleanhouse.operators.joins import having_key_in
+from gleanhouse.operators.joins import having_key_in, narrowing
 from gleanhouse.plans import item_pages, news, queue
 from gleanhouse.plans.sites import DEFAULT_FORUM, Forum
 from gleanhouse.plans.topics import CHANGING_FIELDS
@@ -62,7 +62,7 @@ def stream_articles(
         arrivals = ARTICLES.arrivals(news.as_master_rows(pages, now))
 
         urls = queue.requested_urls(waiting.rows)
-        stored = queue.targets(urls, tables.read(NEWS_MASTER))
+        stored = queue.stored_urls(tables.read(NEWS_MASTER), narrowing(urls, ["url"]))
         verdicts = urls.join(stored, "url", "left").join(_verdicts(arrivals), "url", "left")
         decided = verdicts.where(F.col("target_seq_no").isNotNull() | F.col("captured"))
         settled = news.settle(waiting.rows, decided, now)

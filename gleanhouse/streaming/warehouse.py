@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gleanhouse.jobs.warehouse import count_records, merge_changes
-from gleanhouse.operators.joins import narrowed_to
+from gleanhouse.operators.joins import narrowing
 from gleanhouse.plans import stores
 from gleanhouse.schemas import STORE_FACT, Table
 from gleanhouse.sources.scratch import materialize
@@ -22,7 +22,7 @@ def stream_stores(store: TableStore, ods: DataFrame, every: str | None = None) -
 
     def step(tables: TableStore, records: DataFrame, batch_id: int) -> list[Change]:
         batch = materialize(stores.newest_per_store(records))
-        stored = narrowed_to(tables.read(STORE_FACT), batch, STORE_FACT.key)
+        stored = narrowing(batch, STORE_FACT.key)(tables.read(STORE_FACT))
         compared = stores.compare_with_stored(batch, stored)
         newer = compared.where(F.isnull("stored") | (F.col("rec_no") > F.col("stored.rec_no")))
         counts = BATCH_LOG.rows(tables.spark, {"batch_id": batch_id, **count_records(records)})

@@ -34,6 +34,10 @@ TOPIC_URLS = [f"{FORUM}/{path}" for path in TOPIC_PATHS]
 TEXTS = ["", " ", "말 Word", "a <b> b </b>c", "　x&nbsp;", "1 < 2 &amp; 3", "p<!-- c --> q", "🙂" * 60]
 WORDS = [None, "", " ", "Émile émile ÉMILE", "가나 다 R2D2", "x-ray 가나 가나", "ﬀﬀ 𝒜𝒜 zz"]
 NUMBERS = ["7", "+3", "-2", "007", "1,204", "3.0", "", "２", "2147483647", "-2147483648", "2147483648"]
+BAD_MINUTES = [
+    *(None, 202508010000, "", "20250801", "2025080100000", " 202508010000", "-202508010000"),
+    *("+1202508010000", "202508012400", "202508010060", "202502300000", "２02508010000"),
+]
 STAMPS = [
     None,
     "",
@@ -265,7 +269,7 @@ class _Maker(Random):
     def weather_payloads(self):
         def entry():
             minute = self.choice(TIMES[:3]) + timedelta(minutes=self.randrange(-4, 5))
-            stamp = self.maybe(f"{minute:%Y%m%d%H%M}") or self.pick(202508010000, "202508012400", "202502300000", None)
+            stamp = self.maybe(f"{minute:%Y%m%d%H%M}") or self.choice(BAD_MINUTES)
             values = [20.5, 3, -0.5, -99.9, None, "-", "1.5", True, {"v": 1}, [2]]
             measured = {key: self.choice(values) for key in ("temp", "humidity", "wind", "rain", "extra") if self.maybe(key)}
             return self.maybe({**measured, "tm": stamp}) or self.pick(None, 5, [], "text")

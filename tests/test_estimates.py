@@ -5,7 +5,6 @@ from collections import Counter, defaultdict
 from datetime import timedelta
 
 import pytest
-from pyspark.sql import functions as F
 
 from gleanhouse.operators.sketches import distinct_estimate, frequent_items
 from gleanhouse.queries import audits

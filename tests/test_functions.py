@@ -40,11 +40,6 @@ CASES = {
         "201803": date(2018, 3, 1),
         **dict.fromkeys(["201813", "201800", "000001", "20183", "2018-03", "201803\n", ""]),
     },
-    times.parse_minute: {
-        "202503090230": datetime(2025, 3, 9, 2, 30),
-        "202402292359": datetime(2024, 2, 29, 23, 59),
-        **dict.fromkeys(["202502290000", "202508012400", "202508010060", "20250801", ""]),
-    },
     times.leading_date: {"2025-08-11-": date(2025, 8, 11), "2025-02-30": None, "2025-8-1": None},
     times.clean_pub_date: {"2025.08.11. 오후 3:05": "2025-08-11오후 3:05", "2025.08.11.": "2025-08-11-"},
     times.parse_pub_time: {

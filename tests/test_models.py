@@ -8,7 +8,6 @@ from statistics import mean
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from gleanhouse.jobs import sentiment as jobs
 from gleanhouse.models import sentiment, themes

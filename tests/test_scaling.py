@@ -5,13 +5,13 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from gleanhouse.operators.joins import lookup
+from gleanhouse.operators import joins
 from gleanhouse.plans import item_pages, topic_trends
-from gleanhouse.plans.captures import attach_pages, each_capture
-from gleanhouse.plans.queue import next_batch, requested_urls
+from gleanhouse.plans.captures import each_capture
+from gleanhouse.plans.queue import next_batch, requested_pages
 from gleanhouse.queries import forum, news, pages, ridership, stores
 from gleanhouse.schemas import PAGE_CAPTURES, TOPIC_QUEUE
-from tests.support.tables import assert_same_rows, run_sql
+from tests.support.tables import assert_same_rows, run_sql, tuples
 
 
 @pytest.fixture
@@ -52,15 +52,19 @@ def test_extraction_from_many_files_never_shuffles_html(spark, store, tmp_path,
     assert "html" not in shuffle
 
 
-def test_a_small_batch_filters_the_captures_before_they_are_shuffled(store, plan_of, configure):
-    urls = requested_urls(next_batch(store.read(TOPIC_QUEUE), size=10))
-    steps = operators(plan_of(attach_pages(urls, store.read(PAGE_CAPTURES))))
-    filtered = next(n for n, step in enumerate(steps) if "LeftSemi" in step)
-    assert steps[filtered].startswith("BroadcastHashJoin")
-    assert filtered < next(n for n, step in enumerate(steps) if "partial_max_by" in step)
+def test_only_a_small_batch_is_broadcast_to_filter_the_captures(store, plan_of, configure, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    taken, captures = next_batch(store.read(TOPIC_QUEUE), size=10), store.read(PAGE_CAPTURES)
+    filtered = requested_pages(taken, captures)
+    steps = operators(plan_of(filtered))
+    join = next(n for n, step in enumerate(steps) if "LeftSemi" in step)
+    assert steps[join].startswith("BroadcastHashJoin")
+    assert join < next(n for n, step in enumerate(steps) if "partial_max_by" in step)
 
-    configure({"spark.sql.autoBroadcastJoinThreshold": "1"})
-    assert "Broadcast" not in plan_of(attach_pages(urls, store.read(PAGE_CAPTURES)))
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 100)
+    shuffled = requested_pages(taken, captures)
+    assert "Broadcast" not in plan_of(shuffled)
+    assert tuples(shuffled) == tuples(filtered)
 
 
 def test_a_hot_key_in_a_lookup_is_split_among_tasks(spark, plan_of, configure):
@@ -74,7 +78,7 @@ def test_a_hot_key_in_a_lookup_is_split_among_tasks(spark, plan_of, configure):
         }
     )
     rows = spark.range(30_000, numPartitions=8).selectExpr("IF(id % 3 = 0, 0, id) AS key", "sha(string(id)) AS load")
-    joined = lookup(rows, rows.groupBy("key").count(), ["key"])
+    joined = joins.lookup(rows, rows.groupBy("key").count(), ["key"])
     assert joined.toArrow().num_rows == 30_000
     assert "skew=true" in plan_of(joined)
 
