@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gleanhouse.plans.ridership import monthly_series
+from gleanhouse.sources.scratch import materialize
 
 
 def forecast_year(rides: DataFrame, year: int, min_months: int = 24) -> DataFrame:
@@ -14,7 +15,7 @@ def forecast_year(rides: DataFrame, year: int, min_months: int = 24) -> DataFram
     is the median of what the trend leaves. With medians, a month that lost some of its records
     doesn't bend the forecast. All lines are fitted at once, from their monthly totals alone.
     """
-    totals = monthly_series(rides.where(F.col("t_type").isNotNull()))
+    totals = materialize(monthly_series(rides.where(F.col("t_type").isNotNull())))
     month = F.col("month_start")
     history = totals.where(F.year(month) < year).select(
         "t_type", "total", F.month(month).alias("month_no"), _time(month, year).alias("time")
@@ -36,7 +37,7 @@ def forecast_year(rides: DataFrame, year: int, min_months: int = 24) -> DataFram
         F.median("level").alias("usual_level"),
         F.sum("months").alias("months"),
     )
-    months = F.transform(F.sequence(F.lit(1), F.lit(12)), lambda n: F.make_date(F.lit(year), n, F.lit(1)))
+    months = F.lit([f"{year:04}-{number:02}-01" for number in range(1, 13)]).cast("array<date>")
     level = F.coalesce(F.try_element_at("levels", F.month(month)), "usual_level")
     forecast = F.greatest(level + F.col("slope") * _time(month, year), F.lit(0.0))
     return (

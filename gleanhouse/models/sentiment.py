@@ -36,7 +36,8 @@ def score(model: PipelineModel, comments: DataFrame) -> DataFrame:
 
 def stored_comments(master: DataFrame) -> DataFrame:
     """``(seq_no, pos, comment_text)`` for each comment in the topics' digests."""
-    return master.select("seq_no", F.posexplode(split_digest("news_comments")).alias("pos", "comment_text"))
+    comments = F.posexplode(split_digest("news_comments")).alias("pos", "comment_text")
+    return master.select("seq_no", comments)
 
 
 def topic_mood(master: DataFrame, scored: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Spark's XPath functions reject real-world HTML, and the standard library's parser spends most of
 its time on attributes and text that no field asks for. Here one regular expression splits a page
-at its tags; attributes and entities are decoded only where they are read.
+at its tags, and entities are decoded only where they are read.
 """
 
 import re
@@ -12,20 +12,21 @@ from html import unescape
 from html.entities import html5
 
 # The HTML elements that never have content.
-VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+VOID_TAGS = set("area base br col embed hr img input link meta param source track wbr".split())
 ROOT = -1
 
+_REST_OF_TAG = r"""[^>=]*+ (?: =\s*+ (?:"[^"]*+"?|'[^']*+'?)?+ [^>=]*+ )*+ >"""
 _MARKUP = re.compile(
-    r"""<(?:
-        ((script|style)(?![^\s/>]) | /?[a-z][^\s/>]*+)          # a tag's name,
-        ((?: [^>=]++ | =\s*+(?:"[^"]*+"?|'[^']*+'?)? )*+) >     # its attributes
-        (?(2) .*? (?=</\2[\s/>]|\Z))                            # and a script's or style's code
-      | !--(?: -?> | .*?(?:--!?>|\Z))                           # a comment
-      | /?[a-z].*                                               # a tag that the page's end cuts off
-      | (?:[!?]|/(?=.)) [^>]*+ >?                               # a declaration
+    rf"""<(
+        (?i:script) (?=[\s/>]) {_REST_OF_TAG} .*? (?=(?i:</script)[\s/>]|\Z)
+      | (?i:style) (?=[\s/>]) {_REST_OF_TAG} .*? (?=(?i:</style)[\s/>]|\Z)
+      | /?[a-zA-Z] (?:{_REST_OF_TAG} | .*)      # any other tag, even if the page's end cuts it off
+      | !-- (?:-?> | .*? (?:--!?>|\Z))          # a comment
+      | (?:[!?]|/(?=.)) [^>]*+ >?               # a declaration
     )""",
-    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+    re.ASCII | re.DOTALL | re.VERBOSE,
 )
+_TAG = re.compile(rf"(/?) ([a-zA-Z][^\s/>]*+) ({_REST_OF_TAG})", re.ASCII | re.VERBOSE)
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 _ENTITY = re.compile(r"&(#?\w+[;=]?)", re.ASCII)
 _STEP = re.compile(r"\s*(>?)\s*(?=[\w*#.\[])([\w-]*)\*?((?:[#.][\w-]+|\[[^\]]+\])*)")
@@ -38,6 +39,7 @@ _COMPARE = {
     "$=": str.endswith,
     "*=": str.__contains__,
 }
+_OTHER, _START, _EMPTY, _END = range(4)
 
 # A step is (is it a child of the previous one?, tag, ((attribute, comparison, value), ...)).
 Selector = tuple[tuple[bool, str, tuple[tuple[str, str, str], ...]], ...]
@@ -60,6 +62,33 @@ def compile_selector(css: str) -> Selector:
     return tuple(steps)
 
 
+class _Tags(dict):
+    """Markup as (kind, name, attributes). A site repeats its tags, so short ones are remembered."""
+
+    MAX_ENTRIES, MAX_LENGTH = 20_000, 500
+
+    def __missing__(self, markup: str) -> tuple[int, str, dict[str, str]]:
+        found = _TAG.match(markup)
+        if not found:
+            return _OTHER, "", {}
+        name, written, attributes = found[2].lower(), found[3][:-1], {}
+        for key, double, single, bare in _ATTRIBUTE.findall(written):
+            value = double or single or bare
+            decoded = _ENTITY.sub(_decode_in_attribute, value) if "&" in value else value
+            attributes.setdefault(key.lower(), decoded)
+        # The last slash of <a href=/about/> belongs to the value and closes nothing.
+        closed = written.endswith("/") and _ATTRIBUTE.sub("-", written).endswith("/")
+        kind = _END if found[1] else _EMPTY if closed or name in VOID_TAGS else _START
+        if len(self) >= self.MAX_ENTRIES:
+            self.clear()
+        if len(markup) <= self.MAX_LENGTH:
+            self[markup] = kind, name, attributes
+        return kind, name, attributes
+
+
+_TAGS = _Tags()
+
+
 class Page:
     """One page's elements. An element is the position of its start tag among the page's tags.
 
@@ -68,79 +97,65 @@ class Page:
 
     def __init__(self, html: str):
         pieces = _MARKUP.split(html)
-        self._texts, tags, self._attributes = pieces[0::4], pieces[1::4], pieces[3::4]
-        self._matches: dict[Selector, list[int]] = {}
-        self._by_tag = by_tag = defaultdict(list)
+        self._texts = pieces[0::2]
+        self._tags = tags = list(map(_TAGS.__getitem__, pieces[1::2]))
         self._ends = ends = [len(tags)] * (len(tags) + 1)
+        self._by_name = by_name = defaultdict(list)
+        self._matches: dict[Selector, list[int]] = {}
         self.parents = parents = {}
-        open_by_tag, current = defaultdict(int), ROOT
-        for position, tag in enumerate(tags):
-            if tag is None:
-                continue
-            tags[position] = tag = tag.lower()
-            if tag[0] != "/":
+        open_by_name, current = defaultdict(int), ROOT
+        for position, (kind, name, _) in enumerate(tags):
+            if kind == _END:
+                while open_by_name[name]:
+                    closed, ends[current] = tags[current][1], position
+                    open_by_name[closed] -= 1
+                    current = parents[current]
+                    if closed == name:
+                        break
+            elif kind != _OTHER:
                 parents[position] = current
-                by_tag[tag].append(position)
-                written = self._attributes[position]
-                if tag in VOID_TAGS or (written[-1:] == "/" and _closes_itself(written)):
-                    ends[position] = position
-                else:
-                    open_by_tag[tag] += 1
+                by_name[name].append(position)
+                if kind == _START:
+                    open_by_name[name] += 1
                     current = position
-            elif open_by_tag[wanted := tag[1:]]:
-                closed = None
-                while closed != wanted:
-                    closed, ends[current] = tags[current], position
-                    open_by_tag[closed] -= 1
-                    current = parents[current]
+                else:
+                    ends[position] = position
 
     def select(self, selector: Selector, inside: int) -> list[int]:
         """The matching elements inside another, in document order."""
-        found = self._everywhere(selector)
+        found = self._matches.get(selector)
+        if found is None:
+            found = self._matches[selector] = self._search(selector)
         return found[bisect_right(found, inside) : bisect_left(found, self._ends[inside])]
 
     def attribute(self, element: int, name: str) -> str | None:
-        written = "" if element == ROOT else self._attributes[element]
-        for found, double, single, bare in _ATTRIBUTE.findall(written):
-            if found.lower() == name:
-                value = double or single or bare
-                return _ENTITY.sub(_decode_in_attribute, value) if "&" in value else value
-        return None
+        return None if element == ROOT else self._tags[element][2].get(name)
 
     def text_nodes(self, element: int) -> list[str]:
         nodes = self._texts[element + 1 : self._ends[element] + 1]
         return [_decode(node) if "&" in node else node for node in nodes if node]
 
-    def _everywhere(self, selector: Selector) -> list[int]:
-        found = self._matches.get(selector)
-        if found is not None:
-            return found
-        child, tag, tests = selector[-1]
-        found = self._by_tag[tag] if tag else list(self.parents)
-        for name, comparison, wanted in tests:
+    def _search(self, selector: Selector) -> list[int]:
+        child, name, tests = selector[-1]
+        found, tags = self._by_name[name] if name else list(self.parents), self._tags
+        for key, comparison, wanted in tests:
             found = [
                 element
                 for element in found
-                if (wanted in (written := self._attributes[element]) or "&" in written)
-                and (actual := self.attribute(element, name)) is not None
-                and _COMPARE[comparison](actual, wanted)
+                if key in (attributes := tags[element][2])
+                and wanted in attributes[key]
+                and _COMPARE[comparison](attributes[key], wanted)
             ]
         if found and len(selector) > 1:
-            allowed = set(self._everywhere(selector[:-1]))
+            allowed = set(self.select(selector[:-1], ROOT))
             if not child:
                 for element, parent in self.parents.items():
                     if parent in allowed:
                         allowed.add(element)
             found = [element for element in found if self.parents[element] in allowed]
-        self._matches[selector] = found
         return found
 
 
-def _closes_itself(attributes: str) -> bool:
-    """Whether a tag's final slash stands alone, unlike the one in ``<a href=/about/>``."""
-    return _ATTRIBUTE.sub("-", attributes).endswith("/")
-
-
 def _decode(text: str) -> str:
     try:
         return unescape(text)

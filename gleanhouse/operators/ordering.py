@@ -101,6 +101,7 @@ def rank_by_count(rows: DataFrame, score: str) -> DataFrame:
     Only the histogram of scores is ranked in one task. It is small however many rows there are:
     n different scores add up to at least n² / 4 in absolute value.
     """
+    rows = materialize(rows)
     higher = Window.orderBy(F.desc(score)).rowsBetween(Window.unboundedPreceding, -1)
     place = F.coalesce(F.sum("count").over(higher), F.lit(0)) + 1
     places = rows.groupBy(score).count().select(score, place.cast("int").alias("place"))

@@ -16,8 +16,10 @@ _MERGE_GROUPS = 256
 
 
 def distinct_estimate(value: Column | str) -> Column:
-    """Aggregate: about how many different non-empty values there are."""
-    return F.hll_sketch_estimate(F.hll_sketch_agg(value, _REGISTER_BITS))
+    """Aggregate: about how many different non-null values there are."""
+    # The sketch would decode and copy every string; a hash spares it that.
+    digest = F.when(F.isnotnull(value), F.xxhash64(value))
+    return F.hll_sketch_estimate(F.hll_sketch_agg(digest, _REGISTER_BITS))
 
 
 def frequent_items(items: DataFrame, column: str, share: float, tolerance: float) -> DataFrame:

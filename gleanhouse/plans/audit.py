@@ -39,13 +39,16 @@ WAIT_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 def stack_queues(queues: Mapping[str, DataFrame], *columns: str) -> DataFrame:
     """Some columns of several queues in one table, told apart by ``queue_name``."""
-    named = (rows.select(F.lit(name).alias("queue_name"), *columns) for name, rows in queues.items())
+    named = (
+        rows.select(F.lit(name).alias("queue_name"), *columns) for name, rows in queues.items()
+    )
     return reduce(DataFrame.union, named)
 
 
 def page_availability(queue: DataFrame, captures: DataFrame) -> DataFrame:
-    """Each queue row with its URL's newest capture: can it be processed, or does it need a fetch?"""
-    sizes = captures.select("url", *CAPTURE_ORDER, F.length("html").cast("bigint").alias("html_chars"))
+    """Each queue row with its URL's newest capture: is it ready, or does it need a fetch?"""
+    size = F.length("html").cast("bigint").alias("html_chars")
+    sizes = captures.select("url", *CAPTURE_ORDER, size)
     return with_url_facts(queue, latest_captures(sizes)).select(
         "seq_no",
         "source_url",

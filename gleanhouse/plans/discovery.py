@@ -26,6 +26,8 @@ from gleanhouse.sources.scratch import materialize
 # So many known links on one page end a sweep.
 DUPLICATE_LIMIT = 30
 
+_SECTIONS = Table("sections", {"name": "string", "url_prefix": "string", "last_page": "int"})
+
 
 @dataclass(frozen=True)
 class ListFlow:
@@ -50,13 +52,26 @@ class ListFlow:
 
 def news_flow() -> ListFlow:
     """An article never changes, so its URL is queued once and for all."""
-    return ListFlow("news_list", list_pages.news_list_pages, NEWS_QUEUE, NEWS_FLOW, ("url",), False)
+    return ListFlow(
+        name="news_list",
+        read_pages=list_pages.news_list_pages,
+        queue=NEWS_QUEUE,
+        source_type=NEWS_FLOW,
+        identity=("url",),
+        only_pending=False,
+    )
 
 
 def forum_flow(forum: Forum = DEFAULT_FORUM) -> ListFlow:
     """A thread gains comments, so it is queued unless it already waits with the same count."""
-    read_pages = partial(list_pages.forum_list_pages, forum=forum)
-    return ListFlow("forum_list", read_pages, TOPIC_QUEUE, THREAD_FLOW, ("url", "comment_cnt"), True)
+    return ListFlow(
+        name="forum_list",
+        read_pages=partial(list_pages.forum_list_pages, forum=forum),
+        queue=TOPIC_QUEUE,
+        source_type=THREAD_FLOW,
+        identity=("url", "comment_cnt"),
+        only_pending=True,
+    )
 
 
 def first_sightings(links: DataFrame, identity: Sequence[str]) -> DataFrame:
@@ -147,10 +162,10 @@ def new_queue_rows(
 
 def page_plan(spark: SparkSession, sections: Sequence[Section], page_limit: int = 50) -> DataFrame:
     """``(section, page_no, url)`` of the list pages to fetch; endless sections get the limit."""
-    seeds = spark.createDataFrame(sections, "section string, url_prefix string, last_page int")
+    seeds = _SECTIONS.rows(spark, *(section._asdict() for section in sections))
     last = F.when(F.col("last_page") == ENDLESS, page_limit).otherwise(F.col("last_page"))
     pages = seeds.where(last >= 1).withColumn("page_no", F.explode(F.sequence(F.lit(1), last)))
-    return pages.select("section", "page_no", F.concat("url_prefix", "page_no").alias("url"))
+    return pages.selectExpr("name AS section", "page_no", "concat(url_prefix, page_no) AS url")
 
 
 def plan_coverage(plan: DataFrame, captures: DataFrame) -> DataFrame:

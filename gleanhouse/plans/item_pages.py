@@ -102,7 +102,8 @@ def with_info(pages: DataFrame) -> DataFrame:
 
 def with_metadata(pages: DataFrame, forum: Forum = DEFAULT_FORUM) -> DataFrame:
     """``with_headline`` and ``with_info`` from a single parse."""
-    return _derive(pages, _HEADLINE_FIELDS | _INFO_FIELDS, _headline_columns(forum) | _info_columns())
+    columns = _headline_columns(forum) | _info_columns()
+    return _derive(pages, _HEADLINE_FIELDS | _INFO_FIELDS, columns)
 
 
 def with_votes(pages: DataFrame) -> DataFrame:

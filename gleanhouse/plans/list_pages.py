@@ -54,10 +54,10 @@ _LATEST_ITEMS = record(
 )
 _MORE_BLOCK = record(titled=first("div.topictitle", PRESENT), links=_TOPIC_LINKS)
 _MORE_ITEMS = first("body>main>article", every("div>div", _MORE_BLOCK))
-_FEED_ITEMS = every(
-    "div[id^=cid]",
-    record(links=first("div.commentinfo", every("a", _LINK)), text=first("div.comment", GLUED_TEXT)),
+_FEED_ITEM = record(
+    links=first("div.commentinfo", every("a", _LINK)), text=first("div.comment", GLUED_TEXT)
 )
+_FEED_ITEMS = every("div[id^=cid]", _FEED_ITEM)
 
 
 def link_rows(pages: DataFrame) -> DataFrame:

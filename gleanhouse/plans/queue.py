@@ -64,11 +64,12 @@ def record_fetches(queue: DataFrame, captures: DataFrame) -> DataFrame:
     Of several fetches the last one wins, and ``update_dt`` takes its time.
     """
     fetches = captures.select("url", *CAPTURE_ORDER, F.col("html").isNotNull().alias("loaded"))
-    claimed = with_url_facts(queue.where(F.col("status") == CLAIMED), latest_captures(fetches), "inner")
+    claimed = queue.where(F.col("status") == CLAIMED)
     fetched = F.col("fetched_at")
     status = F.when(F.col("loaded"), COLLECTING).otherwise(FAILED)
     return (
-        claimed.where(F.isnull("update_dt") | (fetched >= F.col("update_dt")))
+        with_url_facts(claimed, latest_captures(fetches), "inner")
+        .where(F.isnull("update_dt") | (fetched >= F.col("update_dt")))
         .withColumns({"status": status, "update_dt": fetched})
         .select(*queue.columns)
     )
@@ -101,7 +102,9 @@ def release_stranded(
     return with_status(checked, status, run_time).drop("target_seq_no")
 
 
-def stored_urls(master: DataFrame, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+def stored_urls(
+    master: DataFrame, narrow: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
     """Each stored ``url`` with ``target_seq_no``, the first master row that holds it."""
     rows = master.select(F.col("news_url").alias("url"), "seq_no")
     rows = narrow(rows) if narrow else rows

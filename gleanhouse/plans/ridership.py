@@ -12,6 +12,7 @@ from gleanhouse.functions.text import non_empty
 from gleanhouse.functions.times import in_year, parse_year_month
 from gleanhouse.operators.joins import lookup
 from gleanhouse.operators.ordering import top_per_group
+from gleanhouse.sources.scratch import materialize
 
 CSV_FIELDS = ("running_no", "line", "year_month", "boardings")
 
@@ -26,6 +27,16 @@ def typed_rides(records: DataFrame) -> DataFrame:
     )
 
 
+def merge_spellings(rides: DataFrame) -> DataFrame:
+    """Boardings per line and month, where names that a MySQL server takes as equal are one line.
+
+    Case, accents and trailing spaces don't matter then. A line takes its smallest spelling.
+    """
+    totals = rides.groupBy("t_type", "t_date").agg(F.sum("t_count").alias("t_count"))
+    same_line = Window.partitionBy(F.collate("t_type", "UNICODE_CI_AI_RTRIM"))
+    return totals.withColumn("t_type", F.min("t_type").over(same_line))
+
+
 def year_total(rides: DataFrame, year: int, line: str) -> DataFrame:
     """One row with a line's boardings in a year, as a number and as text; null without counts."""
     kept = rides.where(in_year(F.col("t_date"), year) & (F.col("t_type") == line))
@@ -68,7 +79,7 @@ def year_report(rides: DataFrame, year: int, line: str) -> DataFrame:
 
 def yearly_growth(rides: DataFrame) -> DataFrame:
     """Each line's yearly total, its growth over the year just before and its network share."""
-    totals = (
+    totals = materialize(
         rides.where(F.col("t_date").isNotNull())
         .groupBy("t_type", F.year("t_date").alias("year_no"))
         .agg(F.sum("t_count").alias("total"))

@@ -1,4 +1,4 @@
-"""The store register's layers: raw records (ODS), one typed row per store (FACT), leaders (MART)."""
+"""The store register's layers: raw records (ODS), one row per store (FACT), leaders (MART)."""
 
 from collections.abc import Sequence
 

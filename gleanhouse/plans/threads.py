@@ -74,7 +74,8 @@ def retry_until_settled(
     urls = failed.where(tries_left > 0).select(F.col("source_url").alias("url"))
     tried = with_url_facts(failed, _first_verdicts(urls, captures, most_tries))
 
-    success = F.get(F.filter(F.slice("tries", 1, tries_left), lambda t: t["fail_reason"].isNull()), 0)
+    allowed = F.slice("tries", 1, tries_left)
+    success = F.get(F.filter(allowed, lambda attempt: attempt["fail_reason"].isNull()), 0)
     last_reason = F.coalesce(F.get("tries", tries_left - 1)["fail_reason"], F.lit(NOT_LOADED))
     attempts = F.coalesce(success["place"], tries_left)
     return tried.withColumns(

@@ -8,8 +8,8 @@ from gleanhouse.operators.dedup import last_per_key
 from gleanhouse.schemas import WEATHER_READINGS
 
 # The service's answer, and one minute's entry in it. A value of another type reads as null.
-ANSWER_SCHEMA = "struct<status: string, rows: array<{entry}>>"
-ENTRY_SCHEMA = "struct<tm: timestamp_ntz, temp: double, humidity: double, wind: double, rain: double>"
+ANSWER_SCHEMA = "struct<status string, rows array<{entry}>>"
+ENTRY_SCHEMA = "struct<tm timestamp_ntz, temp double, humidity double, wind double, rain double>"
 _JSON_OPTIONS = {
     "timestampNTZFormat": "yyyyMMddHHmm",
     "allowSingleQuotes": "false",
@@ -24,26 +24,22 @@ CORRECTION_ORDER = ("received_at", "payload_id", "pos")
 
 
 def entry_rows(payloads: DataFrame) -> DataFrame:
-    """One row per entry, or per payload without any; ``observed_at`` is null unless it is a reading.
+    """One row per entry, and one per payload that has none.
 
     A payload is ``usable`` if its body is one whole answer with status 'OK' and a list of rows.
+    ``observed_at`` is null unless the row is a reading.
     """
     # An entry that isn't an object voids its whole typed list. Only then is each parsed alone.
     one_by_one = F.transform(
         _listed_entries("string"), lambda entry: F.from_json(entry, ENTRY_SCHEMA, _JSON_OPTIONS)
     )
     parsed = payloads.withColumn("entries", F.coalesce(_listed_entries(ENTRY_SCHEMA), one_by_one))
-    entries = parsed.select(
-        "payload_id",
-        "station_id",
-        "received_at",
-        F.col("entries").isNotNull().alias("usable"),
-        "entries",
-    ).select("*", F.posexplode_outer("entries").alias("pos", "entry"))
+    parsed = parsed.withColumn("usable", F.col("entries").isNotNull())
+    entries = parsed.select("*", F.posexplode_outer("entries").alias("pos", "entry"))
     minute = F.when(F.year("entry.tm").between(1, 9999), F.col("entry.tm"))
     values = {name: F.nullif(f"entry.{key}", F.lit(NOT_MEASURED)) for name, key in MEASURES.items()}
     times = {"observed_at": minute, "obs_day": minute.cast("date")}
-    return entries.withColumns(values | times).drop("entries", "entry")
+    return entries.withColumns(values | times).drop("body", "entries", "entry")
 
 
 def corrected(readings: DataFrame) -> DataFrame:
@@ -85,7 +81,8 @@ def current_conditions(readings: DataFrame) -> DataFrame:
 
 def with_station(rows: DataFrame, stations: DataFrame) -> DataFrame:
     """Add ``station_name`` and ``province``; both are null for a station that isn't listed."""
-    return rows.join(stations.select("station_id", "station_name", "province"), "station_id", "left")
+    details = stations.select("station_id", "station_name", "province")
+    return rows.join(details, "station_id", "left")
 
 
 def daily_summary(readings: DataFrame, stations: DataFrame) -> DataFrame:
@@ -152,5 +149,5 @@ def _listed_entries(entry_type: str) -> Column:
         F.from_json(bracketed, schema, _JSON_OPTIONS),
         lambda answer, index: F.when((index == 0) & (answer["status"] == "OK"), answer["rows"]),
     )
-    # The last value is also the first only if there is just one.
+    # Every answer but the first is null by now, so a body with several gives null too.
     return F.try_element_at(answers, F.lit(-1))

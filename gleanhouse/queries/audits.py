@@ -30,7 +30,8 @@ def constraint_audit(
 
 
 CONSTRAINT_AUDIT_SQL = """
-SELECT 'queue_key' AS rule_name, count(seq_no) - count(DISTINCT seq_no) AS violations FROM topic_queue
+SELECT 'queue_key' AS rule_name, count(seq_no) - count(DISTINCT seq_no) AS violations
+    FROM topic_queue
 UNION ALL SELECT 'topic_id_unique', count(topic_id) - count(DISTINCT topic_id) FROM topic_master
 UNION ALL SELECT 'news_url_unique', count(news_url) - count(DISTINCT news_url) FROM news_master
 UNION ALL SELECT 'store_id_unique', count(col1) - count(DISTINCT col1) FROM store_ods
@@ -107,7 +108,8 @@ def approx_queue_wait_quantiles(spark: SparkSession, data_dir: str) -> DataFrame
 
 def approx_frequent_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The terms that make up half a percent of all article bodies, with estimated counts."""
-    words = read_table(spark, data_dir, NEWS_MASTER).select(F.explode(terms("news_desc")).alias("term"))
+    articles = read_table(spark, data_dir, NEWS_MASTER)
+    words = articles.select(F.explode(terms("news_desc")).alias("term"))
     frequent = frequent_items(words, "term", share=0.005, tolerance=0.001)
     return frequent.withColumnRenamed("total", "total_terms")
 

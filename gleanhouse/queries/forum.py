@@ -97,10 +97,12 @@ def topic_master_consolidate(spark: SparkSession, data_dir: str) -> DataFrame:
 TOPIC_MASTER_CONSOLIDATE_SQL = r"""
 WITH keyed AS (
     SELECT *, greatest(crawl_dt, news_update) AS seen,
-           coalesce(topic_id, nullif(regexp_extract(news_url, 'topic\?id=(\d+)', 1), '')) AS topic_key
+           coalesce(topic_id, nullif(regexp_extract(news_url, 'topic\?id=(\d+)', 1), ''))
+               AS topic_key
     FROM topic_master
 ), aged AS (
-    SELECT *, row_number() OVER (PARTITION BY topic_key ORDER BY seen DESC NULLS LAST, seq_no DESC) AS n
+    SELECT *, row_number() OVER (PARTITION BY topic_key ORDER BY seen DESC NULLS LAST, seq_no DESC)
+                  AS n
     FROM keyed WHERE topic_key IS NOT NULL
 )
 SELECT topic_key, count(*) AS master_rows, min(seq_no) AS first_seq_no, max(seen) AS last_seen,

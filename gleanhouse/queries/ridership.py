@@ -50,6 +50,24 @@ QUALIFY total IS NOT DISTINCT FROM max(total) OVER (PARTITION BY t_type)
 """
 
 
+def subway_peak_month_any_spelling(
+    spark: SparkSession, data_dir: str, year: int = YEAR
+) -> DataFrame:
+    """Each line's busiest month when case, accents and trailing spaces in names don't matter."""
+    rides = ridership.merge_spellings(read_table(spark, data_dir, SUBWAY_RIDES))
+    return ridership.peak_months(rides, year)
+
+
+SUBWAY_PEAK_MONTH_ANY_SPELLING_SQL = f"""
+WITH subway_rides AS (
+    SELECT min(t_type) OVER (PARTITION BY lower(strip_accents(rtrim(t_type, ' ')))) AS t_type,
+           t_date, t_count
+    FROM subway_rides
+)
+FROM ({SUBWAY_PEAK_MONTH_SQL})
+"""
+
+
 def subway_trough_month(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
     """Each line's quietest month of one year, ties kept."""
     return ridership.trough_months(read_table(spark, data_dir, SUBWAY_RIDES), year)
@@ -58,7 +76,8 @@ def subway_trough_month(spark: SparkSession, data_dir: str, year: int = YEAR) ->
 SUBWAY_TROUGH_MONTH_SQL = f"""
 SELECT t_type, month_no, total, format('{{:,}}', total) AS total_text
 FROM ({SUBWAY_MONTHLY_TOTALS_SQL})
-QUALIFY total IS NOT DISTINCT FROM first(total) OVER (PARTITION BY t_type ORDER BY total NULLS FIRST)
+QUALIFY total IS NOT DISTINCT FROM
+    first(total) OVER (PARTITION BY t_type ORDER BY total NULLS FIRST)
 """
 
 

@@ -101,7 +101,8 @@ STORE_DELIVERY_MERGE_SQL = f"""
 WITH {_DELIVERIES}
 SELECT *, CASE WHEN smb_id NOT IN (SELECT smb_id FROM batch) THEN 'kept'
                WHEN smb_id NOT IN (SELECT smb_id FROM stored) THEN 'inserted'
-               WHEN smb_id IN (SELECT smb_id FROM (FROM batch INTERSECT FROM stored)) THEN 'unchanged'
+               WHEN smb_id IN (SELECT smb_id FROM (FROM batch INTERSECT FROM stored))
+                   THEN 'unchanged'
                ELSE 'updated' END AS change_kind
 FROM merged
 """
@@ -149,7 +150,9 @@ def store_load_counters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 STORE_LOAD_COUNTERS_SQL = f"""
-WITH {_CLEANED}, judged AS (SELECT *, rec_no = max(rec_no) OVER (PARTITION BY col1) AS won FROM cleaned)
+WITH {_CLEANED}, judged AS (
+    SELECT *, rec_no = max(rec_no) OVER (PARTITION BY col1) AS won FROM cleaned
+)
 SELECT delivery, count(*) AS records,
        count(*) FILTER (length(col1) <= 20 AND won) AS inserted,
        count(*) FILTER (length(col1) <= 20 AND NOT won) AS skipped,

@@ -62,9 +62,10 @@ def stream_thread_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     ingest.stream_threads(store, captures, clock=lambda: RUN_TIME).awaitTermination()
     store = store.reopen()
 
-    collected = store.read(ingest.THREADS.origins).selectExpr("seq_no", "first IS NOT NULL AS inserted")
+    origins = store.read(ingest.THREADS.origins).select("seq_no", "first")
+    threads = store.read(TOPIC_MASTER).join(origins, "seq_no")
     content = ("news_title", "news_desc", "external_url", "news_comments", "news_update")
-    return store.read(TOPIC_MASTER).join(collected, "seq_no").select("news_url", "inserted", *content)
+    return threads.select("news_url", F.col("first").isNotNull().alias("inserted"), *content)
 
 
 def stream_topic_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,9 +36,9 @@ class Namespace:
         Each is an external table in a new folder. So dropping it deletes no files, and what a
         stopped run left behind can't turn up in the next one.
         """
+        defaults = {name: f"DEFAULT {value}" for name, value in table.defaults.items()}
         columns = ", ".join(
-            f"{name} {kind}" + (f" DEFAULT {table.defaults[name]}" if name in table.defaults else "")
-            for name, kind in table.columns.items()
+            f"{name} {kind} {defaults.get(name, '')}" for name, kind in table.columns.items()
         )
         self.spark.sql(f"DROP TABLE IF EXISTS {self.qualify(table.name)}")
         self.spark.sql(

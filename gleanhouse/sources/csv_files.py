@@ -1,4 +1,4 @@
-"""CSV deliveries: UTF-8, one header line, fields bound by position, quotes doubled inside quotes."""
+"""CSV deliveries: UTF-8, one header line, fields bound by position, inner quotes doubled."""
 
 from collections.abc import Sequence
 

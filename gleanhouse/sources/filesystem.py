@@ -1,4 +1,4 @@
-"""Small files and listings on whatever file system the session is configured for."""
+"""Folders and small files on whatever file system the session is configured for."""
 
 from threading import Lock
 from uuid import uuid4
@@ -13,7 +13,7 @@ class Folder:
     """A folder reached through the session's Hadoop settings, and so with its credentials."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         path = self._new_path(location)
         self._files = path.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._files.makeQualified(path)
@@ -26,22 +26,14 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._files.exists(self._child(name))
 
-    def names(self) -> list[str]:
-        """What the folder holds, in order; nothing if it doesn't exist."""
-        if not self._files.exists(self._path):
-            return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
+    def is_empty(self) -> bool:
+        """Whether the folder holds nothing or doesn't exist."""
+        exists = self._files.exists(self._path)
+        return not exists or len(self._files.listStatus(self._path)) == 0
 
     def create(self) -> None:
         self._files.mkdirs(self._path)
 
-    def create_temporary_child(self, prefix: str) -> str:
-        """Make a folder with a new name in this one; it is removed when the application ends."""
-        child = self._child(f"{prefix}-{uuid4().hex}")
-        self._files.mkdirs(child)
-        self._files.deleteOnExit(child)
-        return child.toString()
-
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._child(name))
         try:
@@ -65,3 +57,16 @@ class Folder:
 
     def _child(self, name: str):
         return self._new_path(self._path, name)
+
+
+class TemporaryFolder(Folder):
+    """A folder made under a new name. It is removed on request, or when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, purpose: str):
+        super().__init__(spark, f"{parent}/{purpose}-{uuid4().hex}")
+        self.create()
+        self._files.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        self._files.delete(self._path, True)
+        self._files.cancelDeleteOnExit(self._path)

@@ -1,10 +1,15 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gleanhouse.sources.filesystem import Folder
+from gleanhouse.sources.filesystem import TemporaryFolder
+
+_SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -23,8 +28,19 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, empty folder in the shared one. It lasts as long as the application."""
-    return Folder(spark, shared_folder(spark)).create_temporary_child(purpose)
+    """A new, empty folder in the shared one. It lasts until its scope or the application ends."""
+    folder = TemporaryFolder(spark, shared_folder(spark), purpose)
+    if scope := _SCOPE.get():
+        scope.callback(folder.remove)
+    return folder.location
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made within the block at its end, as an endless job must."""
+    with ExitStack() as scope:
+        scope.callback(_SCOPE.reset, _SCOPE.set(scope))
+        yield
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -21,8 +21,8 @@ from gleanhouse.session import side_by_side
 from gleanhouse.sources.filesystem import Folder
 from gleanhouse.sources.parquet import file_name
 
-# A table spread over this many folders is rewritten as one before it changes again.
-MAX_FOLDERS = 50
+# At this many folders, a table's changes are merged. Only ``compact`` rewrites the table itself.
+MAX_FOLDERS = 20
 
 
 class Change(NamedTuple):
@@ -61,11 +61,9 @@ class TableStore:
     def __init__(self, spark: SparkSession, location: str, inputs: str | None = None):
         self.spark, self.location, self.inputs = spark, location, inputs
         self._commits = Folder(spark, f"{location}/_commits")
-        published = [name for name in self._commits.names() if name.endswith(".json")]
-        if published:
-            self._state = json.loads(self._commits.read_text(published[-1]))
-        else:
-            self._state = {"version": 0, "tables": {}, "progress": {}}
+        self._state = {"version": 0, "tables": {}, "progress": {}}
+        if version := self._newest_version():
+            self._state = json.loads(self._commits.read_text(_commit_name(version)))
 
     def reopen(self) -> "TableStore":
         """The same store with everything that other jobs have committed since."""
@@ -78,19 +76,13 @@ class TableStore:
 
     def read(self, table: Table) -> DataFrame:
         folders = self._folders(table)
-        added = [self._scan(table, folder) for mode, folder in folders if mode != "upsert"]
-        changed = [
-            self._scan(table, folder).withColumn("_commit", F.lit(number))
-            for number, (mode, folder) in enumerate(folders)
-            if mode == "upsert"
-        ]
-        rows = reduce(DataFrame.union, added or [table.rows(self.spark)])
+        added = [folder for mode, folder in folders if mode != "upsert"]
+        changed = [folder for mode, folder in folders if mode == "upsert"]
+        rows = self._scan(table, *added)
         if not changed:
             return rows
-        versions = reduce(DataFrame.union, changed)
-        newest = last_per_key(versions, table.key, ["_commit"]) if len(changed) > 1 else versions
-        untouched = rows.join(versions, list(table.key), "left_anti")
-        return untouched.select(*table.columns).union(newest.select(*table.columns))
+        untouched = rows.join(self._scan(table, *changed), list(table.key), "left_anti")
+        return untouched.select(*table.columns).union(self._newest(table, *changed))
 
     def prepare(self, change: Change) -> Change:
         """Write a change without publishing it, so that its commit's other changes can read it."""
@@ -110,21 +102,17 @@ class TableStore:
         self, *changes: Change, progress: Mapping[str, Any] | None = None
     ) -> list[DataFrame]:
         """Write the changes side by side, publish them at once and return their written rows."""
-        for change in changes:
-            if change.mode != "replace" and len(self._folders(change.table)) >= MAX_FOLDERS:
-                self.compact(change.table)
         written = side_by_side(self.spark, self.prepare, changes)
-
         tables: dict[str, list] = {}
         for mode, table, _, folder in written:
-            earlier = [] if mode == "replace" else tables.get(table.name) or self._folders(table)
-            tables[table.name] = [*earlier, (mode, folder)]
+            earlier = [] if mode == "replace" else tables.get(table.name) or self._folded(table)
+            tables[table.name] = [*earlier, (mode if earlier else "replace", folder)]
         state = {
             "version": self._state["version"] + 1,
             "tables": {**self._state["tables"], **tables},
             "progress": {**self.progress, **(progress or {})},
         }
-        if not self._commits.publish_text(f"{state['version']:012}.json", json.dumps(state)):
+        if not self._commits.publish_text(_commit_name(state["version"]), json.dumps(state)):
             raise ConcurrentCommit(f"{self.location} changed while this job was running")
         self._state = state
         return [change.rows for change in written]
@@ -142,5 +130,41 @@ class TableStore:
                 return [("replace", f"{inputs.location}/{file_name(table)}")]
         return []
 
-    def _scan(self, table: Table, folder: str) -> DataFrame:
-        return self.spark.read.schema(table.schema).parquet(folder)
+    def _folded(self, table: Table) -> list[tuple[str, str]]:
+        """The table's folders, those after the first merged if they have become too many."""
+        folders = self._folders(table)
+        if len(folders) < MAX_FOLDERS:
+            return folders
+        folded = folders[:1]
+        for mode, read in (("append", self._scan), ("upsert", self._newest)):
+            if parts := [folder for kind, folder in folders[1:] if kind == mode]:
+                folded.append((mode, self.prepare(Change(mode, table, read(table, *parts))).folder))
+        return folded
+
+    def _scan(self, table: Table, *folders: str) -> DataFrame:
+        scans = [self.spark.read.schema(table.schema).parquet(folder) for folder in folders]
+        return reduce(DataFrame.union, scans or [table.rows(self.spark)])
+
+    def _newest(self, table: Table, *folders: str) -> DataFrame:
+        if len(folders) == 1:
+            return self._scan(table, *folders)
+        versions = (
+            self._scan(table, folder).withColumn("_commit", F.lit(number))
+            for number, folder in enumerate(folders)
+        )
+        newest = last_per_key(reduce(DataFrame.union, versions), table.key, ["_commit"])
+        return newest.drop("_commit")
+
+    def _newest_version(self) -> int:
+        """Commits are numbered without gaps, so a few probes find the last of any number."""
+        version, step = 0, 1
+        while step:
+            if self._commits.has(_commit_name(version + step)):
+                version, step = version + step, step * 2
+            else:
+                step //= 2
+        return version
+
+
+def _commit_name(version: int) -> str:
+    return f"{version:012}.json"

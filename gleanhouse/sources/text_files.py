@@ -18,7 +18,7 @@ def write_text_files(files: DataFrame, folder: str) -> int:
     that is lost or runs twice leaves the same visible files.
     """
     target = Folder(files.sparkSession, folder)
-    if target.names():
+    if not target.is_empty():
         raise FileExistsError(f"{folder} is not empty")
     target.create()
     # Hadoop's s3a scheme is s3 to Arrow.

@@ -129,7 +129,8 @@ class _OpenRows:
     def changes(self, settled: DataFrame) -> list[Change]:
         moved = settled.where(F.col("status") != F.col("old_status"))
         written = self._store.prepare(upsert(self._table, moved))
-        return [written, append(self._failures, written.rows.where(F.col("status") == queue.FAILED))]
+        failed = written.rows.where(F.col("status") == queue.FAILED)
+        return [written, append(self._failures, failed)]
 
 
 def _verdicts(arrivals: DataFrame) -> DataFrame:

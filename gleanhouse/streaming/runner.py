@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gleanhouse.schemas import Table
 from gleanhouse.sources.parquet import file_name, read_table
-from gleanhouse.sources.scratch import scratch_folder
+from gleanhouse.sources.scratch import scratch_folder, scratch_scope
 from gleanhouse.sources.store import Change, ConcurrentCommit, TableStore
 
 _LOG = logging.getLogger("gleanhouse")
@@ -59,7 +59,8 @@ def start_stream(
             batch.write.format("noop").mode("append").save()
         while current.progress.get(mark, -1) < batch_id:
             try:
-                current.commit(*step(current, batch, batch_id), progress={mark: batch_id})
+                with scratch_scope():
+                    current.commit(*step(current, batch, batch_id), progress={mark: batch_id})
             except ConcurrentCommit:
                 _LOG.info("%s: another job committed first; redoing batch %d", name, batch_id)
                 current = store.reopen()

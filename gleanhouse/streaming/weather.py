@@ -41,7 +41,9 @@ BATCH_LOG = Table(
 )
 
 
-def stream_hourly(store: TableStore, payloads: DataFrame, every: str | None = None) -> StreamingQuery:
+def stream_hourly(
+    store: TableStore, payloads: DataFrame, every: str | None = None
+) -> StreamingQuery:
     """Keep the minute table and the hourly figures current.
 
     A corrected minute can lower an hour's maximum, so figures can't be adjusted in place. Each
@@ -55,8 +57,9 @@ def stream_hourly(store: TableStore, payloads: DataFrame, every: str | None = No
         changed_hours = minutes.rows.select("station_id", hour).distinct()
         neighbours = arrivals.stored.select("*", hour).join(changed_hours, list(HOURLY.key), "semi")
         readings = weather.corrected(minutes.rows.unionByName(neighbours.drop("hour_start")))
+        figures = weather.hourly_figures(readings)
         counts = BATCH_LOG.rows(tables.spark, {"batch_id": batch_id, **arrivals.counts})
-        return [minutes, upsert(HOURLY, weather.hourly_figures(readings)), append(BATCH_LOG, counts)]
+        return [minutes, upsert(HOURLY, figures), append(BATCH_LOG, counts)]
 
     entries = weather.entry_rows(payloads)
     return start_stream(HOURLY.name, store, entries, step, every)

@@ -33,7 +33,8 @@ TOPIC_PATHS = [f"topic?id={n}{end}" for n in (*range(1, 13), "007") for end in (
 TOPIC_URLS = [f"{FORUM}/{path}" for path in TOPIC_PATHS]
 TEXTS = ["", " ", "말 Word", "a <b> b </b>c", "　x&nbsp;", "1 < 2 &amp; 3", "p<!-- c --> q", "🙂" * 60]
 WORDS = [None, "", " ", "Émile émile ÉMILE", "가나 다 R2D2", "x-ray 가나 가나", "ﬀﬀ 𝒜𝒜 zz"]
-NUMBERS = ["7", "+3", "-2", "007", "1,204", "3.0", "", "２", "2147483647", "-2147483648", "2147483648"]
+NUMBERS = ["7", "+3", "-2", "007", "1,204", "3.0", "", "２"]
+NUMBERS += ["2147483647", "-2147483648", "2147483648"]
 BAD_MINUTES = [
     *(None, 202508010000, "", "20250801", "2025080100000", " 202508010000", "-202508010000"),
     *("+1202508010000", "202508012400", "202508010060", "202502300000", "２02508010000"),
@@ -70,7 +71,9 @@ class _Maker(Random):
         return self.sample(rows := rows + self.choices(rows, k=len(rows) // 4), len(rows))
 
     def link(self, href, extra=""):
-        start = self.choices([f'<a {extra} href="{href}">', f"<A HREF='{href}' {extra}>", "<a>"], [6, 3, 1])
+        start = self.choices(
+            [f'<a {extra} href="{href}">', f"<A HREF='{href}' {extra}>", "<a>"], [6, 3, 1]
+        )
         return f"{start[0]}{self.choice(TEXTS)}</a>"
 
     def topic_link(self, extra=""):
@@ -86,7 +89,9 @@ class _Maker(Random):
     def topic_block(self):
         heading = f"<h1>{self.choice(TEXTS)}</h1>"
         href = self.pick('href="https://out.example/?a=1&amp;b"', "href=/topic?id=1", "")
-        label = self.pick("댓글 1개", "댓글 1개", " 댓글 <b>2</b>개 ", "댓글과 토론", f"댓글 {self.choice(NUMBERS)}개")
+        label = self.pick(
+            "댓글 1개", "댓글 1개", " 댓글 <b>2</b>개 ", "댓글과 토론", f"댓글 {self.choice(NUMBERS)}개"
+        )
         parts = [
             f"<div class=votenum> {self.choice(NUMBERS)}</div>",
             f'<div class="link topictitle"><a id=tr1 {href}>{self.maybe(heading)}</a>'
@@ -101,7 +106,9 @@ class _Maker(Random):
         said = (self.maybe(f"<span>{self.choice(TEXTS)}</span>") for _ in range(self.randrange(4)))
         rows = "".join(f"<div class=comment_row><div class=commentTD>{s}</div></div>" for s in said)
         body = f"<div id=topic_contents><p>{self.choice(TEXTS)}<p>{self.random()}</div>"
-        return self.page(self.topic_block() + self.maybe(body) + f"<div id=comment_thread>{rows}</div>")
+        return self.page(
+            self.topic_block() + self.maybe(body) + f"<div id=comment_thread>{rows}</div>"
+        )
 
     def article_page(self):
         parts = [
@@ -114,7 +121,9 @@ class _Maker(Random):
     def list_page(self, kind):
         count = range(self.pick(0, 3, 25, 70))
         if kind == "news_list":
-            items = "".join(f"<li>{self.maybe(self.link(self.choice(NEWS_URLS)))}</li>" for _ in count)
+            items = "".join(
+                f"<li>{self.maybe(self.link(self.choice(NEWS_URLS)))}</li>" for _ in count
+            )
             frame = '<div id=main_content><div class="newsflash_body list_body">'
             return self.page(f"{frame}<ul class=type06_headline>{items}</ul><ul><li><a href=no>")
         if kind == "comments":
@@ -153,7 +162,8 @@ class _Maker(Random):
             rows.append(
                 {
                     "capture_id": capture_id,
-                    "site": self.maybe("news" if is_news else "forum") or self.pick("news", "forum", "other"),
+                    "site": self.maybe("news" if is_news else "forum")
+                    or self.pick("news", "forum", "other"),
                     "url": self.choice(NEWS_URLS if is_news else TOPIC_URLS[2:]),
                     "html": self.article_page() if is_news else self.thread_page(),
                     "load_error": self.pick(None, "", "timeout", "🙂" * 600),
@@ -163,7 +173,12 @@ class _Maker(Random):
         return self.with_copies(rows)
 
     def pages(self):
-        parts = ["<nav><ul><li><a>x</a><li><a href=/a>", "<div class=ad> a <b> b", "<article><h1>", "</div>"]
+        parts = [
+            "<nav><ul><li><a>x</a><li><a href=/a>",
+            "<div class=ad> a <b> b",
+            "<article><h1>",
+            "</div>",
+        ]
         return [
             {"page_id": page_id, "html": self.page("".join(self.choices(parts + TEXTS, k=6)))}
             for page_id in self.ids(30)
@@ -199,7 +214,12 @@ class _Maker(Random):
         ]
 
     def topic_master(self, queue):
-        hosts = ["HTTP://WWW.Out.example:80/x", "https://out.example?q", "http://www.www.b#", "https://www."]
+        hosts = [
+            "HTTP://WWW.Out.example:80/x",
+            "https://out.example?q",
+            "http://www.www.b#",
+            "https://www.",
+        ]
         topic_ids = ["1", "3", "7", *map(str, range(100, 130)), *[None] * 27]
         return [
             {
@@ -209,7 +229,9 @@ class _Maker(Random):
                 "external_url": self.pick(None, "", "ftp://c", f"{FORUM}/x", "http://c", *hosts),
                 "author": self.pick(None, "", "kim", "Kim", "k" * 101),
                 "vote_count": self.pick(None, 0, 5, -5, 2**31 - 1, -(2**31)),
-                "news_comments": self.pick(None, "", "- a\n- \n- a\n", "before\n- b\nc - d\n-e", "- "),
+                "news_comments": self.pick(
+                    None, "", "- a\n- \n- a\n", "before\n- b\nc - d\n-e", "- "
+                ),
                 "news_pub_date": self.pick(None, "5분전", "99999일전", "100000일전", "3시간전", "3시간 전"),
                 "crawl_dt": self.time(),
             }
@@ -218,16 +240,25 @@ class _Maker(Random):
 
     def comment_labels(self):
         return [
-            {"comment_id": n, "comment_text": self.choice(WORDS), "sentiment": self.pick(None, 0, 1, 2)}
+            {
+                "comment_id": n,
+                "comment_text": self.choice(WORDS),
+                "sentiment": self.pick(None, 0, 1, 2),
+            }
             for n in self.ids(60)
         ]
 
     def subway_csv(self):
         def line():
             name = self.pick("1호선", '"1호선"', "1호선 ", "", '"a, ""b"""', "back\\")
-            month = self.pick("201801", '"201802"', "201812", "201901", "201813", "20183", " 201801")
-            fields = ["#1", name, month, self.pick(*NUMBERS[:4], *NUMBERS[5:], '"1,234"', " 5 "), "extra"]
-            return self.maybe(",".join(fields[: self.pick(1, 2, 3, 4, 4, 4, 4, 5)])) or self.pick("", " ")
+            month = self.pick(
+                "201801", '"201802"', "201812", "201901", "201813", "20183", " 201801"
+            )
+            fields = [
+                "#1", name, month, self.pick(*NUMBERS[:4], *NUMBERS[5:], '"1,234"', " 5 "), "extra"
+            ]
+            record = ",".join(fields[: self.pick(1, 2, 3, 4, 4, 4, 4, 5)])
+            return self.maybe(record) or self.pick("", " ")
 
         return [
             {"file_name": name, "line_no": line_no, "raw_line": line()}
@@ -236,11 +267,12 @@ class _Maker(Random):
         ]
 
     def subway_rides(self):
+        years = (2015, 2017, 2018, 2018, 2019)
         return [
             {
                 "seq_no": seq_no,
                 "t_type": self.pick(None, "1호선", "1호선 ", "q", "Q"),
-                "t_date": self.maybe(date(self.pick(2015, 2017, 2018, 2018, 2019), self.randint(1, 12), 1)) or None,
+                "t_date": self.maybe(date(self.choice(years), self.randint(1, 12), 1)) or None,
                 "t_count": self.pick(None, None, 0, 5, -5, 2**31 - 1),
             }
             for seq_no in self.ids(400)
@@ -248,7 +280,8 @@ class _Maker(Random):
 
     def store_ods(self):
         odd = [None, "", " ", "NULL", "#1", "007", 'a,"b"\n', "\\", "a\r\nb", "☕", "　x\t"]
-        degrees = [None, "0", "126.9", " 127.0 ", "127.1", "37.4", "37.59999999999951", "-0.0000000000005", "1e2", "1270"]
+        degrees = [None, "0", "126.9", " 127.0 ", "127.1", "37.4"]
+        degrees += ["37.59999999999951", "-0.0000000000005", "1e2", "1270"]
         return [
             {
                 **{name: self.choice(odd) for name in RAW_STORE_COLUMNS},
@@ -271,17 +304,37 @@ class _Maker(Random):
             minute = self.choice(TIMES[:3]) + timedelta(minutes=self.randrange(-4, 5))
             stamp = self.maybe(f"{minute:%Y%m%d%H%M}") or self.choice(BAD_MINUTES)
             values = [20.5, 3, -0.5, -99.9, None, "-", "1.5", True, {"v": 1}, [2]]
-            measured = {key: self.choice(values) for key in ("temp", "humidity", "wind", "rain", "extra") if self.maybe(key)}
+            measured = {
+                key: self.choice(values)
+                for key in ("temp", "humidity", "wind", "rain", "extra")
+                if self.maybe(key)
+            }
             return self.maybe({**measured, "tm": stamp}) or self.pick(None, 5, [], "text")
 
         def body():
-            answer = {"rows": [entry() for _ in range(self.randrange(5))], "status": self.maybe("OK") or "ok"}
+            answer = {
+                "rows": [entry() for _ in range(self.randrange(5))],
+                "status": self.maybe("OK") or "ok",
+            }
             text = json.dumps(answer, indent=self.pick(None, 1))
-            broken = [None, "", text[:-1], f"{text} x", f"{text},{text}", f"[{text}]", text.replace('"', "'")]
+            broken = [
+                None,
+                "",
+                text[:-1],
+                f"{text} x",
+                f"{text},{text}",
+                f"[{text}]",
+                text.replace('"', "'"),
+            ]
             return self.maybe(text) or self.choice(broken)
 
         rows = [
-            {"payload_id": n, "station_id": self.randrange(4), "received_at": self.choice(TIMES), "body": body()}
+            {
+                "payload_id": n,
+                "station_id": self.randrange(4),
+                "received_at": self.choice(TIMES),
+                "body": body(),
+            }
             for n in self.ids(120)
         ]
         return self.with_copies(rows)

@@ -37,7 +37,9 @@ def _newest(tables):
 
 
 def _pending(queue, source_type=None):
-    rows = [row for row in queue if row["status"] == "0" and source_type in (None, row["source_type"])]
+    rows = [
+        row for row in queue if row["status"] == "0" and source_type in (None, row["source_type"])
+    ]
     return sorted(rows, key=itemgetter("seq_no"))
 
 
@@ -146,7 +148,8 @@ def selector_health_daily(tables):
         days[row["site"], row["fetched_at"].date()][row["fail_reason"]] += 1
     result = []
     for (site, day), reasons in days.items():
-        share = (Decimal(100) * reasons[None] / reasons.total()).quantize(Decimal("0.01"), ROUND_HALF_UP)
+        exact = Decimal(100) * reasons[None] / reasons.total()
+        share = exact.quantize(Decimal("0.01"), ROUND_HALF_UP)
         missing = {f"no_{name}": reasons[name] for name in ("load", "title", "date", "body")}
         counts = dict(captures=reasons.total(), passed=reasons[None], **missing)
         result.append(dict(site=site, fetch_day=day, pass_text=f"{share}%", **counts))
@@ -203,8 +206,8 @@ def news_sweep_counters(tables, limit=30):
     links = news_list_links(tables)
     stops = _walk_sweeps(links, _known_news(tables), limit)
     outcomes = Counter((link["sweep_id"], link["outcome"]) for link in links)
-    result = []
-    for sweep, pages in _grouped(_in_order(tables.list_captures, kind="news_list"), "sweep_id").items():
+    captures, result = _in_order(tables.list_captures, kind="news_list"), []
+    for sweep, pages in _grouped(captures, "sweep_id").items():
         counts = {name: outcomes[sweep, name] for name in ("fresh", "skipped", "ignored")}
         totals = dict(captures=len(pages), links=sum(counts.values()))
         result.append(dict(sweep_id=sweep, stop_page=stops.get(sweep), **totals, **counts))
@@ -235,7 +238,9 @@ def news_article_ingest(tables, batch=slice(None)):
             values = dict(article, news_url=url, publisher="", news_update=NOW)
             added = _insert(tables, schemas.NEWS_MASTER, values)
         row.update(status=status, update_dt=NOW)
-        result.append({**added, **row, "ready_seq_no": row["seq_no"], "master_seq_no": added["seq_no"]})
+        result.append(
+            {**added, **row, "ready_seq_no": row["seq_no"], "master_seq_no": added["seq_no"]}
+        )
     return result
 
 
@@ -339,7 +344,8 @@ def thread_retry_until_settled(tables):
     for row in tables.topic_queue:
         if (row["source_type"], row["status"]) != ("0", "5"):
             continue
-        tried, pages = dict(attempts=0, capture_id=None, fail_reason=None), iter(captures[row["source_url"]])
+        tried = dict(attempts=0, capture_id=None, fail_reason=None)
+        pages = iter(captures[row["source_url"]])
         while row["status"] == "5" and row["retry_count"] < 3:
             page = next(pages, {"html": None})
             row["retry_count"] += 1

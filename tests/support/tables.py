@@ -95,7 +95,9 @@ def assert_same_rows(result, expected):
 
     def exact(row):
         values = (row[name] for name in columns if name not in inexact)
-        return repr([value.normalize() if isinstance(value, Decimal) else value for value in values])
+        return repr(
+            [value.normalize() if isinstance(value, Decimal) else value for value in values]
+        )
 
     found, wanted = Counter(map(exact, actual)), Counter(map(exact, expected))
     assert found == wanted, (

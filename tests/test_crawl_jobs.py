@@ -33,7 +33,9 @@ def test_the_forum_list_job_adds_nothing_the_second_time(store, expected):
 
 
 def test_the_news_job_takes_one_batch_at_an_offset(store, expected):
-    statuses = Counter(row["status"] for row in row_by_row.news_article_ingest(expected, slice(4, 29)))
+    statuses = Counter(
+        row["status"] for row in row_by_row.news_article_ingest(expected, slice(4, 29))
+    )
     counts = news.ingest_articles(store, NOW, offset=4, batch_size=25).counts
     assert counts == {"stored": statuses["9"], "duplicates": statuses["8"], "failed": statuses["5"]}
     assert all(counts.values())
@@ -55,7 +57,11 @@ def test_a_stopped_drain_resumes_behind_its_last_batch(store, expected):
     ("crawl", "by_rows", "tables"),
     [
         (news.crawl_news, row_by_row.news_crawl_end_to_end, (NEWS_QUEUE, NEWS_MASTER)),
-        (forum.crawl_threads, row_by_row.forum_thread_crawl_end_to_end, (TOPIC_QUEUE, TOPIC_MASTER)),
+        (
+            forum.crawl_threads,
+            row_by_row.forum_thread_crawl_end_to_end,
+            (TOPIC_QUEUE, TOPIC_MASTER),
+        ),
         (forum.crawl_topics, row_by_row.forum_topic_crawl, (TOPIC_QUEUE, TOPIC_MASTER)),
     ],
     ids=["news", "threads", "topics"],
@@ -87,7 +93,9 @@ def test_retries_change_only_status_and_count(store, expected):
 
 def test_claiming_changes_only_the_claimed_rows(store, expected):
     queues.claim_batches(store, NOW, TOPIC_QUEUE, source_type="1", offsets=[2], batch_size=3)
-    waiting = [row for row in expected.topic_queue if (row["source_type"], row["status"]) == ("1", "0")]
+    waiting = [
+        row for row in expected.topic_queue if (row["source_type"], row["status"]) == ("1", "0")
+    ]
     for row in sorted(waiting, key=lambda row: row["seq_no"])[2:5]:
         row.update(status="1", update_dt=NOW)
     assert_same_tables(store, expected, TOPIC_QUEUE)
@@ -110,7 +118,9 @@ def test_a_purge_deletes_old_done_rows_and_clears_links_to_them(store, expected)
     assert_same_tables(store, expected, TOPIC_QUEUE, TOPIC_MASTER)
 
 
-@pytest.mark.parametrize("job", [queues.retry_failed, queues.recover_stranded, queues.purge_finished])
+@pytest.mark.parametrize(
+    "job", [queues.retry_failed, queues.recover_stranded, queues.purge_finished]
+)
 def test_housekeeping_finds_nothing_the_second_time(store, job):
     assert all(job(store, NOW).counts.values())
     assert not any(job(store, NOW).counts.values())

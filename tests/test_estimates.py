@@ -22,7 +22,10 @@ def test_distinct_urls_per_week_and_overall(spark, data_dir):
         day = row["fetched_at"].date()
         for week in (day - timedelta(day.weekday()), None) if row["html"] is not None else ():
             urls[row["site"], week].add(row["url"])
-    found = {(site, week): n for site, week, n in tuples(audits.approx_weekly_distinct_urls(spark, data_dir))}
+    found = {
+        (site, week): n
+        for site, week, n in tuples(audits.approx_weekly_distinct_urls(spark, data_dir))
+    }
     assert found == {group: about(len(distinct)) for group, distinct in urls.items()}
 
 

@@ -25,7 +25,8 @@ FRAGMENTS = [
     *("<div>", "<DIV class='b a'>", '<div id=x title="a > b">', "</div>", "</DIV >"),
     *("<p>", "</p>", "<span class=a>", "</span>", "<span/>", "<br>", "<img src=/a/>", "</i>"),
     *("<a href=/x/>", '<a HREF="?a=1&amp;b=2" href=second>', "<a>", "</a>"),
-    *("<script>'<div>no</div>'</script>", "<STYLE>a>b{}</style>", "<!-- <p> -->", "<!DOCTYPE html>"),
+    *("<script>'<div>no</div>'</script>", "<STYLE>a>b{}</style>"),
+    *("<!-- <p> -->", "<!DOCTYPE html>"),
     *(" ", "\n", "text", "말　", "&nbsp;", "&lt;b&gt;", "&#32;", " < ", " & "),
 ]
 
@@ -72,14 +73,17 @@ def test_selectors(selector, expected):
     assert read(every(selector), html) == expected
 
 
-@pytest.mark.parametrize("selector", ["", "a, b", "a + b", "a:first-child", "> a", "a >", "a[x|=y]"])
+@pytest.mark.parametrize(
+    "selector", ["", "a, b", "a + b", "a:first-child", "> a", "a >", "a[x|=y]"]
+)
 def test_unsupported_selectors_are_refused_before_any_job_runs(selector):
     with pytest.raises(ValueError, match="Unsupported selector"):
         first(selector)
 
 
 def test_parents_and_limits():
-    assert read(every("a", of_parent(GLUED_TEXT), limit=2), "<p>x<a>1</a></p><a>2</a><a>3") == ["x1", "x123"]
+    parents = every("a", of_parent(GLUED_TEXT), limit=2)
+    assert read(parents, "<p>x<a>1</a></p><a>2</a><a>3") == ["x1", "x123"]
 
 
 @pytest.mark.parametrize("end", ['<a href="/x>y', "<a", "</p", "<!-- y", "<script>y"])

@@ -41,7 +41,9 @@ CASES = {
         **dict.fromkeys(["201813", "201800", "000001", "20183", "2018-03", "201803\n", ""]),
     },
     times.leading_date: {"2025-08-11-": date(2025, 8, 11), "2025-02-30": None, "2025-8-1": None},
-    times.clean_pub_date: {"2025.08.11. 오후 3:05": "2025-08-11오후 3:05", "2025.08.11.": "2025-08-11-"},
+    times.clean_pub_date: {
+        "2025.08.11. 오후 3:05": "2025-08-11오후 3:05", "2025.08.11.": "2025-08-11-"
+    },
     times.parse_pub_time: {
         "2025-08-11오전 12:05": datetime(2025, 8, 11, 0, 5),
         "2025-08-11오후 12:05": datetime(2025, 8, 11, 12, 5),
@@ -65,7 +67,9 @@ CASES = {
 
 
 def evaluate(spark, function, values):
-    rows = spark.range(1).select(F.explode(F.lit(list(values)).cast("array<string>")).alias("given"))
+    rows = spark.range(1).select(
+        F.explode(F.lit(list(values)).cast("array<string>")).alias("given")
+    )
     return dict(rows.select("given", function(F.col("given"))).collect())
 
 
@@ -87,7 +91,9 @@ def test_digest_keeps_empty_comments_and_skips_absent_ones(spark):
 
 
 def test_percentages_round_half_up_and_show_both_places(spark):
-    cases = {(2, 3): "66.67%", (1, 2): "50.00%", (201, 20000): "1.01%", (0, 5): "0.00%", (0, 0): None}
+    cases = {
+        (2, 3): "66.67%", (1, 2): "50.00%", (201, 20000): "1.01%", (0, 5): "0.00%", (0, 0): None
+    }
     labels = (numbers.percent_label(numbers.percentage(*map(F.lit, pair))) for pair in cases)
     assert list(spark.range(1).select(*labels).first()) == list(cases.values())
 

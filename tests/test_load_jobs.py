@@ -72,8 +72,12 @@ def test_the_warehouse_goes_on_from_its_last_whole_layer(store, expected, awkwar
 
     assert_same_rows(layers, run_sql(awkward_dir, stores.STORE_WAREHOUSE_BUILD_SQL))
     assert_same_rows(store.read(STORE_ODS), run_sql(awkward_dir, stores.STORE_ODS_LOAD_SQL))
-    assert_same_rows(store.read(STORE_QUALITY), run_sql(awkward_dir, stores.STORE_QUALITY_REPORT_SQL))
-    assert_same_rows(store.read(STORE_MART).drop("rn"), run_sql(awkward_dir, stores.DISTRICT_LEADERS_SQL))
+    assert_same_rows(
+        store.read(STORE_QUALITY), run_sql(awkward_dir, stores.STORE_QUALITY_REPORT_SQL)
+    )
+    assert_same_rows(
+        store.read(STORE_MART).drop("rn"), run_sql(awkward_dir, stores.DISTRICT_LEADERS_SQL)
+    )
     deliveries = run_sql(awkward_dir, stores.STORE_LOAD_COUNTERS_SQL)
     assert counts["inserted"] == sum(row["inserted"] for row in deliveries)
     assert counts["skipped"] == sum(row["skipped"] for row in deliveries)
@@ -98,17 +102,25 @@ def test_a_merge_keeps_the_mart_equal_to_a_rebuild_and_can_be_repeated(store):
 def test_weather_loads_apply_corrections_and_ignore_stale_answers(spark, tmp_path):
     def payload(payload_id, day, *entries):
         body = json.dumps({"status": "OK", "rows": entries}) if entries else '{"status": "OK", "ro'
-        return dict(payload_id=payload_id, station_id=1, received_at=datetime(2025, 8, day), body=body)
+        return dict(
+            payload_id=payload_id, station_id=1, received_at=datetime(2025, 8, day), body=body
+        )
 
     def load(name, *payloads):
         inputs = write_inputs(tmp_path / name, weather_payloads=payloads)
         store = TableStore(spark, str(tmp_path / "store"), inputs)
-        return load_weather(store).counts, tuples(store.read(WEATHER_READINGS), "payload_id", "temp_c", "wind")
+        counts = load_weather(store).counts
+        return counts, tuples(store.read(WEATHER_READINGS), "payload_id", "temp_c", "wind")
 
     first, second = {"tm": "202507312359"}, {"tm": "202508010000"}
-    answers = [payload(1, 5, first | {"temp": 1, "wind": 2}, second | {"temp": 3}, {"tm": "x"}), payload(2, 5)]
+    answers = [
+        payload(1, 5, first | {"temp": 1, "wind": 2}, second | {"temp": 3}, {"tm": "x"}),
+        payload(2, 5),
+    ]
     loaded = [(1, 1.0, 2.0), (1, 3.0, None)]
     assert load("new", *answers) == (dict(stored=2, skipped=0, errors=1, bad_entries=1), loaded)
     assert load("same", *answers) == (dict(stored=0, skipped=2, errors=1, bad_entries=1), loaded)
-    _, table = load("later", payload(3, 6, first | {"temp": 9}), payload(4, 4, second | {"temp": 0}))
+    _, table = load(
+        "later", payload(3, 6, first | {"temp": 9}), payload(4, 4, second | {"temp": 0})
+    )
     assert table == [(1, 3.0, None), (3, 9.0, None)]

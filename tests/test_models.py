@@ -16,22 +16,38 @@ from gleanhouse.models.forecast import forecast_year
 from gleanhouse.queries import studies
 from gleanhouse.queries.stores import STORE_FACT_BUILD_SQL
 from gleanhouse.sources.store import TableStore
-from tests.support.tables import Tables, assert_same_rows, dicts, frame, run_sql, tuples, write_inputs
-
-
-def test_sentiment_is_accurate_on_held_out_comments_and_can_be_reloaded(spark, sample_dir, tmp_path):
+from tests.support.tables import (
+    Tables,
+    assert_same_rows,
+    dicts,
+    frame,
+    run_sql,
+    tuples,
+    write_inputs,
+)
+
+
+def test_sentiment_is_accurate_on_held_out_comments_and_can_be_reloaded(
+    spark, sample_dir, tmp_path
+):
     store = TableStore(spark, str(tmp_path), sample_dir)
     scored, counts = jobs.train_model(store)
     rows = dicts(scored)
     held_out = [row for row in Tables(sample_dir).comment_labels if row["comment_id"] % 5 == 0]
     assert_same_rows(scored.drop("score", "predicted"), held_out)
     assert all(0 <= row["score"] <= 1 and row["predicted"] == (row["score"] >= 0.5) for row in rows)
-    accuracy = mean(row["predicted"] == row["sentiment"] for row in rows if row["sentiment"] is not None)
+    accuracy = mean(
+        row["predicted"] == row["sentiment"] for row in rows if row["sentiment"] is not None
+    )
     assert counts["accuracy"] == pytest.approx(accuracy) and accuracy >= 0.85
 
-    text = next(row["comment_text"] for row in rows if re.search("[a-z]", row["comment_text"] or ""))
+    text = next(
+        row["comment_text"] for row in rows if re.search("[a-z]", row["comment_text"] or "")
+    )
     variants = frame(spark, "comment_text", (text,), (f"\t{text.upper()} ",), ("",), (None,))
-    scores = dict(tuples(sentiment.score(jobs.saved_model(store.reopen()), variants), "comment_text", "score"))
+    scores = dict(
+        tuples(sentiment.score(jobs.saved_model(store.reopen()), variants), "comment_text", "score")
+    )
     assert scores[text] == scores[f"\t{text.upper()} "] in {row["score"] for row in rows}
     assert scores[""] == scores[None]
 
@@ -40,7 +56,9 @@ def test_held_out_labels_have_no_influence(spark, awkward_dir, tmp_path):
     labels = Tables(awkward_dir).comment_labels
     altered = [dict(row, sentiment=1) if row["comment_id"] % 5 == 0 else row for row in labels]
     scores = studies.comment_sentiment_model(spark, write_inputs(tmp_path, comment_labels=altered))
-    assert_same_rows(scores.drop("sentiment"), dicts(studies.comment_sentiment_model(spark, awkward_dir)))
+    assert_same_rows(
+        scores.drop("sentiment"), dicts(studies.comment_sentiment_model(spark, awkward_dir))
+    )
 
 
 def test_every_stored_comment_is_scored(spark, data_dir, tmp_path):
@@ -58,13 +76,18 @@ def test_every_stored_comment_is_scored(spark, data_dir, tmp_path):
         by_topic[row["seq_no"]].append(row["predicted"])
         by_text[row["comment_text"]].append(row["predicted"])
     moods = [
-        dict(row, comments=len(said := by_topic[row["seq_no"]]), positive_share=mean(said) if said else None)
+        dict(
+            row,
+            comments=len(said := by_topic[row["seq_no"]]),
+            positive_share=mean(said) if said else None,
+        )
         for row in tables.topic_master
     ]
     assert_same_rows(store.read(jobs.TOPIC_MOOD), moods)
     labels = [row for row in tables.comment_labels if row["sentiment"] in (0, 1)]
     if len(labels) >= 500:
-        assert mean(p == row["sentiment"] for row in labels for p in by_text[row["comment_text"]]) >= 0.85
+        agreed = [p == row["sentiment"] for row in labels for p in by_text[row["comment_text"]]]
+        assert mean(agreed) >= 0.85
 
 
 def test_the_forecast_beats_a_flat_one_on_the_held_out_year(spark, sample_dir):
@@ -72,9 +95,12 @@ def test_the_forecast_beats_a_flat_one_on_the_held_out_year(spark, sample_dir):
     for row in Tables(sample_dir).subway_rides:
         if None not in row.values():
             totals[row["t_type"]][row["t_date"]] += row["t_count"]
-    history = {line: [n for day, n in months.items() if day.year < 2019] for line, months in totals.items()}
+    history = {
+        line: [n for day, n in months.items() if day.year < 2019] for line, months in totals.items()
+    }
     rows = studies.subway_ridership_forecast(spark, sample_dir).collect()
-    assert Counter(row.t_type for row in rows) == {line: 12 for line, past in history.items() if len(past) >= 24}
+    lines = [line for line, past in history.items() if len(past) >= 24]
+    assert Counter(row.t_type for row in rows) == dict.fromkeys(lines, 12)
     assert all(row.actual == totals[row.t_type].get(row.month_start) for row in rows)
     known = [row for row in rows if row.actual is not None]
     flat = sum(abs(mean(history[row.t_type]) - row.actual) for row in known)
@@ -90,8 +116,12 @@ def test_the_forecast_finds_trend_and_season_despite_an_outlier_and_never_peeks(
     rides += [("down", day, 480 - 10 * n) for n, day in months[:48] if n % 12]
     rides += [("young", day, 5) for _, day in months[25:]]
     forecast = forecast_year(frame(spark, "t_type t_date t_count", *rides), 2019)
-    expected = [dict(t_type="up", month_start=day, actual=0, forecast=growing(n)) for n, day in months[48:]]
-    expected += [dict(t_type="down", month_start=day, actual=None, forecast=0) for _, day in months[48:]]
+    expected = [
+        dict(t_type="up", month_start=day, actual=0, forecast=growing(n)) for n, day in months[48:]
+    ]
+    expected += [
+        dict(t_type="down", month_start=day, actual=None, forecast=0) for _, day in months[48:]
+    ]
     assert_same_rows(forecast, expected)
 
 
@@ -104,7 +134,9 @@ def test_districts_lie_nearest_to_their_own_groups_mean(spark, sample_dir):
         address: stores.total() for address, stores in districts.items() if stores.total() >= 10
     }
     categories = set().union(*districts.values())
-    profiles = np.array([[districts[row[:3]][name] / row.store_count for name in categories] for row in rows])
+    profiles = np.array(
+        [[districts[row[:3]][name] / row.store_count for name in categories] for row in rows]
+    )
     groups = np.array([row.cluster_no for row in rows])
     assert set(groups) == set(range(6))
     means = np.array([profiles[groups == group].mean(axis=0) for group in range(6)])
@@ -119,7 +151,8 @@ def test_few_distinct_profiles_each_get_a_group(spark):
     stores = {"a": "xy", "b": "xxyy", "c": "x"}
     rows = [("p", "q", district, category) for district in stores for category in stores[district]]
     clusters = cluster_districts(frame(spark, "addr1 addr2 addr3 cate3_nm", *rows), min_stores=1)
-    assert tuples(clusters, "addr3", "cluster_no", "distance") == [("a", 0, 0), ("b", 0, 0), ("c", 1, 0)]
+    found = tuples(clusters, "addr3", "cluster_no", "distance")
+    assert found == [("a", 0, 0), ("b", 0, 0), ("c", 1, 0)]
 
 
 def test_planted_themes_are_found(spark):
@@ -129,12 +162,18 @@ def test_planted_themes_are_found(spark):
         words = draw([f"theme{n % 3}word{k}" for k in range(8)], k=20) + draw(["the", "and"], k=30)
         return n, f"url {n}", None, " ".join(words), f"2025-08-{n % 14 + 4:02}"
 
-    rows = [*map(article, range(90)), (90, None, None, None, None), (91, "url 0", "again", None, None)]
+    rows = [
+        *map(article, range(90)), (90, None, None, None, None), (91, "url 0", "again", None, None)
+    ]
     master = frame(spark, "seq_no news_url news_title news_desc news_pub_date", *rows)
     themed = themes.article_themes(master, themes=3).collect()
     assert sorted(row.seq_no for row in themed) == list(range(90))
     assert len({(row.seq_no % 3, row.theme_no) for row in themed}) == 3
-    assert all(term.startswith(f"theme{row.seq_no % 3}") for row in themed for term in row.leading_terms.split())
+    assert all(
+        term.startswith(f"theme{row.seq_no % 3}")
+        for row in themed
+        for term in row.leading_terms.split()
+    )
 
 
 def test_theme_shares_add_up_in_every_week(spark, data_dir):

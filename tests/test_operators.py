@@ -15,7 +15,9 @@ from tests.support.tables import frame, tuples
 
 
 def test_the_chosen_row_stays_whole_with_its_nulls(spark):
-    rows = frame(spark, "key n value", ("a", 1, "x"), ("a", 2, None), (None, 3, "y"), (None, 4, "z"))
+    rows = frame(
+        spark, "key n value", ("a", 1, "x"), ("a", 2, None), (None, 3, "y"), (None, 4, "z")
+    )
     assert tuples(first_per_key(rows, ["key"], ["n"])) == [(None, 3, "y"), ("a", 1, "x")]
     assert tuples(last_per_key(rows, ["key"], ["n"])) == [(None, 4, "z"), ("a", 2, None)]
 

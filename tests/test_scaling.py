@@ -29,7 +29,8 @@ def operators(plan):
 
 
 def test_year_and_line_reach_the_file_scan(spark, sample_dir, plan_of):
-    pushed = re.search("PushedFilters: .*", plan_of(ridership.subway_year_total(spark, sample_dir)))[0]
+    plan = plan_of(ridership.subway_year_total(spark, sample_dir))
+    pushed = re.search("PushedFilters: .*", plan)[0]
     assert "GreaterThanOrEqual(t_date,2018-01-01)" in pushed and "EqualTo(t_type,1호선)" in pushed
 
 
@@ -38,21 +39,25 @@ def test_a_store_report_reads_only_the_raw_columns_it_needs(spark, sample_dir, p
     assert re.findall(r"col\d+", read) == ["col1", "col9", "col17"]
 
 
-@pytest.mark.parametrize("query", [pages.latest_topic_links, pages.thread_comment_rows, forum.topic_vote_trend])
+@pytest.mark.parametrize(
+    "query", [pages.latest_topic_links, pages.thread_comment_rows, forum.topic_vote_trend]
+)
 def test_filtering_on_extracted_values_does_not_parse_twice(spark, sample_dir, plan_of, query):
     steps = operators(plan_of(query(spark, sample_dir)))
     assert sum(step.startswith("ArrowEvalPython") for step in steps) == 1
 
 
 def test_extraction_from_many_files_never_shuffles_html(spark, store, tmp_path, plan_of):
-    folder = str(tmp_path / "captures")
-    store.read(PAGE_CAPTURES).repartition(spark.sparkContext.defaultParallelism).write.parquet(folder)
+    folder, cores = str(tmp_path / "captures"), spark.sparkContext.defaultParallelism
+    store.read(PAGE_CAPTURES).repartition(cores).write.parquet(folder)
     steps = operators(plan_of(each_capture(spark.read.parquet(folder), item_pages.with_article)))
     (shuffle,) = (step for step in steps if step.startswith("Exchange"))
     assert "html" not in shuffle
 
 
-def test_only_a_small_batch_is_broadcast_to_filter_the_captures(store, plan_of, configure, monkeypatch):
+def test_only_a_small_batch_is_broadcast_to_filter_the_captures(
+    store, plan_of, configure, monkeypatch
+):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     taken, captures = next_batch(store.read(TOPIC_QUEUE), size=10), store.read(PAGE_CAPTURES)
     filtered = requested_pages(taken, captures)
@@ -77,7 +82,9 @@ def test_a_hot_key_in_a_lookup_is_split_among_tasks(spark, plan_of, configure):
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
         }
     )
-    rows = spark.range(30_000, numPartitions=8).selectExpr("IF(id % 3 = 0, 0, id) AS key", "sha(string(id)) AS load")
+    rows = spark.range(30_000, numPartitions=8).selectExpr(
+        "IF(id % 3 = 0, 0, id) AS key", "sha(string(id)) AS load"
+    )
     joined = joins.lookup(rows, rows.groupBy("key").count(), ["key"])
     assert joined.toArrow().num_rows == 30_000
     assert "skew=true" in plan_of(joined)
@@ -89,7 +96,12 @@ def test_weekly_top_terms_are_cut_before_the_shuffle(spark, sample_dir, plan_of)
 
 
 def test_comment_growth_is_exact_when_a_topic_spans_many_ranges(store, awkward_dir, configure):
-    configure({"spark.sql.shuffle.partitions": "40", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    configure(
+        {
+            "spark.sql.shuffle.partitions": "40",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        }
+    )
     growth = topic_trends.comment_growth(store.read(TOPIC_QUEUE))
     assert growth.agg(F.max("sightings")).first()[0] > 20
     assert_same_rows(growth, run_sql(awkward_dir, forum.TOPIC_COMMENT_GROWTH_SQL))

@@ -1,6 +1,7 @@
 """Files, the catalog and the database give back exactly what they were given."""
 
 from datetime import datetime
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -11,7 +12,7 @@ from gleanhouse.sources import csv_files
 from gleanhouse.sources.catalog import Namespace
 from gleanhouse.sources.database import embedded_database
 from gleanhouse.sources.html_files import read_html_folder, write_html_folder
-from gleanhouse.sources.scratch import materialize, shared_folder
+from gleanhouse.sources.scratch import materialize, scratch_scope, shared_folder
 from tests.support.tables import frame, tuples
 
 
@@ -27,7 +28,9 @@ def test_records_are_numbered_by_file_and_line_however_files_are_split(spark, tm
 
 
 def test_a_long_file_is_restored_in_pieces_that_each_have_a_header(spark, tmp_path):
-    lines = frame(spark, "file_name line_no raw_line", *(("f", n, f"line {n}") for n in range(1, 6)))
+    lines = frame(
+        spark, "file_name line_no raw_line", *(("f", n, f"line {n}") for n in range(1, 6))
+    )
     assert csv_files.write_csv_lines(lines, str(tmp_path), lines_per_file=4) == 2
     assert [file.read_bytes() for file in sorted(tmp_path.iterdir())] == [
         b"line 1\r\nline 2\r\nline 3\r\n",
@@ -49,14 +52,17 @@ def test_html_files_are_named_by_id_and_keep_every_byte(spark, tmp_path):
 def test_exporting_twice_and_importing_gives_the_same_table(spark, store):
     database, expected = embedded_database(spark, "exchange"), tuples(store.read(NEWS_QUEUE))
     for _ in range(2):
-        assert exchange.export_table(store, NEWS_QUEUE, database).counts == {"exported": len(expected)}
+        counts = exchange.export_table(store, NEWS_QUEUE, database).counts
+        assert counts == {"exported": len(expected)}
     assert tuples(exchange.import_table(store, NEWS_QUEUE, database).rows) == expected
 
 
 def test_the_catalog_has_defaults_and_live_views_and_can_be_set_up_again(spark, store):
     inventory = tuples(setup.set_up_catalog(store, "setup_test").rows)
     catalog = Namespace(spark, "setup_test", store.location)
-    catalog.append(TOPIC_QUEUE, frame(spark, "status seq_no create_dt", ("Z", 1, datetime(2025, 1, 1))))
+    catalog.append(
+        TOPIC_QUEUE, frame(spark, "status seq_no create_dt", ("Z", 1, datetime(2025, 1, 1)))
+    )
     added = spark.sql("SELECT * FROM setup_test.topic_queue WHERE status = 'Z'")
     assert tuples(added) == [(1, "1", None, "Z", 0, None, datetime(2025, 1, 1), None, None)]
     assert spark.table("setup_test.queue_status_view").collect()[-1] == ("Z", "기타", 1)
@@ -68,6 +74,14 @@ def test_intermediate_results_lie_in_the_configured_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_a_scope_removes_its_own_results_and_no_others(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    kept, before = materialize(spark.range(3)), set(shared.iterdir())
+    with scratch_scope():
+        assert materialize(kept).count() == 3
+    assert set(shared.iterdir()) == before and kept.count() == 3
+
+
 def test_a_cluster_is_never_given_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

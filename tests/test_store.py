@@ -17,7 +17,9 @@ def test_appends_upserts_and_replacements_add_up(spark, store):
     assert tuples(store.read(NOTES)) == []
     store.commit(append(NOTES, frame(spark, "id", (1,), (2,))))
     store.commit(upsert(NOTES, frame(spark, "id text", (2, "b"), (3, "c"))))
-    store.commit(upsert(NOTES, frame(spark, "id n", (3, 0))), append(NOTES, frame(spark, "id", (4,))))
+    store.commit(
+        upsert(NOTES, frame(spark, "id n", (3, 0))), append(NOTES, frame(spark, "id", (4,)))
+    )
     expected = [(1, None, 7), (2, "b", 7), (3, None, 0), (4, None, 7)]
     assert tuples(store.reopen().read(NOTES)) == expected
 
@@ -51,10 +53,19 @@ def test_a_commit_writes_only_its_rows_and_leaves_the_input_alone(store, awkward
     assert source.read_bytes() == content
 
 
-def test_a_table_of_many_folders_is_compacted(spark, store, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_FOLDERS", 3)
-    for n in range(5):
-        store.commit(upsert(NOTES, frame(spark, "id n", (n % 2, n))))
-    table = store.read(NOTES)
-    assert len({Path(file).parent for file in table.inputFiles()}) <= 3
-    assert tuples(table, "id", "n") == [(0, 4), (1, 3)]
+def test_many_changes_are_merged_without_rewriting_the_table(spark, store, monkeypatch):
+    def folders():
+        return {Path(file).parent for file in store.reopen().read(NOTES).inputFiles()}
+
+    monkeypatch.setattr(store_module, "MAX_FOLDERS", 4)
+    store.commit(replace(NOTES, frame(spark, "id n", (0, 0))))
+    (base,) = folders()
+    for n in range(1, 5):
+        changed, added = frame(spark, "id n", (0, n), (n - 1, n)), frame(spark, "id n", (n, 0))
+        store.commit(upsert(NOTES, changed.distinct()), append(NOTES, added))
+    expected = [(0, 4), (1, 2), (2, 3), (3, 4), (4, 0)]
+    assert tuples(store.read(NOTES), "id", "n") == expected
+    assert base in folders() and len(folders()) == 5
+
+    assert tuples(store.compact(NOTES), "id", "n") == expected
+    assert len(folders()) == 1

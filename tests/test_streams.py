@@ -27,18 +27,23 @@ def run_with_stops(spark, store, expected, tmp_path):
     """Stream a table in two overlapping batches; stop just after one commit and just before one."""
 
     def run(start, table, newest_first_by):
-        rows = sorted(getattr(expected, table.name), key=lambda row: row[newest_first_by], reverse=True)
+        rows = sorted(
+            getattr(expected, table.name), key=lambda row: row[newest_first_by], reverse=True
+        )
         folder, middle = tmp_path / "arrivals", len(rows) // 2
 
         def resume():
             start(store, read_arrivals(spark, str(folder), table, 1)).awaitTermination()
 
+        def resume_and_stop(published):
+            with stop_at_commit(1, published), pytest.raises(StreamingQueryException) as stop:
+                resume()
+            assert "stopped on purpose" in str(stop.value)
+
         write_rows(folder / "1.parquet", table, rows[:middle])
-        with stop_at_commit(1, published=True), pytest.raises(StreamingQueryException, match="purpose"):
-            resume()
+        resume_and_stop(published=True)
         write_rows(folder / "2.parquet", table, rows[middle - 5 :])
-        with stop_at_commit(1), pytest.raises(StreamingQueryException, match="purpose"):
-            resume()
+        resume_and_stop(published=False)
         resume()
         return store.reopen()
 
@@ -75,8 +80,18 @@ def test_polling_remembers_links_across_restarts(run_with_stops, expected):
             schemas.NEWS_QUEUE,
             schemas.NEWS_MASTER,
         ),
-        (ingest.stream_threads, row_by_row.stream_thread_ingest, schemas.TOPIC_QUEUE, schemas.TOPIC_MASTER),
-        (ingest.stream_topics, row_by_row.stream_topic_upsert, schemas.TOPIC_QUEUE, schemas.TOPIC_MASTER),
+        (
+            ingest.stream_threads,
+            row_by_row.stream_thread_ingest,
+            schemas.TOPIC_QUEUE,
+            schemas.TOPIC_MASTER,
+        ),
+        (
+            ingest.stream_topics,
+            row_by_row.stream_topic_upsert,
+            schemas.TOPIC_QUEUE,
+            schemas.TOPIC_MASTER,
+        ),
     ],
     ids=["articles", "threads", "topics"],
 )
@@ -94,8 +109,11 @@ def test_hourly_weather_stream(run_with_stops, awkward_dir):
     store = run_with_stops(weather.stream_hourly, schemas.WEATHER_PAYLOADS, "received_at")
     minutes = store.read(schemas.WEATHER_READINGS).drop("received_at", "pos", "obs_day")
     assert_same_rows(minutes, run_sql(awkward_dir, WEATHER_FEED_LOAD_SQL))
-    assert_same_rows(store.read(weather.HOURLY), run_sql(awkward_dir, streams.STREAM_WEATHER_HOURLY_SQL))
-    assert [row["unusable_payloads"] > 0 for row in dicts(store.read(weather.BATCH_LOG))] == [True, True]
+    assert_same_rows(
+        store.read(weather.HOURLY), run_sql(awkward_dir, streams.STREAM_WEATHER_HOURLY_SQL)
+    )
+    log = dicts(store.read(weather.BATCH_LOG))
+    assert len(log) == 2 and all(batch["unusable_payloads"] for batch in log)
 
 
 def test_current_conditions_stream(run_with_stops, awkward_dir):
@@ -121,7 +139,8 @@ def test_a_batch_is_redone_when_another_job_commits_first(spark, store, awkward_
             tables.reopen().commit(progress={"other job": "done"})
         return [append(BATCH_SIZES, batch.groupBy().count())]
 
-    start_stream("sizes", store, replay(spark, awkward_dir, schemas.STORE_ODS), step).awaitTermination()
+    records = replay(spark, awkward_dir, schemas.STORE_ODS)
+    start_stream("sizes", store, records, step).awaitTermination()
     assert calls == [0, 1, 1, 2]
     assert tuples(store.reopen().read(BATCH_SIZES)) == [(200,)] * 3
     assert store.reopen().progress["other job"] == "done"
