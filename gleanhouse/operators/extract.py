@@ -102,11 +102,11 @@ def extract_fields(pages: DataFrame, fields: Mapping[str, Field], html: str = "h
 
     @F.arrow_udf(data_type)
     def read_pages(batch: pa.Array) -> pa.Array:
-        values = [
-            read(Page(raw.as_py().decode(errors="replace")), ROOT) if raw.is_valid else None
-            for raw in batch
-        ]
-        return pa.array(values, arrow_type)
+        # Copies of one page can be much of a table. Each batch parses such a page only once.
+        encoded = batch.dictionary_encode()
+        texts = (raw.as_py().decode(errors="replace") for raw in encoded.dictionary)
+        values = [read(Page(text), ROOT) for text in texts]
+        return pa.array(values, arrow_type).take(encoded.indices)
 
     # Spark would copy a deterministic call into each later filter and parse the page again.
     parsed = read_pages.asNondeterministic()(F.col(html).cast("binary"))

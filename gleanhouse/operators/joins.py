@@ -47,4 +47,5 @@ def narrowing(batch: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame], Da
     size = F.sum(F.octet_length(F.concat_ws("", *keys)) + _BYTES_PER_ENTRY)
     if (wanted.agg(size).first()[0] or 0) > MAX_BROADCAST_BYTES:
         return lambda table: table
-    return lambda table: table.join(F.broadcast(wanted), list(keys), "left_semi")
+    # As a subquery, unlike a semi join, this is pushed below any join that the table is made of.
+    return lambda table: table.where(F.struct(*keys).isin(F.broadcast(wanted)))

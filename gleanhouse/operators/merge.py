@@ -49,7 +49,7 @@ def upsert_rows(
         .select(key, "_first.*", "_last.*")
     )
     keyed = merged.where(F.col(key).isNotNull())
-    stored = narrowing(keyed, [key])(stored).select(*stored.columns)
+    stored = narrowing(keyed, [key])(stored)
     new = keyed.join(stored, key, "left_anti")
     return Upserted(
         updated=update_rows(stored, keyed.select(key, *updatable), key),

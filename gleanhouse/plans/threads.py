@@ -50,14 +50,14 @@ def new_threads(threads: DataFrame, master: DataFrame, run_time: datetime) -> Da
 
 
 def refreshed_threads(threads: DataFrame, master: DataFrame, run_time: datetime) -> DataFrame:
-    """The stored master rows that ``read_threads`` has new comments for."""
+    """The stored master rows that materialized ``read_threads`` have new comments for."""
     known = threads.where(F.isnull("fail_reason") & F.col("target_seq_no").isNotNull())
     comments = known.select(
         F.col("target_seq_no").alias("seq_no"),
         "news_comments",
         local_time(run_time).alias("news_update"),
     )
-    return update_rows(master, comments, "seq_no")
+    return update_rows(narrowing(comments, ["seq_no"])(master), comments, "seq_no")
 
 
 def retry_until_settled(

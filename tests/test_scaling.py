@@ -11,7 +11,8 @@ from gleanhouse.plans.captures import each_capture
 from gleanhouse.plans.queue import next_batch, requested_pages
 from gleanhouse.queries import forum, news, pages, ridership, stores
 from gleanhouse.schemas import PAGE_CAPTURES, TOPIC_QUEUE
-from tests.support.tables import assert_same_rows, run_sql, tuples
+from gleanhouse.sources.store import upsert
+from tests.support.tables import assert_same_rows, frame, run_sql, tuples
 
 
 @pytest.fixture
@@ -72,6 +73,13 @@ def test_only_a_small_batch_is_broadcast_to_filter_the_captures(
     assert tuples(shuffled) == tuples(filtered)
 
 
+def test_a_batchs_keys_filter_a_table_before_its_changes_are_applied(spark, store, plan_of):
+    store.commit(upsert(TOPIC_QUEUE, store.read(TOPIC_QUEUE).where("status = '5'")))
+    narrow = joins.narrowing(frame(spark, "source_url", ("wanted",)), ["source_url"])
+    plan = plan_of(narrow(store.read(TOPIC_QUEUE)))
+    assert re.findall(r"Join type: (\w+)", plan)[:2] == ["LeftSemi", "LeftAnti"]
+
+
 def test_a_hot_key_in_a_lookup_is_split_among_tasks(spark, plan_of, configure):
     configure(
         {
