@@ -1,14 +1,15 @@
 """Kinds of trade area: districts grouped by their mix of business categories."""
 
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gleanhouse.models.kmeans import best_kmeans
 from gleanhouse.operators.joins import lookup
 from gleanhouse.operators.ordering import number_rows
 from gleanhouse.plans.stores import ADDRESS, category_counts
+from gleanhouse.session import side_by_side
 from gleanhouse.sources.scratch import materialize
 
 
@@ -41,8 +42,7 @@ def cluster_districts(fact: DataFrame, groups: int = 6, min_stores: int = 10) ->
     districts = districts.withColumn("features", array_to_vector("profile"))
     kinds = districts.select("profile").distinct()
     if kinds.count() > groups:
-        model = best_kmeans(districts, groups, predictionCol="cluster_no", maxIter=100, tol=0)
-        assigned = model.transform(districts)
+        assigned = _best_fit(districts, groups).transform(districts)
     else:
         numbered = number_rows(kinds, ["profile"], "cluster_no", after=-1)
         assigned = lookup(districts, numbered, ["profile"])
@@ -57,3 +57,16 @@ def cluster_districts(fact: DataFrame, groups: int = 6, min_stores: int = 10) ->
         F.col("cluster_no").cast("int"),
         F.aggregate(squares, F.lit(0.0), lambda total, square: total + square).alias("distance"),
     )
+
+
+def _best_fit(districts: DataFrame, groups: int, starts: int = 3) -> KMeansModel:
+    """Run k-means to its end from several starts; keep the tightest fit with the most groups."""
+
+    def fit(seed: int) -> KMeansModel:
+        kmeans = KMeans(k=groups, seed=seed, predictionCol="cluster_no", maxIter=100, tol=0)
+        return kmeans.fit(districts)
+
+    def badness(model: KMeansModel) -> tuple[int, float]:
+        return model.summary.clusterSizes.count(0), model.summary.trainingCost
+
+    return min(side_by_side(districts.sparkSession, fit, range(starts)), key=badness)

@@ -1,27 +1,37 @@
 """Finding the themes of the stored news without any labels."""
 
+from itertools import combinations
+from typing import NamedTuple
+
 import numpy as np
 from pyspark.ml import Pipeline
-from pyspark.ml.clustering import KMeansModel
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import IDF, CountVectorizer, Normalizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gleanhouse.functions.text import terms
-from gleanhouse.models.kmeans import best_kmeans
 from gleanhouse.plans.news_trends import distinct_articles, with_week
 from gleanhouse.sources.scratch import materialize
 
 # The model knows the most frequent terms, so its size doesn't grow with the corpus.
 VOCABULARY_SIZE = 1 << 15
 LEADING_TERMS = 8
+# Asked for one cluster per theme, k-means splits large themes and lumps small ones together.
+CLUSTERS_PER_THEME = 4
+
+
+class _Theme(NamedTuple):
+    clusters: frozenset[int]
+    size: int
+    centre: np.ndarray
 
 
 def article_themes(master: DataFrame, themes: int = 8) -> DataFrame:
     """``(seq_no, week_start, theme_no, leading_terms)`` for each distinct article that has text.
 
-    Whole titles and bodies become TF-IDF vectors of length one, which k-means then groups.
-    Themes are numbered from 1, the largest first.
+    Whole titles and bodies become TF-IDF vectors of length one, and k-means finds a few dozen
+    clusters of them. The closest clusters are joined into themes, numbered from 1 by size.
     """
     words = terms(F.concat_ws(" ", "news_title", "news_desc")).alias("words")
     articles = distinct_articles(with_week(master), "week_start", "news_title", "news_desc")
@@ -37,14 +47,19 @@ def article_themes(master: DataFrame, themes: int = 8) -> DataFrame:
     ]
     encoder = Pipeline(stages=stages).fit(articles)
     vectors = materialize(encoder.transform(articles).select("seq_no", "week_start", "features"))
-    model = best_kmeans(vectors, themes, maxIter=15)
+    # The default start averages some centres, and those would attract nearly all sparse vectors.
+    kmeans = KMeans(k=themes * CLUSTERS_PER_THEME, initMode="random", seed=0, maxIter=10)
+    model = kmeans.fit(vectors)
 
-    numbers, labels = _describe(model, encoder.stages[0].vocabulary)
+    found = _join_clusters(model, themes)
+    numbers = {cluster: n for n, theme in enumerate(found, 1) for cluster in theme.clusters}
+    theme_no = F.get(F.lit([numbers.get(cluster) for cluster in range(model.getK())]), "prediction")
+    labels = F.lit(_leading_terms(found, encoder.stages[0].vocabulary))
     return model.transform(vectors).select(
         "seq_no",
         "week_start",
-        F.get(F.lit(numbers), "prediction").alias("theme_no"),
-        F.get(F.lit(labels), "prediction").alias("leading_terms"),
+        theme_no.alias("theme_no"),
+        F.element_at(labels, theme_no).alias("leading_terms"),
     )
 
 
@@ -57,11 +72,28 @@ def weekly_shares(themed: DataFrame) -> DataFrame:
     return weekly.withColumn("share", F.col("articles") / in_week)
 
 
-def _describe(model: KMeansModel, vocabulary: list[str]) -> tuple[list[int], list[str]]:
-    """Each cluster's number by size, and the terms that most set it apart from the average."""
-    centres = np.array(model.clusterCenters())
-    sizes = np.array(model.summary.clusterSizes[: len(centres)])
-    contrast = centres - np.average(centres, axis=0, weights=sizes)
-    leading = np.argsort(-contrast, axis=1, kind="stable")[:, :LEADING_TERMS]
-    numbers = np.argsort(np.argsort(-sizes, kind="stable")) + 1
-    return numbers.tolist(), [" ".join(vocabulary[term] for term in row) for row in leading]
+def _join_clusters(model: KMeansModel, themes: int) -> list[_Theme]:
+    """Ward's method on the centres: always join the two groups that this loosens least."""
+
+    def loosening(pair: tuple[_Theme, _Theme]) -> float:
+        a, b = pair
+        return a.size * b.size / (a.size + b.size) * np.square(a.centre - b.centre).sum()
+
+    clusters = enumerate(zip(model.summary.clusterSizes, model.clusterCenters()))
+    groups = [_Theme(frozenset([n]), size, centre) for n, (size, centre) in clusters if size]
+    while len(groups) > themes:
+        a, b = min(combinations(groups, 2), key=loosening)
+        joined = _Theme(a.clusters | b.clusters, a.size + b.size, _centre([a, b]))
+        groups = [group for group in groups if group is not a and group is not b] + [joined]
+    return sorted(groups, key=lambda group: group.size, reverse=True)
+
+
+def _leading_terms(themes: list[_Theme], vocabulary: list[str]) -> list[str]:
+    """For each theme, the terms that most set it apart from the average article."""
+    average = _centre(themes)
+    ranked = (np.argsort(average - theme.centre, kind="stable") for theme in themes)
+    return [" ".join(vocabulary[term] for term in order[:LEADING_TERMS]) for order in ranked]
+
+
+def _centre(themes: list[_Theme]) -> np.ndarray:
+    return sum(theme.size * theme.centre for theme in themes) / sum(theme.size for theme in themes)

@@ -157,6 +157,6 @@ UNION ALL SELECT 'trough', t_type, month_no, total_text FROM ({SUBWAY_TROUGH_MON
 
 def _csv_delivery(spark: SparkSession, data_dir: str) -> str:
     """The archived delivery restored as CSV files; returns their folder."""
-    folder = scratch_folder(spark, "ridership")
+    folder = f"{scratch_folder(spark, 'ridership')}/csv"
     write_csv_lines(read_table(spark, data_dir, SUBWAY_CSV), folder)
     return folder

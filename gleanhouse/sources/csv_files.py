@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from gleanhouse.functions.text import non_empty
 from gleanhouse.operators.ordering import number_runs
 from gleanhouse.schemas import Table
-from gleanhouse.sources.text_files import write_text_files
 
 CRLF = "\r\n"
 # Longer deliveries are written as several files, so that no task has to handle a whole one.
@@ -45,14 +44,14 @@ def write_csv_table(rows: DataFrame, folder: str) -> None:
 def read_numbered_csv(
     spark: SparkSession, folder: str, fields: Sequence[str], line_end: str = CRLF
 ) -> DataFrame:
-    """Read one record per line as text ``fields``, with ``seq_no`` from 1 by file name and line.
+    """Read one record per line as text ``fields``, with ``seq_no`` from 1 by file path and line.
 
     Headers and empty lines are skipped, surplus fields ignored and missing ones null. Large
     files are split among tasks, and the records are numbered without being shuffled.
     """
     schema = ", ".join(f"{name} string" for name in fields)
     records = (
-        spark.read.text(folder, lineSep=line_end)
+        spark.read.text(folder, lineSep=line_end, recursiveFileLookup=True)
         .where(F.col("value") != "")
         .select(
             "_metadata.file_path",
@@ -67,21 +66,21 @@ def read_numbered_csv(
     return numbered.select("seq_no", "record.*")
 
 
-def write_csv_lines(lines: DataFrame, folder: str, lines_per_file: int = RECORDS_PER_FILE) -> int:
-    """Restore archived ``(file_name, line_no, raw_line)`` rows as CSV files with CRLF endings.
+def write_csv_lines(lines: DataFrame, folder: str, lines_per_file: int = RECORDS_PER_FILE) -> None:
+    """Restore archived ``(file_name, line_no, raw_line)`` rows as CRLF files in a new folder.
 
-    A long file is cut into pieces that each start with a header line. The names are numbers
-    that sort as the lines do. Returns the number of files.
+    A long file is cut into pieces that each start with a header line. Each piece lies in a
+    numbered subfolder, and the numbers sort as the lines do.
     """
     is_header = F.col("line_no") == 1
-    piece = F.floor(F.col("line_no") / lines_per_file).alias("piece")
-    pieces = lines.groupBy("file_name", piece).agg(
+    part = F.floor(F.col("line_no") / lines_per_file).alias("part")
+    pieces = lines.groupBy("file_name", part).agg(
         F.max(F.when(is_header, non_empty("raw_line"))).alias("header"),
         F.collect_list(F.when(~is_header, F.struct("line_no", "raw_line"))).alias("body"),
     )
     header = F.coalesce("header", F.lit("(continued)"))
-    files = pieces.orderBy("file_name", "piece").select(
-        F.format_string("%020d.csv", F.monotonically_increasing_id()).alias("name"),
-        F.concat_ws(CRLF, header, F.sort_array("body")["raw_line"], F.lit("")).alias("content"),
+    files = pieces.orderBy("file_name", "part").select(
+        F.format_string("%020d", F.monotonically_increasing_id()).alias("piece"),
+        F.concat_ws(CRLF, header, F.sort_array("body")["raw_line"]).alias("content"),
     )
-    return write_text_files(files, folder)
+    files.write.partitionBy("piece").text(folder, lineSep=CRLF)

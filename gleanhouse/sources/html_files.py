@@ -1,18 +1,43 @@
 """Pages kept as one HTML file each, named after their capture id."""
 
+from collections.abc import Iterator
+from urllib.parse import quote
+from uuid import uuid4
+
+import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gleanhouse.sources.text_files import write_text_files
+from gleanhouse.sources.filesystem import Folder
 
 
 def write_html_folder(captures: DataFrame, folder: str) -> int:
-    """Save each capture that has content as ``<capture_id>.html``; returns the number of files."""
+    """Save each capture that has content as ``<capture_id>.html``; returns the number of files.
+
+    Spark's writers can't name their files, so the tasks write them through Arrow. The folder
+    must be new or empty. A file gets its name only when it is complete, so a task that is lost
+    or runs twice leaves the same visible files.
+    """
+    target = Folder(captures.sparkSession, folder)
+    if not target.is_empty():
+        raise FileExistsError(f"{folder} is not empty")
+    target.create()
+    # Hadoop's s3a scheme is s3 to Arrow.
+    uri = quote(target.location, safe="/:@").replace("s3a://", "s3://", 1)
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        filesystem, root = FileSystem.from_uri(uri)
+        draft = f"{root}/.draft-{uuid4().hex}"
+        for batch in batches:
+            for capture_id, html in zip(batch["capture_id"].to_pylist(), batch["html"]):
+                with filesystem.open_output_stream(draft) as stream:
+                    stream.write(html.as_buffer())
+                filesystem.move(draft, f"{root}/{capture_id}.html")
+            yield batch.select(["capture_id"])
+
     pages = captures.where(F.col("html") != "").select("capture_id", "html")
-    files = pages.dropDuplicates(["capture_id"]).select(
-        F.format_string("%d.html", "capture_id").alias("name"), F.col("html").alias("content")
-    )
-    return write_text_files(files, folder)
+    return pages.dropDuplicates(["capture_id"]).mapInArrow(write, "capture_id bigint").count()
 
 
 def read_html_folder(spark: SparkSession, folder: str, index: DataFrame) -> DataFrame:

@@ -77,6 +77,8 @@ class CaptureMerge:
             is_last &= F.isnull(self.stamp) | (latest["fetched_at"] >= F.col(self.stamp))
             newest[self.stamp] = latest["fetched_at"]
         oldest = {name: F.col(f"earliest.{name}") for name in self.from_first}
+        if not newest:
+            rows = rows.where(is_first)
         defaults = {name: F.expr(value) for name, value in self.master.defaults.items()}
         return rows.withColumns(
             {

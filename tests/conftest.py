@@ -7,6 +7,18 @@ from gleanhouse.sources.store import TableStore
 from tests.support.awkward import awkward_tables
 from tests.support.tables import Tables, write_inputs
 
+# On tiny tables, generating and optimizing code costs more time than it saves.
+SMALL_DATA_SETTINGS = {
+    "spark.sql.codegen.wholeStage": "false",
+    "spark.sql.codegen.factoryMode": "NO_CODEGEN",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.default.parallelism": "2",
+    "spark.driver.memory": "4g",
+    "spark.driver.extraJavaOptions": (
+        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+    ),
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -14,10 +26,7 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-        # On tiny tables, compiling and optimizing code costs more time than it saves.
-        "spark.sql.codegen.wholeStage": "false",
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-        "spark.driver.memory": "4g",
+        **SMALL_DATA_SETTINGS,
         # A zone with daylight saving shows up any local time that is passed through a zone.
         "spark.sql.session.timeZone": "America/New_York",
     }

@@ -181,3 +181,11 @@ def test_theme_shares_add_up_in_every_week(spark, data_dir):
     for row in studies.news_theme_discovery(spark, data_dir).collect():
         shares[row.week_start] += row.share
     assert shares and list(shares.values()) == pytest.approx([1] * len(shares))
+
+
+def test_the_sample_themes_are_distinct_and_none_is_a_stray_article(spark, sample_dir):
+    sizes = Counter()
+    for row in studies.news_theme_discovery(spark, sample_dir).collect():
+        sizes[row.leading_terms] += row.articles
+    assert len({term for terms in sizes for term in terms.split()[:3]}) == 8 * 3
+    assert min(sizes.values()) >= 0.03 * sizes.total()

@@ -31,8 +31,8 @@ def test_a_long_file_is_restored_in_pieces_that_each_have_a_header(spark, tmp_pa
     lines = frame(
         spark, "file_name line_no raw_line", *(("f", n, f"line {n}") for n in range(1, 6))
     )
-    assert csv_files.write_csv_lines(lines, str(tmp_path), lines_per_file=4) == 2
-    assert [file.read_bytes() for file in sorted(tmp_path.iterdir())] == [
+    csv_files.write_csv_lines(lines, str(tmp_path / "csv"), lines_per_file=4)
+    assert [file.read_bytes() for file in sorted(tmp_path.rglob("part-*"))] == [
         b"line 1\r\nline 2\r\nline 3\r\n",
         b"(continued)\r\nline 4\r\nline 5\r\n",
     ]
