@@ -54,6 +54,7 @@ JOBS = {
     "load-rides": ridership.load_rides,
     "report-rides": ridership.report_year,
     "build-warehouse": warehouse.build_warehouse,
+    "append-delivery": warehouse.append_delivery,
     "merge-delivery": warehouse.refresh_marts,
     "load-weather": weather.load_weather,
     "train-sentiment": sentiment.train_model,
@@ -97,7 +98,7 @@ OPTIONS: dict[str, dict[str, Any]] = {
     "year": {"type": int, "help": "the year to report on"},
     "line": {"help": "the subway line to total"},
     "layers": {"nargs": "+", "choices": list(warehouse.LAYERS), "help": "the layers to build"},
-    "delivery": {"help": "the delivery to merge, as YYYYMM"},
+    "delivery": {"help": "the delivery's quarter, as YYYYMM"},
     "hold_out_every": {"type": int, "help": "hold out comments whose id is a multiple of this"},
     "use_saved_model": {"action": "store_true", "help": "don't train afresh"},
     "namespace": {"help": "the catalog namespace to fill"},
@@ -144,7 +145,7 @@ def _parser() -> ArgumentParser:
 
 
 def _add_command(commands, name: str, function: Callable) -> ArgumentParser:
-    summary = inspect.getdoc(function).partition("\n")[0]
+    summary = inspect.getdoc(function).partition(".")[0] + "."
     command = commands.add_parser(name, help=summary, description=summary)
     command.add_argument("--store", required=True, help="folder of the tables that jobs write")
     command.add_argument("--input", help="folder of NAME.parquet input tables")

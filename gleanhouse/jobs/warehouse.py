@@ -10,20 +10,22 @@ from pyspark.sql import functions as F
 
 from gleanhouse.jobs.report import Report, report
 from gleanhouse.operators.cleansing import first_fault
+from gleanhouse.operators.ordering import largest_id
 from gleanhouse.operators.quality import count_where, layer_counts
 from gleanhouse.plans import stores
 from gleanhouse.plans.store_reports import quality_report
 from gleanhouse.schemas import (
     DISTRICT_MART,
     STORE_COUNTS,
+    STORE_DELIVERY,
     STORE_FACT,
     STORE_MART,
     STORE_ODS,
     STORE_QUALITY,
 )
-from gleanhouse.sources.csv_files import read_csv_table
+from gleanhouse.sources.csv_files import number_in_file_order, read_csv_table
 from gleanhouse.sources.scratch import materialize
-from gleanhouse.sources.store import Change, TableStore, replace, upsert
+from gleanhouse.sources.store import Change, TableStore, append, replace, upsert
 
 LAYERS = {"ODS": STORE_ODS, "FACT": STORE_FACT, "MART": STORE_MART}
 
@@ -34,13 +36,35 @@ def load_ods(store: TableStore, csv_folder: str) -> Report:
     return report("load_ods", ods, loaded=ods.count())
 
 
+def append_delivery(store: TableStore, csv_folder: str, delivery: str) -> Report:
+    """Add a quarter's files, which have just the 39 published columns, to the raw layer.
+
+    The records are numbered after the stored ones in file order, and returned. A delivery that
+    the raw layer already holds isn't added again.
+    """
+    ods = store.read(STORE_ODS)
+    if not ods.where(F.col("delivery") == delivery).isEmpty():
+        return report("append_delivery", ods.limit(0), loaded=0)
+    records = read_csv_table(store.spark, csv_folder, STORE_DELIVERY)
+    numbered = number_in_file_order(records, "rec_no", after=largest_id(ods, "rec_no"))
+    (added,) = store.commit(append(STORE_ODS, numbered.withColumn("delivery", F.lit(delivery))))
+    return report("append_delivery", added, loaded=added.count())
+
+
 def build_fact(store: TableStore, before_delivery: str | None = None) -> Report:
-    """Replace the fact table from the raw layer, or from its earlier deliveries, and return it."""
+    """Replace the fact table from the raw layer, or from its earlier deliveries, and return it.
+
+    Its category counts and its quality report are committed with it.
+    """
     records = stores.typed_records(store.read(STORE_ODS))
     if before_delivery is not None:
         records = records.where(F.col("delivery") < before_delivery)
     fact = store.prepare(replace(STORE_FACT, stores.newest_per_store(records)))
-    store.commit(fact, replace(STORE_COUNTS, stores.category_counts(fact.rows)))
+    store.commit(
+        fact,
+        replace(STORE_COUNTS, stores.category_counts(fact.rows)),
+        replace(STORE_QUALITY, quality_report(fact.rows)),
+    )
 
     counts, inserted = count_records(records), fact.rows.count()
     skipped = counts["records"] - counts["invalid"] - inserted
@@ -68,7 +92,6 @@ def build_warehouse(
         counts |= load_ods(store, csv_folder).counts
     if "FACT" in layers:
         counts |= build_fact(store).counts
-        store.commit(replace(STORE_QUALITY, quality_report(store.read(STORE_FACT))))
     if "MART" in layers:
         counts |= build_marts(store).counts
     return Report(layer_counts({name: store.read(table) for name, table in LAYERS.items()}), counts)

@@ -115,9 +115,9 @@ def extract_fields(pages: DataFrame, fields: Mapping[str, Field], html: str = "h
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Share an input of few files among all cores before costly work on each row.
+    """Share a micro-batch or a table of few files among all cores, before costly work per row.
 
-    An input with at least one file per core, as any large one has, is left where it is.
+    A table with at least one file per core, as any large one has, is left where it is.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores) if len(rows.inputFiles()) < cores else rows

@@ -159,9 +159,11 @@ SUBWAY_RIDES = Table(
 
 RAW_STORE_COLUMNS = tuple(f"col{number}" for number in range(1, 40))
 
+# The register as it is published, and the raw layer, which adds load order and quarter.
+STORE_DELIVERY = Table("store_delivery", dict.fromkeys(RAW_STORE_COLUMNS, "string"))
 STORE_ODS = Table(
     "store_ods",
-    {"rec_no": "bigint", "delivery": "string", **dict.fromkeys(RAW_STORE_COLUMNS, "string")},
+    {"rec_no": "bigint", "delivery": "string", **STORE_DELIVERY.columns},
     key=("rec_no",),
 )
 

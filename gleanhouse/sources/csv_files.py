@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleanhouse.functions.text import non_empty
@@ -31,11 +31,17 @@ def read_csv_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     reader = spark.read.schema(table.schema).options(multiLine=True, lineSep="\n", **_VERBATIM)
     rows, header = reader.csv(folder), spark.read.text(folder, lineSep="\n").first()
     if header and header.value.endswith("\r"):
-        last = rows.columns[-1]
-        rows = rows.dropna("all").withColumn(last, F.regexp_replace(last, r"\r\z", ""))
+        last, is_blank = rows.columns[-1], F.concat_ws("", *rows.columns).isin("", "\r")
+        rows = rows.where(~is_blank).withColumn(last, F.regexp_replace(last, r"\r\z", ""))
     return rows.fillna("")
 
 
+def number_in_file_order(rows: DataFrame, name: str, after: int = 0) -> DataFrame:
+    """Number the rows of ``read_csv_table`` by file path and position, without a shuffle."""
+    located = rows.withColumn("_file", _decoded(F.input_file_name()))
+    return number_runs(located, ["_file"], name, after).drop("_file")
+
+
 def write_csv_table(rows: DataFrame, folder: str) -> None:
     """Write rows to a new folder as files that ``read_csv_table`` reads back exactly."""
     rows.write.options(emptyValue="", maxRecordsPerFile=RECORDS_PER_FILE, **_VERBATIM).csv(folder)
@@ -54,12 +60,10 @@ def read_numbered_csv(
         spark.read.text(folder, lineSep=line_end, recursiveFileLookup=True)
         .where(F.col("value") != "")
         .select(
-            "_metadata.file_path",
+            _decoded(F.col("_metadata.file_path")).alias("file_path"),
             "_metadata.file_block_start",
             F.from_csv("value", schema, {"escape": '"'}).alias("record"),
         )
-        # Spark percent-encodes the path, which would change the order of the names.
-        .withColumn("file_path", F.url_decode(F.regexp_replace("file_path", r"\+", "%2B")))
     )
     headers = (F.col("file_block_start") == 0).cast("int")
     numbered = number_runs(records, ["file_path", "file_block_start"], skip=headers)
@@ -84,3 +88,8 @@ def write_csv_lines(lines: DataFrame, folder: str, lines_per_file: int = RECORDS
         F.concat_ws(CRLF, header, F.sort_array("body")["raw_line"]).alias("content"),
     )
     files.write.partitionBy("piece").text(folder, lineSep=CRLF)
+
+
+def _decoded(path: Column) -> Column:
+    """Spark percent-encodes a file's path, which would change the order of the names."""
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))

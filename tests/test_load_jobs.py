@@ -84,6 +84,22 @@ def test_the_warehouse_goes_on_from_its_last_whole_layer(store, expected, awkwar
     assert counts["errors"] == sum(row["no_id"] + row["long_id"] for row in deliveries)
 
 
+def test_a_published_delivery_is_numbered_after_the_stored_records_once(store, expected, tmp_path):
+    (folder := tmp_path / "csv").mkdir()
+    (folder / "b.csv").write_bytes(b"id,name\r\nthird,x" + b"," * 37 + b"37.5\r\n\r\n")
+    (folder / "a.csv").write_bytes(b'id,name\r\nfirst,"two\nlines"\r\nsecond,""\r\n')
+    loads = [warehouse.append_delivery(store, str(folder), "202509").counts for _ in range(2)]
+    assert loads == [{"loaded": 3}, {"loaded": 0}]
+
+    last = max(row["rec_no"] for row in expected.store_ods)
+    added = store.read(STORE_ODS).where("delivery = '202509'")
+    assert tuples(added, "rec_no", "col1", "col2", "col39") == [
+        (last + 1, "first", "two\nlines", ""),
+        (last + 2, "second", "", ""),
+        (last + 3, "third", "x", "37.5"),
+    ]
+
+
 def test_a_merge_keeps_the_mart_equal_to_a_rebuild_and_can_be_repeated(store):
     old = tuples(warehouse.build_fact(store, before_delivery="202506").rows)
     with stop_at_commit(1), pytest.raises(Stopped):
