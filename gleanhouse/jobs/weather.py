@@ -1,32 +1,47 @@
 """Loading the weather service's answers into the minute table."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gleanhouse.jobs.report import Report, report
+from gleanhouse.operators.joins import narrowing
 from gleanhouse.plans import weather
 from gleanhouse.schemas import WEATHER_PAYLOADS, WEATHER_READINGS
 from gleanhouse.sources.scratch import materialize
 from gleanhouse.sources.store import TableStore, upsert
 
 
-class Arrivals:
-    """Payload entries, parsed once, beside the stored readings of the days that they speak of."""
+class Arrivals(NamedTuple):
+    """What some payloads bring: the ``newer`` readings, and ``counts`` of what was received.
+
+    ``stored`` has the minute table's rows for at least every station and hour they speak of.
+    """
+
+    newer: DataFrame
+    stored: DataFrame
+    counts: dict[str, int]
+
+
+def compare_with_stored(store: TableStore, entries: DataFrame) -> Arrivals:
+    """Parse ``entry_rows`` once and hold them against the matching part of the minute table."""
+    entries = materialize(entries)
+    summary = entries.agg(
+        F.count("observed_at").alias("readings"),
+        F.count_if(F.isnull("observed_at") & F.col("pos").isNotNull()).alias("bad_entries"),
+        F.count_if(~F.col("usable")).alias("unusable_payloads"),
+        F.collect_set("obs_day").alias("days"),
+    )
+    counts, received = summary.first().asDict(), weather.readings_of(entries)
 
-    def __init__(self, store: TableStore, entries: DataFrame):
-        entries = materialize(entries)
-        summary = entries.agg(
-            F.count("observed_at").alias("readings"),
-            F.count_if(F.isnull("observed_at") & F.col("pos").isNotNull()).alias("bad_entries"),
-            F.count_if(~F.col("usable")).alias("unusable_payloads"),
-            F.collect_set("obs_day").alias("days"),
-        )
-        self.counts = summary.first().asDict()
-        # Naming the days lets Spark skip the table's other partitions.
-        days = ", ".join(f"DATE '{day}'" for day in self.counts.pop("days")) or "NULL"
-        self.stored = store.read(WEATHER_READINGS).where(f"obs_day IN ({days})")
-        received = weather.corrected(weather.readings_of(entries))
-        self.change = upsert(WEATHER_READINGS, weather.newer_than_stored(received, self.stored))
+    # Naming the days lets Spark skip the table's other partitions.
+    days = ", ".join(f"DATE '{day}'" for day in counts.pop("days")) or "NULL"
+    those_days = store.read(WEATHER_READINGS).where(f"obs_day IN ({days})")
+    hours = weather.with_hour(received).select(*weather.STATION_HOUR).distinct()
+    narrow = narrowing(hours, weather.STATION_HOUR)
+    stored = narrow(weather.with_hour(those_days)).drop("hour_start")
+    return Arrivals(weather.newer_than_stored(weather.corrected(received), stored), stored, counts)
 
 
 def load_weather(store: TableStore) -> Report:
@@ -35,8 +50,8 @@ def load_weather(store: TableStore) -> Report:
     ``skipped`` counts readings that were repeated or superseded. ``errors`` counts unusable
     payloads and ``bad_entries`` entries without a valid time; neither stops the load.
     """
-    arrivals = Arrivals(store, weather.entry_rows(store.read(WEATHER_PAYLOADS)))
-    (written,) = store.commit(arrivals.change)
+    arrivals = compare_with_stored(store, weather.entry_rows(store.read(WEATHER_PAYLOADS)))
+    (written,) = store.commit(upsert(WEATHER_READINGS, arrivals.newer))
     stored = written.count()
     return report(
         "load_weather",

@@ -100,9 +100,9 @@ def judge_sweeps(pages: DataFrame, known: DataFrame, limit: int = DUPLICATE_LIMI
     No step walks along a sweep, so one huge sweep is shared among tasks like many small ones.
     The pages are read several times: pass them materialized.
     """
-    identity = known.columns
-    firsts = first_sightings(link_rows(pages), ["sweep_id", *identity])
-    fresh = lacking_key_in(firsts, known, identity)
+    identity, links = known.columns, link_rows(pages)
+    firsts = first_sightings(links, ["sweep_id", *identity])
+    fresh = lacking_key_in(firsts, narrowing(links, identity)(known), identity)
     per_page = fresh.groupBy("capture_id").agg(F.collect_list("pos").alias("fresh"))
     marked = pages.join(per_page, "capture_id", "left")
     marked = marked.withColumn("fresh", F.coalesce("fresh", F.array()))

@@ -98,16 +98,13 @@ def release_stranded(
     if master is None:
         return with_status(stranded, PENDING, run_time)
     status = F.when(F.isnull("target_seq_no"), PENDING).otherwise(DONE)
-    checked = with_url_facts(stranded, stored_urls(master))
-    return with_status(checked, status, run_time).drop("target_seq_no")
+    stored = stored_urls(master, narrowing(requested_urls(stranded), ["url"]))
+    return with_status(with_url_facts(stranded, stored), status, run_time).drop("target_seq_no")
 
 
-def stored_urls(
-    master: DataFrame, narrow: Callable[[DataFrame], DataFrame] | None = None
-) -> DataFrame:
-    """Each stored ``url`` with ``target_seq_no``, the first master row that holds it."""
-    rows = master.select(F.col("news_url").alias("url"), "seq_no")
-    rows = narrow(rows) if narrow else rows
+def stored_urls(master: DataFrame, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The stored URLs that pass a ``narrowing``, with ``target_seq_no``, their first master row."""
+    rows = narrow(master.select(F.col("news_url").alias("url"), "seq_no"))
     return rows.groupBy("url").agg(F.min("seq_no").alias("target_seq_no"))
 
 

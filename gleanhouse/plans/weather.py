@@ -21,6 +21,7 @@ MEASURES = {"temp_c": "temp", "humidity": "humidity", "wind": "wind", "rain": "r
 NOT_MEASURED = -99.9
 # Of several readings for one minute, the last in this order is the valid one.
 CORRECTION_ORDER = ("received_at", "payload_id", "pos")
+STATION_HOUR = ("station_id", "hour_start")
 
 
 def entry_rows(payloads: DataFrame) -> DataFrame:
@@ -64,9 +65,14 @@ def newer_than_stored(readings: DataFrame, stored: DataFrame) -> DataFrame:
     return compared.where(F.isnull("stored") | (sent > F.col("stored"))).drop("stored")
 
 
+def with_hour(readings: DataFrame) -> DataFrame:
+    return readings.withColumn("hour_start", hour_start(F.col("observed_at")))
+
+
 def hourly_figures(readings: DataFrame) -> DataFrame:
     """Per station and hour: readings, mean temperature, strongest wind and total rain."""
-    return readings.groupBy("station_id", hour_start(F.col("observed_at")).alias("hour_start")).agg(
+    hours = with_hour(readings).groupBy(*STATION_HOUR)
+    return hours.agg(
         F.count("*").alias("readings"),
         F.avg("temp_c").alias("mean_temp"),
         F.max("wind").alias("max_wind"),

@@ -23,13 +23,15 @@ class Folder:
         """The absolute location, with its scheme."""
         return self._path.toString()
 
+    def exists(self) -> bool:
+        return self._files.exists(self._path)
+
     def has(self, name: str) -> bool:
         return self._files.exists(self._child(name))
 
     def is_empty(self) -> bool:
         """Whether the folder holds nothing or doesn't exist."""
-        exists = self._files.exists(self._path)
-        return not exists or len(self._files.listStatus(self._path)) == 0
+        return not self.exists() or len(self._files.listStatus(self._path)) == 0
 
     def create(self) -> None:
         self._files.mkdirs(self._path)

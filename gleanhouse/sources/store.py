@@ -59,6 +59,8 @@ class TableStore:
     """
 
     def __init__(self, spark: SparkSession, location: str, inputs: str | None = None):
+        if inputs and not Folder(spark, inputs).exists():
+            raise FileNotFoundError(f"There is no input folder {inputs}")
         self.spark, self.location, self.inputs = spark, location, inputs
         self._commits = Folder(spark, f"{location}/_commits")
         self._state = {"version": 0, "tables": {}, "progress": {}}

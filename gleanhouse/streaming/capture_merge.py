@@ -78,6 +78,7 @@ class CaptureMerge:
             newest[self.stamp] = latest["fetched_at"]
         oldest = {name: F.col(f"earliest.{name}") for name in self.from_first}
         if not newest:
+            # Later captures have nothing to give, so their rows needn't be written.
             rows = rows.where(is_first)
         defaults = {name: F.expr(value) for name, value in self.master.defaults.items()}
         return rows.withColumns(

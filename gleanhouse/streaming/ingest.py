@@ -124,7 +124,8 @@ class _OpenRows:
         """The captures worth parsing: those of open rows, and of URLs collected before."""
         collected = self._store.read(self._merge.origins).select("news_url")
         urls = self.rows.selectExpr("source_url AS url").union(collected)
-        return spread(having_key_in(captures, urls, ["url"]))
+        narrow = narrowing(materialize(captures.select("url").distinct()), ["url"])
+        return spread(having_key_in(captures, narrow(urls), ["url"]))
 
     def changes(self, settled: DataFrame) -> list[Change]:
         moved = settled.where(F.col("status") != F.col("old_status"))

@@ -1,13 +1,11 @@
 """The weather feed in real time. No watermark applies: a correction counts even days late."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gleanhouse.functions.times import hour_start
-from gleanhouse.jobs.weather import Arrivals
+from gleanhouse.jobs.weather import compare_with_stored
 from gleanhouse.plans import weather
-from gleanhouse.schemas import WEATHER_STATIONS, Table
+from gleanhouse.schemas import WEATHER_READINGS, WEATHER_STATIONS, Table
 from gleanhouse.sources.store import Change, TableStore, append, upsert
 from gleanhouse.streaming.runner import start_stream
 
@@ -21,7 +19,7 @@ HOURLY = Table(
         "max_wind": "double",
         "rain_sum": "double",
     },
-    key=("station_id", "hour_start"),
+    key=weather.STATION_HOUR,
 )
 CONDITIONS = Table(
     "weather_conditions",
@@ -47,17 +45,13 @@ def stream_hourly(
     """Keep the minute table and the hourly figures current.
 
     A corrected minute can lower an hour's maximum, so figures can't be adjusted in place. Each
-    batch recomputes just the hours that it changes, from their at most 60 readings.
+    batch recomputes just the hours that it touches, from their at most 60 readings.
     """
 
     def step(tables: TableStore, entries: DataFrame, batch_id: int) -> list[Change]:
-        arrivals = Arrivals(tables, entries)
-        minutes = tables.prepare(arrivals.change)
-        hour = hour_start(F.col("observed_at")).alias("hour_start")
-        changed_hours = minutes.rows.select("station_id", hour).distinct()
-        neighbours = arrivals.stored.select("*", hour).join(changed_hours, list(HOURLY.key), "semi")
-        readings = weather.corrected(minutes.rows.unionByName(neighbours.drop("hour_start")))
-        figures = weather.hourly_figures(readings)
+        arrivals = compare_with_stored(tables, entries)
+        minutes = tables.prepare(upsert(WEATHER_READINGS, arrivals.newer))
+        figures = weather.hourly_figures(weather.corrected(minutes.rows.union(arrivals.stored)))
         counts = BATCH_LOG.rows(tables.spark, {"batch_id": batch_id, **arrivals.counts})
         return [minutes, upsert(HOURLY, figures), append(BATCH_LOG, counts)]
 

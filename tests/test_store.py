@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gleanhouse.schemas import NEWS_QUEUE, Table
 from gleanhouse.sources import store as store_module
-from gleanhouse.sources.store import ConcurrentCommit, append, replace, upsert
+from gleanhouse.sources.store import ConcurrentCommit, TableStore, append, replace, upsert
 from tests.support.tables import frame, tuples
 
 NOTES = Table("notes", {"id": "bigint", "text": "string", "n": "int"}, ("id",), {"n": "7"})
@@ -27,6 +27,11 @@ def test_appends_upserts_and_replacements_add_up(spark, store):
     assert tuples(store.read(NOTES)) == expected[2:]
 
 
+def test_a_misspelt_input_folder_is_not_taken_for_empty_tables(spark, store):
+    with pytest.raises(FileNotFoundError):
+        TableStore(spark, store.location, f"{store.inputs}-typo")
+
+
 def test_a_failed_write_changes_no_table_and_no_progress(spark, store):
     broken = spark.range(1).select(F.raise_error("disk full").alias("seq_no"))
     with pytest.raises(Exception, match="disk full"):
