@@ -2,7 +2,7 @@
 
 import inspect
 import json
-from argparse import SUPPRESS, ArgumentParser
+from argparse import SUPPRESS, ArgumentParser, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
 from typing import Any
@@ -130,8 +130,13 @@ def _parser() -> ArgumentParser:
     parser.add_argument("--master", help="Spark master URL (default: that of spark-submit)")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
 
-    query = commands.add_parser("query", help="Compute a report, or see what a job would do.")
-    query.add_argument("name", choices=sorted(QUERIES), metavar="NAME", help="one of %(choices)s")
+    query = commands.add_parser(
+        "query",
+        help="Compute a report, or see what a job would do.",
+        epilog="\n".join(f"{name}\n    {_summary(QUERIES[name])}" for name in sorted(QUERIES)),
+        formatter_class=RawDescriptionHelpFormatter,
+    )
+    query.add_argument("name", choices=QUERIES, metavar="NAME", help="one of the queries below")
     query.add_argument("--input", required=True, help="folder of NAME.parquet input tables")
     _add_output_options(query, show=20)
 
@@ -145,8 +150,7 @@ def _parser() -> ArgumentParser:
 
 
 def _add_command(commands, name: str, function: Callable) -> ArgumentParser:
-    summary = inspect.getdoc(function).partition(".")[0] + "."
-    command = commands.add_parser(name, help=summary, description=summary)
+    command = commands.add_parser(name, help=_summary(function), description=_summary(function))
     command.add_argument("--store", required=True, help="folder of the tables that jobs write")
     command.add_argument("--input", help="folder of NAME.parquet input tables")
     parameters = inspect.signature(function).parameters
@@ -159,6 +163,10 @@ def _add_command(commands, name: str, function: Callable) -> ArgumentParser:
     return command
 
 
+def _summary(function: Callable) -> str:
+    return inspect.getdoc(function).partition(".")[0] + "."
+
+
 def _add_output_options(command: ArgumentParser, show: int) -> None:
     command.add_argument("--output", help="write all result rows to this new Parquet folder")
     command.add_argument("--show", type=int, default=show, help="or print so many of them")

@@ -67,8 +67,7 @@ def link_rows(pages: DataFrame) -> DataFrame:
 
 def news_list_pages(captures: DataFrame) -> DataFrame:
     """News lists: each headline item's first link, exactly as written."""
-    pages = _read_items(captures, "news_list", _NEWS_ITEMS)
-    return _with_links(pages, lambda href: {"url": href})
+    return _read_pages(captures, "news_list", _NEWS_ITEMS, lambda href: {"url": href})
 
 
 def forum_list_pages(captures: DataFrame, forum: Forum = DEFAULT_FORUM) -> DataFrame:
@@ -80,15 +79,16 @@ def forum_list_pages(captures: DataFrame, forum: Forum = DEFAULT_FORUM) -> DataF
             "comment_cnt": comment_count(item["label"]),
         }
 
-    return _with_links(_read_items(captures, "forum_list", _FORUM_ITEMS), describe)
+    return _read_pages(captures, "forum_list", _FORUM_ITEMS, describe)
 
 
 def latest_pages(captures: DataFrame, forum: Forum = DEFAULT_FORUM) -> DataFrame:
     """Latest-topics pages in either layout: each item's topic link and its ``title``."""
-    titled, bare = F.col("items.titled"), F.col("items.bare")
-    pages = _read_items(captures, "latest", _LATEST_ITEMS)
-    pages = pages.withColumn("items", F.when(F.array_size(titled) > 0, titled).otherwise(bare))
-    return _with_links(pages, partial(_topic_link, forum))
+
+    def by_layout(found: Column) -> Column:
+        return F.when(F.array_size(found["titled"]) > 0, found["titled"]).otherwise(found["bare"])
+
+    return _read_pages(captures, "latest", _LATEST_ITEMS, partial(_topic_link, forum), by_layout)
 
 
 def more_links(captures: DataFrame, latest: DataFrame, forum: Forum = DEFAULT_FORUM) -> DataFrame:
@@ -96,12 +96,15 @@ def more_links(captures: DataFrame, latest: DataFrame, forum: Forum = DEFAULT_FO
 
     Such a page starts with the items of its sweep's first page among ``latest_pages``.
     """
-    topics = F.filter("items", lambda block: block["titled"])["links"]
-    pages = _read_items(captures, "more", _MORE_ITEMS).withColumn("items", topics)
+
+    def topics(blocks: Column) -> Column:
+        return F.filter(blocks, lambda block: block["titled"])["links"]
+
+    pages = _read_pages(captures, "more", _MORE_ITEMS, partial(_topic_link, forum), topics)
     seen = latest.groupBy("sweep_id").agg(
         F.min_by("item_count", F.struct(*CAPTURE_ORDER)).alias("seen")
     )
-    links = lookup(link_rows(_with_links(pages, partial(_topic_link, forum))), seen, ["sweep_id"])
+    links = lookup(link_rows(pages), seen, ["sweep_id"])
     added = links.where(F.col("pos") >= F.coalesce("seen", F.lit(0))).drop("seen")
     return first_per_key(added, ["capture_id", "url"], ["pos"])
 
@@ -119,7 +122,7 @@ def comment_feed_links(captures: DataFrame, forum: Forum = DEFAULT_FORUM) -> Dat
             "preview": preview(comment["text"]),
         }
 
-    pages = _with_links(_read_items(captures, "comments", _FEED_ITEMS), describe)
+    pages = _read_pages(captures, "comments", _FEED_ITEMS, describe)
     return first_per_key(link_rows(pages), ["capture_id", "url"], ["pos"])
 
 
@@ -135,19 +138,26 @@ def _topic_link(forum: Forum, links: Column) -> dict[str, Column]:
     return {"url": absolute_topic_url(chosen["href"], forum.base_url), "title": chosen["text"]}
 
 
-def _read_items(captures: DataFrame, kind: str, items: Field) -> DataFrame:
-    pages = captures.where(F.col("kind") == kind).select(*PAGE_COLUMNS, "html")
-    return each_capture(pages, partial(extract_fields, fields={"items": items}))
+def _read_pages(
+    captures: DataFrame,
+    kind: str,
+    field: Field,
+    describe: Callable[[Column], Mapping[str, Column]],
+    choose_items: Callable[[Column], Column] = lambda found: found,
+) -> DataFrame:
+    """Extract a field from one kind of page, choose the items in it and describe each as a link."""
 
-
-def _with_links(pages: DataFrame, describe: Callable[[Column], Mapping[str, Column]]) -> DataFrame:
     def link(item: Column, pos: Column) -> Column:
         values = (value.alias(name) for name, value in describe(item).items())
         return F.struct(pos.alias("pos"), *values)
 
-    links = F.filter(F.transform("items", link), lambda each: each["url"].isNotNull())
-    return pages.select(
-        *PAGE_COLUMNS,
-        F.coalesce(F.array_size("items"), F.lit(0)).alias("item_count"),
-        F.coalesce(links, F.array()).alias("links"),
-    )
+    def read(pages: DataFrame) -> DataFrame:
+        items = choose_items(F.col("found"))
+        links = F.filter(F.transform(items, link), lambda each: each["url"].isNotNull())
+        return extract_fields(pages, {"found": field}).select(
+            *PAGE_COLUMNS,
+            F.coalesce(F.array_size(items), F.lit(0)).alias("item_count"),
+            F.coalesce(links, F.array()).alias("links"),
+        )
+
+    return each_capture(captures.where(F.col("kind") == kind).select(*PAGE_COLUMNS, "html"), read)
