@@ -38,7 +38,7 @@ def article_themes(master: DataFrame, themes: int = 8) -> DataFrame:
     articles = materialize(articles.select("seq_no", "week_start", words))
     articles = articles.where(F.array_size("words") > 0)
     if articles.isEmpty():
-        return articles.selectExpr("seq_no", "week_start", "0 AS theme_no", "'' AS leading_terms")
+        return _single_theme(articles)
 
     stages = [
         CountVectorizer(inputCol="words", outputCol="counts", vocabSize=VOCABULARY_SIZE),
@@ -47,6 +47,8 @@ def article_themes(master: DataFrame, themes: int = 8) -> DataFrame:
     ]
     encoder = Pipeline(stages=stages).fit(articles)
     vectors = materialize(encoder.transform(articles).select("seq_no", "week_start", "features"))
+    if vectors.selectExpr("min(xxhash64(features)) = max(xxhash64(features))").first()[0]:
+        return _single_theme(articles)
     # The default start averages some centres, and those would attract nearly all sparse vectors.
     kmeans = KMeans(k=themes * CLUSTERS_PER_THEME, initMode="random", seed=0, maxIter=10)
     model = kmeans.fit(vectors)
@@ -72,6 +74,11 @@ def weekly_shares(themed: DataFrame) -> DataFrame:
     return weekly.withColumn("share", F.col("articles") / in_week)
 
 
+def _single_theme(articles: DataFrame) -> DataFrame:
+    """The result when no two articles differ, which k-means can't handle."""
+    return articles.selectExpr("seq_no", "week_start", "1 AS theme_no", "'' AS leading_terms")
+
+
 def _join_clusters(model: KMeansModel, themes: int) -> list[_Theme]:
     """Ward's method on the centres: always join the two groups that this loosens least."""
 

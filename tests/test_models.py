@@ -162,9 +162,8 @@ def test_planted_themes_are_found(spark):
         words = draw([f"theme{n % 3}word{k}" for k in range(8)], k=20) + draw(["the", "and"], k=30)
         return n, f"url {n}", None, " ".join(words), f"2025-08-{n % 14 + 4:02}"
 
-    rows = [
-        *map(article, range(90)), (90, None, None, None, None), (91, "url 0", "again", None, None)
-    ]
+    without_text, repeated = (90, None, None, None, None), (91, "url 0", "again", None, None)
+    rows = [*map(article, range(90)), without_text, repeated]
     master = frame(spark, "seq_no news_url news_title news_desc news_pub_date", *rows)
     themed = themes.article_themes(master, themes=3).collect()
     assert sorted(row.seq_no for row in themed) == list(range(90))
@@ -176,6 +175,12 @@ def test_planted_themes_are_found(spark):
     )
 
 
+def test_articles_that_all_say_the_same_are_one_theme(spark):
+    rows = [(n, f"url {n}", "same words", "", "2025-08-04") for n in range(3)]
+    master = frame(spark, "seq_no news_url news_title news_desc news_pub_date", *rows)
+    assert tuples(themes.article_themes(master), "theme_no") == [(1,)] * 3
+
+
 def test_theme_shares_add_up_in_every_week(spark, data_dir):
     shares = Counter()
     for row in studies.news_theme_discovery(spark, data_dir).collect():
