@@ -5,9 +5,10 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from gleanhouse.jobs import exchange, setup
-from gleanhouse.schemas import NEWS_QUEUE, TOPIC_QUEUE
+from gleanhouse.schemas import NEWS_QUEUE, STORE_QUALITY, TOPIC_QUEUE
 from gleanhouse.sources import csv_files
 from gleanhouse.sources.catalog import Namespace
 from gleanhouse.sources.database import embedded_database
@@ -57,6 +58,21 @@ def test_exporting_twice_and_importing_gives_the_same_table(spark, store):
     assert tuples(exchange.import_table(store, NEWS_QUEUE, database).rows) == expected
 
 
+def test_rows_that_a_repeated_task_doubled_are_written_again(spark, monkeypatch):
+    write, calls = DataFrameWriter.jdbc, []
+
+    def write_twice_at_first(writer, url, table, mode, properties):
+        write(writer, url, table, mode, properties)
+        if not calls:
+            write(writer, url, table, "append", properties)
+        calls.append(mode)
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", write_twice_at_first)
+    database, rows = embedded_database(spark, "exchange"), [("a", ""), ("b", None)]
+    database.write(STORE_QUALITY, frame(spark, "metric metric_value", *rows))
+    assert len(calls) == 2 and tuples(database.read(spark, STORE_QUALITY)) == rows
+
+
 def test_the_catalog_has_defaults_and_live_views_and_can_be_set_up_again(spark, store):
     inventory = tuples(setup.set_up_catalog(store, "setup_test").rows)
     catalog = Namespace(spark, "setup_test", store.location)
