@@ -13,10 +13,11 @@ from gleanhouse.plans.list_pages import link_rows
 from gleanhouse.plans.queue import METADATA_FLOW
 from gleanhouse.plans.sites import DEFAULT_FORUM, Forum
 from gleanhouse.schemas import LIST_CAPTURES, TOPIC_QUEUE
-from gleanhouse.sources.scratch import materialize
+from gleanhouse.sources.scratch import materialize, scratch_scope
 from gleanhouse.sources.store import TableStore, append
 
 
+@scratch_scope()
 def enqueue_sweeps(
     store: TableStore, flow: ListFlow, run_time: datetime, duplicate_limit: int = DUPLICATE_LIMIT
 ) -> Report:
@@ -59,6 +60,7 @@ def enqueue_backfill(store: TableStore, flow: ListFlow, run_time: datetime) -> R
     return report(f"{flow.name}_backfill", rows, saved=saved, skipped=listed - saved)
 
 
+@scratch_scope()
 def discover_topics(store: TableStore, run_time: datetime, forum: Forum = DEFAULT_FORUM) -> Report:
     """Queue each topic URL of the latest list and the comment feed that was never queued.
 

@@ -22,10 +22,11 @@ from gleanhouse.plans.queue import (
 )
 from gleanhouse.plans.sites import DEFAULT_FORUM, Forum
 from gleanhouse.schemas import PAGE_CAPTURES, TOPIC_MASTER, TOPIC_QUEUE
-from gleanhouse.sources.scratch import materialize
+from gleanhouse.sources.scratch import materialize, scratch_scope
 from gleanhouse.sources.store import TableStore, append, upsert
 
 
+@scratch_scope()
 def ingest_threads(
     store: TableStore, run_time: datetime, offset: int = 0, batch_size: int | None = None
 ) -> Report:
@@ -75,6 +76,7 @@ def retry_threads(store: TableStore, retry_limit: int = RETRY_LIMIT) -> Report:
     return report("retry_threads", rows, **counts)
 
 
+@scratch_scope()
 def ingest_topics(
     store: TableStore,
     run_time: datetime,

@@ -14,7 +14,7 @@ from gleanhouse.plans import news
 from gleanhouse.plans.discovery import DUPLICATE_LIMIT, news_flow
 from gleanhouse.plans.queue import DONE, DUPLICATE, FAILED, NEWS_FLOW, next_batch, pending
 from gleanhouse.schemas import NEWS_MASTER, NEWS_QUEUE, PAGE_CAPTURES, Table
-from gleanhouse.sources.scratch import materialize
+from gleanhouse.sources.scratch import materialize, scratch_scope
 from gleanhouse.sources.store import TableStore, append, replace, upsert
 
 # One row per committed batch of the latest drain.
@@ -52,6 +52,7 @@ def ingest_articles(
     return report("ingest_articles", rows, **count_where(settled, **_outcomes()))
 
 
+@scratch_scope()
 def crawl_news(
     store: TableStore, run_time: datetime, duplicate_limit: int = DUPLICATE_LIMIT
 ) -> Report:
@@ -62,6 +63,7 @@ def crawl_news(
     return report("crawl_news", store.read(NEWS_MASTER), **counts, **collected.counts)
 
 
+@scratch_scope()
 def drain_in_batches(store: TableStore, run_time: datetime, batches: int = 5) -> Report:
     """Work off all pending news URLs in so many commits, oldest first. Returns the batch log.
 

@@ -4,9 +4,11 @@ from gleanhouse.jobs.report import Report, report
 from gleanhouse.plans import ridership
 from gleanhouse.schemas import SUBWAY_RIDES
 from gleanhouse.sources.csv_files import read_numbered_csv
+from gleanhouse.sources.scratch import scratch_scope
 from gleanhouse.sources.store import TableStore, replace
 
 
+@scratch_scope()
 def load_rides(store: TableStore, csv_folder: str) -> Report:
     """Replace the ridership table by the records of a folder of CSV files, and return it."""
     records = read_numbered_csv(store.spark, csv_folder, ridership.CSV_FIELDS)

@@ -24,7 +24,7 @@ from gleanhouse.schemas import (
     STORE_QUALITY,
 )
 from gleanhouse.sources.csv_files import number_in_file_order, read_csv_table
-from gleanhouse.sources.scratch import materialize
+from gleanhouse.sources.scratch import materialize, scratch_scope
 from gleanhouse.sources.store import Change, TableStore, append, replace, upsert
 
 LAYERS = {"ODS": STORE_ODS, "FACT": STORE_FACT, "MART": STORE_MART}
@@ -36,6 +36,7 @@ def load_ods(store: TableStore, csv_folder: str) -> Report:
     return report("load_ods", ods, loaded=ods.count())
 
 
+@scratch_scope()
 def append_delivery(store: TableStore, csv_folder: str, delivery: str) -> Report:
     """Add a quarter's files, which have just the 39 published columns, to the raw layer.
 
@@ -115,6 +116,7 @@ def merge_delivery(store: TableStore, delivery: str) -> Report:
     return report("merge_delivery", compared.drop("stored"), **count_where(compared, **kinds))
 
 
+@scratch_scope()
 def refresh_marts(store: TableStore, delivery: str) -> Report:
     """Merge a delivery, and return the districts whose leading category or its count changed."""
     before = stores.leading_categories(store.read(STORE_COUNTS), stores.ADDRESS)

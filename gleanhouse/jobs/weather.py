@@ -9,7 +9,7 @@ from gleanhouse.jobs.report import Report, report
 from gleanhouse.operators.joins import narrowing
 from gleanhouse.plans import weather
 from gleanhouse.schemas import WEATHER_PAYLOADS, WEATHER_READINGS
-from gleanhouse.sources.scratch import materialize
+from gleanhouse.sources.scratch import materialize, scratch_scope
 from gleanhouse.sources.store import TableStore, upsert
 
 
@@ -44,6 +44,7 @@ def compare_with_stored(store: TableStore, entries: DataFrame) -> Arrivals:
     return Arrivals(weather.newer_than_stored(weather.corrected(received), stored), stored, counts)
 
 
+@scratch_scope()
 def load_weather(store: TableStore) -> Report:
     """Store the readings that are new or correct stored ones, and return them.
 

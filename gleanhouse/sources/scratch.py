@@ -37,7 +37,10 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Remove the scratch folders made within the block at its end, as an endless job must."""
+    """Remove the scratch folders made within a block or function as soon as it ends.
+
+    For a micro-batch, or a job whose result reads only committed tables.
+    """
     with ExitStack() as scope:
         scope.callback(_SCOPE.reset, _SCOPE.set(scope))
         yield
