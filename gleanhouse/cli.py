@@ -59,6 +59,7 @@ JOBS = {
     "load-weather": weather.load_weather,
     "train-sentiment": sentiment.train_model,
     "score-comments": sentiment.score_comments,
+    "sql": setup.run_sql,
     "set-up-catalog": setup.set_up_catalog,
     "export-table": exchange.export_table,
     "import-table": exchange.import_table,
@@ -73,7 +74,6 @@ STREAMS = {
     "stream-conditions": (stream_conditions, schemas.WEATHER_PAYLOADS),
     "stream-stores": (stream_stores, schemas.STORE_ODS),
 }
-TABLES = {table.name: table for table in vars(schemas).values() if isinstance(table, schemas.Table)}
 
 # A command has an option for each of these that its function has a parameter for.
 OPTIONS: dict[str, dict[str, Any]] = {
@@ -81,7 +81,7 @@ OPTIONS: dict[str, dict[str, Any]] = {
     "flow": {"choices": ["news", "forum"], "help": "whose list pages to read"},
     "forum": {"nargs": 2, "metavar": ("URL", "TITLE_SUFFIX"), "help": "the forum to crawl"},
     "duplicate_limit": {"type": int, "help": "known links on one page that end a sweep"},
-    "table": {"choices": sorted(TABLES), "metavar": "NAME", "help": "the table to work on"},
+    "table": {"choices": schemas.TABLES, "metavar": "NAME", "help": "the table to work on"},
     "source_type": {"help": "the flow whose queue rows to take"},
     "offset": {"type": int, "help": "pending rows to pass over"},
     "offsets": {"type": int, "nargs": "+", "help": "one offset per fetcher"},
@@ -101,6 +101,7 @@ OPTIONS: dict[str, dict[str, Any]] = {
     "delivery": {"help": "the delivery's quarter, as YYYYMM"},
     "hold_out_every": {"type": int, "help": "hold out comments whose id is a multiple of this"},
     "use_saved_model": {"action": "store_true", "help": "don't train afresh"},
+    "statement": {"help": "the Spark SQL to run"},
     "namespace": {"help": "the catalog namespace to fill"},
     "database": {"type": Database, "metavar": "JDBC_URL", "help": "a database all executors reach"},
     "every": {"help": "poll at this interval, such as '1 minute' (default: stop when idle)"},
@@ -118,7 +119,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     if command in JOBS:
         rows, counts = JOBS[command](store, **_values(JOBS[command], options))
         _deliver(rows, options)
-        print(json.dumps(counts))
+        if counts:
+            print(json.dumps(counts))
     else:
         start, table = STREAMS[command]
         arrivals = read_arrivals(spark, options["arrivals"], table, options["files_per_batch"])
@@ -141,7 +143,7 @@ def _parser() -> ArgumentParser:
     _add_output_options(query, show=20)
 
     for name, job in JOBS.items():
-        _add_output_options(_add_command(commands, name, job), show=0)
+        _add_output_options(_add_command(commands, name, job), show=20 if name == "sql" else 0)
     for name, (start, table) in STREAMS.items():
         command = _add_command(commands, name, start)
         command.add_argument("--arrivals", required=True, help=f"where {table.name} files arrive")
@@ -179,7 +181,7 @@ def _values(function: Callable, options: dict[str, Any]) -> dict[str, Any]:
     if "flow" in values:
         values["flow"] = news_flow() if values["flow"] == "news" else forum_flow(site)
     if "table" in values:
-        values["table"] = TABLES[values["table"]]
+        values["table"] = schemas.TABLES[values["table"]]
     wanted = OPTIONS.keys() & inspect.signature(function).parameters.keys()
     return {name: value for name, value in values.items() if name in wanted}
 

@@ -13,26 +13,10 @@ from gleanhouse.operators.quality import count_where
 from gleanhouse.plans import news
 from gleanhouse.plans.discovery import DUPLICATE_LIMIT, news_flow
 from gleanhouse.plans.queue import DONE, DUPLICATE, FAILED, NEWS_FLOW, next_batch, pending
-from gleanhouse.schemas import NEWS_MASTER, NEWS_QUEUE, PAGE_CAPTURES, Table
+from gleanhouse.schemas import DRAIN_LOG, NEWS_MASTER, NEWS_QUEUE, PAGE_CAPTURES
 from gleanhouse.sources.scratch import materialize, scratch_scope
 from gleanhouse.sources.store import TableStore, append, replace, upsert
 
-# One row per committed batch of the latest drain.
-DRAIN_LOG = Table(
-    "news_drain_log",
-    {
-        "round_no": "int",
-        "first_seq_no": "bigint",
-        "last_seq_no": "bigint",
-        "stored": "bigint",
-        "duplicates": "bigint",
-        "failed": "bigint",
-        "pending_left": "bigint",
-        "master_rows": "bigint",
-    },
-    key=("round_no",),
-)
-
 
 def ingest_articles(
     store: TableStore, run_time: datetime, offset: int = 0, batch_size: int | None = None

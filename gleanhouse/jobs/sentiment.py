@@ -8,25 +8,9 @@ from pyspark.sql import functions as F
 from gleanhouse.jobs.report import Report, report
 from gleanhouse.models import sentiment
 from gleanhouse.operators.quality import count_where
-from gleanhouse.schemas import COMMENT_LABELS, TOPIC_MASTER, Table
+from gleanhouse.schemas import COMMENT_LABELS, SCORED_COMMENTS, TOPIC_MASTER, TOPIC_MOOD
 from gleanhouse.sources.store import TableStore, replace
 
-SCORED_COMMENTS = Table(
-    "comment_sentiment",
-    {
-        "seq_no": "bigint",
-        "pos": "int",
-        "comment_text": "string",
-        "score": "double",
-        "predicted": "int",
-    },
-    key=("seq_no", "pos"),
-)
-TOPIC_MOOD = Table(
-    "topic_mood",
-    {"seq_no": "bigint", "comments": "bigint", "positive_share": "double"},
-    key=("seq_no",),
-)
 _SAVED_MODEL = "sentiment_model"
 
 

@@ -1,15 +1,16 @@
-"""Publishing the crawl's tables and monitoring views in the SQL catalog."""
+"""Making the tables and the monitoring views available to SQL."""
 
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gleanhouse import schemas
 from gleanhouse.jobs.report import Report, report
 from gleanhouse.plans import views
 from gleanhouse.schemas import NEWS_MASTER, NEWS_QUEUE, SUBWAY_RIDES, TOPIC_MASTER, TOPIC_QUEUE
 from gleanhouse.session import side_by_side
-from gleanhouse.sources.catalog import Namespace
+from gleanhouse.sources.catalog import Namespace, publish_view
 from gleanhouse.sources.store import TableStore
 
 TABLES = (NEWS_QUEUE, NEWS_MASTER, TOPIC_QUEUE, TOPIC_MASTER, SUBWAY_RIDES)
@@ -37,6 +38,15 @@ def set_up_catalog(store: TableStore, namespace: str = "crawl") -> Report:
     return report("set_up_catalog", inventory, tables=len(TABLES), views=len(VIEWS))
 
 
+def run_sql(store: TableStore, statement: str) -> Report:
+    """Run Spark SQL over the store's current tables and the monitoring views, copying nothing."""
+    rows = {name: publish_view(name, store.read(table)) for name, table in schemas.TABLES.items()}
+    queue, master = rows[TOPIC_QUEUE.name], rows[TOPIC_MASTER.name]
+    publish_view(views.STATUS_VIEW, views.queue_status(queue))
+    publish_view(views.RECENT_VIEW, views.recent_topics(master, queue))
+    return Report(store.spark.sql(statement), {})
+
+
 def _describe(rows: DataFrame, name: str, kind: str) -> DataFrame:
     return rows.agg(
         F.lit(name).alias("object_name"),

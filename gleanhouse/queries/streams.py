@@ -18,6 +18,8 @@ from gleanhouse.schemas import (
     STORE_MART,
     STORE_ODS,
     TOPIC_MASTER,
+    WEATHER_CONDITIONS,
+    WEATHER_HOURLY,
     WEATHER_PAYLOADS,
 )
 from gleanhouse.streaming import ingest, weather
@@ -80,7 +82,7 @@ def stream_weather_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly figures per station after the feed has arrived, late corrections included."""
     store = scratch_store(spark, data_dir)
     weather.stream_hourly(store, replay(spark, data_dir, WEATHER_PAYLOADS)).awaitTermination()
-    return store.reopen().read(weather.HOURLY)
+    return store.reopen().read(WEATHER_HOURLY)
 
 
 STREAM_WEATHER_HOURLY_SQL = f"""
@@ -94,7 +96,7 @@ def stream_weather_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's newest reading after the feed has arrived."""
     store = scratch_store(spark, data_dir)
     weather.stream_conditions(store, replay(spark, data_dir, WEATHER_PAYLOADS)).awaitTermination()
-    return store.reopen().read(weather.CONDITIONS)
+    return store.reopen().read(WEATHER_CONDITIONS)
 
 
 STREAM_WEATHER_LATEST_SQL = f"""

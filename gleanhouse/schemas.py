@@ -96,6 +96,22 @@ NEWS_MASTER = Table(
     key=("seq_no",),
 )
 
+# One row per committed batch of the latest drain of the news queue.
+DRAIN_LOG = Table(
+    "news_drain_log",
+    {
+        "round_no": "int",
+        "first_seq_no": "bigint",
+        "last_seq_no": "bigint",
+        "stored": "bigint",
+        "duplicates": "bigint",
+        "failed": "bigint",
+        "pending_left": "bigint",
+        "master_rows": "bigint",
+    },
+    key=("round_no",),
+)
+
 TOPIC_QUEUE = Table(
     "topic_queue",
     {
@@ -144,6 +160,24 @@ COMMENT_LABELS = Table(
     key=("comment_id",),
 )
 
+SCORED_COMMENTS = Table(
+    "comment_sentiment",
+    {
+        "seq_no": "bigint",
+        "pos": "int",
+        "comment_text": "string",
+        "score": "double",
+        "predicted": "int",
+    },
+    key=("seq_no", "pos"),
+)
+
+TOPIC_MOOD = Table(
+    "topic_mood",
+    {"seq_no": "bigint", "comments": "bigint", "positive_share": "double"},
+    key=("seq_no",),
+)
+
 SUBWAY_CSV = Table(
     "subway_csv",
     {"file_name": "string", "line_no": "bigint", "raw_line": "string"},
@@ -205,6 +239,10 @@ STORE_QUALITY = Table(
     "store_quality", {"metric": "string", "metric_value": "string"}, key=("metric",)
 )
 
+STORE_BATCHES = Table(
+    "store_batches", dict.fromkeys(("batch_id", "records", "invalid"), "bigint"), key=("batch_id",)
+)
+
 WEATHER_PAYLOADS = Table(
     "weather_payloads",
     {
@@ -228,6 +266,8 @@ WEATHER_STATIONS = Table(
     key=("station_id",),
 )
 
+_MEASURES = dict.fromkeys(("temp_c", "humidity", "wind", "rain"), "double")
+
 # received_at, payload_id and pos say where a reading came from, so that a correction can be
 # told from a stale copy however late either arrives.
 WEATHER_READINGS = Table(
@@ -235,10 +275,7 @@ WEATHER_READINGS = Table(
     {
         "station_id": "bigint",
         "observed_at": "timestamp_ntz",
-        "temp_c": "double",
-        "humidity": "double",
-        "wind": "double",
-        "rain": "double",
+        **_MEASURES,
         "payload_id": "bigint",
         "received_at": "timestamp_ntz",
         "pos": "int",
@@ -247,3 +284,36 @@ WEATHER_READINGS = Table(
     key=("obs_day", "station_id", "observed_at"),
     partition_by=("obs_day",),
 )
+
+WEATHER_HOURLY = Table(
+    "weather_hourly",
+    {
+        "station_id": "bigint",
+        "hour_start": "timestamp_ntz",
+        "readings": "bigint",
+        "mean_temp": "double",
+        "max_wind": "double",
+        "rain_sum": "double",
+    },
+    key=("station_id", "hour_start"),
+)
+
+WEATHER_CONDITIONS = Table(
+    "weather_conditions",
+    {
+        "station_id": "bigint",
+        "station_name": "string",
+        "province": "string",
+        "observed_at": "timestamp_ntz",
+        **_MEASURES,
+    },
+    key=("station_id",),
+)
+
+WEATHER_BATCHES = Table(
+    "weather_batches",
+    dict.fromkeys(("batch_id", "readings", "bad_entries", "unusable_payloads"), "bigint"),
+    key=("batch_id",),
+)
+
+TABLES = {table.name: table for table in list(globals().values()) if isinstance(table, Table)}

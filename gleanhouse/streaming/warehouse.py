@@ -7,15 +7,11 @@ from pyspark.sql.streaming import StreamingQuery
 from gleanhouse.jobs.warehouse import count_records, merge_changes
 from gleanhouse.operators.joins import narrowing
 from gleanhouse.plans import stores
-from gleanhouse.schemas import STORE_FACT, Table
+from gleanhouse.schemas import STORE_BATCHES, STORE_FACT
 from gleanhouse.sources.scratch import materialize
 from gleanhouse.sources.store import Change, TableStore, append
 from gleanhouse.streaming.runner import start_stream
 
-BATCH_LOG = Table(
-    "store_batches", dict.fromkeys(("batch_id", "records", "invalid"), "bigint"), key=("batch_id",)
-)
-
 
 def stream_stores(store: TableStore, ods: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep the fact table and the marts current. A record older than the stored one is ignored."""
@@ -25,7 +21,7 @@ def stream_stores(store: TableStore, ods: DataFrame, every: str | None = None) -
         stored = narrowing(batch, STORE_FACT.key)(tables.read(STORE_FACT))
         compared = stores.compare_with_stored(batch, stored)
         newer = compared.where(F.isnull("stored") | (F.col("rec_no") > F.col("stored.rec_no")))
-        counts = BATCH_LOG.rows(tables.spark, {"batch_id": batch_id, **count_records(records)})
-        return [*merge_changes(tables, materialize(newer)), append(BATCH_LOG, counts)]
+        counts = STORE_BATCHES.rows(tables.spark, {"batch_id": batch_id, **count_records(records)})
+        return [*merge_changes(tables, materialize(newer)), append(STORE_BATCHES, counts)]
 
     return start_stream("stores", store, stores.typed_records(ods), step, every)

@@ -5,39 +5,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gleanhouse.jobs.weather import compare_with_stored
 from gleanhouse.plans import weather
-from gleanhouse.schemas import WEATHER_READINGS, WEATHER_STATIONS, Table
+from gleanhouse.schemas import (
+    WEATHER_BATCHES,
+    WEATHER_CONDITIONS,
+    WEATHER_HOURLY,
+    WEATHER_READINGS,
+    WEATHER_STATIONS,
+)
 from gleanhouse.sources.store import Change, TableStore, append, upsert
 from gleanhouse.streaming.runner import start_stream
 
-HOURLY = Table(
-    "weather_hourly",
-    {
-        "station_id": "bigint",
-        "hour_start": "timestamp_ntz",
-        "readings": "bigint",
-        "mean_temp": "double",
-        "max_wind": "double",
-        "rain_sum": "double",
-    },
-    key=weather.STATION_HOUR,
-)
-CONDITIONS = Table(
-    "weather_conditions",
-    {
-        "station_id": "bigint",
-        "station_name": "string",
-        "province": "string",
-        "observed_at": "timestamp_ntz",
-        **dict.fromkeys(weather.MEASURES, "double"),
-    },
-    key=("station_id",),
-)
-BATCH_LOG = Table(
-    "weather_batches",
-    dict.fromkeys(("batch_id", "readings", "bad_entries", "unusable_payloads"), "bigint"),
-    key=("batch_id",),
-)
-
 
 def stream_hourly(
     store: TableStore, payloads: DataFrame, every: str | None = None
@@ -52,11 +29,11 @@ def stream_hourly(
         arrivals = compare_with_stored(tables, entries)
         minutes = tables.prepare(upsert(WEATHER_READINGS, arrivals.newer))
         figures = weather.hourly_figures(weather.corrected(minutes.rows.union(arrivals.stored)))
-        counts = BATCH_LOG.rows(tables.spark, {"batch_id": batch_id, **arrivals.counts})
-        return [minutes, upsert(HOURLY, figures), append(BATCH_LOG, counts)]
+        counts = WEATHER_BATCHES.rows(tables.spark, {"batch_id": batch_id, **arrivals.counts})
+        return [minutes, upsert(WEATHER_HOURLY, figures), append(WEATHER_BATCHES, counts)]
 
     entries = weather.entry_rows(payloads)
-    return start_stream(HOURLY.name, store, entries, step, every)
+    return start_stream(WEATHER_HOURLY.name, store, entries, step, every)
 
 
 def stream_conditions(
@@ -65,7 +42,8 @@ def stream_conditions(
     """Keep each station's newest reading. Spark's state store holds one row per station."""
 
     def step(tables: TableStore, newest: DataFrame, _: int) -> list[Change]:
-        return [upsert(CONDITIONS, weather.with_station(newest, tables.read(WEATHER_STATIONS)))]
+        named = weather.with_station(newest, tables.read(WEATHER_STATIONS))
+        return [upsert(WEATHER_CONDITIONS, named)]
 
-    readings = weather.readings_of(weather.entry_rows(payloads))
-    return start_stream(CONDITIONS.name, store, weather.current_conditions(readings), step, every)
+    conditions = weather.current_conditions(weather.readings_of(weather.entry_rows(payloads)))
+    return start_stream(WEATHER_CONDITIONS.name, store, conditions, step, every)

@@ -7,8 +7,7 @@ import pytest
 
 from gleanhouse import cli
 from gleanhouse.queries.queues import QUEUE_STATUS_VIEW_SQL
-from gleanhouse.schemas import NEWS_QUEUE
-from gleanhouse.streaming.weather import CONDITIONS
+from gleanhouse.schemas import NEWS_QUEUE, WEATHER_CONDITIONS
 from tests.support import row_by_row
 from tests.support.tables import assert_same_rows, assert_same_tables, run_sql
 
@@ -28,10 +27,22 @@ def test_a_query_writes_its_result(spark, awkward_dir, tmp_path):
     assert_same_rows(spark.read.parquet(output), run_sql(awkward_dir, QUEUE_STATUS_VIEW_SQL))
 
 
+def test_sql_sees_what_the_jobs_have_committed(spark, store, expected, tmp_path):
+    places, output = ["--store", store.location, "--input", store.inputs], str(tmp_path / "result")
+    cli.main(["retry-failed", *places], spark)
+    statement = """
+        SELECT row_count FROM queue_status_view WHERE status = '5'
+        UNION ALL SELECT count(*) FROM topic_queue WHERE status = '5'
+    """
+    cli.main(["sql", *places, "--statement", statement, "--output", output], spark)
+    exhausted = sum(row["status"] == "5" and row["retry_count"] > 2 for row in expected.topic_queue)
+    assert spark.read.parquet(output).collect() == [(exhausted,)] * 2
+
+
 def test_a_stream_runs_until_its_input_is_used_up(spark, store):
     arrivals = f"{store.inputs}/weather_payloads.*"
     cli.main(["stream-conditions", "--store", store.location, "--arrivals", arrivals], spark)
-    assert store.reopen().read(CONDITIONS).count() == 4
+    assert store.reopen().read(WEATHER_CONDITIONS).count() == 4
 
 
 @pytest.mark.parametrize("name", cli.JOBS)

@@ -6,7 +6,7 @@ import pytest
 
 from gleanhouse.jobs import enqueue, forum, news, queues
 from gleanhouse.plans.discovery import forum_flow, news_flow
-from gleanhouse.schemas import NEWS_MASTER, NEWS_QUEUE, TOPIC_MASTER, TOPIC_QUEUE
+from gleanhouse.schemas import DRAIN_LOG, NEWS_MASTER, NEWS_QUEUE, TOPIC_MASTER, TOPIC_QUEUE
 from tests.support import row_by_row
 from tests.support.row_by_row import NOW
 from tests.support.stops import Stopped, stop_at_commit
@@ -45,7 +45,7 @@ def test_the_news_job_takes_one_batch_at_an_offset(store, expected):
 def test_a_stopped_drain_resumes_behind_its_last_batch(store, expected):
     with stop_at_commit(3), pytest.raises(Stopped):
         news.drain_in_batches(store, NOW)
-    assert store.reopen().read(news.DRAIN_LOG).count() == 2
+    assert store.reopen().read(DRAIN_LOG).count() == 2
 
     log = news.drain_in_batches(store.reopen(), NOW).rows
     assert_same_rows(log, row_by_row.news_ingest_in_batches(expected))

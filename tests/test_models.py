@@ -15,6 +15,7 @@ from gleanhouse.models.districts import cluster_districts
 from gleanhouse.models.forecast import forecast_year
 from gleanhouse.queries import studies
 from gleanhouse.queries.stores import STORE_FACT_BUILD_SQL
+from gleanhouse.schemas import TOPIC_MOOD
 from gleanhouse.sources.store import TableStore
 from tests.support.tables import (
     Tables,
@@ -83,7 +84,7 @@ def test_every_stored_comment_is_scored(spark, data_dir, tmp_path):
         )
         for row in tables.topic_master
     ]
-    assert_same_rows(store.read(jobs.TOPIC_MOOD), moods)
+    assert_same_rows(store.read(TOPIC_MOOD), moods)
     labels = [row for row in tables.comment_labels if row["sentiment"] in (0, 1)]
     if len(labels) >= 500:
         agreed = [p == row["sentiment"] for row in labels for p in by_text[row["comment_text"]]]

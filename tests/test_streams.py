@@ -110,16 +110,16 @@ def test_hourly_weather_stream(run_with_stops, awkward_dir):
     minutes = store.read(schemas.WEATHER_READINGS).drop("received_at", "pos", "obs_day")
     assert_same_rows(minutes, run_sql(awkward_dir, WEATHER_FEED_LOAD_SQL))
     assert_same_rows(
-        store.read(weather.HOURLY), run_sql(awkward_dir, streams.STREAM_WEATHER_HOURLY_SQL)
+        store.read(schemas.WEATHER_HOURLY), run_sql(awkward_dir, streams.STREAM_WEATHER_HOURLY_SQL)
     )
-    log = dicts(store.read(weather.BATCH_LOG))
+    log = dicts(store.read(schemas.WEATHER_BATCHES))
     assert len(log) == 2 and all(batch["unusable_payloads"] for batch in log)
 
 
 def test_current_conditions_stream(run_with_stops, awkward_dir):
     store = run_with_stops(weather.stream_conditions, schemas.WEATHER_PAYLOADS, "received_at")
     newest = run_sql(awkward_dir, streams.STREAM_WEATHER_LATEST_SQL)
-    assert_same_rows(store.read(weather.CONDITIONS), newest)
+    assert_same_rows(store.read(schemas.WEATHER_CONDITIONS), newest)
 
 
 def test_store_stream(run_with_stops, awkward_dir):
@@ -127,7 +127,7 @@ def test_store_stream(run_with_stops, awkward_dir):
     fact, mart = store.read(schemas.STORE_FACT), store.read(schemas.STORE_MART)
     assert_same_rows(fact.drop("rec_no"), run_sql(awkward_dir, STORE_FACT_BUILD_SQL))
     assert_same_rows(mart.drop("rn"), run_sql(awkward_dir, streams.STREAM_STORE_MART_SQL))
-    assert tuples(store.read(warehouse.BATCH_LOG), "batch_id", "records") == [(0, 300), (1, 305)]
+    assert tuples(store.read(schemas.STORE_BATCHES), "batch_id", "records") == [(0, 300), (1, 305)]
 
 
 def test_a_batch_is_redone_when_another_job_commits_first(spark, store, awkward_dir):
