@@ -1,6 +1,6 @@
 """Updates, upserts and deletes for tables kept in immutable files.
 
-The operators return only the rows that change, which is all that a commit has to write.
+Updates and upserts return only the rows that change, which is all that a commit has to write.
 """
 
 from collections.abc import Sequence

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gleanhouse.sources.scratch import materialize
 
-# 2^14 HyperLogLog registers take 8 kB and have a standard error of 0.8%.
+# 2^14 HyperLogLog registers take at most 16 kB and have a standard error of 0.8%.
 _REGISTER_BITS = 14
 # A frequent-items sketch with n counters is never off by more than 3.5 / n of all items.
 _FREQUENT_ITEMS_ERROR = 3.5

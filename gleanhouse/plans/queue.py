@@ -15,7 +15,7 @@ from gleanhouse.operators.ordering import slice_rows
 from gleanhouse.plans.captures import CAPTURE_ORDER, attach_pages, latest_captures
 from gleanhouse.sources.scratch import materialize
 
-# The status codes. Operators cancel rows by hand with '6' and '7'; no job does.
+# The status codes. People cancel rows by hand with '6' and '7'; no job does.
 PENDING, CLAIMED, COLLECTING, FAILED, DUPLICATE, DONE = "0", "1", "2", "5", "8", "9"
 STATUS_CODES = (PENDING, CLAIMED, COLLECTING, FAILED, "6", "7", DUPLICATE, DONE)
 

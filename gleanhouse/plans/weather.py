@@ -66,6 +66,7 @@ def newer_than_stored(readings: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def with_hour(readings: DataFrame) -> DataFrame:
+    """Add the ``hour_start`` of each reading."""
     return readings.withColumn("hour_start", hour_start(F.col("observed_at")))
 
 
@@ -148,12 +149,12 @@ def feed_gaps(readings: DataFrame) -> DataFrame:
 
 def _listed_entries(entry_type: str) -> Column:
     """The rows of ``body`` as an array of this type; null unless the payload is usable."""
-    # Spark ignores whatever follows a JSON value. Inside brackets, that is an error.
-    bracketed = F.concat(F.lit("["), "body", F.lit("]"))
+    # Spark ignores whatever follows a JSON value. Before the next item of a list, that is an error.
+    bracketed = F.concat(F.lit("["), "body", F.lit(", null]"))
     schema = f"array<{ANSWER_SCHEMA.format(entry=entry_type)}>"
     answers = F.transform(
         F.from_json(bracketed, schema, _JSON_OPTIONS),
         lambda answer, index: F.when((index == 0) & (answer["status"] == "OK"), answer["rows"]),
     )
     # Every answer but the first is null by now, so a body with several gives null too.
-    return F.try_element_at(answers, F.lit(-1))
+    return F.try_element_at(answers, F.lit(-2))
