@@ -2,6 +2,7 @@
 
 import inspect
 import json
+import logging
 from argparse import SUPPRESS, ArgumentParser, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
@@ -110,6 +111,8 @@ OPTIONS: dict[str, dict[str, Any]] = {
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     options = vars(_parser().parse_args(arguments))
+    logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
+    logging.getLogger("gleanhouse").setLevel(logging.INFO)
     spark = spark or build_session(options["master"])
     command = options["command"]
     if command == "query":

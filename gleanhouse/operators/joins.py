@@ -40,12 +40,14 @@ def narrowing(batch: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame], Da
 
     An outer or anti join from the batch would shuffle the whole table, because Spark can't
     broadcast the side that it keeps. If the batch's keys measure at most ``MAX_BROADCAST_BYTES``,
-    they are broadcast and the table is filtered at its scan. Otherwise it is left whole, and the
-    join shuffles it.
+    they are broadcast and the table is filtered at its scan; otherwise the join shuffles it.
+    Either way, Parquet skips the row groups outside the batch's range of the first key.
     """
     wanted = batch.select(*keys)
-    size = F.sum(F.octet_length(F.concat_ws("", *keys)) + _BYTES_PER_ENTRY)
-    if (wanted.agg(size).first()[0] or 0) > MAX_BROADCAST_BYTES:
-        return lambda table: table
-    # As a subquery, unlike a semi join, this is pushed below any join that the table is made of.
-    return lambda table: table.where(F.struct(*keys).isin(F.broadcast(wanted)))
+    entry = F.octet_length(F.concat_ws("", *keys)) + _BYTES_PER_ENTRY
+    size, low, high = wanted.agg(F.sum(entry), F.min(keys[0]), F.max(keys[0])).first()
+    relevant = F.col(keys[0]).between(low, high)
+    if size and size <= MAX_BROADCAST_BYTES:
+        # A subquery, unlike a semi join, is pushed below any join that the table is made of.
+        relevant &= F.struct(*keys).isin(F.broadcast(wanted))
+    return lambda table: table.where(relevant)

@@ -61,6 +61,7 @@ def start_stream(
             try:
                 with scratch_scope():
                     current.commit(*step(current, batch, batch_id), progress={mark: batch_id})
+                _LOG.info("%s: committed batch %d", name, batch_id)
             except ConcurrentCommit:
                 _LOG.info("%s: another job committed first; redoing batch %d", name, batch_id)
                 current = store.reopen()

@@ -78,6 +78,7 @@ def test_a_batchs_keys_filter_a_table_before_its_changes_are_applied(spark, stor
     narrow = joins.narrowing(frame(spark, "source_url", ("wanted",)), ["source_url"])
     plan = plan_of(narrow(store.read(TOPIC_QUEUE)))
     assert re.findall(r"Join type: (\w+)", plan)[:2] == ["LeftSemi", "LeftAnti"]
+    assert "GreaterThanOrEqual(source_url,wanted)" in plan
 
 
 def test_a_hot_key_in_a_lookup_is_split_among_tasks(spark, plan_of, configure):
