@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_BYTES = 32 * 2**20
@@ -43,11 +43,26 @@ def narrowing(batch: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame], Da
     they are broadcast and the table is filtered at its scan; otherwise the join shuffles it.
     Either way, Parquet skips the row groups outside the batch's range of the first key.
     """
+    relevant, _ = _key_filter(batch, keys)
+    return lambda table: table.where(relevant)
+
+
+def matching(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Exactly the rows of a large table whose key occurs in a materialized batch.
+
+    The batch's measured size only chooses between a broadcast and a shuffle.
+    """
+    relevant, exact = _key_filter(batch, keys)
+    return table.where(relevant) if exact else having_key_in(table.where(relevant), batch, keys)
+
+
+def _key_filter(batch: DataFrame, keys: Sequence[str]) -> tuple[Column, bool]:
+    """A condition that holds for all of a batch's keys, and whether it holds for no others."""
     wanted = batch.select(*keys)
     entry = F.octet_length(F.concat_ws("", *keys)) + _BYTES_PER_ENTRY
     size, low, high = wanted.agg(F.sum(entry), F.min(keys[0]), F.max(keys[0])).first()
-    relevant = F.col(keys[0]).between(low, high)
+    in_range = F.col(keys[0]).between(low, high)
     if size and size <= MAX_BROADCAST_BYTES:
         # A subquery, unlike a semi join, is pushed below any join that the table is made of.
-        relevant &= F.struct(*keys).isin(F.broadcast(wanted))
-    return lambda table: table.where(relevant)
+        return in_range & F.struct(*keys).isin(F.broadcast(wanted)), True
+    return in_range, not size
