@@ -1,11 +1,12 @@
 """Kinds of trade area: districts grouped by their mix of business categories."""
 
-from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.clustering import KMeansModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gleanhouse.models.clustering import fit_kmeans
 from gleanhouse.operators.joins import lookup
 from gleanhouse.operators.ordering import number_rows
 from gleanhouse.plans.stores import ADDRESS, category_counts
@@ -63,8 +64,7 @@ def _best_fit(districts: DataFrame, groups: int, starts: int = 3) -> KMeansModel
     """Run k-means to its end from several starts; keep the tightest fit with the most groups."""
 
     def fit(seed: int) -> KMeansModel:
-        kmeans = KMeans(k=groups, seed=seed, predictionCol="cluster_no", maxIter=100, tol=0)
-        return kmeans.fit(districts)
+        return fit_kmeans(districts, k=groups, seed=seed, predictionCol="cluster_no", tol=0)
 
     def badness(model: KMeansModel) -> tuple[int, float]:
         return model.summary.clusterSizes.count(0), model.summary.trainingCost

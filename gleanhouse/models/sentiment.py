@@ -2,13 +2,16 @@
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF, VarianceThresholdSelector
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gleanhouse.functions.text import split_digest, terms
 
+# Words are hashed, so every one counts and the model's size doesn't grow with the labels.
+WORD_BUCKETS = 1 << 18
+
 
 def fit(labels: DataFrame) -> PipelineModel:
     """Learn from the comments whose ``sentiment`` is 0 or 1.
@@ -18,9 +21,12 @@ def fit(labels: DataFrame) -> PipelineModel:
     """
     judged = labels.where(F.col("sentiment").isin(0, 1)).select("sentiment", _words())
     # One neutral example per class keeps the model defined when a class has no labels yet.
-    neutral = labels.sparkSession.range(2, numPartitions=1).select("id", F.array(F.lit("")))
+    no_word = F.array(F.format_string("<%d>", "id"))
+    neutral = labels.sparkSession.range(2, numPartitions=1).select("id", no_word)
     stages = [
-        CountVectorizer(inputCol="words", outputCol="features", binary=True),
+        HashingTF(inputCol="words", outputCol="buckets", numFeatures=WORD_BUCKETS, binary=True),
+        # Buckets that no comment uses would soak up the smoothing and favour the larger class.
+        VarianceThresholdSelector(featuresCol="buckets", outputCol="features"),
         NaiveBayes(labelCol="sentiment", smoothing=2.0),
     ]
     return Pipeline(stages=stages).fit(judged.union(neutral))

@@ -5,20 +5,24 @@ from typing import NamedTuple
 
 import numpy as np
 from pyspark.ml import Pipeline
-from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.feature import IDF, CountVectorizer, Normalizer
+from pyspark.ml.clustering import KMeansModel
+from pyspark.ml.feature import IDF, HashingTF, Normalizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gleanhouse.functions.text import terms
+from gleanhouse.models.clustering import fit_kmeans, has_converged
+from gleanhouse.operators.ordering import top_per_group
 from gleanhouse.plans.news_trends import distinct_articles, with_week
 from gleanhouse.sources.scratch import materialize
 
-# The model knows the most frequent terms, so its size doesn't grow with the corpus.
-VOCABULARY_SIZE = 1 << 15
+# Terms are hashed, so every one counts and the model's size doesn't grow with the corpus.
+TERM_BUCKETS = 1 << 15
 LEADING_TERMS = 8
 # Asked for one cluster per theme, k-means splits large themes and lumps small ones together.
 CLUSTERS_PER_THEME = 4
+# K-means has settled when no centre moves by more than this share of an article's vector.
+TOLERANCE = 0.01
 
 
 class _Theme(NamedTuple):
@@ -28,55 +32,53 @@ class _Theme(NamedTuple):
 
 
 def article_themes(master: DataFrame, themes: int = 8) -> DataFrame:
-    """``(seq_no, week_start, theme_no, leading_terms)`` for each distinct article that has text.
+    """Each distinct article that has text, with its week, ``theme_no`` and ``leading_terms``.
 
     Whole titles and bodies become TF-IDF vectors of length one, and k-means finds a few dozen
-    clusters of them. The closest clusters are joined into themes, numbered from 1 by size.
+    clusters of them; ``converged`` tells whether it settled. The closest clusters are joined into
+    themes, numbered from 1 by size.
     """
     words = terms(F.concat_ws(" ", "news_title", "news_desc")).alias("words")
     articles = distinct_articles(with_week(master), "week_start", "news_title", "news_desc")
     articles = materialize(articles.select("seq_no", "week_start", words))
-    articles = articles.where(F.array_size("words") > 0)
-    if articles.isEmpty():
-        return _single_theme(articles)
-
-    stages = [
-        CountVectorizer(inputCol="words", outputCol="counts", vocabSize=VOCABULARY_SIZE),
-        IDF(inputCol="counts", outputCol="weights"),
-        Normalizer(inputCol="weights", outputCol="features"),
-    ]
-    encoder = Pipeline(stages=stages).fit(articles)
-    vectors = materialize(encoder.transform(articles).select("seq_no", "week_start", "features"))
-    if vectors.selectExpr("min(xxhash64(features)) = max(xxhash64(features))").first()[0]:
-        return _single_theme(articles)
-    # The default start averages some centres, and those would attract nearly all sparse vectors.
-    kmeans = KMeans(k=themes * CLUSTERS_PER_THEME, initMode="random", seed=0, maxIter=10)
-    model = kmeans.fit(vectors)
-
-    found = _join_clusters(model, themes)
-    numbers = {cluster: n for n, theme in enumerate(found, 1) for cluster in theme.clusters}
-    theme_no = F.get(F.lit([numbers.get(cluster) for cluster in range(model.getK())]), "prediction")
-    labels = F.lit(_leading_terms(found, encoder.stages[0].vocabulary))
-    return model.transform(vectors).select(
-        "seq_no",
-        "week_start",
-        theme_no.alias("theme_no"),
-        F.element_at(labels, theme_no).alias("leading_terms"),
-    )
+    grouped = _group_articles(articles.where(F.array_size("words") > 0), themes)
+    themed = grouped.join(F.broadcast(_describe_groups(grouped)), "group")
+    return themed.select("seq_no", "week_start", "theme_no", "leading_terms", "converged")
 
 
 def weekly_shares(themed: DataFrame) -> DataFrame:
     """Each theme's ``articles`` per week and its ``share`` of them; a null week is undated."""
-    weekly = themed.groupBy("theme_no", "leading_terms", "week_start").agg(
+    weekly = themed.groupBy("theme_no", "leading_terms", "converged", "week_start").agg(
         F.count("*").alias("articles")
     )
     in_week = F.sum("articles").over(Window.partitionBy("week_start"))
     return weekly.withColumn("share", F.col("articles") / in_week)
 
 
-def _single_theme(articles: DataFrame) -> DataFrame:
-    """The result when no two articles differ, which k-means can't handle."""
-    return articles.selectExpr("seq_no", "week_start", "1 AS theme_no", "'' AS leading_terms")
+def _group_articles(articles: DataFrame, themes: int) -> DataFrame:
+    """Add each article's ``group``, one of at most ``themes``."""
+    one_group = articles.withColumns({"group": F.lit(0), "converged": F.lit(True)})
+    if articles.isEmpty():
+        return one_group
+    stages = [
+        HashingTF(inputCol="words", outputCol="counts", numFeatures=TERM_BUCKETS),
+        IDF(inputCol="counts", outputCol="weights"),
+        Normalizer(inputCol="weights", outputCol="features"),
+    ]
+    vectors = Pipeline(stages=stages).fit(articles).transform(articles)
+    # Copies count once, or a stock text would take most of the starting centres.
+    copies = vectors.groupBy(F.xxhash64("features"))
+    distinct = materialize(copies.agg(F.first("features").alias("features")).select("features"))
+    clusters = min(themes * CLUSTERS_PER_THEME, distinct.count())
+    if clusters < 2:
+        return one_group
+    # The default start averages some centres, and those would attract nearly all sparse vectors.
+    model = fit_kmeans(distinct, k=clusters, initMode="random", seed=0, tol=TOLERANCE)
+    found = _join_clusters(model, themes)
+    groups = {cluster: n for n, theme in enumerate(found) for cluster in theme.clusters}
+    group = F.get(F.lit([groups.get(cluster, 0) for cluster in range(clusters)]), "prediction")
+    labels = group.alias("group"), F.lit(has_converged(model)).alias("converged")
+    return materialize(model.transform(vectors).select(*articles.columns, *labels))
 
 
 def _join_clusters(model: KMeansModel, themes: int) -> list[_Theme]:
@@ -90,17 +92,23 @@ def _join_clusters(model: KMeansModel, themes: int) -> list[_Theme]:
     groups = [_Theme(frozenset([n]), size, centre) for n, (size, centre) in clusters if size]
     while len(groups) > themes:
         a, b = min(combinations(groups, 2), key=loosening)
-        joined = _Theme(a.clusters | b.clusters, a.size + b.size, _centre([a, b]))
+        centre = (a.size * a.centre + b.size * b.centre) / (a.size + b.size)
+        joined = _Theme(a.clusters | b.clusters, a.size + b.size, centre)
         groups = [group for group in groups if group is not a and group is not b] + [joined]
-    return sorted(groups, key=lambda group: group.size, reverse=True)
-
-
-def _leading_terms(themes: list[_Theme], vocabulary: list[str]) -> list[str]:
-    """For each theme, the terms that most set it apart from the average article."""
-    average = _centre(themes)
-    ranked = (np.argsort(average - theme.centre, kind="stable") for theme in themes)
-    return [" ".join(vocabulary[term] for term in order[:LEADING_TERMS]) for order in ranked]
-
-
-def _centre(themes: list[_Theme]) -> np.ndarray:
-    return sum(theme.size * theme.centre for theme in themes) / sum(theme.size for theme in themes)
+    return groups
+
+
+def _describe_groups(grouped: DataFrame) -> DataFrame:
+    """Per group, its number by size and the terms that more of its articles have than is usual."""
+    sizes = grouped.groupBy("group").agg(F.count("*").alias("size"))
+    by_size = F.row_number().over(Window.orderBy(F.desc("size"), "group"))
+    total = F.sum("size").over(Window.partitionBy())
+    sizes = sizes.withColumns({"theme_no": by_size, "total": total})
+    uses = grouped.select("group", F.explode(F.array_distinct("words")).alias("term"))
+    counts = uses.groupBy("group", "term").count().join(F.broadcast(sizes), "group")
+    usual = F.sum("count").over(Window.partitionBy("term")) / F.col("total")
+    lifted = counts.withColumn("lift", F.col("count") / F.col("size") - usual)
+    order = [F.desc("lift"), F.desc("count"), "term"]
+    leading = top_per_group(lifted, ["group"], order, LEADING_TERMS).groupBy("group", "theme_no")
+    ranked = F.sort_array(F.collect_list(F.struct("place", "term")))["term"]
+    return leading.agg(F.array_join(ranked, " ").alias("leading_terms"))

@@ -176,6 +176,29 @@ def test_planted_themes_are_found(spark):
     )
 
 
+def as_master(spark, texts):
+    rows = [(n, f"url {n}", "", text, "2025-08-04") for n, text in enumerate(texts)]
+    return frame(spark, "seq_no news_url news_title news_desc news_pub_date", *rows)
+
+
+@pytest.mark.parametrize(("distinct", "copies"), [(20, 0), (80, 40)])
+def test_themes_of_few_articles_or_many_copies(spark, distinct, copies):
+    texts = [f"kind{n % 4} word{n} news" for n in range(distinct)] + ["news"] * copies
+    themed = themes.article_themes(as_master(spark, texts), themes=4).collect()
+    assert len(themed) == len(texts) and all(row.converged and row.leading_terms for row in themed)
+
+
+def test_a_small_theme_of_rare_terms_is_found_among_40_000_terms(spark):
+    draw = Random(0).choices
+    large = [[f"large{theme}term{k}" for k in range(20_000)] for theme in range(2)]
+    small = [f"small{k}" for k in range(300)]
+    texts = [draw(large[n % 2], k=3_000) for n in range(160)]
+    texts += [draw(small, k=30) for _ in range(40)]
+    themed = themes.article_themes(as_master(spark, map(" ".join, texts)), themes=3).collect()
+    assert {row.theme_no for row in themed if row.seq_no >= 160} == {3}
+    assert all(row.leading_terms.startswith("small") == (row.seq_no >= 160) for row in themed)
+
+
 def test_articles_that_all_say_the_same_are_one_theme(spark):
     rows = [(n, f"url {n}", "same words", "", "2025-08-04") for n in range(3)]
     master = frame(spark, "seq_no news_url news_title news_desc news_pub_date", *rows)
