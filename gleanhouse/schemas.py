@@ -17,6 +17,7 @@ class Table:
     key: tuple[str, ...] = ()
     defaults: Mapping[str, str] = field(default_factory=dict)
     partition_by: tuple[str, ...] = ()
+    sort_by: tuple[str, ...] = ()
 
     @property
     def schema(self) -> str:
@@ -129,6 +130,18 @@ TOPIC_QUEUE = Table(
     defaults={"source_type": "'1'", "status": "'0'", "retry_count": "0"},
 )
 
+# What fetchers report about the queue row seq_no. change_no orders reports of the same time.
+STATUS_CHANGES = Table(
+    "status_changes",
+    {
+        "seq_no": "bigint",
+        "status": "string",
+        "error_msg": "string",
+        "changed_at": "timestamp_ntz",
+        "change_no": "bigint",
+    },
+)
+
 TOPIC_MASTER = Table(
     "topic_master",
     {
@@ -201,7 +214,8 @@ STORE_ODS = Table(
     key=("rec_no",),
 )
 
-# rec_no names the raw record that a store's values came from.
+# rec_no names the raw record that a store's values came from. Rows lie by province, square of a
+# tenth of a degree and address, so Parquet's statistics serve lookups by address and by box alike.
 STORE_FACT = Table(
     "store_fact",
     {
@@ -217,6 +231,20 @@ STORE_FACT = Table(
         "rec_no": "bigint",
     },
     key=("smb_id",),
+    sort_by=("addr1", "floor(lon * 10)", "floor(lat * 10)", "addr2", "addr3", "cate3_cd"),
+)
+
+STORE_WEATHER = Table(
+    "store_weather",
+    {
+        "smb_id": "string",
+        "station_id": "bigint",
+        "distance_km": "double",
+        "observed_at": "timestamp_ntz",
+        "temp_c": "double",
+        "rain": "double",
+    },
+    key=("smb_id",),
 )
 
 _DISTRICT = {"addr1": "string", "addr2": "string", "addr3": "string"}
@@ -225,7 +253,7 @@ _LEADER = {"cate3_nm": "string", "store_count": "bigint", "district_stores": "bi
 # Always committed together with the fact table, so that a merge can adjust it and needn't recount.
 STORE_COUNTS = Table(
     "store_counts",
-    {**_DISTRICT, "cate3_nm": "string", "store_count": "bigint"},
+    {**_DISTRICT, "cate3_nm": "string", "store_count": "bigint", "located": "bigint"},
     key=(*_DISTRICT, "cate3_nm"),
 )
 

@@ -33,6 +33,15 @@ class Folder:
         """Whether the folder holds nothing or doesn't exist."""
         return not self.exists() or len(self._files.listStatus(self._path)) == 0
 
+    def size(self) -> int:
+        """The bytes of all files at or below this location."""
+        return self._files.getContentSummary(self._path).getLength()
+
+    def partitions(self) -> list[str]:
+        """The names of the ``column=value`` folders directly inside, in order."""
+        names = (status.getPath().getName() for status in self._files.listStatus(self._path))
+        return sorted(name for name in names if "=" in name)
+
     def create(self) -> None:
         self._files.mkdirs(self._path)
 

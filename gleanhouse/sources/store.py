@@ -7,7 +7,8 @@ that has changed nothing. No file is ever overwritten or removed.
 """
 
 import json
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping, Sequence
+from copy import copy
 from functools import reduce
 from typing import Any, Literal, NamedTuple
 from uuid import uuid4
@@ -21,8 +22,8 @@ from gleanhouse.session import side_by_side
 from gleanhouse.sources.filesystem import Folder
 from gleanhouse.sources.parquet import file_name
 
-# At this many folders, a table's changes are merged. Only ``compact`` rewrites the table itself.
-MAX_FOLDERS = 20
+# So many changes of similar size are merged. Only ``compact`` rewrites the table itself.
+MERGE_FOLDERS = 8
 
 
 class Change(NamedTuple):
@@ -47,6 +48,18 @@ def replace(table: Table, rows: DataFrame) -> Change:
     return Change("replace", table, rows)
 
 
+class _Part(NamedTuple):
+    """One folder of a table, as a commit lists it. No ``partitions`` means that any may occur."""
+
+    mode: str
+    folder: str
+    size: int = 0
+    partitions: Sequence[str] = ()
+
+    def touches(self, partitions: Collection[str]) -> bool:
+        return not (partitions and self.partitions and set(partitions).isdisjoint(self.partitions))
+
+
 class ConcurrentCommit(RuntimeError):
     """Another job committed first. Nothing was changed, and running again is safe."""
 
@@ -76,10 +89,15 @@ class TableStore:
         """The notes that jobs committed with their changes in order to resume after a stop."""
         return self._state["progress"]
 
-    def read(self, table: Table) -> DataFrame:
-        folders = self._folders(table)
-        added = [folder for mode, folder in folders if mode != "upsert"]
-        changed = [folder for mode, folder in folders if mode == "upsert"]
+    def note(self, key: str, value: Any) -> None:
+        """Add to the ``progress`` that the next commit publishes."""
+        self._state = {**self._state, "progress": {**self.progress, key: value}}
+
+    def read(self, table: Table, partitions: Collection[str] = ()) -> DataFrame:
+        """A table's rows. Naming ``column=value`` partitions skips the folders without them."""
+        parts = [part for part in self._parts(table) if part.touches(partitions)]
+        added = [part.folder for part in parts if part.mode != "upsert"]
+        changed = [part.folder for part in parts if part.mode == "upsert"]
         rows = self._scan(table, *added)
         if not changed:
             return rows
@@ -97,23 +115,34 @@ class TableStore:
         if table.partition_by:
             # Few files per partition, while a large partition is still shared among many tasks.
             rows = rows.hint("rebalance", *table.partition_by)
+        if table.sort_by:
+            rows = rows.orderBy(*map(F.expr, table.sort_by))
         rows.write.partitionBy(*table.partition_by).parquet(folder)
         return change._replace(rows=self._scan(table, folder), folder=folder)
 
+    def after(self, *prepared: Change) -> "TableStore":
+        """The tables as they will be once these changes are committed."""
+        view = copy(self)
+        for mode, table, _, location in prepared:
+            folder = Folder(self.spark, location)
+            partitions = folder.partitions() if table.partition_by else []
+            parts = [] if mode == "replace" else view._parts(table)
+            if partitions or not table.partition_by:
+                mode = mode if parts else "replace"
+                parts.append(_Part(mode, location, folder.size(), partitions))
+            view._set_parts(table, parts)
+        return view
+
     def commit(
         self, *changes: Change, progress: Mapping[str, Any] | None = None
     ) -> list[DataFrame]:
         """Write the changes side by side, publish them at once and return their written rows."""
         written = side_by_side(self.spark, self.prepare, changes)
-        tables: dict[str, list] = {}
-        for mode, table, _, folder in written:
-            earlier = [] if mode == "replace" else tables.get(table.name) or self._folded(table)
-            tables[table.name] = [*earlier, (mode if earlier else "replace", folder)]
-        state = {
-            "version": self._state["version"] + 1,
-            "tables": {**self._state["tables"], **tables},
-            "progress": {**self.progress, **(progress or {})},
-        }
+        view = self.after(*written)
+        for change in written:
+            view._merge_up_to(change)
+        notes = {**self.progress, **(progress or {})}
+        state = {**view._state, "version": self._state["version"] + 1, "progress": notes}
         if not self._commits.publish_text(_commit_name(state["version"]), json.dumps(state)):
             raise ConcurrentCommit(f"{self.location} changed while this job was running")
         self._state = state
@@ -123,28 +152,45 @@ class TableStore:
         """Rewrite a table as one plain Parquet folder, which reads without a join."""
         return self.commit(replace(table, self.read(table)))[0]
 
-    def _folders(self, table: Table) -> list[tuple[str, str]]:
+    def _parts(self, table: Table) -> list[_Part]:
         if table.name in self._state["tables"]:
-            return self._state["tables"][table.name]
+            return [_Part(*part) for part in self._state["tables"][table.name]]
         if self.inputs:
             inputs = Folder(self.spark, self.inputs)
             if inputs.has(file_name(table)):
-                return [("replace", f"{inputs.location}/{file_name(table)}")]
+                return [_Part("replace", f"{inputs.location}/{file_name(table)}")]
         return []
 
-    def _folded(self, table: Table) -> list[tuple[str, str]]:
-        """The table's folders, those after the first merged if they have become too many."""
-        folders = self._folders(table)
-        if len(folders) < MAX_FOLDERS:
-            return folders
-        folded = folders[:1]
-        for mode, read in (("append", self._scan), ("upsert", self._newest)):
-            if parts := [folder for kind, folder in folders[1:] if kind == mode]:
-                folded.append((mode, self.prepare(Change(mode, table, read(table, *parts))).folder))
-        return folded
+    def _set_parts(self, table: Table, parts: list[_Part]) -> None:
+        self._state = {**self._state, "tables": {**self._state["tables"], table.name: parts}}
+
+    def _merge_up_to(self, change: Change) -> None:
+        """Merge a change with the latest ones of its kind that cover just its partitions.
+
+        An earlier folder takes part only if the result is several times its size, so a row is
+        rewritten a logarithmic number of times however long the table grows.
+        """
+        mode, table, _, location = change
+        parts = self._parts(table)
+        alike = [part for part in parts if part.mode == mode]
+        if not alike or (newest := alike[-1]).folder != location:
+            return
+        run = [part for part in alike if part.touches(newest.partitions)]
+        while len(run) >= MERGE_FOLDERS:
+            limit = 2 * sum(part.size for part in run) / MERGE_FOLDERS
+            if all(old.size <= limit and old.partitions == newest.partitions for old in run[:-1]):
+                read = self._newest if mode == "upsert" else self._scan
+                rows = read(table, *(part.folder for part in run))
+                folder = self.prepare(Change(mode, table, rows)).folder
+                merged = newest._replace(folder=folder, size=Folder(self.spark, folder).size())
+                self._set_parts(table, [*(part for part in parts if part not in run), merged])
+                return
+            del run[0]
 
     def _scan(self, table: Table, *folders: str) -> DataFrame:
-        scans = [self.spark.read.schema(table.schema).parquet(folder) for folder in folders]
+        # Spark finds partitions only below a single folder.
+        groups = [[folder] for folder in folders] if table.partition_by else [folders]
+        scans = [self.spark.read.schema(table.schema).parquet(*group) for group in groups if group]
         return reduce(DataFrame.union, scans or [table.rows(self.spark)])
 
     def _newest(self, table: Table, *folders: str) -> DataFrame:

@@ -1,7 +1,9 @@
 """Tables change together or not at all, and nothing is ever overwritten."""
 
+from math import log2
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -62,7 +64,7 @@ def test_many_changes_are_merged_without_rewriting_the_table(spark, store, monke
     def folders():
         return {Path(file).parent for file in store.reopen().read(NOTES).inputFiles()}
 
-    monkeypatch.setattr(store_module, "MAX_FOLDERS", 4)
+    monkeypatch.setattr(store_module, "MERGE_FOLDERS", 2)
     store.commit(replace(NOTES, frame(spark, "id n", (0, 0))))
     (base,) = folders()
     for n in range(1, 5):
@@ -70,7 +72,31 @@ def test_many_changes_are_merged_without_rewriting_the_table(spark, store, monke
         store.commit(upsert(NOTES, changed.distinct()), append(NOTES, added))
     expected = [(0, 4), (1, 2), (2, 3), (3, 4), (4, 0)]
     assert tuples(store.read(NOTES), "id", "n") == expected
-    assert base in folders() and len(folders()) == 5
+    assert base in folders() and len(folders()) == 3
 
     assert tuples(store.compact(NOTES), "id", "n") == expected
     assert len(folders()) == 1
+
+
+def rows_written(store, pattern):
+    return sum(pq.read_metadata(file).num_rows for file in Path(store.location).rglob(pattern))
+
+
+def test_equal_commits_write_at_most_n_log_n_rows(spark, store, monkeypatch):
+    monkeypatch.setattr(store_module, "MERGE_FOLDERS", 4)
+    commits, size = 32, 1_000
+    for start in range(0, commits * size, size):
+        store.commit(append(NOTES, spark.range(start, start + size, numPartitions=1)))
+    assert store.read(NOTES).distinct().count() == store.read(NOTES).count() == commits * size
+    assert rows_written(store, "*.parquet") <= commits * log2(commits) * size
+    assert len({Path(file).parent for file in store.read(NOTES).inputFiles()}) <= 8
+
+
+def test_merging_one_days_changes_rewrites_no_other_day(spark, store, monkeypatch):
+    monkeypatch.setattr(store_module, "MERGE_FOLDERS", 2)
+    daily = Table("daily", {"id": "int", "n": "int", "day": "int"}, ("day", "id"), {}, ("day",))
+    for n, day in enumerate((1, 2, 3, 3, 3)):
+        store.commit(upsert(daily, frame(spark, "id n day", (0, n, day))))
+    assert tuples(store.read(daily), "day", "n") == [(1, 0), (2, 1), (3, 4)]
+    assert [rows_written(store, f"day={day}/*.parquet") for day in (1, 2, 3)] == [1, 1, 5]
+    assert len(store.read(daily, {"day=3"}).inputFiles()) == 1
