@@ -4,6 +4,7 @@ Each layer is one commit, so a stop leaves a layer either as it was or complete.
 """
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,8 +13,8 @@ from gleanhouse.jobs.report import Report, report
 from gleanhouse.operators.cleansing import first_fault
 from gleanhouse.operators.ordering import largest_id
 from gleanhouse.operators.quality import count_where, layer_counts
-from gleanhouse.plans import stores
-from gleanhouse.plans.store_reports import quality_report
+from gleanhouse.plans import stores, weather
+from gleanhouse.plans.store_reports import Box, find_stores, quality_of_counts, with_local_weather
 from gleanhouse.schemas import (
     DISTRICT_MART,
     STORE_COUNTS,
@@ -22,22 +23,29 @@ from gleanhouse.schemas import (
     STORE_MART,
     STORE_ODS,
     STORE_QUALITY,
+    STORE_WEATHER,
+    WEATHER_READINGS,
+    WEATHER_STATIONS,
 )
-from gleanhouse.sources.csv_files import number_in_file_order, read_csv_table
+from gleanhouse.sources.csv_files import read_csv_table
 from gleanhouse.sources.scratch import materialize, scratch_scope
 from gleanhouse.sources.store import Change, TableStore, append, replace, upsert
 
 LAYERS = {"ODS": STORE_ODS, "FACT": STORE_FACT, "MART": STORE_MART}
 
 
-def load_ods(store: TableStore, csv_folder: str) -> Report:
+@scratch_scope()
+def load_ods(store: TableStore, csv_folder: str, multi_line: bool = False) -> Report:
     """Replace the raw layer by the records of a folder of CSV files, and return it."""
-    (ods,) = store.commit(replace(STORE_ODS, read_csv_table(store.spark, csv_folder, STORE_ODS)))
+    records = read_csv_table(store.spark, csv_folder, STORE_ODS, multi_line)
+    (ods,) = store.commit(replace(STORE_ODS, records))
     return report("load_ods", ods, loaded=ods.count())
 
 
 @scratch_scope()
-def append_delivery(store: TableStore, csv_folder: str, delivery: str) -> Report:
+def append_delivery(
+    store: TableStore, csv_folder: str, delivery: str, multi_line: bool = False
+) -> Report:
     """Add a quarter's files, which have just the 39 published columns, to the raw layer.
 
     The records are numbered after the stored ones in file order, and returned. A delivery that
@@ -46,8 +54,8 @@ def append_delivery(store: TableStore, csv_folder: str, delivery: str) -> Report
     ods = store.read(STORE_ODS)
     if not ods.where(F.col("delivery") == delivery).isEmpty():
         return report("append_delivery", ods.limit(0), loaded=0)
-    records = read_csv_table(store.spark, csv_folder, STORE_DELIVERY)
-    numbered = number_in_file_order(records, "rec_no", after=largest_id(ods, "rec_no"))
+    records = read_csv_table(store.spark, csv_folder, STORE_DELIVERY, multi_line, numbered=True)
+    numbered = records.withColumn("rec_no", F.col("seq_no") + largest_id(ods, "rec_no"))
     (added,) = store.commit(append(STORE_ODS, numbered.withColumn("delivery", F.lit(delivery))))
     return report("append_delivery", added, loaded=added.count())
 
@@ -61,11 +69,9 @@ def build_fact(store: TableStore, before_delivery: str | None = None) -> Report:
     if before_delivery is not None:
         records = records.where(F.col("delivery") < before_delivery)
     fact = store.prepare(replace(STORE_FACT, stores.newest_per_store(records)))
-    store.commit(
-        fact,
-        replace(STORE_COUNTS, stores.category_counts(fact.rows)),
-        replace(STORE_QUALITY, quality_report(fact.rows)),
-    )
+    cells = stores.cell_counts(fact.rows)
+    quality = quality_of_counts(cells)
+    store.commit(fact, replace(STORE_COUNTS, cells), replace(STORE_QUALITY, quality))
 
     counts, inserted = count_records(records), fact.rows.count()
     skipped = counts["records"] - counts["invalid"] - inserted
@@ -75,13 +81,17 @@ def build_fact(store: TableStore, before_delivery: str | None = None) -> Report:
 
 
 def build_marts(store: TableStore) -> Report:
-    """Replace both marts from the fact layer. Returns the one by district name."""
-    mart, _ = store.commit(*mart_changes(store.read(STORE_COUNTS)))
+    """Rebuild all that follows from the fact table. Returns the mart by district name."""
+    cells = stores.cell_counts(store.read(STORE_FACT))
+    mart, *_ = store.commit(*derived_changes(cells), replace(STORE_COUNTS, cells))
     return report("build_marts", mart, districts=mart.count())
 
 
 def build_warehouse(
-    store: TableStore, csv_folder: str | None = None, layers: Sequence[str] = tuple(LAYERS)
+    store: TableStore,
+    csv_folder: str | None = None,
+    layers: Sequence[str] = tuple(LAYERS),
+    multi_line: bool = False,
 ) -> Report:
     """Build the chosen layers, each from the one before. Returns every layer's row count."""
     if not set(layers) <= set(LAYERS):
@@ -90,7 +100,7 @@ def build_warehouse(
     if "ODS" in layers:
         if csv_folder is None:
             raise ValueError("The ODS layer needs a folder of CSV files.")
-        counts |= load_ods(store, csv_folder).counts
+        counts |= load_ods(store, csv_folder, multi_line).counts
     if "FACT" in layers:
         counts |= build_fact(store).counts
     if "MART" in layers:
@@ -124,19 +134,39 @@ def refresh_marts(store: TableStore, delivery: str) -> Report:
     return Report(stores.leader_changes(before, store.read(DISTRICT_MART)), counts)
 
 
+def look_up_stores(
+    store: TableStore, address: Sequence[str] = (), box: Sequence[Decimal] | None = None
+) -> Report:
+    """Find the stored stores at an address, or inside a box of coordinates."""
+    found = find_stores(store.read(STORE_FACT), address, box and Box(*box))
+    return report("look_up_stores", found, found=found.count())
+
+
+@scratch_scope()
+def attach_weather(store: TableStore) -> Report:
+    """Replace the table of stores with their nearest station's newest reading, and return it."""
+    newest = weather.current_conditions(store.read(WEATHER_READINGS))
+    stations = materialize(store.read(WEATHER_STATIONS).join(newest, "station_id"))
+    local = with_local_weather(store.read(STORE_FACT), stations)
+    (rows,) = store.commit(replace(STORE_WEATHER, local))
+    counts = count_where(rows, stores=F.lit(True), without_station=F.isnull("station_id"))
+    return report("attach_weather", rows, **counts)
+
+
 def merge_changes(store: TableStore, compared: DataFrame) -> list[Change]:
-    """What merging compared stores changes. The marts follow from the counts, not from a rescan."""
+    """What merging compared stores changes. Reports follow from the counts, not from a rescan."""
     adjusted = stores.adjust_counts(store.read(STORE_COUNTS), compared)
     counts = store.prepare(replace(STORE_COUNTS, adjusted))
-    return [upsert(STORE_FACT, compared), counts, *mart_changes(counts.rows)]
+    new, known = compared.where(F.isnull("stored")), compared.where(F.isnotnull("stored"))
+    fact = append(STORE_FACT, new), upsert(STORE_FACT, known)
+    return [*fact, counts, *derived_changes(counts.rows)]
 
 
-def mart_changes(counts: DataFrame) -> list[Change]:
-    """Both marts as these category counts give them."""
-    return [
-        replace(mart, stores.leading_categories(counts, mart.key))
-        for mart in (STORE_MART, DISTRICT_MART)
-    ]
+def derived_changes(counts: DataFrame) -> list[Change]:
+    """Both marts and the quality report as these ``cell_counts`` give them."""
+    marts = STORE_MART, DISTRICT_MART
+    leaders = [replace(mart, stores.leading_categories(counts, mart.key)) for mart in marts]
+    return [*leaders, replace(STORE_QUALITY, quality_of_counts(counts))]
 
 
 def count_records(records: DataFrame) -> dict[str, int]:

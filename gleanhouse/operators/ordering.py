@@ -35,19 +35,27 @@ def number_runs(
     run: Sequence[str],
     name: str = "seq_no",
     after: int = 0,
-    skip: Column | None = None,
+    counted: Column | None = None,
+    has_header: Column | None = None,
 ) -> DataFrame:
     """Number rows that already lie in order, without shuffling them.
 
     The rows that agree in the ``run`` columns must be consecutive in one partition, and those
-    columns order the runs. ``skip`` says how many rows to drop from the start of a row's run.
-    Only one summary per run, that is per sorted range or file split, leaves the executors.
+    columns order the runs. Rows that aren't ``counted`` are dropped, and so is the very first row
+    of a run that ``has_header``. Only one summary per run, that is per sorted range or file split,
+    leaves the executors.
     """
-    placed = materialize(rows.withColumn("_slot", F.monotonically_increasing_id()))
-    skipped = F.lit(0) if skip is None else F.max(skip)
+    # Each of the two counters advances only in the rows where it is evaluated.
+    line, slot = F.monotonically_increasing_id(), F.monotonically_increasing_id()
+    counters = {"_slot": slot if counted is None else F.when(counted, slot)}
+    skipped = F.lit(0)
+    if has_header is not None:
+        counters["_line"] = line
+        skipped = (F.max(has_header) & F.min_by("_slot", "_line").isNotNull()).cast("int")
+    placed = materialize(rows.withColumns(counters))
     summaries = placed.groupBy(*run).agg(
         (F.min("_slot") + skipped).alias("_first_slot"),
-        F.greatest(F.count("*") - skipped, F.lit(0)).alias("_size"),
+        (F.count("_slot") - skipped).alias("_size"),
     )
     runs = summaries.toArrow().sort_by([(column, "ascending") for column in run])
     sizes = runs["_size"].to_numpy()
@@ -57,7 +65,7 @@ def number_runs(
         placed.join(rows.sparkSession.createDataFrame(runs), list(run))
         .where(index >= 0)
         .withColumn(name, F.col("_first_number") + index)
-        .drop("_slot", "_first_slot", "_size", "_first_number")
+        .drop("_line", "_slot", "_first_slot", "_size", "_first_number")
     )
 
 

@@ -1,20 +1,24 @@
 """Questions about the store register: its quality, and where which kind of trade is."""
 
+from collections.abc import Sequence
 from decimal import Decimal
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gleanhouse.functions.numbers import percent_label
-from gleanhouse.operators.cleansing import drop_invalid, first_fault
+from gleanhouse.functions.numbers import percent_label, percentage
+from gleanhouse.operators.cleansing import first_fault
 from gleanhouse.operators.joins import lookup
+from gleanhouse.operators.nearest import with_nearest
 from gleanhouse.operators.ordering import rank_by_count, top_rows
 from gleanhouse.operators.quality import valid_ratio
 from gleanhouse.plans.stores import ADDRESS, UNKNOWN, category_counts, record_faults, typed_records
+from gleanhouse.sources.scratch import materialize
 
 # The quality report's metric names: number of rows, and share of valid coordinates.
 ROW_COUNT_METRIC, LOCATED_METRIC = "전체 건수", "유효 좌표 비율"
+_LOOKUP_COLUMNS = (*ADDRESS, "cate3_cd")
 
 
 class Box(NamedTuple):
@@ -28,7 +32,17 @@ class Box(NamedTuple):
 
 def quality_report(fact: DataFrame) -> DataFrame:
     """``(metric, metric_value)``: the number of stores and the share with a usable longitude."""
-    metrics = valid_ratio(fact, F.col("lon") != 0).select(
+    return _as_metrics(valid_ratio(fact, F.col("lon") != 0))
+
+
+def quality_of_counts(counts: DataFrame) -> DataFrame:
+    """The ``quality_report`` of the fact table that has these ``cell_counts``."""
+    total, valid = (F.coalesce(F.sum(name), F.lit(0)) for name in ("store_count", "located"))
+    return _as_metrics(counts.agg(total.alias("total"), percentage(valid, total).alias("percent")))
+
+
+def _as_metrics(ratio: DataFrame) -> DataFrame:
+    metrics = ratio.select(
         F.col("total").cast("string").alias(ROW_COUNT_METRIC),
         percent_label(F.col("percent")).alias(LOCATED_METRIC),
     )
@@ -37,26 +51,21 @@ def quality_report(fact: DataFrame) -> DataFrame:
 
 def load_counters(ods: DataFrame) -> DataFrame:
     """Per delivery, how many raw records became a store, were superseded or were rejected."""
-    records, faults = typed_records(ods), record_faults()
-    received = records.groupBy("delivery").agg(
-        F.count("*").alias("records"),
-        F.count_if(first_fault(faults).isNull()).alias("valid"),
-        *(F.count_if(condition).alias(name) for name, condition in faults.items()),
-    )
-    winners = (
-        drop_invalid(records, faults)
-        .groupBy("smb_id")
-        .agg(F.max_by("delivery", "rec_no").alias("delivery"))
-        .groupBy("delivery")
-        .count()
-    )
-    inserted = F.coalesce("count", F.lit(0))
-    return received.join(winners, "delivery", "left").select(
-        "delivery",
-        "records",
-        inserted.alias("inserted"),
-        (F.col("valid") - inserted).alias("skipped"),
-        *faults,
+    sent = typed_records(ods).groupBy("smb_id", "delivery")
+    sent = sent.agg(F.count("*").alias("copies"), F.max("rec_no").alias("last"))
+    faults = record_faults()
+    valid = first_fault(faults).isNull()
+    wins = valid & (F.col("last") == F.max("last").over(Window.partitionBy("smb_id")))
+
+    def copies(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("copies")).otherwise(0))
+
+    deliveries = sent.withColumn("wins", wins).groupBy("delivery")
+    return deliveries.agg(
+        F.sum("copies").alias("records"),
+        F.count_if("wins").alias("inserted"),
+        (copies(valid) - F.count_if("wins")).alias("skipped"),
+        *(copies(condition).alias(name) for name, condition in faults.items()),
     )
 
 
@@ -78,7 +87,7 @@ def busiest_districts(fact: DataFrame, count: int = 20) -> DataFrame:
 
 def regional_mix(fact: DataFrame) -> DataFrame:
     """Each category's ``share`` of a province, and that share relative to the national one."""
-    counts = category_counts(fact, ["addr1"])
+    counts = materialize(category_counts(fact, ["addr1"]))
     provinces = counts.groupBy("addr1").agg(F.sum("store_count").alias("in_province"))
     categories = counts.groupBy("cate3_nm").agg(F.sum("store_count").alias("in_category"))
     in_nation = counts.agg(F.sum("store_count")).scalar()
@@ -108,10 +117,35 @@ def address_rollup(fact: DataFrame) -> DataFrame:
 
 def box_search(fact: DataFrame, box: Box) -> DataFrame:
     """Per category, the stores inside a box and the number of districts they lie in."""
-    lon, lat = F.col("lon"), F.col("lat")
-    inside = (lon >= box.west) & (lon < box.east) & (lat >= box.south) & (lat < box.north)
     return (
-        category_counts(fact.where(inside))
+        category_counts(find_stores(fact, box=box))
         .groupBy("cate3_nm")
         .agg(F.sum("store_count").alias("store_count"), F.count("*").alias("districts"))
     )
+
+
+def find_stores(fact: DataFrame, address: Sequence[str] = (), box: Box | None = None) -> DataFrame:
+    """The stores inside a box, or with a leading part of province, county, district and category.
+
+    The conditions are plain comparisons, so Parquet skips the rest of the stored fact table.
+    """
+    if len(address) > len(_LOOKUP_COLUMNS):
+        raise ValueError(f"An address is a leading part of {', '.join(_LOOKUP_COLUMNS)}.")
+    for name, value in zip(_LOOKUP_COLUMNS, address):
+        fact = fact.where(F.col(name) == value)
+    if box is None:
+        return fact
+    lon, lat = F.col("lon"), F.col("lat")
+    return fact.where((lon >= box.west) & (lon < box.east) & (lat >= box.south) & (lat < box.north))
+
+
+def with_local_weather(fact: DataFrame, stations: DataFrame) -> DataFrame:
+    """Each store with the nearest of the stations, which come with a reading each.
+
+    Coordinates that are null, 0 or off the globe are no position; such stores get nulls.
+    """
+    lon, lat = (F.col(name).cast("double").alias(name) for name in ("lon", "lat"))
+    usable = (lon != 0) & (lat != 0) & (F.abs(lon) <= 180) & (F.abs(lat) <= 90)
+    sites = stations.where(usable).select("station_id", lon, lat, "observed_at", "temp_c", "rain")
+    stores = fact.select("smb_id", F.when(usable, F.struct(lon, lat)).alias("position"))
+    return with_nearest(stores, F.col("position"), sites).select("smb_id", "distance_km", "site.*")

@@ -10,6 +10,7 @@ from gleanhouse.operators.cleansing import RawField, drop_invalid, fill_blanks,
 from gleanhouse.operators.dedup import last_per_key
 
 ADDRESS = ("addr1", "addr2", "addr3")
+_CELL = (*ADDRESS, "cate3_nm")
 UNKNOWN = "UNKNOWN"
 MAX_ID_LENGTH = 20
 
@@ -79,15 +80,19 @@ def compare_with_stored(batch: DataFrame, fact: DataFrame) -> DataFrame:
     return batch.join(stored, "smb_id", "left").withColumn("change_kind", kind)
 
 
+def cell_counts(fact: DataFrame) -> DataFrame:
+    """Per district and category, ``store_count`` and how many of the stores are ``located``."""
+    located = F.count_if(F.col("lon") != 0).alias("located")
+    return fact.groupBy(*_CELL).agg(F.count("*").alias("store_count"), located)
+
+
 def adjust_counts(counts: DataFrame, compared: DataFrame) -> DataFrame:
-    """The category counts after a merge: each store leaves its old cell and enters its new one."""
-    cell = (*ADDRESS, "cate3_nm")
-    entering = compared.select(*cell, F.lit(1))
-    leaving = compared.where(F.col("stored").isNotNull()).select(
-        *(f"stored.{name}" for name in cell), F.lit(-1)
-    )
-    moves = counts.select(*cell, "store_count").union(entering).union(leaving)
-    adjusted = moves.groupBy(*cell).agg(F.sum("store_count").alias("store_count"))
+    """The ``cell_counts`` after a merge: each store leaves its old cell and enters its new one."""
+    figures = "store_count", "located"
+    old = cell_counts(compared.where(F.col("stored").isNotNull()).select("stored.*"))
+    leaving = old.withColumns({name: -F.col(name) for name in figures})
+    moves = counts.unionByName(cell_counts(compared)).unionByName(leaving)
+    adjusted = moves.groupBy(*_CELL).agg(*(F.sum(name).alias(name) for name in figures))
     return adjusted.where(F.col("store_count") > 0)
 
 

@@ -1,7 +1,9 @@
 """Subway ridership: the CSV import, and totals, extremes and patterns per line."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from gleanhouse.functions.times import in_year
 from gleanhouse.jobs.ridership import load_rides, report_year
 from gleanhouse.plans import ridership
 from gleanhouse.queries.dry_run import scratch_store
@@ -54,15 +56,15 @@ def subway_peak_month_any_spelling(
     spark: SparkSession, data_dir: str, year: int = YEAR
 ) -> DataFrame:
     """Each line's busiest month when case, accents and trailing spaces in names don't matter."""
-    rides = ridership.merge_spellings(read_table(spark, data_dir, SUBWAY_RIDES))
-    return ridership.peak_months(rides, year)
+    rides = read_table(spark, data_dir, SUBWAY_RIDES).where(in_year(F.col("t_date"), year))
+    return ridership.peak_months(ridership.merge_spellings(rides), year)
 
 
 SUBWAY_PEAK_MONTH_ANY_SPELLING_SQL = f"""
 WITH subway_rides AS (
     SELECT min(t_type) OVER (PARTITION BY lower(strip_accents(rtrim(t_type, ' ')))) AS t_type,
            t_date, t_count
-    FROM subway_rides
+    FROM subway_rides WHERE year(t_date) = 2018
 )
 FROM ({SUBWAY_PEAK_MONTH_SQL})
 """

@@ -1,13 +1,17 @@
 """The store warehouse's layers, and the questions asked of them."""
 
 from decimal import Decimal
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gleanhouse.jobs import warehouse
+from gleanhouse.jobs.weather import load_weather
 from gleanhouse.plans import store_reports, stores
 from gleanhouse.plans.store_reports import Box
 from gleanhouse.queries.dry_run import scratch_store
+from gleanhouse.queries.weather import WEATHER_FEED_LOAD_SQL
 from gleanhouse.schemas import STORE_FACT, STORE_MART, STORE_ODS
 from gleanhouse.sources.csv_files import write_csv_table
 from gleanhouse.sources.parquet import read_table
@@ -15,6 +19,12 @@ from gleanhouse.sources.scratch import scratch_folder
 from gleanhouse.sources.store import TableStore, replace
 
 CITY_CENTRE = Box(*map(Decimal, ("126.9", "127.1", "37.4", "37.6")))
+# The lookups that are answered unless told otherwise.
+LOOKUPS = {
+    "county": {"address": ("킨종강시", "잉정쿤군")},
+    "district_category": {"address": ("미러중시", "단눈퍼군", "촌퍼무동", "K30300")},
+    "box": {"box": Box(*map(Decimal, ("126.995", "127.005", "37.495", "37.505")))},
+}
 
 _CLEANED = r"""cleaned AS (
     SELECT rec_no, delivery,
@@ -50,7 +60,8 @@ QUALIFY row_number() OVER (PARTITION BY addr3 ORDER BY count(*) DESC, cate3_nm)
 
 def store_ods_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw layer as landed from the register's CSV files, every value unchanged."""
-    return warehouse.load_ods(scratch_store(spark, data_dir), _csv_delivery(spark, data_dir)).rows
+    store = scratch_store(spark, data_dir)
+    return warehouse.load_ods(store, _csv_delivery(spark, data_dir), multi_line=True).rows
 
 
 STORE_ODS_LOAD_SQL = "SELECT rec_no, delivery, coalesce(COLUMNS('^col'), '') FROM store_ods"
@@ -78,7 +89,7 @@ SELECT addr3, cate3_nm, store_count, 1 AS rn FROM ({DISTRICT_LEADERS_SQL})
 def store_warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """The row count of each layer after the register has gone from CSV through all three."""
     store = scratch_store(spark, data_dir)
-    return warehouse.build_warehouse(store, _csv_delivery(spark, data_dir)).rows
+    return warehouse.build_warehouse(store, _csv_delivery(spark, data_dir), multi_line=True).rows
 
 
 STORE_WAREHOUSE_BUILD_SQL = f"""
@@ -235,6 +246,53 @@ FROM fact WHERE lon >= 126.9 AND lon < 127.1 AND lat >= 37.4 AND lat < 37.6 GROU
 """
 
 
+def store_fact_lookups(spark: SparkSession, data_dir: str, lookups: dict = LOOKUPS) -> DataFrame:
+    """The stores that lookups by address, by category and by box find in the stored fact table."""
+    (fact,) = scratch_store(spark, data_dir).commit(replace(STORE_FACT, _fact(spark, data_dir)))
+    found = (
+        store_reports.find_stores(fact, **wanted).select(F.lit(name).alias("lookup_name"), "*")
+        for name, wanted in lookups.items()
+    )
+    return reduce(DataFrame.union, found).drop("rec_no")
+
+
+STORE_FACT_LOOKUPS_SQL = f"""
+WITH {_FACT}
+SELECT 'county' AS lookup_name, * FROM fact WHERE addr1 = '킨종강시' AND addr2 = '잉정쿤군'
+UNION ALL
+SELECT 'district_category', * FROM fact
+WHERE addr1 = '미러중시' AND addr2 = '단눈퍼군' AND addr3 = '촌퍼무동' AND cate3_cd = 'K30300'
+UNION ALL
+SELECT 'box', * FROM fact WHERE lon >= 126.995 AND lon < 127.005 AND lat >= 37.495 AND lat < 37.505
+"""
+
+
+def store_local_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every store with its nearest reporting weather station and that one's newest reading."""
+    store = scratch_store(spark, data_dir)
+    store.commit(replace(STORE_FACT, _fact(spark, data_dir)))
+    load_weather(store)
+    return warehouse.attach_weather(store).rows
+
+
+STORE_LOCAL_WEATHER_SQL = f"""
+WITH {_FACT}, newest AS (
+    FROM ({WEATHER_FEED_LOAD_SQL})
+    QUALIFY observed_at = max(observed_at) OVER (PARTITION BY station_id)
+), nearest AS (
+    SELECT smb_id, station_id, 2 * 6371 * asin(least(1, sqrt(
+               sin(radians(f.lat::DOUBLE - s.lat) / 2) ** 2 + cos(radians(f.lat::DOUBLE))
+               * cos(radians(s.lat)) * sin(radians(f.lon::DOUBLE - s.lon) / 2) ** 2
+           ))) AS distance_km, observed_at, temp_c, rain
+    FROM weather_stations s JOIN newest USING (station_id), fact f
+    WHERE f.lon <> 0 AND f.lat <> 0 AND abs(f.lon) <= 180 AND abs(f.lat) <= 90
+      AND s.lon <> 0 AND s.lat <> 0 AND abs(s.lon) <= 180 AND abs(s.lat) <= 90
+    QUALIFY row_number() OVER (PARTITION BY smb_id ORDER BY distance_km, station_id) = 1
+)
+SELECT smb_id, nearest.* EXCLUDE (smb_id) FROM fact LEFT JOIN nearest USING (smb_id)
+"""
+
+
 def _fact(spark: SparkSession, data_dir: str) -> DataFrame:
     return stores.fact_rows(read_table(spark, data_dir, STORE_ODS))
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gleanhouse.functions.text import non_empty
+from gleanhouse.functions.text import or_empty
 from gleanhouse.operators.ordering import number_runs
 from gleanhouse.schemas import Table
 
@@ -14,82 +14,119 @@ CRLF = "\r\n"
 RECORDS_PER_FILE = 250_000
 
 _VERBATIM = {
-    "header": True,
     "escape": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
+    # Unset, this would be NUL, and a NUL before a quote would be lost.
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
+# A line in which every field that opens with a quote also closes.
+_CLOSED_FIELD = r'''(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+'''
+_WHOLE_RECORD = rf"\A{_CLOSED_FIELD}(?:,{_CLOSED_FIELD})*+\z"
 
 
-def read_csv_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
+def read_csv_table(
+    spark: SparkSession, folder: str, table: Table, multi_line: bool = False, numbered: bool = False
+) -> DataFrame:
     """Read CSV files as a table's columns without changing a value. Absent text is ''.
 
-    A delivery's lines all end in LF or all in CRLF. Fields may hold line breaks too, so each
-    file is read by one task: deliver many files.
+    Each file's lines may end in LF or CRLF. Large files are split among tasks, so a line break
+    inside a field is refused with an error. ``multi_line`` allows those, but gives each file to one
+    task. ``numbered`` adds ``seq_no``, from 1 by file path and position, without a shuffle.
     """
-    # Told that lines end in CRLF, the parser would also rewrite any CRLF inside a field.
-    reader = spark.read.schema(table.schema).options(multiLine=True, lineSep="\n", **_VERBATIM)
-    rows, header = reader.csv(folder), spark.read.text(folder, lineSep="\n").first()
-    if header and header.value.endswith("\r"):
-        last, is_blank = rows.columns[-1], F.concat_ws("", *rows.columns).isin("", "\r")
-        rows = rows.where(~is_blank).withColumn(last, F.regexp_replace(last, r"\r\z", ""))
-    return rows.fillna("")
-
-
-def number_in_file_order(rows: DataFrame, name: str, after: int = 0) -> DataFrame:
-    """Number the rows of ``read_csv_table`` by file path and position, without a shuffle."""
-    located = rows.withColumn("_file", _decoded(F.input_file_name()))
-    return number_runs(located, ["_file"], name, after).drop("_file")
+    if multi_line:
+        rows = _read_whole_files(spark, folder, table)
+        rows = number_runs(rows, ["file_path"]) if numbered else rows
+    else:
+        refusal = F.format_string("A field in %s spans lines; load with multi_line.", "file_path")
+        line = F.col("line")
+        checked = F.when(line.rlike(_WHOLE_RECORD), line).otherwise(F.raise_error(refusal))
+        record = F.from_csv(checked, table.schema, _VERBATIM)
+        rows = _numbered_lines(spark, folder).withColumn("record", record)[["seq_no", "record.*"]]
+    return rows.select(*table.columns, *["seq_no"] * numbered).fillna("")
 
 
 def write_csv_table(rows: DataFrame, folder: str) -> None:
     """Write rows to a new folder as files that ``read_csv_table`` reads back exactly."""
-    rows.write.options(emptyValue="", maxRecordsPerFile=RECORDS_PER_FILE, **_VERBATIM).csv(folder)
+    options = {"header": True, "emptyValue": "", "maxRecordsPerFile": RECORDS_PER_FILE}
+    rows.write.options(**options, **_VERBATIM).csv(folder)
 
 
-def read_numbered_csv(
-    spark: SparkSession, folder: str, fields: Sequence[str], line_end: str = CRLF
-) -> DataFrame:
+def read_numbered_csv(spark: SparkSession, folder: str, fields: Sequence[str]) -> DataFrame:
     """Read one record per line as text ``fields``, with ``seq_no`` from 1 by file path and line.
 
-    Headers and empty lines are skipped, surplus fields ignored and missing ones null. Large
-    files are split among tasks, and the records are numbered without being shuffled.
+    Surplus fields are ignored, missing ones are null, and broken quoting spoils only its own line.
     """
-    schema = ", ".join(f"{name} string" for name in fields)
-    records = (
-        spark.read.text(folder, lineSep=line_end, recursiveFileLookup=True)
-        .where(F.col("value") != "")
-        .select(
-            _decoded(F.col("_metadata.file_path")).alias("file_path"),
-            "_metadata.file_block_start",
-            F.from_csv("value", schema, {"escape": '"'}).alias("record"),
-        )
-    )
-    headers = (F.col("file_block_start") == 0).cast("int")
-    numbered = number_runs(records, ["file_path", "file_block_start"], skip=headers)
-    return numbered.select("seq_no", "record.*")
+    record = F.from_csv("line", ", ".join(f"{name} string" for name in fields), _VERBATIM)
+    return _numbered_lines(spark, folder).withColumn("record", record).select("seq_no", "record.*")
 
 
 def write_csv_lines(lines: DataFrame, folder: str, lines_per_file: int = RECORDS_PER_FILE) -> None:
     """Restore archived ``(file_name, line_no, raw_line)`` rows as CRLF files in a new folder.
 
-    A long file is cut into pieces that each start with a header line. Each piece lies in a
-    numbered subfolder, and the numbers sort as the lines do.
+    A long file is cut into pieces, the later ones with an empty header line. Each piece lies in
+    a numbered subfolder, and the numbers sort as the lines do.
     """
     is_header = F.col("line_no") == 1
     part = F.floor(F.col("line_no") / lines_per_file).alias("part")
     pieces = lines.groupBy("file_name", part).agg(
-        F.max(F.when(is_header, non_empty("raw_line"))).alias("header"),
+        F.max(F.when(is_header, F.col("raw_line"))).alias("header"),
         F.collect_list(F.when(~is_header, F.struct("line_no", "raw_line"))).alias("body"),
     )
-    header = F.coalesce("header", F.lit("(continued)"))
     files = pieces.orderBy("file_name", "part").select(
         F.format_string("%020d", F.monotonically_increasing_id()).alias("piece"),
-        F.concat_ws(CRLF, header, F.sort_array("body")["raw_line"]).alias("content"),
+        F.concat_ws(CRLF, or_empty("header"), F.sort_array("body")["raw_line"]).alias("content"),
     )
     files.write.partitionBy("piece").text(folder, lineSep=CRLF)
 
 
+def _numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Each ``line`` but a file's first and the empty ones. Large files are split among tasks."""
+    lines = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).select(
+        _decoded(F.col("_metadata.file_path")).alias("file_path"),
+        "_metadata.file_block_start",
+        _without_return("value").alias("line"),
+    )
+    split, opens_file = ["file_path", "file_block_start"], F.col("file_block_start") == 0
+    return number_runs(lines, split, counted=F.col("line") != "", has_header=opens_file)
+
+
+def _read_whole_files(spark: SparkSession, folder: str, table: Table) -> DataFrame:
+    """The records and their ``file_path``. Each file's header tells how its lines end."""
+    path = _decoded(F.input_file_name()).alias("file_path")
+    # Told that lines end in CRLF, the parser would also rewrite any CRLF inside a field.
+    reader = spark.read.schema(table.schema).options(header=True, multiLine=True, lineSep="\n")
+    rows = reader.options(**_VERBATIM).csv(folder).select("*", path)
+
+    starts = spark.read.text(folder, lineSep="\n").where("_metadata.file_block_start = 0")
+    ends = starts.select(path, F.col("value").endswith("\r"), F.monotonically_increasing_id())
+    files = ends.toDF("file", "crlf", "line").groupBy("file").agg(F.min_by("crlf", "line"))
+    crlf_files = [file for file, crlf in files.collect() if crlf]
+    if not crlf_files:
+        return rows
+    crlf, names = F.col("file_path").isin(crlf_files), list(table.columns)
+
+    def is_last(at: int) -> Column:
+        return F.concat_ws("", F.lit(""), *names[at + 1 :]) == ""
+
+    def ends_line(at: int) -> Column:
+        return crlf & F.col(names[at]).endswith("\r") & is_last(at)
+
+    blank = crlf & F.concat_ws("", names[0]).isin("", "\r") & is_last(0)
+    return rows.where(~blank).withColumns(
+        {
+            name: F.when(ends_line(at), _without_return(name)).otherwise(F.col(name))
+            for at, name in enumerate(names)
+            if table.columns[name] == "string"
+        }
+    )
+
+
+def _without_return(text: str) -> Column:
+    shorter = F.left(text, F.length(text) - 1)
+    return F.when(F.col(text).endswith("\r"), shorter).otherwise(F.col(text))
+
+
 def _decoded(path: Column) -> Column:
     """Spark percent-encodes a file's path, which would change the order of the names."""
     return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))

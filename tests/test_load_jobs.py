@@ -9,7 +9,8 @@ import pytest
 from gleanhouse.jobs import ridership, warehouse
 from gleanhouse.jobs.weather import load_weather
 from gleanhouse.plans.ridership import peak_months
-from gleanhouse.plans.stores import ADDRESS, category_counts, leading_categories
+from gleanhouse.plans.store_reports import quality_report
+from gleanhouse.plans.stores import ADDRESS, category_counts, fact_rows, leading_categories
 from gleanhouse.queries import stores
 from gleanhouse.schemas import (
     DISTRICT_MART,
@@ -20,7 +21,7 @@ from gleanhouse.schemas import (
     SUBWAY_RIDES,
     WEATHER_READINGS,
 )
-from gleanhouse.sources.store import TableStore
+from gleanhouse.sources.store import TableStore, replace
 from tests.support.stops import Stopped, stop_at_commit
 from tests.support.tables import assert_same_rows, run_sql, tuples, write_inputs
 
@@ -57,6 +58,39 @@ def test_ridership_from_a_file_to_its_reports(store, tmp_path):
     assert in_order == [None, "1호선", "1호선", '경의선, "A"']
 
 
+def test_no_ride_is_lost_to_an_empty_first_line_or_to_other_line_ends(store, tmp_path):
+    (folder := tmp_path / "csv").mkdir()
+    (folder / "a.csv").write_bytes(b"\r\n1,a,201801,1\r\n\r\n2,a,201801,2\r\n")
+    (folder / "b.csv").write_bytes(b"header\n3,b,201801,3\n4,b,201801,4\r\n5,b,201801,5")
+    (folder / "c.csv").write_bytes(b"\n\n")
+    rides = ridership.load_rides(store, str(folder)).rows
+    assert tuples(rides, "seq_no", "t_count") == [(n, n) for n in range(1, 6)]
+
+
+@pytest.mark.parametrize("multi_line", [False, True])
+def test_each_register_file_has_its_own_line_ends(store, tmp_path, multi_line):
+    (folder := tmp_path / "csv").mkdir()
+    gap = b"," * 38
+    (folder / "a.csv").write_bytes(b'header\n1,d,"a\0""b"' + gap + b"37.5\n")
+    (folder / "b.csv").write_bytes(b"header\r\n2,d,x" + gap + b"37.5\r\n\r\n3,d,short\r\n,,\r\n")
+    ods = warehouse.load_ods(store, str(folder), multi_line).rows
+    assert tuples(ods, "rec_no", "col1", "col39") == [
+        (None, "", ""),
+        (1, 'a\0"b', "37.5"),
+        (2, "x", "37.5"),
+        (3, "short", ""),
+    ]
+
+
+def test_one_large_register_file_is_loaded_by_several_tasks(store, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "4k"})
+    (folder := tmp_path / "csv").mkdir()
+    (folder / "all.csv").write_text("header\n" + "".join(f'{n},d,"x,{n}"\n' for n in range(1_000)))
+    ods = warehouse.load_ods(store, str(folder)).rows
+    assert tuples(ods, "rec_no", "col1") == [(n, f"x,{n}") for n in range(1_000)]
+    assert len(ods.inputFiles()) > 2
+
+
 def test_the_warehouse_goes_on_from_its_last_whole_layer(store, expected, awkward_dir, tmp_path):
     (folder := tmp_path / "csv").mkdir()
     with open(folder / "register.csv", "w", newline="", encoding="utf-8") as file:
@@ -65,7 +99,7 @@ def test_the_warehouse_goes_on_from_its_last_whole_layer(store, expected, awkwar
         writer.writerows(expected.store_ods)
 
     with stop_at_commit(2), pytest.raises(Stopped):
-        warehouse.build_warehouse(store, str(folder))
+        warehouse.build_warehouse(store, str(folder), multi_line=True)
     store = store.reopen()
     assert store.read(STORE_FACT).count() == 0
     layers, counts = warehouse.build_warehouse(store, layers=["FACT", "MART"])
@@ -88,7 +122,9 @@ def test_a_published_delivery_is_numbered_after_the_stored_records_once(store, e
     (folder := tmp_path / "csv").mkdir()
     (folder / "b.csv").write_bytes(b"id,name\r\nthird,x" + b"," * 37 + b"37.5\r\n\r\n")
     (folder / "a.csv").write_bytes(b'id,name\r\nfirst,"two\nlines"\r\nsecond,""\r\n')
-    loads = [warehouse.append_delivery(store, str(folder), "202509").counts for _ in range(2)]
+    with pytest.raises(Exception, match="a.csv spans lines"):
+        warehouse.append_delivery(store, str(folder), "202509")
+    loads = [warehouse.append_delivery(store, str(folder), "202509", True).counts for _ in range(2)]
     assert loads == [{"loaded": 3}, {"loaded": 0}]
 
     last = max(row["rec_no"] for row in expected.store_ods)
@@ -113,6 +149,13 @@ def test_a_merge_keeps_the_mart_equal_to_a_rebuild_and_can_be_repeated(store):
     assert tuples(store.read(STORE_FACT)) == merged != old
     rebuilt = leading_categories(category_counts(store.read(STORE_FACT)), ADDRESS)
     assert tuples(store.read(DISTRICT_MART)) == tuples(rebuilt)
+    assert tuples(store.read(STORE_QUALITY)) == tuples(quality_report(store.read(STORE_FACT)))
+
+
+def test_the_marts_build_from_an_imported_fact_table_alone(store, awkward_dir):
+    store.commit(replace(STORE_FACT, fact_rows(store.read(STORE_ODS))))
+    mart = warehouse.build_marts(store).rows
+    assert_same_rows(mart.drop("rn"), run_sql(awkward_dir, stores.DISTRICT_LEADERS_SQL))
 
 
 def test_weather_loads_apply_corrections_and_ignore_stale_answers(spark, tmp_path):

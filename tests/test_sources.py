@@ -1,6 +1,7 @@
 """Files, the catalog and the database give back exactly what they were given."""
 
 from datetime import datetime
+from itertools import product
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -8,7 +9,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from gleanhouse.jobs import exchange, setup
-from gleanhouse.schemas import NEWS_QUEUE, STORE_QUALITY, TOPIC_QUEUE
+from gleanhouse.schemas import NEWS_QUEUE, STORE_QUALITY, TOPIC_QUEUE, Table
 from gleanhouse.sources import csv_files
 from gleanhouse.sources.catalog import Namespace
 from gleanhouse.sources.database import embedded_database
@@ -35,10 +36,20 @@ def test_a_long_file_is_restored_in_pieces_that_each_have_a_header(spark, tmp_pa
     csv_files.write_csv_lines(lines, str(tmp_path / "csv"), lines_per_file=4)
     assert [file.read_bytes() for file in sorted(tmp_path.rglob("part-*"))] == [
         b"line 1\r\nline 2\r\nline 3\r\n",
-        b"(continued)\r\nline 4\r\nline 5\r\n",
+        b"\r\nline 4\r\nline 5\r\n",
     ]
 
 
+@pytest.mark.parametrize("multi_line", [False, True])
+def test_every_short_run_of_special_characters_survives_csv(spark, tmp_path, multi_line):
+    characters = 'a\0"\\, ' + "\r\n" * multi_line
+    values = ["".join(run) for length in range(5) for run in product(characters, repeat=length)]
+    rows = [(number, value, value) for number, value in enumerate(values)]
+    table = Table("pairs", {"id": "bigint", "a": "string", "b": "string"})
+    csv_files.write_csv_table(frame(spark, "id a b", *rows), str(tmp_path / "csv"))
+    assert tuples(csv_files.read_csv_table(spark, str(tmp_path / "csv"), table, multi_line)) == rows
+
+
 def test_html_files_are_named_by_id_and_keep_every_byte(spark, tmp_path):
     page, folder = "﻿ <p>말\r\n🙂\r\n\n", tmp_path / "saved pages"
     rows = [(-1, "u", page), (-1, "u", page), (2**40, "v", " "), (3, "w", ""), (4, "w", None)]
