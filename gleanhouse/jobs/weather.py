@@ -1,28 +1,39 @@
 """Loading the weather service's answers into the minute table."""
 
+from datetime import date
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gleanhouse.jobs.report import Report, report
-from gleanhouse.operators.joins import narrowing
+from gleanhouse.operators.joins import matching
 from gleanhouse.plans import weather
 from gleanhouse.schemas import WEATHER_PAYLOADS, WEATHER_READINGS
+from gleanhouse.session import side_by_side
 from gleanhouse.sources.scratch import materialize, scratch_scope
-from gleanhouse.sources.store import TableStore, upsert
+from gleanhouse.sources.store import Change, TableStore, append, upsert
+
+# The days that a batch names to skip the other partitions. Beyond so many, it names none.
+_MAX_NAMED_DAYS = 1_000
 
 
 class Arrivals(NamedTuple):
-    """What some payloads bring: the ``newer`` readings, and ``counts`` of what was received.
+    """What some payloads bring: prepared ``changes``, and ``counts`` of what was received.
 
-    ``stored`` has the minute table's rows for at least every station and hour they speak of.
+    ``stored`` has the minute table's rows for exactly the stations and hours that they speak of.
     """
 
-    newer: DataFrame
+    changes: list[Change]
     stored: DataFrame
     counts: dict[str, int]
 
+    @property
+    def newer(self) -> DataFrame:
+        """The readings that are added or corrected."""
+        return reduce(DataFrame.union, (change.rows for change in self.changes))
+
 
 def compare_with_stored(store: TableStore, entries: DataFrame) -> Arrivals:
     """Parse ``entry_rows`` once and hold them against the matching part of the minute table."""
@@ -31,17 +42,28 @@ def compare_with_stored(store: TableStore, entries: DataFrame) -> Arrivals:
         F.count("observed_at").alias("readings"),
         F.count_if(F.isnull("observed_at") & F.col("pos").isNotNull()).alias("bad_entries"),
         F.count_if(~F.col("usable")).alias("unusable_payloads"),
-        F.collect_set("obs_day").alias("days"),
+        F.slice(F.collect_set("obs_day"), 1, _MAX_NAMED_DAYS + 1).alias("days"),
     )
     counts, received = summary.first().asDict(), weather.readings_of(entries)
-
-    # Naming the days lets Spark skip the table's other partitions.
-    days = ", ".join(f"DATE '{day}'" for day in counts.pop("days")) or "NULL"
-    those_days = store.read(WEATHER_READINGS).where(f"obs_day IN ({days})")
     hours = weather.with_hour(received).select(*weather.STATION_HOUR).distinct()
-    narrow = narrowing(hours, weather.STATION_HOUR)
-    stored = narrow(weather.with_hour(those_days)).drop("hour_start")
-    return Arrivals(weather.newer_than_stored(weather.corrected(received), stored), stored, counts)
+    those_days = weather.with_hour(_readings_on(store, counts.pop("days")))
+    stored = matching(those_days, hours, weather.STATION_HOUR).drop("hour_start")
+
+    # New minutes are appended, so that reading the table has only the corrections to resolve.
+    newer = weather.newer_than_stored(weather.corrected(received), stored)
+    changes = [append(WEATHER_READINGS, newer.where("is_new"))]
+    if those_days.inputFiles():
+        changes.append(upsert(WEATHER_READINGS, newer.where("NOT is_new")))
+    return Arrivals(side_by_side(store.spark, store.prepare, changes), stored, counts)
+
+
+def _readings_on(store: TableStore, days: list[date]) -> DataFrame:
+    """At least the stored readings of these days."""
+    if not 0 < len(days) <= _MAX_NAMED_DAYS:
+        return store.read(WEATHER_READINGS)
+    listed = ", ".join(f"DATE '{day}'" for day in days)
+    rows = store.read(WEATHER_READINGS, {f"obs_day={day}" for day in days})
+    return rows.where(f"obs_day IN ({listed})")
 
 
 @scratch_scope()
@@ -52,11 +74,11 @@ def load_weather(store: TableStore) -> Report:
     payloads and ``bad_entries`` entries without a valid time; neither stops the load.
     """
     arrivals = compare_with_stored(store, weather.entry_rows(store.read(WEATHER_PAYLOADS)))
-    (written,) = store.commit(upsert(WEATHER_READINGS, arrivals.newer))
-    stored = written.count()
+    store.commit(*arrivals.changes)
+    stored = arrivals.newer.count()
     return report(
         "load_weather",
-        written,
+        arrivals.newer,
         stored=stored,
         skipped=arrivals.counts["readings"] - stored,
         errors=arrivals.counts["unusable_payloads"],

@@ -3,18 +3,18 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gleanhouse.functions.text import matching
 from gleanhouse.functions.times import hour_start, minutes, seconds_between
 from gleanhouse.operators.dedup import last_per_key
 from gleanhouse.schemas import WEATHER_READINGS
 
 # The service's answer, and one minute's entry in it. A value of another type reads as null.
+# The time is a variant, as text would not tell a JSON string from a number.
 ANSWER_SCHEMA = "struct<status string, rows array<{entry}>>"
-ENTRY_SCHEMA = "struct<tm timestamp_ntz, temp double, humidity double, wind double, rain double>"
-_JSON_OPTIONS = {
-    "timestampNTZFormat": "yyyyMMddHHmm",
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-}
+ENTRY_SCHEMA = "struct<tm variant, temp double, humidity double, wind double, rain double>"
+_JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# Where year, month, day, hour and minute stand in a quoted time, and their lengths.
+_STAMP_PARTS = ((2, 4), (6, 2), (8, 2), (10, 2), (12, 2))
 
 # Each measure's column and its key in an entry, and the service's mark for "not measured".
 MEASURES = {"temp_c": "temp", "humidity": "humidity", "wind": "wind", "rain": "rain"}
@@ -37,10 +37,12 @@ def entry_rows(payloads: DataFrame) -> DataFrame:
     parsed = payloads.withColumn("entries", F.coalesce(_listed_entries(ENTRY_SCHEMA), one_by_one))
     parsed = parsed.withColumn("usable", F.col("entries").isNotNull())
     entries = parsed.select("*", F.posexplode_outer("entries").alias("pos", "entry"))
-    minute = F.when(F.year("entry.tm").between(1, 9999), F.col("entry.tm"))
+    entries = entries.withColumn("stamp", matching(F.to_json("entry.tm"), '"(?!0000)[0-9]{12}"'))
+    parts = (F.substring("stamp", *place).cast("int") for place in _STAMP_PARTS)
+    entries = entries.withColumn("observed_at", F.try_make_timestamp_ntz(*parts, F.lit(0)))
     values = {name: F.nullif(f"entry.{key}", F.lit(NOT_MEASURED)) for name, key in MEASURES.items()}
-    times = {"observed_at": minute, "obs_day": minute.cast("date")}
-    return entries.withColumns(values | times).drop("body", "entries", "entry")
+    day = {"obs_day": F.col("observed_at").cast("date")}
+    return entries.withColumns(values | day).drop("body", "entries", "entry", "stamp")
 
 
 def corrected(readings: DataFrame) -> DataFrame:
@@ -59,10 +61,11 @@ def minute_readings(payloads: DataFrame) -> DataFrame:
 
 
 def newer_than_stored(readings: DataFrame, stored: DataFrame) -> DataFrame:
-    """The readings whose minute isn't stored, or is stored from an earlier entry."""
+    """The readings whose minute ``is_new``, or is stored from an earlier entry."""
     key, sent = list(WEATHER_READINGS.key), F.struct(*CORRECTION_ORDER)
     compared = readings.join(stored.select(*key, sent.alias("stored")), key, "left")
-    return compared.where(F.isnull("stored") | (sent > F.col("stored"))).drop("stored")
+    newer = compared.where(F.isnull("stored") | (sent > F.col("stored")))
+    return newer.withColumn("is_new", F.isnull("stored")).drop("stored")
 
 
 def with_hour(readings: DataFrame) -> DataFrame:
@@ -149,12 +152,14 @@ def feed_gaps(readings: DataFrame) -> DataFrame:
 
 def _listed_entries(entry_type: str) -> Column:
     """The rows of ``body`` as an array of this type; null unless the payload is usable."""
-    # Spark ignores whatever follows a JSON value. Before the next item of a list, that is an error.
-    bracketed = F.concat(F.lit("["), "body", F.lit(", null]"))
-    schema = f"array<{ANSWER_SCHEMA.format(entry=entry_type)}>"
-    answers = F.transform(
-        F.from_json(bracketed, schema, _JSON_OPTIONS),
-        lambda answer, index: F.when((index == 0) & (answer["status"] == "OK"), answer["rows"]),
-    )
-    # Every answer but the first is null by now, so a body with several gives null too.
-    return F.try_element_at(answers, F.lit(-2))
+    # Spark ignores whatever follows a JSON value. So the body becomes the first item of a list,
+    # whose second item is the body's own checksum: no text that closes the list early can know it.
+    seal = F.md5("body")
+    sealed = F.concat(F.lit("["), "body", F.lit(', {"status": "'), seal, F.lit('"}]'))
+    parsed = F.from_json(sealed, f"array<{ANSWER_SCHEMA.format(entry=entry_type)}>", _JSON_OPTIONS)
+
+    def rows(items: Column) -> Column:
+        answer, following = F.get(items, 0), F.get(items, 1)
+        return F.when((answer["status"] == "OK") & (following["status"] == seal), answer["rows"])
+
+    return F.transform(F.array(parsed), rows)[0]

@@ -9,7 +9,6 @@ from gleanhouse.schemas import (
     WEATHER_BATCHES,
     WEATHER_CONDITIONS,
     WEATHER_HOURLY,
-    WEATHER_READINGS,
     WEATHER_STATIONS,
 )
 from gleanhouse.sources.store import Change, TableStore, append, upsert
@@ -27,10 +26,9 @@ def stream_hourly(
 
     def step(tables: TableStore, entries: DataFrame, batch_id: int) -> list[Change]:
         arrivals = compare_with_stored(tables, entries)
-        minutes = tables.prepare(upsert(WEATHER_READINGS, arrivals.newer))
-        figures = weather.hourly_figures(weather.corrected(minutes.rows.union(arrivals.stored)))
+        figures = weather.hourly_figures(weather.corrected(arrivals.newer.union(arrivals.stored)))
         counts = WEATHER_BATCHES.rows(tables.spark, {"batch_id": batch_id, **arrivals.counts})
-        return [minutes, upsert(WEATHER_HOURLY, figures), append(WEATHER_BATCHES, counts)]
+        return [*arrivals.changes, upsert(WEATHER_HOURLY, figures), append(WEATHER_BATCHES, counts)]
 
     entries = weather.entry_rows(payloads)
     return start_stream(WEATHER_HOURLY.name, store, entries, step, every)
@@ -42,7 +40,11 @@ def stream_conditions(
     """Keep each station's newest reading. Spark's state store holds one row per station."""
 
     def step(tables: TableStore, newest: DataFrame, _: int) -> list[Change]:
-        named = weather.with_station(newest, tables.read(WEATHER_STATIONS))
+        # The state starts empty with a new checkpoint, while the table may hold newer readings.
+        stored = tables.read(WEATHER_CONDITIONS).selectExpr("station_id", "observed_at AS stored")
+        compared = newest.join(stored, "station_id", "left")
+        current = compared.where("stored IS NULL OR observed_at >= stored")
+        named = weather.with_station(current, tables.read(WEATHER_STATIONS))
         return [upsert(WEATHER_CONDITIONS, named)]
 
     conditions = weather.current_conditions(weather.readings_of(weather.entry_rows(payloads)))

@@ -12,6 +12,12 @@ ANSWER = (
     '{"status":"OK","rows":[{"tm":"202502282359","temp":"-","wind":-99.9,"rain":{"a":[1]}},'
     '{"x":[true],"tm":"202503010000","temp":20.5,"humidity":7,"rain":null}],"more":{"rows":1}}'
 )
+FORGERIES = [
+    ANSWER + ", null] junk",
+    ANSWER + ', {"status": "OK"}] junk',
+    ANSWER.replace('"202502282359"', '"+0202502282359"'),
+    ANSWER.replace('"202502282359"', "202502282359"),
+]
 
 
 def corruptions(text):
@@ -43,7 +49,7 @@ def strict_reading(entry):
 
 
 def test_every_corruption_of_an_answer_reads_as_with_a_strict_parser(spark):
-    bodies = sorted(set(corruptions(ANSWER)))
+    bodies = sorted({*corruptions(ANSWER), *FORGERIES})
     payloads = frame(spark, "sent body", *((body, body) for body in bodies))
     entries = weather.entry_rows(payloads)
 
