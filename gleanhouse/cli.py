@@ -6,12 +6,14 @@ import logging
 from argparse import SUPPRESS, ArgumentParser, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
+from decimal import Decimal
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gleanhouse import schemas
 from gleanhouse.jobs import (
+    collection,
     enqueue,
     exchange,
     forum,
@@ -24,6 +26,7 @@ from gleanhouse.jobs import (
     weather,
 )
 from gleanhouse.plans.discovery import forum_flow, news_flow
+from gleanhouse.plans.queue import COLLECTING, PENDING
 from gleanhouse.plans.sites import DEFAULT_FORUM, Forum
 from gleanhouse.queries.directory import QUERIES
 from gleanhouse.session import build_session
@@ -47,6 +50,12 @@ JOBS = {
     "discover-topics": enqueue.discover_topics,
     "ingest-topics": forum.ingest_topics,
     "crawl-topics": forum.crawl_topics,
+    "backfill-topics": forum.backfill_from_archive,
+    "collect": collection.collect_pages,
+    "claim-all": collection.claim_pending,
+    "note-loads": collection.note_loads,
+    "finish": collection.finish_collecting,
+    "apply-changes": queues.apply_status_changes,
     "claim": queues.claim_batches,
     "record-fetches": queues.record_fetches,
     "retry-failed": queues.retry_failed,
@@ -57,7 +66,9 @@ JOBS = {
     "build-warehouse": warehouse.build_warehouse,
     "append-delivery": warehouse.append_delivery,
     "merge-delivery": warehouse.refresh_marts,
+    "find-stores": warehouse.look_up_stores,
     "load-weather": weather.load_weather,
+    "attach-weather": warehouse.attach_weather,
     "train-sentiment": sentiment.train_model,
     "score-comments": sentiment.score_comments,
     "sql": setup.run_sql,
@@ -82,6 +93,8 @@ OPTIONS: dict[str, dict[str, Any]] = {
     "flow": {"choices": ["news", "forum"], "help": "whose list pages to read"},
     "forum": {"nargs": 2, "metavar": ("URL", "TITLE_SUFFIX"), "help": "the forum to crawl"},
     "duplicate_limit": {"type": int, "help": "known links on one page that end a sweep"},
+    "case_blind": {"action": "store_true", "help": "ignore case, accents and trailing spaces"},
+    "status": {"choices": [PENDING, COLLECTING], "help": "take pending or fetched rows"},
     "table": {"choices": schemas.TABLES, "metavar": "NAME", "help": "the table to work on"},
     "source_type": {"help": "the flow whose queue rows to take"},
     "offset": {"type": int, "help": "pending rows to pass over"},
@@ -96,6 +109,9 @@ OPTIONS: dict[str, dict[str, Any]] = {
     },
     "before": {"type": datetime.fromisoformat, "help": "delete rows finished before this time"},
     "csv_folder": {"help": "folder of delivered CSV files"},
+    "multi_line": {"action": "store_true", "help": "allow line breaks in fields; a task per file"},
+    "address": {"nargs": "+", "help": "province, then optionally county, district, category code"},
+    "box": {"nargs": 4, "type": Decimal, "metavar": ("WEST", "EAST", "SOUTH", "NORTH")},
     "year": {"type": int, "help": "the year to report on"},
     "line": {"help": "the subway line to total"},
     "layers": {"nargs": "+", "choices": list(warehouse.LAYERS), "help": "the layers to build"},
@@ -165,6 +181,7 @@ def _add_command(commands, name: str, function: Callable) -> ArgumentParser:
         command.add_argument(flag, required=required, default=SUPPRESS, **OPTIONS[option])
     if "flow" in parameters:
         command.add_argument("--forum", default=SUPPRESS, **OPTIONS["forum"])
+        command.add_argument("--case-blind", **OPTIONS["case_blind"])
     return command
 
 
@@ -182,7 +199,8 @@ def _values(function: Callable, options: dict[str, Any]) -> dict[str, Any]:
     site = Forum(*options.get("forum", DEFAULT_FORUM))
     values = {"run_time": datetime.now().replace(microsecond=0), **options, "forum": site}
     if "flow" in values:
-        values["flow"] = news_flow() if values["flow"] == "news" else forum_flow(site)
+        flow = news_flow() if values["flow"] == "news" else forum_flow(site)
+        values["flow"] = flow.case_blind() if values["case_blind"] else flow
     if "table" in values:
         values["table"] = schemas.TABLES[values["table"]]
     wanted = OPTIONS.keys() & inspect.signature(function).parameters.keys()

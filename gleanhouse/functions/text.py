@@ -1,5 +1,6 @@
 """Cleaning and splitting text."""
 
+import unicodedata
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
@@ -11,6 +12,13 @@ WHITE_SPACE = (
     "\u2028\u2029\u202f\u205f\u3000"
 )
 
+# The lower-case Latin letters with accents, and the plain letters under them.
+_ACCENTED = {
+    letter: plain
+    for letter in map(chr, range(0xC0, 0x1F00))
+    if (plain := unicodedata.normalize("NFD", letter)[0]) in ascii_lowercase
+}
+
 
 def strip_text(text: Column | str) -> Column:
     """Remove Unicode white space from both ends; Spark's ``trim`` removes only plain spaces."""
@@ -43,6 +51,12 @@ def loose_key(text: Column | str) -> Column:
     return F.translate(F.rtrim(text), ascii_uppercase, ascii_lowercase)
 
 
+def blind_key(text: Column | str) -> Column:
+    """A text without its letter case, accents on Latin letters and trailing spaces."""
+    plain = F.translate(F.lower(F.rtrim(text)), "".join(_ACCENTED), "".join(_ACCENTED.values()))
+    return F.regexp_replace(plain, r"(?<=[a-z])[\u0300-\u036f]+", "")
+
+
 def terms(text: Column | str, min_length: int = 2) -> Column:
     """The lower-cased runs of letters and digits in a text, in order; none for null."""
     runs = F.regexp_extract_all(or_empty(text), F.lit(rf"[\p{{L}}\p{{N}}]{{{min_length},}}"), 0)

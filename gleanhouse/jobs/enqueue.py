@@ -4,6 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import functions as F
 
+from gleanhouse.functions.text import blind_key
 from gleanhouse.functions.urls import is_topic_url
 from gleanhouse.jobs.report import Report, report
 from gleanhouse.operators.quality import totals
@@ -61,16 +62,22 @@ def enqueue_backfill(store: TableStore, flow: ListFlow, run_time: datetime) -> R
 
 
 @scratch_scope()
-def discover_topics(store: TableStore, run_time: datetime, forum: Forum = DEFAULT_FORUM) -> Report:
+def discover_topics(
+    store: TableStore, run_time: datetime, forum: Forum = DEFAULT_FORUM, case_blind: bool = False
+) -> Report:
     """Queue each topic URL of the latest list and the comment feed that was never queued.
 
     Returns the new queue rows. Links that aren't this forum's topics count as ``invalid``.
     """
     queue = store.read(TOPIC_QUEUE)
     candidates = discovery.topic_candidates(store.read(LIST_CAPTURES), forum)
-    seen = materialize(discovery.first_sightings(candidates, ["url"]))
-    valid = is_topic_url(F.col("url"), forum.base_url)
-    unknown = discovery.unknown_links(seen.where(valid), queue.selectExpr("source_url AS url"))
+    candidates = candidates.withColumn("valid", is_topic_url(F.col("url"), forum.base_url))
+    known, valid = queue.selectExpr("source_url AS url"), F.col("valid")
+    if case_blind:
+        candidates = candidates.withColumns({"spelling": F.col("url"), "url": blind_key("url")})
+        known = known.withColumn("url", blind_key("url"))
+    seen = materialize(discovery.first_sightings(candidates, ["url", "valid"]))
+    unknown = discovery.unknown_links(seen.where(valid), known)
     rows = discovery.new_queue_rows(unknown, queue, METADATA_FLOW, run_time)
     (added,) = store.commit(append(TOPIC_QUEUE, rows))
 

@@ -8,16 +8,18 @@ from pyspark.sql import functions as F
 from gleanhouse.functions.times import local_time
 from gleanhouse.jobs.enqueue import discover_topics, enqueue_sweeps, has_enqueued
 from gleanhouse.jobs.report import Report, report
-from gleanhouse.operators.ordering import largest_id
 from gleanhouse.operators.quality import count_where
 from gleanhouse.plans import threads, topics
 from gleanhouse.plans.discovery import DUPLICATE_LIMIT, forum_flow
 from gleanhouse.plans.queue import (
+    COLLECTING,
     DONE,
     FAILED,
+    PENDING,
     RETRY_LIMIT,
     THREAD_FLOW,
     next_batch,
+    with_outcome,
     with_url_facts,
 )
 from gleanhouse.plans.sites import DEFAULT_FORUM, Forum
@@ -28,16 +30,23 @@ from gleanhouse.sources.store import TableStore, append, upsert
 
 @scratch_scope()
 def ingest_threads(
-    store: TableStore, run_time: datetime, offset: int = 0, batch_size: int | None = None
+    store: TableStore,
+    run_time: datetime,
+    offset: int = 0,
+    batch_size: int | None = None,
+    status: str = PENDING,
 ) -> Report:
     """Work off pending threads: insert new ones and refresh the comments of stored ones.
 
-    Returns the settled queue rows; the done ones have their thread's ``master_seq_no``.
+    Returns the settled queue rows; the done ones have their thread's ``master_seq_no``. Rows taken
+    over from a fetcher, with the ``status`` collecting, also keep the reason why they failed.
     """
     master = store.read(TOPIC_MASTER)
-    taken = next_batch(store.read(TOPIC_QUEUE), THREAD_FLOW, offset, batch_size)
+    taken = next_batch(store.read(TOPIC_QUEUE), THREAD_FLOW, offset, batch_size, status)
     read = materialize(threads.read_threads(taken, master, store.read(PAGE_CAPTURES)))
     outcomes = threads.outcomes(taken, read).withColumn("update_dt", local_time(run_time))
+    if status == COLLECTING:
+        outcomes = with_outcome(outcomes, F.col("error"), run_time)
     settled, updated, inserted = store.commit(
         upsert(TOPIC_QUEUE, outcomes),
         upsert(TOPIC_MASTER, threads.refreshed_threads(read, master, run_time)),
@@ -83,12 +92,13 @@ def ingest_topics(
     offset: int = 0,
     batch_size: int | None = None,
     forum: Forum = DEFAULT_FORUM,
+    status: str = PENDING,
 ) -> Report:
     """Upsert the metadata of pending topics of any source type by topic id.
 
     Returns the settled queue rows; the done ones have their master row as the struct ``topic``.
     """
-    taken = next_batch(store.read(TOPIC_QUEUE), None, offset, batch_size)
+    taken = next_batch(store.read(TOPIC_QUEUE), None, offset, batch_size, status)
     read = materialize(topics.read_topics(taken, store.read(PAGE_CAPTURES), forum))
     changes = topics.upsert_topics(taken, read, store.read(TOPIC_MASTER), run_time)
     settled, updated, inserted = store.commit(
@@ -105,12 +115,12 @@ def crawl_topics(store: TableStore, run_time: datetime, forum: Forum = DEFAULT_F
 
     Returns the rows of ``ingest_topics``, with ``discovered`` set on those that this run queued.
     """
-    last_before = largest_id(store.read(TOPIC_QUEUE))
-    found = discover_topics(store, run_time, forum).counts
+    added, found = discover_topics(store, run_time, forum)
     rows, counts = ingest_topics(store, run_time, forum=forum)
+    marked = rows.join(added.selectExpr("seq_no", "true AS discovered"), "seq_no", "left")
     return report(
         "crawl_topics",
-        rows.withColumn("discovered", F.col("seq_no") > last_before),
+        marked.fillna({"discovered": False}),
         queued=found["saved"],
         skipped=found["skipped"],
         invalid=found["invalid"],
@@ -118,6 +128,13 @@ def crawl_topics(store: TableStore, run_time: datetime, forum: Forum = DEFAULT_F
     )
 
 
+def backfill_from_archive(store: TableStore) -> Report:
+    """Fill in the metadata of threads from their stored pages. Returns the reprocessed rows."""
+    filled = topics.reprocessed_archive(store.read(TOPIC_MASTER))
+    (written,) = store.commit(upsert(TOPIC_MASTER, filled))
+    return report("backfill_from_archive", written, reprocessed=written.count())
+
+
 def _counts(settled: DataFrame, inserted: DataFrame, updated: DataFrame) -> dict[str, int]:
     """Queue rows ``stored`` and ``failed``, and master rows ``inserted`` and ``updated``."""
     events = (

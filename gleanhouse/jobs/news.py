@@ -1,6 +1,7 @@
 """The news item job: pending URLs and their captured pages in, articles and statuses out."""
 
 from datetime import datetime
+from itertools import zip_longest
 from math import ceil
 
 from pyspark.sql import Column, DataFrame
@@ -12,21 +13,27 @@ from gleanhouse.operators.ordering import number_rows
 from gleanhouse.operators.quality import count_where
 from gleanhouse.plans import news
 from gleanhouse.plans.discovery import DUPLICATE_LIMIT, news_flow
-from gleanhouse.plans.queue import DONE, DUPLICATE, FAILED, NEWS_FLOW, next_batch, pending
+from gleanhouse.plans.queue import DONE, DUPLICATE, FAILED, NEWS_FLOW, PENDING, next_batch, pending
 from gleanhouse.schemas import DRAIN_LOG, NEWS_MASTER, NEWS_QUEUE, PAGE_CAPTURES
+from gleanhouse.session import side_by_side
 from gleanhouse.sources.scratch import materialize, scratch_scope
 from gleanhouse.sources.store import TableStore, append, replace, upsert
 
 
 def ingest_articles(
-    store: TableStore, run_time: datetime, offset: int = 0, batch_size: int | None = None
+    store: TableStore,
+    run_time: datetime,
+    offset: int = 0,
+    batch_size: int | None = None,
+    status: str = PENDING,
 ) -> Report:
     """Work off pending news URLs: cancel duplicates, store valid articles and fail the rest.
 
     Returns the settled queue rows; those that stored an article have its ``master_seq_no`` and
-    fields. Queue and master change in one commit.
+    fields. Queue and master change in one commit. With the ``status`` collecting, it finishes the
+    rows that fetchers have loaded instead.
     """
-    taken = next_batch(store.read(NEWS_QUEUE), NEWS_FLOW, offset, batch_size)
+    taken = next_batch(store.read(NEWS_QUEUE), NEWS_FLOW, offset, batch_size, status)
     settled, added = _decide(store, taken, run_time)
     settled, _ = store.commit(upsert(NEWS_QUEUE, settled), append(NEWS_MASTER, added))
     articles = added.selectExpr(
@@ -52,33 +59,44 @@ def drain_in_batches(store: TableStore, run_time: datetime, batches: int = 5) ->
     """Work off all pending news URLs in so many commits, oldest first. Returns the batch log.
 
     A row's outcome doesn't depend on where the batches are cut, so the captures are scanned once
-    and not once per batch. After a stop, the next call goes on behind the last commit.
+    and not once per batch. After a stop, the next call goes on behind the last commit, unless
+    another job has taken the drain's next row meanwhile. It then starts a new drain.
     """
     taken = pending(store.read(NEWS_QUEUE), NEWS_FLOW)
-    pending_left, master_rows = taken.count(), store.read(NEWS_MASTER).count()
-    if pending_left == 0:
+    count, oldest = taken.agg(F.count("*"), F.min("seq_no")).first()
+    drain = store.progress.get(DRAIN_LOG.name)
+    if count == 0:
+        if drain:
+            store.commit(progress={DRAIN_LOG.name: None})
         return report("drain_in_batches", DRAIN_LOG.rows(store.spark), batches=0)
-    drain = store.progress.get(DRAIN_LOG.name) or {"size": ceil(pending_left / batches), "done": 0}
+    if not drain or drain.get("next") != oldest:
+        drain = {"size": ceil(count / batches), "done": 0}
     settled, added = _decide(store, taken, run_time)
     settled = number_rows(settled, ["seq_no"], "place")
 
-    planned = _cut_into_batches(settled, drain["size"], first=drain["done"] + 1)
-    for batch in planned:
-        bounds = batch["first_seq_no"], batch["last_seq_no"]
-        pending_left -= batch["stored"] + batch["duplicates"] + batch["failed"]
-        master_rows += batch["stored"]
-        entry = {**batch, "pending_left": pending_left, "master_rows": master_rows}
-        log = replace if batch["round_no"] == 1 else append
-        unfinished = {**drain, "done": batch["round_no"]} if pending_left else None
-        store.commit(
+    # Rows queued since a stop make the remaining batches larger, not more.
+    size = max(drain["size"], ceil(count / max(batches - drain["done"], 1)))
+    planned = _cut_into_batches(settled, size, first=drain["done"] + 1)
+    for batch, following in zip_longest(planned, planned[1:]):
+        number, bounds = batch["round_no"], (batch["first_seq_no"], batch["last_seq_no"])
+        changes = (
             upsert(NEWS_QUEUE, settled.where(F.col("seq_no").between(*bounds))),
             append(NEWS_MASTER, added.where(F.col("first_seq_no").between(*bounds))),
-            log(DRAIN_LOG, DRAIN_LOG.rows(store.spark, entry)),
-            progress={DRAIN_LOG.name: unfinished},
         )
+        written = side_by_side(store.spark, store.prepare, changes)
+        entry = DRAIN_LOG.rows(store.spark, {**batch, **_table_sizes(store.after(*written))})
+        log = replace if number == 1 else append
+        unfinished = following and {"size": size, "done": number, "next": following["first_seq_no"]}
+        store.commit(*written, log(DRAIN_LOG, entry), progress={DRAIN_LOG.name: unfinished})
     return report("drain_in_batches", store.read(DRAIN_LOG), batches=len(planned))
 
 
+def _table_sizes(store: TableStore) -> dict[str, int]:
+    waiting = pending(store.read(NEWS_QUEUE), NEWS_FLOW).selectExpr("true AS waits")
+    rows = waiting.union(store.read(NEWS_MASTER).selectExpr("false"))
+    return count_where(rows, pending_left=F.col("waits"), master_rows=~F.col("waits"))
+
+
 def _decide(store: TableStore, taken: DataFrame, run_time: datetime) -> tuple[DataFrame, DataFrame]:
     """The taken rows with their final status, and the articles to add."""
     master = store.read(NEWS_MASTER)

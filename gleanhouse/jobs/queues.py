@@ -18,10 +18,12 @@ from gleanhouse.schemas import (
     NEWS_MASTER,
     NEWS_QUEUE,
     PAGE_CAPTURES,
+    STATUS_CHANGES,
     TOPIC_MASTER,
     TOPIC_QUEUE,
     Table,
 )
+from gleanhouse.sources.scratch import materialize
 from gleanhouse.sources.store import TableStore, replace, upsert
 
 
@@ -59,6 +61,19 @@ def record_fetches(store: TableStore, table: Table = NEWS_QUEUE) -> Report:
     return report("record_fetches", written, **count_where(written, loaded=~failed, failed=failed))
 
 
+def apply_status_changes(
+    store: TableStore, table: Table = TOPIC_QUEUE, changes: DataFrame | None = None
+) -> Report:
+    """Apply reported status changes to a queue; of several to one row, the last wins.
+
+    By default they are the input table ``status_changes``. Returns the rows that they changed.
+    """
+    changes = store.read(STATUS_CHANGES) if changes is None else STATUS_CHANGES.conform(changes)
+    changed = materialize(queue.apply_changes(store.read(table), changes))
+    store.commit(upsert(table, changed))
+    return report("apply_status_changes", changed, changed=changed.count())
+
+
 def retry_failed(
     store: TableStore, run_time: datetime, retry_limit: int = queue.RETRY_LIMIT
 ) -> Report:

@@ -12,7 +12,9 @@ choosing among them, cleaning and validating are column expressions in the plans
 """
 
 from collections.abc import Callable, Mapping
+from math import ceil
 from typing import Any, NamedTuple
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -24,6 +26,7 @@ from pyspark.sql.types import ArrayType, BooleanType, DataType, StringType, Stru
 from gleanhouse.functions.text import WHITE_SPACE
 from gleanhouse.operators import markup
 from gleanhouse.operators.markup import ROOT, Page, compile_selector
+from gleanhouse.sources.filesystem import Folder
 
 # The helper travels with the tasks, so executors don't need this package installed.
 cloudpickle.register_pickle_by_value(markup)
@@ -115,9 +118,14 @@ def extract_fields(pages: DataFrame, fields: Mapping[str, Field], html: str = "h
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Share a micro-batch or a table of few files among all cores, before costly work per row.
+    """Share a micro-batch or a small table among all cores, before costly work per row.
 
-    A table with at least one file per core, as any large one has, is left where it is.
+    A table with at least one file or one full split per core is left where it is.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if len(rows.inputFiles()) < cores else rows
+    spark, files = rows.sparkSession, rows.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    if len(files) >= cores:
+        return rows
+    split_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    splits = sum(ceil(Folder(spark, unquote(file)).size() / split_bytes) for file in files)
+    return rows.repartition(cores) if splits < cores else rows

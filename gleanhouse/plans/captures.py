@@ -3,9 +3,12 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from gleanhouse.operators.dedup import last_per_key
 from gleanhouse.operators.extract import spread
+from gleanhouse.operators.joins import narrowing
+from gleanhouse.sources.scratch import materialize
 
 CAPTURE_ORDER = ("fetched_at", "capture_id")
 
@@ -19,11 +22,24 @@ def each_capture(captures: DataFrame, read: Callable[[DataFrame], DataFrame]) ->
 
 
 def latest_captures(captures: DataFrame) -> DataFrame:
-    """Each URL's newest capture, even if that load failed and an older one didn't."""
+    """Each URL's newest capture, even if that load failed and an older one didn't.
+
+    Every column given is sorted and shuffled, so leave the HTML out and add it ``with_pages``.
+    """
     return last_per_key(captures, ["url"], CAPTURE_ORDER)
 
 
-def attach_pages(urls: DataFrame, captures: DataFrame) -> DataFrame:
-    """Add the newest capture's ``html`` and ``load_error`` to distinct URLs; null without one."""
-    newest = latest_captures(captures.select("url", "html", "load_error", *CAPTURE_ORDER))
-    return urls.join(newest.drop(*CAPTURE_ORDER), "url", "left")
+def latest_capture_ids(captures: DataFrame) -> DataFrame:
+    """Each ``url`` with the ``capture_id`` of its newest capture."""
+    return latest_captures(captures.select("url", *CAPTURE_ORDER)).drop("fetched_at")
+
+
+def with_pages(chosen: DataFrame, captures: DataFrame) -> DataFrame:
+    """Add ``html`` and ``load_error`` to distinct rows by ``capture_id``; null where that is null.
+
+    The pages are joined and freed of copies by hashing, so they are never sorted.
+    """
+    chosen = materialize(chosen)
+    pages = narrowing(chosen, ["capture_id"])(captures.select("capture_id", "html", "load_error"))
+    found = pages.distinct().join(chosen.hint("shuffle_hash"), "capture_id")
+    return found.unionByName(chosen.where(F.isnull("capture_id")), allowMissingColumns=True)

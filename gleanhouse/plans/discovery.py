@@ -5,20 +5,21 @@ because everything older has been seen before.
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gleanhouse.functions.times import local_time
+from gleanhouse.functions.text import blind_key
+from gleanhouse.functions.times import local_time, seconds_between
 from gleanhouse.operators.joins import lacking_key_in, lookup, narrowing
 from gleanhouse.operators.ordering import largest_id, number_rows
 from gleanhouse.plans import list_pages
 from gleanhouse.plans.captures import CAPTURE_ORDER
 from gleanhouse.plans.list_pages import LINK_ORDER, PAGE_COLUMNS, link_rows
-from gleanhouse.plans.queue import NEWS_FLOW, PENDING, THREAD_FLOW
+from gleanhouse.plans.queue import CLAIMED, COLLECTING, NEWS_FLOW, PENDING, THREAD_FLOW
 from gleanhouse.plans.sites import DEFAULT_FORUM, ENDLESS, Forum, Section
 from gleanhouse.schemas import NEWS_QUEUE, TOPIC_QUEUE, Table
 from gleanhouse.sources.scratch import materialize
@@ -43,11 +44,23 @@ class ListFlow:
     source_type: str
     identity: tuple[str, ...]
     only_pending: bool
+    url_key: Callable[[str], Column] = F.col
 
     def known_links(self, queue: DataFrame) -> DataFrame:
         rows = queue.where(F.col("source_type") == self.source_type)
         rows = rows.where(F.col("status") == PENDING) if self.only_pending else rows
-        return rows.withColumnRenamed("source_url", "url").select(*self.identity)
+        return rows.withColumn("url", self.url_key("source_url")).select(*self.identity)
+
+    def case_blind(self) -> "ListFlow":
+        """The same flow with URLs compared by ``blind_key``. Links keep their own ``spelling``."""
+
+        def rekey(link: Column) -> Column:
+            return link.withField("spelling", link["url"]).withField("url", blind_key(link["url"]))
+
+        def read_pages(captures: DataFrame) -> DataFrame:
+            return self.read_pages(captures).withColumn("links", F.transform("links", rekey))
+
+        return replace(self, read_pages=read_pages, url_key=blind_key)
 
 
 def news_flow() -> ListFlow:
@@ -76,9 +89,8 @@ def forum_flow(forum: Forum = DEFAULT_FORUM) -> ListFlow:
 
 def first_sightings(links: DataFrame, identity: Sequence[str]) -> DataFrame:
     """Each distinct link with the place where it first occurs and its number of ``sightings``."""
-    seen = links.groupBy(*identity).agg(
-        F.min(F.struct(*LINK_ORDER)).alias("first"), F.count("*").alias("sightings")
-    )
+    first = F.min(F.struct(*LINK_ORDER, *{"spelling"}.intersection(links.columns)))
+    seen = links.groupBy(*identity).agg(first.alias("first"), F.count("*").alias("sightings"))
     return seen.select(*identity, "first.*", "sightings")
 
 
@@ -126,8 +138,9 @@ def judge_sweeps(pages: DataFrame, known: DataFrame, limit: int = DUPLICATE_LIMI
     )
 
 
-def sweep_counters(judged: DataFrame) -> DataFrame:
-    """Per sweep of ``judge_sweeps``: its captures and links, and what became of the links."""
+def sweep_counters(flow: ListFlow, captures: DataFrame, queue: DataFrame) -> DataFrame:
+    """Per sweep of a flow's list: its captures and links, and what became of the links."""
+    judged = judge_sweeps(materialize(flow.read_pages(captures)), flow.known_links(queue))
     fresh = F.array_size("links")
     return judged.groupBy("sweep_id").agg(
         F.count("*").alias("captures"),
@@ -155,7 +168,8 @@ def new_queue_rows(
 ) -> DataFrame:
     """Queue rows for distinct links, numbered after the stored ones in the order of sighting."""
     numbered = number_rows(links, LINK_ORDER, after=largest_id(queue))
-    return numbered.withColumnRenamed("url", "source_url").withColumns(
+    spelt = "spelling" if "spelling" in links.columns else "url"
+    return numbered.withColumnRenamed(spelt, "source_url").withColumns(
         {"source_type": F.lit(source_type), "create_dt": local_time(run_time)}
     )
 
@@ -180,3 +194,28 @@ def plan_coverage(plan: DataFrame, captures: DataFrame) -> DataFrame:
     )
     covered = plan.join(loads, "url", "left").fillna({"captures": 0})
     return covered.select(*plan.columns, "captures", "last_fetched_at")
+
+
+def crawl_coverage(links: DataFrame, queue: DataFrame, master: DataFrame) -> DataFrame:
+    """Per day of first listing, what became of the listed articles and how long storing took."""
+    listed = links.groupBy("url").agg(F.min("fetched_at").alias("listed_at"))
+    requests = queue.where(F.col("source_type") == NEWS_FLOW).groupBy("source_url")
+    queued = requests.agg(F.bool_or(F.col("status").isin(PENDING, CLAIMED, COLLECTING)))
+    stored = master.groupBy("news_url").agg(F.min("news_update"), F.lit(True))
+    urls = listed.join(queued.toDF("url", "is_open"), "url", "left")
+    urls = urls.join(stored.toDF("url", "stored_at", "is_stored"), "url", "left")
+    outcome = (
+        F.when(F.col("is_stored"), "stored")
+        .when(F.col("is_open"), "waiting")
+        .when(~F.col("is_open"), "lost")
+        .otherwise("never_queued")
+    )
+    outcomes = "stored", "waiting", "lost", "never_queued"
+    seconds = seconds_between(F.col("listed_at"), F.col("stored_at")).cast("long")
+    delay = F.when(seconds >= 0, seconds)
+    return urls.groupBy(F.col("listed_at").cast("date").alias("listed_day")).agg(
+        F.count("*").alias("listed"),
+        *(F.count_if(outcome == name).alias(name) for name in outcomes),
+        F.avg(delay).alias("mean_delay"),
+        F.max(delay).alias("max_delay"),
+    )

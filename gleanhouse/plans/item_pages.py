@@ -25,7 +25,7 @@ from gleanhouse.operators.extract import (
     first,
     record,
 )
-from gleanhouse.plans.captures import CAPTURE_ORDER, latest_captures
+from gleanhouse.plans.captures import latest_capture_ids, with_pages
 from gleanhouse.plans.sites import DEFAULT_FORUM, FORUM, Forum
 
 # The elements that a page must have, in the order in which their absence is reported.
@@ -118,7 +118,7 @@ def loaded_topic_pages(captures: DataFrame) -> DataFrame:
 
 def comment_rows(captures: DataFrame) -> DataFrame:
     """One row per comment in the newest loaded capture of each forum thread."""
-    newest = latest_captures(loaded_topic_pages(captures).select("url", "html", *CAPTURE_ORDER))
+    newest = with_pages(latest_capture_ids(loaded_topic_pages(captures)), captures)
     comments = extract_fields(newest, {"comments": _COMMENTS}).select(
         "url", "capture_id", F.posexplode("comments").alias("pos", "comment_text")
     )

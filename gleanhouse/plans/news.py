@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from gleanhouse.functions.times import local_time
 from gleanhouse.operators.ordering import largest_id, number_rows
 from gleanhouse.plans import queue
+from gleanhouse.plans.captures import with_pages
 from gleanhouse.plans.item_pages import with_article
 from gleanhouse.plans.queue import DONE, DUPLICATE, FAILED
 
@@ -17,10 +18,10 @@ VERDICT = ("url", "first_seq_no", "target_seq_no", "fail_reason")
 
 
 def read_articles(taken: DataFrame, master: DataFrame, captures: DataFrame) -> DataFrame:
-    """Per URL of the taken rows, its verdict and article. Pages of stored URLs aren't parsed."""
-    pages = queue.requested_pages(taken, captures, master)
-    unread = pages.withColumn("html", F.when(F.isnull("target_seq_no"), F.col("html")))
-    return with_article(unread).select(*VERDICT, *ARTICLE_FIELDS)
+    """Per URL of the taken rows, its verdict and article. Pages of stored URLs aren't read."""
+    chosen = queue.requested_captures(taken, captures, master)
+    unread = chosen.withColumn("capture_id", F.when(F.isnull("target_seq_no"), F.col("capture_id")))
+    return with_article(with_pages(unread, captures)).select(*VERDICT, *ARTICLE_FIELDS)
 
 
 def settle(taken: DataFrame, verdicts: DataFrame, run_time: datetime) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from gleanhouse.functions.times import local_time
 from gleanhouse.operators.joins import lookup, narrowing
 from gleanhouse.operators.ordering import slice_rows
-from gleanhouse.plans.captures import CAPTURE_ORDER, attach_pages, latest_captures
+from gleanhouse.plans.captures import CAPTURE_ORDER, latest_capture_ids, latest_captures
 from gleanhouse.sources.scratch import materialize
 
 # The status codes. People cancel rows by hand with '6' and '7'; no job does.
@@ -23,22 +23,27 @@ STATUS_CODES = (PENDING, CLAIMED, COLLECTING, FAILED, "6", "7", DUPLICATE, DONE)
 NEWS_FLOW = "0"
 THREAD_FLOW, METADATA_FLOW = "0", "1"
 
+NO_PAGE = "no page"
 MAX_ERROR_LENGTH = 500
 RETRY_LIMIT = 3
 STRANDED_AFTER = timedelta(hours=1)
 
 
-def pending(queue: DataFrame, source_type: str | None = None) -> DataFrame:
-    """The rows that wait to be collected, of one source type or of all."""
-    waiting = queue.where(F.col("status") == PENDING)
+def pending(queue: DataFrame, source_type: str | None = None, status: str = PENDING) -> DataFrame:
+    """The rows that wait in a status, of one source type or of all."""
+    waiting = queue.where(F.col("status") == status)
     return waiting if source_type is None else waiting.where(F.col("source_type") == source_type)
 
 
 def next_batch(
-    queue: DataFrame, source_type: str | None = None, offset: int = 0, size: int | None = None
+    queue: DataFrame,
+    source_type: str | None = None,
+    offset: int = 0,
+    size: int | None = None,
+    status: str = PENDING,
 ) -> DataFrame:
-    """The oldest ``size`` pending rows after the first ``offset``; by default all of them."""
-    return slice_rows(pending(queue, source_type), "seq_no", offset, size)
+    """The oldest ``size`` waiting rows after the first ``offset``; by default all of them."""
+    return slice_rows(pending(queue, source_type, status), "seq_no", offset, size)
 
 
 def with_status(rows: DataFrame, status: Column | str, run_time: datetime) -> DataFrame:
@@ -58,21 +63,77 @@ def done_unless(error: Column | str) -> Column:
     return F.when(F.isnull(error), DONE).otherwise(FAILED)
 
 
+def load_failure() -> Column:
+    """The error text for a URL whose newest capture has no HTML, or that has no capture."""
+    return F.coalesce("load_error", F.lit(NO_PAGE))
+
+
+def apply_changes(queue: DataFrame, changes: DataFrame) -> DataFrame:
+    """The rows that reported changes address, after them, with the number ``applied``.
+
+    Changes apply in order of time and number. Those without a time, or from before the row's last
+    update, are ignored, and repeats count once. A change to failed also sets the error text.
+    """
+    stamps = queue.select("seq_no", "update_dt")
+    current = F.col("changed_at") >= F.coalesce("update_dt", "changed_at")
+    valid = lookup(changes.distinct(), stamps, ["seq_no"], "inner").where(current)
+    order = F.struct("changed_at", "change_no")
+    error = F.struct(F.substring("error_msg", 1, MAX_ERROR_LENGTH).alias("text"))
+    outcomes = valid.groupBy("seq_no").agg(
+        F.max_by(F.struct("status", "changed_at"), order).alias("last"),
+        F.max_by(error, F.when(F.col("status") == FAILED, order)).alias("failure"),
+        F.count("*").alias("applied"),
+    )
+    last = {"status": F.col("last.status"), "update_dt": F.col("last.changed_at")}
+    rows = queue.join(outcomes, "seq_no").withColumns(last)
+    changed = _with_error(rows, F.isnotnull("failure"), F.col("failure.text"))
+    return changed.select(*queue.columns, "applied")
+
+
 def record_fetches(queue: DataFrame, captures: DataFrame) -> DataFrame:
     """Move claimed rows on by what was fetched since: collecting if it loaded, else failed.
 
     Of several fetches the last one wins, and ``update_dt`` takes its time.
     """
-    fetches = captures.select("url", *CAPTURE_ORDER, F.col("html").isNotNull().alias("loaded"))
-    claimed = queue.where(F.col("status") == CLAIMED)
-    fetched = F.col("fetched_at")
-    status = F.when(F.col("loaded"), COLLECTING).otherwise(FAILED)
-    return (
-        with_url_facts(claimed, latest_captures(fetches), "inner")
-        .where(F.isnull("update_dt") | (fetched >= F.col("update_dt")))
-        .withColumns({"status": status, "update_dt": fetched})
-        .select(*queue.columns)
+    claimed = pending(queue, status=CLAIMED)
+    changes = with_url_facts(claimed, _latest_loads(captures), "inner").select(
+        "seq_no",
+        F.when(F.col("loaded"), COLLECTING).otherwise(FAILED).alias("status"),
+        load_failure().alias("error_msg"),
+        F.col("fetched_at").alias("changed_at"),
+        F.col("capture_id").alias("change_no"),
     )
+    return apply_changes(claimed, changes).drop("applied")
+
+
+def after_fetch(
+    claimed: DataFrame, captures: DataFrame, run_time: datetime, master: DataFrame | None = None
+) -> DataFrame:
+    """Claimed rows once the fetchers are through: collecting if their page loaded, else failed.
+
+    With an insert-only ``master``, a row whose URL is stored there is a duplicate instead.
+    """
+    narrow = narrowing(requested_urls(claimed), ["url"])
+    rows = with_url_facts(claimed, _latest_loads(narrow(captures)))
+    status = F.when(F.col("loaded"), COLLECTING).otherwise(FAILED)
+    if master is not None:
+        rows = with_url_facts(rows, stored_urls(master, narrow))
+        status = F.when(F.isnull("target_seq_no"), status).otherwise(DUPLICATE)
+    moved = with_status(rows, status, run_time)
+    error = F.substring(load_failure(), 1, MAX_ERROR_LENGTH)
+    return _with_error(moved, F.col("status") == FAILED, error).select(*claimed.columns)
+
+
+def _latest_loads(captures: DataFrame) -> DataFrame:
+    loaded = F.col("html").isNotNull().alias("loaded")
+    return latest_captures(captures.select("url", *CAPTURE_ORDER, loaded, "load_error"))
+
+
+def _with_error(rows: DataFrame, failed: Column, error: Column) -> DataFrame:
+    """Set the failed rows' error text, in a queue that keeps one."""
+    if "error_msg" not in rows.columns:
+        return rows
+    return rows.withColumn("error_msg", F.when(failed, error).otherwise(F.col("error_msg")))
 
 
 def retry_failed(queue: DataFrame, run_time: datetime, limit: int = RETRY_LIMIT) -> DataFrame:
@@ -117,14 +178,14 @@ def requested_urls(taken: DataFrame) -> DataFrame:
     return materialize(urls.agg(F.min("seq_no").alias("first_seq_no")))
 
 
-def requested_pages(
+def requested_captures(
     taken: DataFrame, captures: DataFrame, master: DataFrame | None = None
 ) -> DataFrame:
-    """The ``requested_urls`` with their newest capture and, given a master, ``target_seq_no``."""
+    """The ``requested_urls``, their newest ``capture_id`` and, given a master, their target."""
     urls = requested_urls(taken)
     narrow = narrowing(urls, ["url"])
-    pages = attach_pages(urls, narrow(captures))
-    return pages if master is None else pages.join(stored_urls(master, narrow), "url", "left")
+    chosen = urls.join(latest_capture_ids(narrow(captures)), "url", "left")
+    return chosen if master is None else chosen.join(stored_urls(master, narrow), "url", "left")
 
 
 def with_url_facts(rows: DataFrame, per_url: DataFrame, how: str = "left") -> DataFrame:

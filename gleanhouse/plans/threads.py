@@ -9,7 +9,7 @@ from gleanhouse.functions.times import local_time
 from gleanhouse.operators.joins import having_key_in, narrowing
 from gleanhouse.operators.merge import update_rows
 from gleanhouse.operators.ordering import largest_id, number_rows, top_per_group
-from gleanhouse.plans.captures import CAPTURE_ORDER
+from gleanhouse.plans.captures import CAPTURE_ORDER, with_pages
 from gleanhouse.plans.item_pages import NOT_LOADED, THREAD_ELEMENTS, with_thread, with_verdict
 from gleanhouse.plans.queue import (
     DONE,
@@ -17,7 +17,8 @@ from gleanhouse.plans.queue import (
     RETRY_LIMIT,
     THREAD_FLOW,
     done_unless,
-    requested_pages,
+    load_failure,
+    requested_captures,
     with_url_facts,
 )
 from gleanhouse.sources.scratch import materialize
@@ -25,15 +26,16 @@ from gleanhouse.sources.scratch import materialize
 
 def read_threads(taken: DataFrame, master: DataFrame, captures: DataFrame) -> DataFrame:
     """Per URL of the taken rows, its route and thread. Only a new thread keeps its page."""
-    threads = with_thread(requested_pages(taken, captures, master))
+    threads = with_thread(with_pages(requested_captures(taken, captures, master), captures))
     is_new = F.isnull("target_seq_no") & F.isnull("fail_reason")
-    kept = threads.withColumn("full_contents", F.when(is_new, F.col("html")))
+    error = F.when(F.isnull("html"), load_failure()).otherwise(F.col("fail_reason"))
+    kept = threads.withColumns({"full_contents": F.when(is_new, F.col("html")), "error": error})
     return kept.drop("html", "load_error")
 
 
 def outcomes(taken: DataFrame, threads: DataFrame) -> DataFrame:
     """The taken rows with their ``route``, ``target_seq_no``, ``fail_reason`` and final status."""
-    verdicts = threads.select("url", "first_seq_no", "target_seq_no", "fail_reason")
+    verdicts = threads.select("url", "first_seq_no", "target_seq_no", "fail_reason", "error")
     just_inserted = F.isnull("fail_reason") & (F.col("seq_no") > F.col("first_seq_no"))
     route = F.when(F.col("target_seq_no").isNotNull() | just_inserted, "update").otherwise("insert")
     return with_url_facts(taken, verdicts).withColumns(
@@ -44,7 +46,8 @@ def outcomes(taken: DataFrame, threads: DataFrame) -> DataFrame:
 def new_threads(threads: DataFrame, master: DataFrame, run_time: datetime) -> DataFrame:
     """The master rows to add for ``read_threads``, numbered in queue order."""
     new = threads.where(F.isnull("fail_reason") & F.isnull("target_seq_no"))
-    return number_rows(new, ["first_seq_no"], after=largest_id(master)).withColumns(
+    ids = number_rows(new.select("first_seq_no"), ["first_seq_no"], after=largest_id(master))
+    return new.join(ids.hint("shuffle_hash"), "first_seq_no").withColumns(
         {"news_url": F.col("url"), "news_update": local_time(run_time)}
     )
 

@@ -7,22 +7,28 @@ from pyspark.sql import functions as F
 
 from gleanhouse.functions.times import local_time
 from gleanhouse.functions.urls import topic_id
-from gleanhouse.operators.joins import lookup
+from gleanhouse.operators.joins import lacking_key_in, lookup
 from gleanhouse.operators.merge import Upserted, upsert_rows
 from gleanhouse.operators.ordering import largest_id, number_rows
-from gleanhouse.plans.item_pages import with_metadata
-from gleanhouse.plans.queue import DONE, requested_pages, with_outcome, with_url_facts
+from gleanhouse.plans.captures import with_pages
+from gleanhouse.plans.item_pages import with_info, with_metadata
+from gleanhouse.plans.queue import (
+    DONE,
+    load_failure,
+    requested_captures,
+    with_outcome,
+    with_url_facts,
+)
 from gleanhouse.plans.sites import DEFAULT_FORUM, Forum
 
 # What may change on a topic's page. Its other columns keep the values first stored.
 CHANGING_FIELDS = ("news_title", "news_desc", "topic_info", "author", "vote_count", "news_pub_date")
-NO_PAGE = "no page"
 
 
 def read_topics(taken: DataFrame, captures: DataFrame, forum: Forum = DEFAULT_FORUM) -> DataFrame:
     """Per URL of the taken rows, its metadata, or the ``error`` that kept its page from loading."""
-    error = F.when(F.isnull("html"), F.coalesce("load_error", F.lit(NO_PAGE)))
-    return with_metadata(requested_pages(taken, captures), forum).select(
+    error = F.when(F.isnull("html"), load_failure())
+    return with_metadata(with_pages(requested_captures(taken, captures), captures), forum).select(
         "url", error.alias("error"), "topic_id", "external_url", *CHANGING_FIELDS
     )
 
@@ -62,6 +68,20 @@ def with_stored_topic(settled: DataFrame, upserted: DataFrame) -> DataFrame:
     return lookup(settled.withColumn("identity", wanted), stored, ["identity"]).drop("identity")
 
 
+def reprocessed_archive(master: DataFrame) -> DataFrame:
+    """The rows that have a raw page but no collected metadata, filled in from that page.
+
+    A row without a topic id gets the one in its URL, unless another row has it or comes first.
+    """
+    archived = master.where(F.isnotnull("full_contents") & F.isnull("crawl_dt"))
+    unnamed = archived.where(F.isnull("topic_id")).groupBy(topic_id("news_url").alias("new_id"))
+    claims = unnamed.agg(F.min("seq_no").alias("seq_no"))
+    granted = lacking_key_in(claims, master.selectExpr("topic_id AS new_id"), ["new_id"])
+    named = archived.join(granted.hint("shuffle_hash"), "seq_no", "left")
+    values = {"topic_id": F.coalesce("topic_id", "new_id"), "html": F.col("full_contents")}
+    return with_info(named.withColumns(values)).select(*master.columns)
+
+
 def consolidate(master: DataFrame) -> DataFrame:
     """One record per topic from the rows of both flows: each field's newest non-empty value."""
     seen = F.greatest("crawl_dt", "news_update")

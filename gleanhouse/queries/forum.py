@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gleanhouse.jobs import enqueue, forum
 from gleanhouse.plans import threads, topic_trends, topics
-from gleanhouse.plans.discovery import forum_flow
+from gleanhouse.plans.discovery import forum_flow, sweep_counters
 from gleanhouse.plans.queue import THREAD_FLOW, pending
 from gleanhouse.queries.dry_run import RUN_TIME, scratch_store
-from gleanhouse.schemas import PAGE_CAPTURES, TOPIC_MASTER, TOPIC_QUEUE
+from gleanhouse.schemas import LIST_CAPTURES, PAGE_CAPTURES, TOPIC_MASTER, TOPIC_QUEUE
 from gleanhouse.sources.parquet import read_table
 
 
@@ -19,6 +19,21 @@ def forum_list_enqueue(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def forum_sweep_counters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sweep of the forum list, the topics found new or changed, skipped and never reached."""
+    captures, queue = (read_table(spark, data_dir, t) for t in (LIST_CAPTURES, TOPIC_QUEUE))
+    return sweep_counters(forum_flow(), captures, queue)
+
+
+def topic_archive_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The topic table after threads got their id, author, votes and info from their raw pages."""
+    store = scratch_store(spark, data_dir)
+    filled = forum.backfill_from_archive(store).rows.selectExpr("seq_no", "true AS reprocessed")
+    columns = "topic_id", "news_url", "topic_info", "author", "vote_count", "news_pub_date"
+    master = store.read(TOPIC_MASTER).select("seq_no", *columns)
+    return master.join(filled, "seq_no", "left").fillna({"reprocessed": False})
+
+
 def thread_queue_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each pending thread row would insert or update, and whether and why it fails."""
     taken = pending(read_table(spark, data_dir, TOPIC_QUEUE), THREAD_FLOW)

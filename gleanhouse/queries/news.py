@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gleanhouse.jobs import enqueue, news
-from gleanhouse.plans import discovery, news_trends
+from gleanhouse.plans import discovery, list_pages, news_trends
 from gleanhouse.plans.news import ARTICLE_FIELDS
 from gleanhouse.queries.dry_run import RUN_TIME, scratch_store
 from gleanhouse.schemas import LIST_CAPTURES, NEWS_MASTER, NEWS_QUEUE
 from gleanhouse.sources.parquet import read_table
-from gleanhouse.sources.scratch import materialize
 
 
 def news_list_enqueue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,10 +24,15 @@ def news_backfill_enqueue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def news_sweep_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sweep of the news list, the links found new, skipped as known and never reached."""
-    flow = discovery.news_flow()
-    pages = materialize(flow.read_pages(read_table(spark, data_dir, LIST_CAPTURES)))
-    known = flow.known_links(read_table(spark, data_dir, NEWS_QUEUE))
-    return discovery.sweep_counters(discovery.judge_sweeps(pages, known))
+    captures, queue = (read_table(spark, data_dir, t) for t in (LIST_CAPTURES, NEWS_QUEUE))
+    return discovery.sweep_counters(discovery.news_flow(), captures, queue)
+
+
+def news_crawl_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, the listed articles that are stored, waiting, lost or never queued."""
+    pages = list_pages.news_list_pages(read_table(spark, data_dir, LIST_CAPTURES))
+    queue, master = (read_table(spark, data_dir, table) for table in (NEWS_QUEUE, NEWS_MASTER))
+    return discovery.crawl_coverage(list_pages.link_rows(pages), queue, master)
 
 
 def news_article_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

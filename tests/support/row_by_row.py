@@ -4,11 +4,13 @@ The library works on sets and decides once per URL; it must reach the same resul
 function is named after a query, takes ``Tables`` and changes them as the job would.
 """
 
+import unicodedata
 from collections import Counter, defaultdict
 from datetime import datetime
 from decimal import ROUND_HALF_UP, Decimal
 from math import ceil
 from operator import itemgetter
+from statistics import fmean
 
 from gleanhouse import schemas
 from tests.support import page_rules as rules
@@ -178,12 +180,14 @@ def _walk_sweeps(links, known, limit):
     return stops
 
 
-def _enqueue(tables, table, source_type, links, known, limit):
-    _walk_sweeps(links, known, limit)
+def _enqueue(tables, table, source_type, links, known, limit, key):
+    links = [dict(link, spelling=link["url"], url=key(link["url"])) for link in links]
+    _walk_sweeps(links, {(key(url), count) for url, count in known}, limit)
     added = {}
     for link in links:
         if link["outcome"] == "fresh" and _identity(link) not in added:
-            values = dict(link, source_url=link["url"], source_type=source_type, create_dt=NOW)
+            values = dict(link, source_type=source_type, create_dt=NOW)
+            values["source_url"] = link.get("spelling", link["url"])
             added[_identity(link)] = {**link, **_insert(tables, table, values)}
     return list(added.values())
 
@@ -192,9 +196,9 @@ def _known_news(tables):
     return {(row["source_url"], None) for row in tables.news_queue if row["source_type"] == "0"}
 
 
-def news_list_enqueue(tables, limit=30):
+def news_list_enqueue(tables, limit=30, key=str):
     links = news_list_links(tables)
-    return _enqueue(tables, schemas.NEWS_QUEUE, "0", links, _known_news(tables), limit)
+    return _enqueue(tables, schemas.NEWS_QUEUE, "0", links, _known_news(tables), limit, key)
 
 
 def news_backfill_enqueue(tables):
@@ -203,10 +207,17 @@ def news_backfill_enqueue(tables):
 
 
 def news_sweep_counters(tables, limit=30):
-    links = news_list_links(tables)
-    stops = _walk_sweeps(links, _known_news(tables), limit)
+    return _sweep_counters(tables, "news_list", news_list_links(tables), _known_news(tables), limit)
+
+
+def forum_sweep_counters(tables):
+    return _sweep_counters(tables, "forum_list", forum_list_rows(tables), _waiting(tables), 30)
+
+
+def _sweep_counters(tables, kind, links, known, limit):
+    stops = _walk_sweeps(links, known, limit)
     outcomes = Counter((link["sweep_id"], link["outcome"]) for link in links)
-    captures, result = _in_order(tables.list_captures, kind="news_list"), []
+    captures, result = _in_order(tables.list_captures, kind=kind), []
     for sweep, pages in _grouped(captures, "sweep_id").items():
         counts = {name: outcomes[sweep, name] for name in ("fresh", "skipped", "ignored")}
         totals = dict(captures=len(pages), links=sum(counts.values()))
@@ -214,17 +225,56 @@ def news_sweep_counters(tables, limit=30):
     return result
 
 
-def forum_list_enqueue(tables, limit=30):
-    known = {(row["source_url"], row["comment_cnt"]) for row in _pending(tables.topic_queue, "0")}
-    return _enqueue(tables, schemas.TOPIC_QUEUE, "0", forum_list_rows(tables), known, limit)
+def _waiting(tables):
+    return {(row["source_url"], row["comment_cnt"]) for row in _pending(tables.topic_queue, "0")}
 
 
-def forum_topic_discover(tables):
+def forum_list_enqueue(tables, limit=30, key=str):
+    links = forum_list_rows(tables)
+    return _enqueue(tables, schemas.TOPIC_QUEUE, "0", links, _waiting(tables), limit, key)
+
+
+def forum_topic_discover(tables, key=str):
     links = latest_topic_links(tables) + more_topic_links(tables) + comment_feed_links(tables)
     links = [link for link in links if link["url"].startswith(f"{rules.BASE}/topic?id=")]
     links.sort(key=itemgetter("fetched_at", "capture_id", "pos"))
     known = {(row["source_url"], None) for row in tables.topic_queue}
-    return _enqueue(tables, schemas.TOPIC_QUEUE, "1", links, known, None)
+    return _enqueue(tables, schemas.TOPIC_QUEUE, "1", links, known, None, key)
+
+
+def crawl_enqueue_case_blind(tables):
+    def key(url):
+        bases = ((unicodedata.normalize("NFD", letter)[0], letter) for letter in url.rstrip(" "))
+        return "".join(base if base.isascii() else letter for base, letter in bases).lower()
+
+    articles = news_list_enqueue(tables, key=key)
+    topics = forum_list_enqueue(tables, key=key) + forum_topic_discover(tables, key)
+    named = [dict(row, queue_name="news_queue", comment_cnt=None) for row in articles]
+    return named + [dict(row, queue_name="topic_queue") for row in topics]
+
+
+def news_crawl_coverage(tables):
+    listed = {link["url"]: link["fetched_at"] for link in reversed(news_list_links(tables))}
+    queued = _grouped((row for row in tables.news_queue if row["source_type"] == "0"), "source_url")
+    stored = _grouped(tables.news_master, "news_url")
+    outcomes, delays = defaultdict(Counter), defaultdict(list)
+    for url, moment in listed.items():
+        waits = any(row["status"] in ("0", "1", "2") for row in queued[url])
+        holds = dict(stored=stored[url], waiting=waits, lost=queued[url], never_queued=True)
+        outcomes[moment.date()][next(filter(holds.get, holds))] += 1
+        times = [row["news_update"] for row in stored[url] if row["news_update"]]
+        if times and min(times) >= moment:
+            delays[moment.date()].append(int((min(times) - moment).total_seconds()))
+    return [
+        {
+            "listed_day": day,
+            "listed": counts.total(),
+            **{name: counts[name] for name in ("stored", "waiting", "lost", "never_queued")},
+            "mean_delay": fmean(delays[day]) if delays[day] else None,
+            "max_delay": max(delays[day], default=None),
+        }
+        for day, counts in outcomes.items()
+    ]
 
 
 def news_article_ingest(tables, batch=slice(None)):
@@ -295,6 +345,39 @@ def forum_thread_ingest(tables):
     return tables.topic_master
 
 
+def queue_claim_fetch_finish(tables):
+    """The item jobs' results for all unfinished rows, and the statuses on the way there."""
+    pages, stored, result = _newest(tables), {row["news_url"] for row in tables.news_master}, []
+    for name, job in ("news_queue", news_article_ingest), ("topic_queue", thread_queue_outcomes):
+        began = {}
+        for row in getattr(tables, name):
+            if row["source_type"] == "0" and row["status"] in ("0", "1", "2"):
+                began[row["seq_no"]], row["status"] = int(row["status"]), "0"
+        for row in job(tables):
+            url, first, error = row["source_url"], began[row["seq_no"]], row.get("error_msg")
+            html, load_error = pages[url]["html"], pages[url]["load_error"]
+            fetched = html is not None and not (name == "news_queue" and url in stored)
+            path = [*"012"[first : 3 if fetched or first == 2 else 2], row["status"]]
+            if name == "topic_queue" and row["status"] == "5":
+                unloaded = "no page" if load_error is None else load_error[:500]
+                error = unloaded if html is None else row["fail_reason"]
+            result.append(dict(row, queue_name=name, status_path=">".join(path), error_msg=error))
+    return result
+
+
+def topic_archive_backfill(tables):
+    taken = {row["topic_id"] for row in tables.topic_master}
+    for row in sorted(tables.topic_master, key=itemgetter("seq_no")):
+        row["reprocessed"] = row["full_contents"] is not None and row["crawl_dt"] is None
+        if row["reprocessed"]:
+            read = rules.metadata(row["news_url"] or "", row["full_contents"])
+            row.update({name: read[name] for name in CHANGING[2:]})
+            if row["topic_id"] is None and read["topic_id"] not in taken:
+                row["topic_id"] = read["topic_id"]
+                taken.add(read["topic_id"])
+    return tables.topic_master
+
+
 def forum_thread_crawl_end_to_end(tables):
     forum_list_enqueue(tables)
     masters = {row["seq_no"]: row["master_seq_no"] for row in thread_queue_outcomes(tables)}

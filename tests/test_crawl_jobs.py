@@ -4,13 +4,21 @@ from collections import Counter
 
 import pytest
 
-from gleanhouse.jobs import enqueue, forum, news, queues
+from gleanhouse.jobs import collection, enqueue, forum, news, queues
 from gleanhouse.plans.discovery import forum_flow, news_flow
-from gleanhouse.schemas import DRAIN_LOG, NEWS_MASTER, NEWS_QUEUE, TOPIC_MASTER, TOPIC_QUEUE
+from gleanhouse.schemas import (
+    DRAIN_LOG,
+    NEWS_MASTER,
+    NEWS_QUEUE,
+    PAGE_CAPTURES,
+    TOPIC_MASTER,
+    TOPIC_QUEUE,
+)
+from gleanhouse.sources.store import append
 from tests.support import row_by_row
 from tests.support.row_by_row import NOW
 from tests.support.stops import Stopped, stop_at_commit
-from tests.support.tables import assert_same_rows, assert_same_tables
+from tests.support.tables import assert_same_rows, assert_same_tables, tuples
 
 
 def test_a_low_duplicate_limit_ends_sweeps_early(store, expected):
@@ -53,6 +61,35 @@ def test_a_stopped_drain_resumes_behind_its_last_batch(store, expected):
     assert news.drain_in_batches(store.reopen(), NOW).counts == {"batches": 0}
 
 
+def test_a_drain_after_an_abandoned_one_starts_afresh(spark, store):
+    with stop_at_commit(2), pytest.raises(Stopped):
+        news.drain_in_batches(store, NOW)
+    news.ingest_articles(store, NOW)
+    later = spark.range(200).selectExpr("id + 9e15 AS seq_no", "string(id) AS source_url")
+    store.commit(append(NEWS_QUEUE, later))
+    log = news.drain_in_batches(store, NOW).rows
+    assert tuples(log, "round_no", "pending_left") == [(n, 200 - 40 * n) for n in range(1, 6)]
+
+
+def test_fetched_rows_are_finished_after_a_stop_without_recovery(store, expected):
+    with stop_at_commit(3), pytest.raises(Stopped):
+        collection.collect_pages(store, NOW)
+    assert collection.collect_pages(store.reopen(), NOW).counts["claimed"] == 0
+    rows = row_by_row.queue_claim_fetch_finish(expected)
+    errors = {row["seq_no"]: row["error_msg"] for row in rows if row["queue_name"] == "topic_queue"}
+    for row in expected.topic_queue:
+        row["error_msg"] = errors.get(row["seq_no"], row["error_msg"])
+    assert_same_tables(store, expected, NEWS_QUEUE, NEWS_MASTER, TOPIC_QUEUE, TOPIC_MASTER)
+
+
+def test_a_failed_fetch_leaves_its_error_on_the_topic_row(spark, store):
+    row = {"seq_no": 2**50, "source_url": "u", "status": "1", "capture_id": 2**50, "url": "u"}
+    row |= {"load_error": "timed out", "fetched_at": NOW.isoformat()}
+    store.commit(*(append(table, table.rows(spark, row)) for table in (TOPIC_QUEUE, PAGE_CAPTURES)))
+    fetched = queues.record_fetches(store, TOPIC_QUEUE).rows.where("source_url = 'u'")
+    assert tuples(fetched, "status", "error_msg") == [("5", "timed out")]
+
+
 @pytest.mark.parametrize(
     ("crawl", "by_rows", "tables"),
     [

@@ -18,7 +18,19 @@ ROW_BY_ROW = {name: getattr(row_by_row, name) for name in QUERIES if hasattr(row
 
 
 @pytest.fixture(scope="module")
-def running(request, spark, data_dir):
+def generated_code(spark, data_dir, sample_dir):
+    """The sample tables run with code generation, as in production."""
+    settings = {"spark.sql.codegen.wholeStage": "true", "spark.sql.codegen.factoryMode": "FALLBACK"}
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in (settings if data_dir == sample_dir else before).items():
+        spark.conf.set(name, value)
+    yield
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
+@pytest.fixture(scope="module")
+def running(request, spark, data_dir, generated_code):
     """The selected queries, started side by side: on small tables each leaves most cores idle."""
     selected = [item for item in request.session.items if item.module is request.module]
     names = dict.fromkeys(item.callspec.params["name"] for item in selected)

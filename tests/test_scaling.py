@@ -1,17 +1,21 @@
 """The properties of the physical plans on which running at scale depends."""
 
 import re
+from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from gleanhouse.operators import joins
 from gleanhouse.plans import item_pages, topic_trends
 from gleanhouse.plans.captures import each_capture
-from gleanhouse.plans.queue import next_batch, requested_pages
+from gleanhouse.plans.news import read_articles
+from gleanhouse.plans.queue import next_batch, requested_captures
+from gleanhouse.plans.store_reports import Box, find_stores
 from gleanhouse.queries import forum, news, pages, ridership, stores
-from gleanhouse.schemas import PAGE_CAPTURES, TOPIC_QUEUE
-from gleanhouse.sources.store import upsert
+from gleanhouse.schemas import NEWS_MASTER, NEWS_QUEUE, PAGE_CAPTURES, STORE_FACT, TOPIC_QUEUE
+from gleanhouse.sources.store import replace, upsert
 from tests.support.tables import assert_same_rows, frame, run_sql, tuples
 
 
@@ -61,18 +65,52 @@ def test_only_a_small_batch_is_broadcast_to_filter_the_captures(
 ):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     taken, captures = next_batch(store.read(TOPIC_QUEUE), size=10), store.read(PAGE_CAPTURES)
-    filtered = requested_pages(taken, captures)
+    filtered = requested_captures(taken, captures)
     steps = operators(plan_of(filtered))
     join = next(n for n, step in enumerate(steps) if "LeftSemi" in step)
     assert steps[join].startswith("BroadcastHashJoin")
     assert join < next(n for n, step in enumerate(steps) if "partial_max_by" in step)
 
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 100)
-    shuffled = requested_pages(taken, captures)
+    shuffled = requested_captures(taken, captures)
     assert "Broadcast" not in plan_of(shuffled)
     assert tuples(shuffled) == tuples(filtered)
 
 
+def test_captures_are_chosen_without_html_and_stored_urls_get_none(store, plan_of, monkeypatch):
+    taken = next_batch(store.read(NEWS_QUEUE))
+    master, captures = store.read(NEWS_MASTER), store.read(PAGE_CAPTURES)
+    assert "html" not in plan_of(requested_captures(taken, captures, master))
+
+    parsed = []
+    monkeypatch.setattr(
+        "gleanhouse.plans.news.with_article",
+        lambda rows: parsed.append(rows) or item_pages.with_article(rows),
+    )
+    assert "Sort" not in plan_of(read_articles(taken, master, captures))
+    stored = tuples(parsed[0].where("target_seq_no IS NOT NULL"), "html")
+    assert set(stored) == {(None,)}
+
+
+def test_lookups_can_skip_most_files_of_the_fact_table(spark, store, plan_of, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    scattered = spark.range(800).selectExpr(
+        "id AS smb_id", "id % 2 AS addr1", "id % 8 AS addr2", "120 + id % 8 AS lon", "37 AS lat"
+    )
+    (fact,) = store.commit(replace(STORE_FACT, scattered))
+    files = [pq.read_table(file.removeprefix("file://")).to_pydict() for file in fact.inputFiles()]
+    assert len(files) >= 6
+    assert sum(min(file["lon"]) <= 120 for file in files) <= 2
+    assert sum(min(file["addr2"]) <= "0" for file in files) <= 2
+    plan = plan_of(find_stores(fact, ("0", "0"), Box(*map(Decimal, (120, 121, 36, 38)))))
+    assert "EqualTo(addr2,0)" in plan and "LessThan(lon,121" in plan
+
+
+def test_the_year_is_filtered_before_spellings_are_merged(spark, sample_dir, plan_of):
+    plan = plan_of(ridership.subway_peak_month_any_spelling(spark, sample_dir))
+    assert "GreaterThanOrEqual(t_date,2018-01-01)" in plan
+
+
 def test_a_batchs_keys_filter_a_table_before_its_changes_are_applied(spark, store, plan_of):
     store.commit(upsert(TOPIC_QUEUE, store.read(TOPIC_QUEUE).where("status = '5'")))
     narrow = joins.narrowing(frame(spark, "source_url", ("wanted",)), ["source_url"])
