@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from gleanhouse.operators.dedup import first_per_key
 from gleanhouse.operators.joins import narrowing
-from gleanhouse.operators.ordering import largest_id, number_rows
+from gleanhouse.operators.ordering import number_rows
 from gleanhouse.plans.captures import CAPTURE_ORDER
 from gleanhouse.schemas import Table
 from gleanhouse.sources.scratch import materialize
-from gleanhouse.sources.store import Change, TableStore, upsert
+from gleanhouse.sources.store import Change, TableStore, append, upsert
+from gleanhouse.streaming.runner import last_id
 
 _CAPTURE = "struct<fetched_at: timestamp_ntz, capture_id: bigint>"
 
@@ -57,11 +58,13 @@ class CaptureMerge:
         """What ``arrivals`` change in the master table and in ``origins``."""
         master = store.read(self.master)
         passed = arrivals.where(F.col("earliest").isNotNull())
-        merged = self._merge(passed, master, store.read(self.origins))
-        # New rows have no seq_no and so sort first: they take the numbers after the stored ones.
-        numbered = number_rows(merged, ["seq_no", "first"], "number", after=largest_id(master))
-        rows = numbered.withColumn("seq_no", F.coalesce("seq_no", "number"))
-        return [upsert(self.master, rows), upsert(self.origins, rows)]
+        merged = materialize(self._merge(passed, master, store.read(self.origins)))
+        known, new = merged.where(F.isnotnull("seq_no")), merged.where(F.isnull("seq_no"))
+        after = last_id(store, self.master, f"{self.name}/last_id")
+        ids = number_rows(new.select(self.key, "first"), ["first"], after=after).drop("first")
+        inserted = new.drop("seq_no").join(ids, self.key)
+        origins = upsert(self.origins, known.unionByName(inserted))
+        return [append(self.master, inserted), upsert(self.master, known), origins]
 
     def _merge(self, arrivals: DataFrame, master: DataFrame, origins: DataFrame) -> DataFrame:
         key = [self.key]

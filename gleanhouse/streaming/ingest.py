@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gleanhouse.functions.urls import topic_id
 from gleanhouse.operators.extract import spread
-from gleanhouse.operators.joins import having_key_in, narrowing
+from gleanhouse.operators.joins import having_key_in, matching, narrowing
 from gleanhouse.plans import item_pages, news, queue
 from gleanhouse.plans.sites import DEFAULT_FORUM, Forum
 from gleanhouse.plans.topics import CHANGING_FIELDS
@@ -21,7 +21,7 @@ from gleanhouse.schemas import NEWS_MASTER, NEWS_QUEUE, TOPIC_MASTER, TOPIC_QUEU
 from gleanhouse.sources.scratch import materialize
 from gleanhouse.sources.store import Change, TableStore, append, upsert
 from gleanhouse.streaming.capture_merge import CaptureMerge
-from gleanhouse.streaming.runner import start_stream
+from gleanhouse.streaming.runner import last_id, start_stream
 
 ARTICLES = CaptureMerge(
     "articles",
@@ -57,12 +57,13 @@ def stream_articles(
 
     def step(tables: TableStore, batch: DataFrame, _: int) -> list[Change]:
         now = clock()
-        waiting = _OpenRows(tables, ARTICLES, NEWS_QUEUE, queue.NEWS_FLOW)
+        touched = batch.select("url").union(_newly_queued_duplicates(tables))
+        waiting = _OpenRows(tables, ARTICLES, NEWS_QUEUE, queue.NEWS_FLOW, touched)
         pages = item_pages.with_article(waiting.wanted(batch))
         arrivals = ARTICLES.arrivals(news.as_master_rows(pages, now))
 
-        urls = queue.requested_urls(waiting.rows)
-        stored = queue.stored_urls(tables.read(NEWS_MASTER), narrowing(urls, ["url"]))
+        urls = waiting.rows.groupBy("url").agg(F.min("seq_no").alias("first_seq_no"))
+        stored = queue.stored_urls(tables.read(NEWS_MASTER), waiting.narrow)
         verdicts = urls.join(stored, "url", "left").join(_verdicts(arrivals), "url", "left")
         decided = verdicts.where(F.col("target_seq_no").isNotNull() | F.col("captured"))
         settled = news.settle(waiting.rows, decided, now)
@@ -80,7 +81,7 @@ def stream_threads(
     """Insert pending threads from their first valid capture, with the comments of their last."""
 
     def step(tables: TableStore, batch: DataFrame, _: int) -> list[Change]:
-        waiting = _OpenRows(tables, THREADS, TOPIC_QUEUE, queue.THREAD_FLOW)
+        waiting = _OpenRows(tables, THREADS, TOPIC_QUEUE, queue.THREAD_FLOW, batch.select("url"))
         pages = item_pages.with_thread(waiting.wanted(batch))
         stored_as = {"url": "news_url", "html": "full_contents"}
         arrivals = THREADS.arrivals(pages.withColumnsRenamed(stored_as))
@@ -107,31 +108,50 @@ def stream_topics(
 
 
 class _OpenRows:
-    """The queue rows that a stream may settle: the pending ones and those that it failed itself."""
+    """The queue rows of some URLs that a stream may settle: pending, or failed by the stream."""
 
-    def __init__(self, store: TableStore, merge: CaptureMerge, table: Table, source_type: str):
+    def __init__(
+        self, store: TableStore, merge: CaptureMerge, table: Table, flow: str, urls: DataFrame
+    ):
         self._store, self._merge, self._table = store, merge, table
-        self._failures = Table(f"{merge.name}_failures", {"seq_no": "bigint"})
-        status = F.col("status")
-        unfinished = store.read(table).where(
-            (F.col("source_type") == source_type) & status.isin(queue.PENDING, queue.FAILED)
+        self._failures = Table(f"{merge.name}_failures", {"seq_no": "bigint", "url": "string"})
+        urls, status = materialize(urls.distinct()), F.col("status")
+        self.narrow = narrowing(urls, ["url"])
+        unfinished = _with_url(store.read(table)).where(
+            (F.col("source_type") == flow) & status.isin(queue.PENDING, queue.FAILED)
         )
-        failures = store.read(self._failures).distinct().withColumn("failed_here", F.lit(True))
-        rows = unfinished.join(failures, "seq_no", "left").withColumn("old_status", status)
-        self.rows = materialize(rows.where((status == queue.PENDING) | F.col("failed_here")))
+        touched = having_key_in(self.narrow(unfinished), urls, ["url"])
+        failures = self.narrow(store.read(self._failures)).selectExpr("seq_no", "true AS ours")
+        rows = touched.join(failures.distinct(), "seq_no", "left").withColumn("old_status", status)
+        self.rows = materialize(rows.where((status == queue.PENDING) | F.col("ours")))
 
     def wanted(self, captures: DataFrame) -> DataFrame:
         """The captures worth parsing: those of open rows, and of URLs collected before."""
-        collected = self._store.read(self._merge.origins).select("news_url")
-        urls = self.rows.selectExpr("source_url AS url").union(collected)
-        narrow = narrowing(materialize(captures.select("url").distinct()), ["url"])
-        return spread(having_key_in(captures, narrow(urls), ["url"]))
+        collected = self._store.read(self._merge.origins).selectExpr("news_url AS url")
+        urls = self.rows.select("url").union(self.narrow(collected))
+        return spread(having_key_in(captures, urls, ["url"]))
 
     def changes(self, settled: DataFrame) -> list[Change]:
         moved = settled.where(F.col("status") != F.col("old_status"))
         written = self._store.prepare(upsert(self._table, moved))
         failed = written.rows.where(F.col("status") == queue.FAILED)
-        return [written, append(self._failures, failed)]
+        return [written, append(self._failures, _with_url(failed))]
+
+
+def _newly_queued_duplicates(store: TableStore) -> DataFrame:
+    """The stored URLs among the news rows queued since the last batch. They need no capture."""
+    key = f"{ARTICLES.name}/last_queued"
+    checked = store.progress.get(key)
+    rows = _with_url(queue.pending(store.read(NEWS_QUEUE), queue.NEWS_FLOW))
+    if last_id(store, NEWS_QUEUE, key) == checked:
+        return rows.select("url").limit(0)
+    if checked is not None:
+        rows = rows.where(F.col("seq_no") > checked)
+    return matching(store.read(NEWS_MASTER).selectExpr("news_url AS url"), rows, ["url"])
+
+
+def _with_url(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("url", F.col("source_url"))
 
 
 def _verdicts(arrivals: DataFrame) -> DataFrame:

@@ -1,13 +1,16 @@
 """Reading arriving files as a stream, and committing each micro-batch exactly once."""
 
+import json
 import logging
 from collections.abc import Callable, Sequence
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gleanhouse.schemas import Table
+from gleanhouse.sources.filesystem import Folder
 from gleanhouse.sources.parquet import file_name, read_table
 from gleanhouse.sources.scratch import scratch_folder, scratch_scope
 from gleanhouse.sources.store import Change, ConcurrentCommit, TableStore
@@ -42,34 +45,52 @@ def replay(spark: SparkSession, inputs: str, table: Table, batches: int = 3) ->
     return read_arrivals(spark, folder, table, ceil(len(rows.inputFiles()) / batches))
 
 
+def last_id(store: TableStore, table: Table, key: str) -> int:
+    """A growing table's largest ``seq_no``, which the next commit notes under a key.
+
+    Only ids above the noted one are looked for, so Parquet skips all the older rows.
+    """
+    noted, rows = store.progress.get(key), store.read(table)
+    if noted is not None:
+        rows = rows.where(F.col("seq_no") > noted)
+    (largest,) = rows.agg(F.greatest(F.max("seq_no"), F.lit(noted))).first()
+    store.note(key, largest)
+    return largest or 0
+
+
 def start_stream(
     name: str, store: TableStore, arrivals: DataFrame, step: Step, every: str | None = None
 ) -> StreamingQuery:
     """Apply ``step`` to each micro-batch: at an interval, or else until the input is used up.
 
-    A batch's number is committed together with its changes. Spark repeats the last batch after
-    a stop, and that number shows whether it has already been applied.
+    A batch's id is committed together with its changes. Spark repeats the last batch after a stop,
+    and that id shows whether it has already been applied. Ids count only within one checkpoint, so
+    a stream whose checkpoint was lost takes all its files anew.
     """
-    mark = f"stream/{name}"
+    mark, checkpoint = f"streams/{name}", Folder(store.spark, f"{store.location}/_streams/{name}")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        current = store.reopen()
-        if current.progress.get(mark, -1) >= batch_id:
-            # A stateful stream saves its state only when the batch is read to its end.
-            batch.write.format("noop").mode("append").save()
-        while current.progress.get(mark, -1) < batch_id:
+        query_id = json.loads(checkpoint.read_text("metadata"))["id"]
+        while True:
+            current = store.reopen()
+            last = current.progress.get(mark, {"query": None, "number": -1})
+            if last["query"] == query_id and last["batch"] >= batch_id:
+                # A stateful stream saves its state only when the batch is read to its end.
+                batch.write.format("noop").mode("append").save()
+                return
+            this = {"query": query_id, "batch": batch_id, "number": last["number"] + 1}
             try:
                 with scratch_scope():
-                    current.commit(*step(current, batch, batch_id), progress={mark: batch_id})
-                _LOG.info("%s: committed batch %d", name, batch_id)
+                    current.commit(*step(current, batch, this["number"]), progress={mark: this})
+                _LOG.info("%s: committed batch %d", name, this["number"])
+                return
             except ConcurrentCommit:
-                _LOG.info("%s: another job committed first; redoing batch %d", name, batch_id)
-                current = store.reopen()
+                _LOG.info("%s: another job committed first; redoing the batch", name)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         arrivals.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{store.location}/_streams/{name}")
+        .option("checkpointLocation", checkpoint.location)
         .trigger(**trigger)
         .foreachBatch(apply)
         .start()

@@ -1,23 +1,26 @@
 """Every stream, fed newest rows first and stopped twice, ends with the same tables as one batch."""
 
+import json
+import shutil
 from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from gleanhouse import schemas
+from gleanhouse.operators import joins
 from gleanhouse.plans.discovery import forum_flow
 from gleanhouse.queries import streams
 from gleanhouse.queries.stores import STORE_FACT_BUILD_SQL
 from gleanhouse.queries.weather import WEATHER_FEED_LOAD_SQL
-from gleanhouse.sources.store import append
+from gleanhouse.sources.store import TableStore, append
 from gleanhouse.streaming import ingest, warehouse, weather
 from gleanhouse.streaming.discovery import stream_links
 from gleanhouse.streaming.runner import read_arrivals, replay, start_stream
 from tests.support import row_by_row
 from tests.support.row_by_row import NOW
 from tests.support.stops import stop_at_commit
-from tests.support.tables import assert_same_rows, dicts, run_sql, tuples, write_rows
+from tests.support.tables import assert_same_rows, dicts, run_sql, tuples, write_inputs, write_rows
 
 BATCH_SIZES = schemas.Table("batch_sizes", {"count": "bigint"})
 
@@ -144,3 +147,61 @@ def test_a_batch_is_redone_when_another_job_commits_first(spark, store, awkward_
     assert calls == [0, 1, 1, 2]
     assert tuples(store.reopen().read(BATCH_SIZES)) == [(200,)] * 3
     assert store.reopen().progress["other job"] == "done"
+
+
+def test_a_store_copied_without_its_checkpoint_takes_new_files(spark, store, awkward_dir, tmp_path):
+    def step(tables, batch, number):
+        return [append(BATCH_SIZES, batch.groupBy().count())]
+
+    def run(target):
+        records = replay(spark, awkward_dir, schemas.STORE_ODS, batches=2)
+        start_stream("sizes", target, records, step).awaitTermination()
+        return tuples(target.reopen().read(BATCH_SIZES))
+
+    assert run(store) == [(300,)] * 2
+    shutil.copytree(store.location, tmp_path / "copy", ignore=shutil.ignore_patterns("_streams"))
+    assert run(TableStore(spark, str(tmp_path / "copy"))) == [(300,)] * 4
+
+
+def test_a_weather_batch_writes_only_its_hours_whatever_its_size(
+    spark, store, tmp_path, monkeypatch
+):
+    def hours_written(number, hours):
+        body = json.dumps({"status": "OK", "rows": [{"tm": f"20250801{h:02}00"} for h in hours]})
+        payload = dict(payload_id=number, station_id=1, received_at=NOW, body=body)
+        write_rows(tmp_path / "in" / f"{number}.parquet", schemas.WEATHER_PAYLOADS, [payload])
+        arrivals = read_arrivals(spark, str(tmp_path / "in"), schemas.WEATHER_PAYLOADS)
+        weather.stream_hourly(store, arrivals).awaitTermination()
+        return spark.read.parquet(str(max(tmp_path.glob("store/weather_hourly/*")))).count()
+
+    assert [hours_written(1, range(24)), hours_written(2, [3, 5])] == [24, 2]
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    assert hours_written(3, [3, 5]) == 2
+
+
+def test_a_page_batch_takes_up_only_its_own_queue_rows(spark, tmp_path, monkeypatch):
+    def queued(seq_no, url):
+        return dict(seq_no=seq_no, source_type="0", source_url=url, status="0")
+
+    def run(number):
+        capture = dict(capture_id=number, url=f"url {number}", fetched_at=NOW)
+        write_rows(tmp_path / "in" / f"{number}.parquet", schemas.PAGE_CAPTURES, [capture])
+        arrivals = read_arrivals(spark, str(tmp_path / "in"), schemas.PAGE_CAPTURES)
+        ingest.stream_articles(store, arrivals).awaitTermination()
+
+    def measured(rows, write=ingest.materialize):
+        sizes.append((written := write(rows)).count())
+        return written
+
+    backlog = [queued(n, f"url {n}") for n in range(2_000)]
+    master = [dict(seq_no=1, news_url="url 0")]
+    inputs = write_inputs(tmp_path / "inputs", news_queue=backlog, news_master=master)
+    store, sizes = TableStore(spark, str(tmp_path / "store"), inputs), []
+    monkeypatch.setattr(ingest, "materialize", measured)
+    run(1)
+    again = schemas.NEWS_QUEUE.rows(spark, queued(2_000, "url 0"))
+    store.reopen().commit(append(schemas.NEWS_QUEUE, again))
+    run(2)
+    settled = store.reopen().read(schemas.NEWS_QUEUE).where("status <> '0'")
+    assert tuples(settled, "seq_no", "status") == [(0, "8"), (1, "5"), (2, "5"), (2_000, "8")]
+    assert max(sizes) == 2
