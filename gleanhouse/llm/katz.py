@@ -74,11 +74,12 @@ class KatzModel:
     def table(self, spark: SparkSession, name: str) -> DataFrame:
         return spark.read.schema(TABLE_SCHEMA).parquet(f"{self.location}/{name}")
 
-    @classmethod
-    def load(cls, spark: SparkSession, location: str) -> "KatzModel":
-        saved = json.loads(Folder(spark, location).read_text("model.json"))
-        token_counts = TokenCounts(*np.array(saved["token_counts"], np.int64))
-        return cls(location, saved["shards"], token_counts, saved["discounts"])
+
+def load_model(spark: SparkSession, location: str) -> KatzModel:
+    """The model that ``train`` stored in a folder."""
+    saved = json.loads(Folder(spark, location).read_text("model.json"))
+    token_counts = TokenCounts(*np.array(saved["token_counts"], np.int64))
+    return KatzModel(location, saved["shards"], token_counts, saved["discounts"])
 
 
 def train(docs: DataFrame, location: str, order: int = 2) -> KatzModel:

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from gleanhouse.llm import katz, packets, vocabulary
@@ -78,7 +79,7 @@ def test_a_stored_model_of_higher_order_scores_a_larger_corpus(spark, texts, tmp
     katz.train(frame(spark, enumerate(texts[30:])), str(tmp_path), order=4)
     monkeypatch.setattr(vocabulary, "SHARD_TOKENS", 500)
     docs = frame(spark, [*enumerate(texts), (None, texts[40]), (2, texts[2])])
-    found = katz.score(docs, katz.KatzModel.load(spark, str(tmp_path))).collect()
+    found = katz.score(docs, katz.load_model(spark, str(tmp_path))).collect()
     plain = PlainKatz(texts[30:], order=4)
     assert len(found) == len(texts) + 2
     for row in found:
@@ -94,6 +95,10 @@ def test_without_training_rows_every_token_is_unknown(spark):
     assert tuple(row) == (1, False, 3, 0, 0, 0.0, 0.0)
 
 
+def test_a_model_reaches_executors_that_lack_the_package():
+    assert b"gleanhouse.sources" not in cloudpickle.dumps(katz.KatzModel)
+
+
 def test_good_turing_frees_the_mass_of_the_singletons():
     seen = [1000, 300, 150, 90, 60, 42]
     discounts = katz.good_turing(seen)
