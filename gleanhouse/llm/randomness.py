@@ -16,8 +16,8 @@ ENCODINGS = {
     "base36": (_DIGITS, _LOWER),
     "upper base36": (_DIGITS, _UPPER),
     "base62": (_DIGITS, _UPPER, _LOWER),
-    "base64": (_DIGITS + "+/", _UPPER, _LOWER),
-    "base64url": (_DIGITS + "-_", _UPPER, _LOWER),
+    "base64": (_DIGITS, "+/", _UPPER, _LOWER),
+    "base64url": (_DIGITS, "-_", _UPPER, _LOWER),
 }
 
 
@@ -37,8 +37,9 @@ def p_values(token: str, encoding: str) -> dict[str, float]:
     classes = ENCODINGS[encoding]
     alphabet = "".join(classes)
     values = [alphabet.index(character) for character in token]
-    class_of = [number for number, characters in enumerate(classes) for _ in characters]
-    # A short token's symbols are pooled, so that every cell expects at least two.
+    # A short token's classes and symbols are pooled, so that every cell expects at least two.
+    least = 2 * len(alphabet) / len(token)
+    class_of = [at if len(own) >= least else 0 for at, own in enumerate(classes) for _ in own]
     cells = max(min(len(alphabet), len(token) // 2), 2)
     cell_of = [value * cells // len(alphabet) for value in range(len(alphabet))]
     return {
