@@ -95,6 +95,7 @@ OPTIONS: dict[str, dict[str, Any]] = {
     "duplicate_limit": {"type": int, "help": "known links on one page that end a sweep"},
     "case_blind": {"action": "store_true", "help": "ignore case, accents and trailing spaces"},
     "status": {"choices": [PENDING, COLLECTING], "help": "take pending or fetched rows"},
+    "changes": {"help": "Parquet file or folder of reported status changes"},
     "table": {"choices": schemas.TABLES, "metavar": "NAME", "help": "the table to work on"},
     "source_type": {"help": "the flow whose queue rows to take"},
     "offset": {"type": int, "help": "pending rows to pass over"},
@@ -135,6 +136,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         _deliver(QUERIES[options["name"]](spark, options["input"]), options)
         return
     store = TableStore(spark, options["store"], options["input"])
+    if "changes" in options:
+        options["changes"] = spark.read.parquet(options["changes"])
     if command in JOBS:
         rows, counts = JOBS[command](store, **_values(JOBS[command], options))
         _deliver(rows, options)

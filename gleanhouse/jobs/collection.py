@@ -52,8 +52,7 @@ def finish_collecting(store: TableStore, run_time: datetime) -> Report:
     """Store the pages of the collecting rows, or fail those rows with the reason."""
     articles = ingest_articles(store, run_time, status=COLLECTING)
     threads = ingest_threads(store, run_time, status=COLLECTING)
-    both = articles.rows.withColumn("error_msg", F.lit(None)), threads.rows
-    rows = _stacked(both, "error_msg", "master_seq_no")
+    rows = _stacked([articles.rows, threads.rows], "master_seq_no")
     return report("finish_collecting", rows, **_added(articles, threads))
 
 
@@ -67,6 +66,8 @@ def collect_pages(store: TableStore, run_time: datetime) -> Report:
     for moved, _ in stages:
         longer = F.concat_ws(">", "status_path", "status")
         rows = rows.join(moved, _ROW, "left").withColumn("status_path", longer).drop("status")
+    errors = stack_queues({TOPIC_QUEUE.name: store.read(TOPIC_QUEUE)}, "seq_no", "error_msg")
+    rows = rows.join(errors, _ROW, "left")[[*_ROW, "status_path", "error_msg", "master_seq_no"]]
     return report("collect_pages", rows, **_added(*stages))
 
 

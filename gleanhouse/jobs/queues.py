@@ -62,14 +62,13 @@ def record_fetches(store: TableStore, table: Table = NEWS_QUEUE) -> Report:
 
 
 def apply_status_changes(
-    store: TableStore, table: Table = TOPIC_QUEUE, changes: DataFrame | None = None
+    store: TableStore, changes: DataFrame, table: Table = TOPIC_QUEUE
 ) -> Report:
     """Apply reported status changes to a queue; of several to one row, the last wins.
 
-    By default they are the input table ``status_changes``. Returns the rows that they changed.
+    The changes have the columns of ``STATUS_CHANGES``. Returns the rows that they changed.
     """
-    changes = store.read(STATUS_CHANGES) if changes is None else STATUS_CHANGES.conform(changes)
-    changed = materialize(queue.apply_changes(store.read(table), changes))
+    changed = materialize(queue.apply_changes(store.read(table), STATUS_CHANGES.conform(changes)))
     store.commit(upsert(table, changed))
     return report("apply_status_changes", changed, changed=changed.count())
 
