@@ -211,7 +211,8 @@ def _weigh_contexts(ngrams: DataFrame, model: KatzModel) -> DataFrame:
         backoff = np.log10(((mass - kept) / mass) / ((mass_below - kept_below) / mass_below))
         return table_row(part, shard, contexts, [totals, backoff.view(np.int64)])
 
-    return sum_by_key(ngrams, masses, model.shards, store, TABLE_SCHEMA)
+    blocks = ngrams.withColumn("block", F.xxhash64("part", "shard"))
+    return sum_by_key(blocks, masses, model.shards, store, TABLE_SCHEMA)
 
 
 def _score(blocks: Blocks, model: KatzModel) -> DataFrame:
@@ -253,5 +254,5 @@ def _score(blocks: Blocks, model: KatzModel) -> DataFrame:
 
     spark = blocks.rows.sparkSession
     tables = model.table(spark, "ngrams").unionByName(model.table(spark, "contexts"))
-    lanes = blocks.lanes(model.shards)
-    return look_up(blocks.rows, ask, tables, model.shards, lanes, sum_documents, _SCORES)
+    load = blocks.load(model.shards)
+    return look_up(blocks.rows, ask, tables, model.shards, load, sum_documents, _SCORES)

@@ -3,28 +3,71 @@
 A row per n-gram would make a shuffle many times larger than the corpus. Here a task reduces its
 block of records to distinct keys and sends each shard one compressed packet, so a frequent key
 costs one record per block. Keys and values are 64-bit integer arrays with one row per column.
+
+Blocks and shards both grow with the corpus, so a packet for each pair would soon hold one record.
+Many shards are therefore reached in hops, as in a tree aggregation: a packet is addressed to a run
+of shards, merged with those of other blocks, and divided again. Results don't depend on the hops.
 """
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
-from itertools import pairwise
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from itertools import count, pairwise
+from math import ceil
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from gleanhouse.llm.frames import quotient
 from gleanhouse.llm.words import mix
 
+# The most packets that a block of records is divided into at once.
+MAX_PACKETS = 512
 # A packed table has one row per part and shard. Parts are tables that travel together.
 TABLE_SCHEMA = "part string, shard long, keys binary, values binary"
 _MESSAGE_SCHEMA = "part string, shard long, block long, packet binary"
+_SUMS_SCHEMA = f"{TABLE_SCHEMA}, block long"
 
 Records = tuple[np.ndarray, np.ndarray]
 
 
+class _Hop(NamedTuple):
+    """One shuffle. A packet's ``shard`` is a run of ``span`` shards, its ``block`` the sender."""
+
+    shards: int
+    span: int
+
+    def divide(self, keys: np.ndarray) -> dict[int, np.ndarray]:
+        """The ascending positions of the keys for each address."""
+        address = shard_of(keys, self.shards, self.span)
+        order = np.argsort(address, kind="stable")
+        cuts = [*np.flatnonzero(np.diff(address[order].astype(np.int64), prepend=-1)), len(order)]
+        return {int(address[order[start]]): order[start:end] for start, end in pairwise(cuts)}
+
+    def sums(self, part: str, sender: int, records: Records) -> Iterator[dict]:
+        keys, sums = _reduced(*records)
+        for shard, at in self.divide(keys).items():
+            content = {"keys": pack(keys[:, at]), "values": pack(sums[:, at])}
+            yield dict(part=part, shard=shard, block=sender, **content)
+
+    def questions(self, part: str, sender: int, keys: np.ndarray) -> Iterator[dict]:
+        keys, _ = distinct(keys)
+        for shard, at in self.divide(keys).items():
+            yield dict(part=part, shard=shard, block=sender, packet=pack(keys[:, at]))
+
+    def gather(self, keys: np.ndarray, replies: Iterable[dict], width: int) -> np.ndarray:
+        """The values of keys from the replies to their ``questions``; zero where none came."""
+        keys, index = distinct(keys)
+        places, values = self.divide(keys), np.zeros((width, keys.shape[1]), np.int64)
+        for reply in replies:
+            values[:, places[reply["shard"]]] = unpack(reply["packet"])
+        return values[:, index]
+
+
 def pack(columns: np.ndarray) -> bytes:
     """Compress columns byte position by byte position, ascending ones as differences."""
     header, planes = [], []
@@ -81,28 +124,23 @@ def sum_by_key(
 ) -> DataFrame:
     """Sum, per part and key, the values that ``emit`` gives for each row of ``blocks``.
 
-    ``finish(part, shard, keys, sums)`` turns a complete shard into columns of ``schema``.
+    ``finish(part, shard, keys, sums)`` turns a complete shard into columns of ``schema``. Blocks
+    need a unique number ``block``.
     """
-    arrow_schema = _arrow_schema(schema)
+    hops, arrow_schema = _hops(shards), _arrow_schema(schema)
 
     def send(block: dict) -> Iterator[dict]:
-        for part, (keys, values) in emit(block).items():
-            keys, index = distinct(keys)
-            sums = add_up(index, values)
-            for shard, at in _by_shard(keys, shards).items():
-                yield dict(part=part, shard=shard, keys=pack(keys[:, at]), values=pack(sums[:, at]))
+        for part, records in emit(block).items():
+            yield from hops[0].sums(part, block["block"], records)
 
     def receive(group: tuple, packets: pa.Table) -> pa.Table:
-        keys, values = (
-            np.hstack([unpack(packet.as_py()) for packet in packets[name]])
-            for name in ("keys", "values")
-        )
-        keys, index = distinct(keys)
         part, shard = (value.as_py() for value in group)
-        return pa.table(finish(part, shard, keys, add_up(index, values)), arrow_schema)
+        return pa.table(finish(part, shard, *_reduced(*_records(packets))), arrow_schema)
 
-    packets = _flat_map(blocks, send, TABLE_SCHEMA)
-    return packets.groupBy("part", "shard").applyInArrow(receive, schema)
+    packets = _flat_map(blocks, send, _SUMS_SCHEMA)
+    for hop, onward in pairwise(hops):
+        packets = _relay_sums(_in_lanes(packets, hop.span), onward)
+    return packets.drop("block").groupBy("part", "shard").applyInArrow(receive, schema)
 
 
 def table_row(part: str, shard: int, keys: np.ndarray, values: np.ndarray) -> dict:
@@ -115,75 +153,140 @@ def look_up(
     ask: Callable[[dict], Mapping[str, np.ndarray]],
     table: DataFrame,
     shards: int,
-    lanes: int,
+    load: float,
     finish: Callable[[dict, Callable[[str, int], np.ndarray]], Mapping],
     schema: str,
 ) -> DataFrame:
     """Fetch from a packed table the values of the keys that ``ask`` gives for each block.
 
     ``finish(block, fetched)`` makes columns of ``schema``; ``fetched(part, width)`` gives it the
-    values in the order asked, zero for absent keys. Blocks need a unique number ``block``. Each
-    shard answers in ``lanes`` tasks, so that a small table can serve a large corpus.
+    values in the order asked, zero for absent keys. Blocks need a unique number ``block``. The
+    questions to a shard fill ``load`` tasks, so that a small table can serve a large corpus.
     """
-    message_schema, arrow_schema = _arrow_schema(_MESSAGE_SCHEMA), _arrow_schema(schema)
+    hops, arrow_schema = _hops(shards), _arrow_schema(schema)
 
     def send(block: dict) -> Iterator[dict]:
         for part, keys in ask(block).items():
-            keys, _ = distinct(keys)
-            for shard, at in _by_shard(keys, shards).items():
-                yield dict(part=part, shard=shard, block=block["block"], packet=pack(keys[:, at]))
-
-    def answer(questions: pa.Table, stored: pa.Table) -> pa.Table:
-        if not len(questions) or not len(stored):
-            return message_schema.empty_table()
-        keys, values = unpack(stored["keys"][0].as_py()), unpack(stored["values"][0].as_py())
-        asked = [unpack(packet.as_py()) for packet in questions["packet"]]
-        ends = np.cumsum([columns.shape[1] for columns in [keys, *asked]])
-        known, *wanted = np.split(_codes(np.hstack([keys, *asked])), ends[:-1])
-        packets = []
-        for codes in wanted:
-            at = np.searchsorted(known, codes).clip(max=len(known) - 1)
-            packets.append(pack(values[:, at] * (known[at] == codes)))
-        labels = questions.select(["part", "shard", "block"])
-        return labels.append_column("packet", pa.array(packets, pa.binary()))
+            yield from hops[0].questions(part, block["block"], keys)
 
     def receive(own: pa.Table, answers: pa.Table) -> pa.Table:
         (block,) = own.to_pylist()
         asked, replies = ask(block), answers.to_pylist()
 
         def fetched(part: str, width: int) -> np.ndarray:
-            keys, index = distinct(asked[part])
-            places, values = _by_shard(keys, shards), np.zeros((width, keys.shape[1]), np.int64)
-            for reply in replies:
-                if reply["part"] == part:
-                    values[:, places[reply["shard"]]] = unpack(reply["packet"])
-            return values[:, index]
+            relevant = (reply for reply in replies if reply["part"] == part)
+            return hops[0].gather(asked[part], relevant, width)
 
         return pa.table(finish(block, fetched), arrow_schema)
 
-    lane = F.pmod(F.xxhash64("block"), F.lit(lanes)).cast("int")
-    questions = _flat_map(blocks, send, _MESSAGE_SCHEMA).withColumn("lane", lane)
-    copies = table.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
-    desk = ["part", "shard", "lane"]
-    meetings = questions.groupBy(*desk).cogroup(copies.groupBy(*desk))
-    answers = meetings.applyInArrow(answer, _MESSAGE_SCHEMA)
+    answers = _answers(_flat_map(blocks, send, _MESSAGE_SCHEMA), table, hops, load)
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(receive, schema)
 
 
-def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
-    """A key's shard follows from its last two columns, so an n-gram lies with its suffixes."""
+def shard_of(keys: np.ndarray, shards: int, span: int = 1) -> np.ndarray:
+    """Each key's shard, or its run of ``span`` shards.
+
+    It follows from the key's last two columns, so an n-gram lies with its suffixes.
+    """
     hashes = np.zeros(keys.shape[1], np.uint64)
     for column in keys[-2:]:
         hashes = mix(hashes + column.astype(np.uint64) + 1)
-    return (hashes % shards).astype(np.min_scalar_type(shards))
+    return (hashes % shards // span).astype(np.min_scalar_type(shards // span))
+
+
+def _hops(shards: int) -> list[_Hop]:
+    """The fewest hops that reach every shard, each dividing its records equally often."""
+    steps = next(steps for steps in count(1) if MAX_PACKETS**steps >= shards)
+    ways = min(ceil(shards ** (1 / steps)), MAX_PACKETS)
+    return [_Hop(shards, ways**left) for left in reversed(range(steps))]
+
+
+def _in_lanes(packets: DataFrame, lanes: int) -> GroupedData:
+    """Share the packets for each address among so many groups, by their senders."""
+    lane = F.pmod(F.xxhash64("block"), F.lit(lanes)).cast("int")
+    return packets.withColumn("lane", lane).groupBy("part", "shard", "lane")
+
+
+def _relay_sums(groups: GroupedData, onward: _Hop) -> DataFrame:
+    arrow_schema = _arrow_schema(_SUMS_SCHEMA)
+
+    def pass_on(group: tuple, packets: pa.Table) -> pa.Table:
+        part, _, lane = (value.as_py() for value in group)
+        return pa.Table.from_pylist([*onward.sums(part, lane, _records(packets))], arrow_schema)
+
+    return groups.applyInArrow(pass_on, _SUMS_SCHEMA)
+
+
+def _answers(
+    questions: DataFrame, table: DataFrame, hops: Sequence[_Hop], load: float
+) -> DataFrame:
+    """The first hop's questions with values in place of their keys. Empty shards don't reply."""
+    lanes = max(1, round(hops[0].span * load))
+    groups, message_schema = _in_lanes(questions, lanes), _arrow_schema(_MESSAGE_SCHEMA)
+    if len(hops) == 1:
+        return _stored_answers(groups, table, lanes)
+    hop, onward = hops[:2]
+
+    def pass_on(group: tuple, asked: pa.Table) -> pa.Table:
+        part, _, lane = (value.as_py() for value in group)
+        keys = np.hstack(_unpacked(asked["packet"]))
+        return pa.Table.from_pylist([*onward.questions(part, lane, keys)], message_schema)
+
+    def pass_back(asked: pa.Table, replies: pa.Table) -> pa.Table:
+        if not len(replies):
+            return message_schema.empty_table()
+        keys, width = _unpacked(asked["packet"]), len(unpack(replies["packet"][0].as_py()))
+        values = onward.gather(np.hstack(keys), replies.to_pylist(), width)
+        return _replies(asked, _cut_like(keys, values))
+
+    replies = _answers(groups.applyInArrow(pass_on, _MESSAGE_SCHEMA), table, hops[1:], load)
+    run, lane = quotient(F.col("shard"), hop.span // onward.span), F.col("block").cast("int")
+    returned = replies.withColumns({"run": run, "lane": lane}).groupBy("part", "run", "lane")
+    return groups.cogroup(returned).applyInArrow(pass_back, _MESSAGE_SCHEMA)
+
+
+def _stored_answers(groups: GroupedData, table: DataFrame, lanes: int) -> DataFrame:
+    message_schema = _arrow_schema(_MESSAGE_SCHEMA)
+
+    def answer(asked: pa.Table, stored: pa.Table) -> pa.Table:
+        if not len(asked) or not len(stored):
+            return message_schema.empty_table()
+        keys, values = _records(stored)
+        all_keys = [keys, *_unpacked(asked["packet"])]
+        known, *wanted = _cut_like(all_keys, _codes(np.hstack(all_keys)))
+
+        def values_of(codes: np.ndarray) -> np.ndarray:
+            at = np.searchsorted(known, codes).clip(max=len(known) - 1)
+            return values[:, at] * (known[at] == codes)
+
+        return _replies(asked, map(values_of, wanted))
+
+    copies = table.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
+    meetings = groups.cogroup(copies.groupBy("part", "shard", "lane"))
+    return meetings.applyInArrow(answer, _MESSAGE_SCHEMA)
+
+
+def _replies(questions: pa.Table, values: Iterable[np.ndarray]) -> pa.Table:
+    packets = pa.array([pack(columns) for columns in values], pa.binary())
+    return questions.select(["part", "shard", "block"]).append_column("packet", packets)
+
+
+def _cut_like(pieces: Sequence[np.ndarray], joined: np.ndarray) -> list[np.ndarray]:
+    """Cut what has one entry per record of all the pieces into one array per piece."""
+    return np.split(joined, np.cumsum([piece.shape[1] for piece in pieces])[:-1], axis=-1)
+
+
+def _unpacked(packets: pa.ChunkedArray) -> list[np.ndarray]:
+    return [unpack(packet.as_py()) for packet in packets]
+
+
+def _records(packets: pa.Table) -> Records:
+    return np.hstack(_unpacked(packets["keys"])), np.hstack(_unpacked(packets["values"]))
 
 
-def _by_shard(keys: np.ndarray, shards: int) -> dict[int, np.ndarray]:
-    """The ascending positions of each shard's keys."""
-    shard = shard_of(keys, shards)
-    order = np.argsort(shard, kind="stable")
-    cuts = [*np.flatnonzero(np.diff(shard[order].astype(np.int64), prepend=-1)), len(order)]
-    return {int(shard[order[start]]): order[start:end] for start, end in pairwise(cuts)}
+def _reduced(keys: np.ndarray, values: np.ndarray) -> Records:
+    keys, index = distinct(keys)
+    return keys, add_up(index, values)
 
 
 def _codes(keys: np.ndarray) -> np.ndarray:

@@ -66,9 +66,9 @@ class Blocks(NamedTuple):
     tokens: int
     training_tokens: int
 
-    def lanes(self, shards: int) -> int:
-        """How many tasks must share a shard to answer for these blocks in bounded memory."""
-        return max(1, round(self.tokens / (shards * SHARD_TOKENS)))
+    def load(self, shards: int) -> float:
+        """How many tasks of bounded memory these blocks' questions to one shard would fill."""
+        return self.tokens / (shards * SHARD_TOKENS)
 
     def shards_needed(self) -> int:
         least = shuffle_partitions(self.rows.sparkSession)
@@ -148,7 +148,7 @@ def number_tokens(blocks: Blocks, vocabulary: DataFrame, shards: int) -> DataFra
         return {"tokens": unpack(block["hashes"])}
 
     schema = f"block long, {_DOCUMENTS}, tokens binary"
-    return look_up(blocks.rows, ask, vocabulary, shards, blocks.lanes(shards), renumber, schema)
+    return look_up(blocks.rows, ask, vocabulary, shards, blocks.load(shards), renumber, schema)
 
 
 def is_training(block: dict) -> np.ndarray:

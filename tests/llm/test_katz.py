@@ -1,6 +1,7 @@
 import random
 from collections import Counter, defaultdict
 from functools import cache
+from itertools import pairwise
 from math import log10
 
 import numpy as np
@@ -90,6 +91,24 @@ def test_a_stored_model_of_higher_order_scores_a_larger_corpus(spark, texts, tmp
         assert total == pytest.approx(1, abs=1e-9)
 
 
+def test_scores_are_the_same_when_shards_are_three_hops_away(spark, texts, monkeypatch):
+    monkeypatch.setattr(vocabulary, "BLOCK_BYTES", 4_000)
+    monkeypatch.setattr(vocabulary, "SHARD_TOKENS", 500)
+    monkeypatch.setattr(packets, "MAX_PACKETS", 3)
+    found = katz.train_and_score(frame(spark, enumerate(texts)), F.col("doc_id") >= 20, order=3)
+    plain = PlainKatz(texts[20:], order=3)
+    assert plain.followers[()].total() > 3**2 * 500
+    expected = dict(enumerate(map(plain.score, texts)))
+    assert dict(found[["doc_id", "score"]].collect()) == pytest.approx(expected, rel=1e-9)
+
+
+@given(st.integers(1, 10**9))
+def test_no_hop_divides_records_into_too_many_packets(shards):
+    spans = [shards, *(hop.span for hop in packets._hops(shards))]
+    assert spans[-1] == 1
+    assert all(wide <= narrow * packets.MAX_PACKETS for wide, narrow in pairwise(spans))
+
+
 def test_without_training_rows_every_token_is_unknown(spark):
     (row,) = katz.train_and_score(frame(spark, [(1, "a b")]), F.lit(None).cast("boolean")).collect()
     assert tuple(row) == (1, False, 3, 0, 0, 0.0, 0.0)
