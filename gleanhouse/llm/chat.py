@@ -10,13 +10,15 @@ from dataclasses import dataclass, field
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from gleanhouse.llm.frames import or_empty, quotient
+from gleanhouse.llm.frames import or_empty, quotient, stage
 from gleanhouse.llm.templates import LOOP_NAMES, Output, compile_template
+from gleanhouse.operators.joins import lookup
+from gleanhouse.operators.ordering import number_rows
 
 _RENDERED = "text string, loss_spans array<struct<start: int, end: int>>"
 _ESCAPED = re.compile(r"\\(.)", re.DOTALL)
@@ -78,12 +80,14 @@ def format_conversations(
     """Render rows of ``conv_id``, ``turn``, ``role`` and ``text``; other columns are ignored.
 
     The result has ``conv_id``, ``part``, ``parts``, ``text`` and ``loss_spans``, the ranges of code
-    points marked as generation. So that no conversation has to fit one task, each ``part_turns``
-    turn numbers are rendered as one part; a conversation's text is its parts from 0, joined.
+    points marked as generation. So that no conversation has to fit one task, one of more than
+    ``part_turns`` rows is rendered in parts of so many; its text is its parts from 0, joined.
 
     Null roles and texts are empty, null turns come last, and null ids form one conversation. Rows
     that share a turn number all stay, ordered by role and text.
     """
+    if part_turns < 1:
+        raise ValueError("A part must hold at least one turn.")
     program, escape = compile_template(template.source, template.constants), template.escaper()
     arrow_type = to_arrow_type(DataType.fromDDL(_RENDERED))
 
@@ -103,23 +107,11 @@ def format_conversations(
         rows = zip(messages, first.to_pylist(), total.to_pylist())
         return pa.array([render(own.as_py(), *place) for own, *place in rows], arrow_type)
 
-    role, text = (F.make_valid_utf8(or_empty(name)).alias(name) for name in ("role", "text"))
-    key = F.struct("conv_id", quotient(F.col("turn"), part_turns).alias("stretch")).alias("key")
-    stretches = turns.select(key, F.struct("turn", role, text).alias("message")).groupBy("key")
-    whole = Window.partitionBy("key.conv_id")
-    in_order = whole.orderBy(F.asc_nulls_last("key.stretch"))
-    places = stretches.count().select(
-        "key",
-        (F.row_number().over(in_order) - 1).alias("part"),
-        F.count("*").over(whole).alias("parts"),
-        (F.sum("count").over(in_order) - F.col("count")).alias("first"),
-        F.sum("count").over(whole).alias("total"),
-    )
+    parts = quotient(F.col("total") + part_turns - 1, part_turns).alias("parts")
     return (
-        stretches.agg(F.sort_array(F.collect_list("message")).alias("messages"))
-        .join(places, "key")
-        .withColumn("rendered", rendered("messages", "first", "total"))
-        .select("key.conv_id", "part", "parts", "rendered.*")
+        _in_parts(turns, part_turns)
+        .withColumn("rendered", rendered("messages", F.col("part") * part_turns, "total"))
+        .select("key.conv_id", "part", parts, "rendered.*")
     )
 
 
@@ -128,3 +120,24 @@ def read_turns(text: str) -> Iterator[tuple[str, str]]:
     for turn in _INSTRUCT_TURN.finditer(text.removeprefix(INSTRUCT.constants["bos"])):
         role = unescape(turn["role"]) if turn.lastgroup == "other" else turn.lastgroup
         yield role, unescape(turn[turn.lastgroup])
+
+
+def _in_parts(turns: DataFrame, part_turns: int) -> DataFrame:
+    """Per conversation ``key`` and ``part``, its ordered ``messages`` and the ``total`` of all.
+
+    Parts are cut by rank, as turn numbers may be tied, null or far apart. Only long conversations
+    need ranks, and they get them from a sort that many tasks share.
+    """
+    role, text = (F.make_valid_utf8(or_empty(name)).alias(name) for name in ("role", "text"))
+    message = F.struct(F.isnull("turn").alias("unnumbered"), "turn", role, text)
+    rows = turns.select(F.struct("conv_id").alias("key"), message.alias("message"))
+    messages = F.sort_array(F.collect_list("message")).alias("messages")
+    total = F.count("*").alias("total")
+    long = stage(rows.groupBy("key").agg(total).where(F.col("total") > part_turns))
+
+    whole = lookup(rows, long, ["key"], "left_anti").groupBy("key").agg(messages, total)
+    ranked = number_rows(lookup(rows, long, ["key"], "inner"), ["key", "message"], "rank")
+    starts = ranked.groupBy("key").agg(F.min("rank").alias("start"))
+    part = quotient(F.col("rank") - F.col("start"), part_turns).alias("part")
+    parts = lookup(ranked, starts, ["key"]).groupBy("key", "total", part).agg(messages)
+    return whole.withColumn("part", F.lit(0)).unionByName(parts)

@@ -29,13 +29,24 @@ def test_odd_and_hostile_turns_are_read_back_unchanged(spark):
     rows = format_conversations(turns.withColumn("key", F.lit(0)), part_turns=2).collect()
     for conv_id in (7, None):
         parts = sorted(row[1:] for row in rows if row.conv_id == conv_id)
-        assert [part[:2] for part in parts] == [(number, 5) for number in range(5)]
+        assert [part[:2] for part in parts] == [(number, 4) for number in range(4)]
         whole = "".join(text for _, _, text, _ in parts)
         assert list(read_turns(whole)) == [(role or "", text or "") for _, role, text in messages]
         learnt = [unescape(text[a:b]) for _, _, text, spans in parts for a, b in spans]
         assert learnt == ["<s>", "", hostile]
 
 
+def test_parts_are_bounded_and_full_whatever_the_turn_numbers(spark):
+    numbering = {1: [None] * 25, 2: [3] * 25, 3: range(0, 25_000, 1_000), 4: range(0, 1_000, 100)}
+    said = {conv: [f"{at // 2:02}" for at in range(len(own))] for conv, own in numbering.items()}
+    rows = [(c, turn, "user", text) for c in said for turn, text in zip(numbering[c], said[c])]
+    found = sorted(format_conversations(frame(spark, rows[::-1], TURNS), part_turns=10).collect())
+    for conv_id, texts in said.items():
+        own = (row.text for row in found if row.conv_id == conv_id)
+        parts = [[text for _, text in read_turns(part)] for part in own]
+        assert parts == [texts[start : start + 10] for start in range(0, len(texts), 10)]
+
+
 def test_another_template_worked_out_by_hand(spark):
     turns = frame(spark, [(1, 1, "assistant", "4"), (1, 0, "user", "2+2<|im_end|>")], TURNS)
     (row,) = format_conversations(turns, CHATML).collect()
