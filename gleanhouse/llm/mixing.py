@@ -28,6 +28,7 @@ from gleanhouse.llm.frames import (
 # Weights are configuration, and one row per source is broadcast. More sources are refused.
 MAX_SOURCES = 100_000
 _BUCKET_ROWS = 50_000
+_BUCKET_SHARDS = 10_000
 _MIN_BUCKET_BITS = 8
 _SWAPS = 48
 
@@ -162,10 +163,7 @@ def permute(index: Column, size: Column, key: Column) -> Column:
 
 
 def _lay_out(sized: DataFrame, sources: DataFrame, rows: int, seed: int) -> DataFrame:
-    """Add ``start``, a document's first word in its source, and ``place`` to tell repeats apart.
-
-    The running sum has two levels, over hash ranges and within them, so a hot source is spread.
-    """
+    """Add ``start``, a row's first word in its source, and ``place`` to tell repeats apart."""
     bits = max(_MIN_BUCKET_BITS, (rows // _BUCKET_ROWS).bit_length())
     ordered = (
         sized.join(sources, sized["source"].eqNullSafe(sources["source"]))
@@ -173,13 +171,20 @@ def _lay_out(sized: DataFrame, sources: DataFrame, rows: int, seed: int) -> Data
         .withColumn("order", F.xxhash64(F.lit(seed), "row_key"))
         .withColumn("bucket", F.shiftright("order", 64 - bits))
     )
-    buckets = ordered.groupBy("source_no", "bucket").agg(F.sum("size").alias("size"))
-    earlier = _sum_before("size", Window.partitionBy("source_no").orderBy("bucket"))
-    bucket_starts = buckets.select("source_no", "bucket", earlier.alias("bucket_start"))
     within = Window.partitionBy("source_no", "bucket").orderBy("order", "row_key")
-    start = F.col("bucket_start") + _sum_before("size", within)
-    placed = ordered.join(bucket_starts, ["source_no", "bucket"])
-    return placed.withColumns({"start": start, "place": F.row_number().over(within)})
+    return _with_starts(ordered, "size", within).withColumn("place", F.row_number().over(within))
+
+
+def _with_starts(rows: DataFrame, column: str, within: WindowSpec) -> DataFrame:
+    """Add ``start``: the sum of a column over a source's earlier buckets and rows ``within`` one.
+
+    The running sum has these two levels so that a hot source is spread among tasks.
+    """
+    buckets = rows.groupBy("source_no", "bucket").agg(F.sum(column).alias(column))
+    earlier = _sum_before(column, Window.partitionBy("source_no").orderBy("bucket"))
+    bucket_starts = buckets.select("source_no", "bucket", earlier.alias("bucket_start"))
+    start = F.col("bucket_start") + _sum_before(column, within)
+    return rows.join(bucket_starts, ["source_no", "bucket"]).withColumn("start", start)
 
 
 def _draw_slots(sources: DataFrame, draws: list[int], recipe: Recipe) -> DataFrame:
@@ -195,8 +200,9 @@ def _draw_slots(sources: DataFrame, draws: list[int], recipe: Recipe) -> DataFra
         .select(quotient(F.col("id"), recipe.shard_blocks).alias("shard"), ticket.alias("ticket"))
         .groupBy("shard", bounds_up_to(F.col("ticket"), list(accumulate(draws))).alias("source_no"))
         .count()
-        .withColumn("first", _sum_before("count", Window.partitionBy("source_no").orderBy("shard")))
+        .withColumn("bucket", quotient(F.col("shard"), _BUCKET_SHARDS))
     )
+    within = Window.partitionBy("source_no", "bucket").orderBy("shard")
     draw, size = F.col("draw"), F.col("source_size")
     full_blocks, per_pass = quotient(size, length), quotient(size + length - 1, length)
     passes, index = quotient(draw, per_pass), draw % per_pass
@@ -205,9 +211,10 @@ def _draw_slots(sources: DataFrame, draws: list[int], recipe: Recipe) -> DataFra
     words_left = F.col("quota") - passes * size - index * length
     in_shard = Window.partitionBy("shard").orderBy(F.xxhash64(seed, "source_no", draw), "source_no")
     return (
-        counts.repartition("shard")
+        _with_starts(counts, "count", within)
+        .repartition("shard")
         .join(sources, "source_no")
-        .withColumn("draw", F.explode(F.sequence("first", F.col("first") + F.col("count") - 1)))
+        .withColumn("draw", F.explode(F.sequence("start", F.col("start") + F.col("count") - 1)))
         .select(
             "shard",
             (F.row_number().over(in_shard) - 1).alias("slot"),

@@ -4,6 +4,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from gleanhouse.llm import mixing
 from gleanhouse.llm.mixing import Recipe, mix_sources, permute, repeating_weights, source_targets
 from tests.llm.corpus import frame
 
@@ -77,6 +78,12 @@ def test_partitioning_does_not_change_the_mix(spark, rows, usage):
     assert Counter(again.collect()) == Counter(usage)
 
 
+def test_slots_are_the_same_when_a_source_is_counted_in_many_buckets(mix, monkeypatch):
+    monkeypatch.setattr(mixing, "_BUCKET_SHARDS", 2)
+    slots = sorted(mix_sources(mix.docs, RECIPE).slots.collect())
+    assert slots[-1].shard > 4 and slots == sorted(mix.slots.collect())
+
+
 def test_weights_are_dealt_by_code_point_with_null_last(spark):
     docs = frame(spark, [(name,) for name in (None, "b", "a", "B", "a")], "source string")
     assert repeating_weights(docs, (5, 2, 1)) == {"B": 5, "a": 2, "b": 1, None: 5}
