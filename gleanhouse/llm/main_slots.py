@@ -5,17 +5,17 @@ link text. Its headline belongs to it. Fixed text, link lists and whatever the m
 furniture don't, wherever they stand.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
-from gleanhouse.llm.page_tokens import HEADINGS, PROSE, TEXT
+from gleanhouse.llm.page_tokens import ADVERT_OR_HIDDEN, HEADINGS, PROSE, TEXT
 from gleanhouse.llm.wrappers import Term, Wrapper
 
 # Tags, roles and words in class names that mark a site's furniture.
-_FURNITURE = frozenset(
-    "ad ads advert advertisement adverts aside banner breadcrumb breadcrumbs comment comments"
-    " complementary consent contentinfo cookie cookies dialog footer form header hidden masthead"
-    " menu modal nav navbar navigation newsletter notice pagination popup promo related replies"
-    " reply share sidebar social sponsor sponsored subscribe widget".split()
+_FURNITURE = ADVERT_OR_HIDDEN.union(
+    "aside banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie"
+    " cookies dialog footer form header masthead menu modal nav navbar navigation newsletter notice"
+    " pagination popup promo related replies reply share sidebar social sponsor subscribe"
+    " widget".split()
 )
 _LANDMARKS = ("article", "main")
 # How much more the text in a landmark, or beside the headline, counts towards being the article.
@@ -35,13 +35,25 @@ def main_slots(wrapper: Wrapper) -> list[int]:
     else:
         while len(path) > 1 and _is_section(path[-1], path[-2]):
             path.pop()
-    chosen = [path[-1]]
-    if not any(_headlines(path[-1])) and len(path) > 1:
-        before = path[-2].children[: path[-2].children.index(path[-1])]
-        chosen += [term for sibling in before for term in _headlines(sibling) if _own_text(term)]
+    chosen = [path[-1]] if any(_headlines(path[-1])) else [*_headline_before(path), path[-1]]
     return [slot for root in chosen for term in root.walk() for slot in term.slots]
 
 
+def _headline_before(path: list[Term]) -> list[Term]:
+    """The nearest headline outside a container. Further up, it must be known to change by page."""
+    for depth in reversed(range(1, len(path))):
+        siblings = path[depth - 1].children
+        before = siblings[: siblings.index(path[depth])]
+        beside = depth == len(path) - 1
+        found = [term for sibling in before for term in _headlines(sibling)]
+        found = [term for term in found if _changes(term) or beside and _own_text(term)]
+        if beside and not found:
+            found = [*filter(_changes, (t for t in before[-1:] if t.tag in ("h2", "hgroup")))]
+        if found:
+            return found
+    return []
+
+
 def _present(term: Term) -> Term | None:
     """The part of a wrapper that the page has matched."""
     children = tuple(filter(None, map(_present, term.children)))
@@ -54,6 +66,12 @@ def _own_text(term: Term) -> float:
     return sum((seen.chars - seen.link_chars) / seen.pages for seen in slots if not seen.fixed)
 
 
+def _changes(term: Term) -> bool:
+    """Whether a term has been seen with different texts, unlike a site's name."""
+    slots = (inner.evidence for inner in term.walk() if inner.evidence)
+    return any(seen.low_text < seen.high_text for seen in slots)
+
+
 def _headlines(term: Term) -> Iterator[Term]:
     return (inner for inner in term.walk() if inner.tag == "h1")
 
@@ -63,22 +81,38 @@ def _without_furniture(term: Term, page_text: float, in_article: bool) -> Term |
         return term
     marks = _FURNITURE.intersection(term.label.split("."))
     if marks == {"header"} and in_article:
-        headings = tuple(inner for inner in term.walk() if inner.tag in HEADINGS)
-        return Term("hgroup", headings) if headings else None
+        return _grouped(inner for inner in term.walk() if inner.tag in HEADINGS)
     if marks and not _wraps_article(term, page_text):
-        return None
+        return _grouped(filter(_changes, _headlines(term))) if marks == {"header"} else None
     # A bare paragraph or list may well be the same on many pages, or consist of a link.
     if term.label not in PROSE and term.tag not in (*_LANDMARKS, *HEADINGS, "page", "td"):
         slots = [inner.evidence for inner in term.walk() if inner.evidence]
         everything = sum(seen.chars / seen.pages for seen in slots)
         if _own_text(term) < min(everything, page_text) / 4 and not _wraps_article(term, page_text):
-            return None
+            return _grouped(filter(_changes, _headlines(term)))
+    if term.tag == "article":
+        term = _without_responses(term)
     inside = in_article or term.tag in _LANDMARKS
     kept = (_without_furniture(child, page_text, inside) for child in term.children)
     children = tuple(filter(None, kept))
     return term._replace(children=children) if children else None
 
 
+def _grouped(headings: Iterable[Term]) -> Term | None:
+    headings = tuple(headings)
+    return Term("hgroup", headings) if headings else None
+
+
+def _without_responses(article: Term) -> Term:
+    """Articles within one that has its own headline and paragraphs are comments on it."""
+
+    def pruned(term: Term) -> Term:
+        return term._replace(children=tuple(pruned(c) for c in term.children if c.tag != "article"))
+
+    own = pruned(article)
+    return own if {"h1", "p"} <= {term.tag for term in own.walk()} else article
+
+
 def _wraps_article(term: Term, page_text: float) -> bool:
     """Some sites put the whole page into a form, or into a class such as ``with-sidebar``."""
     tags = {inner.tag for inner in term.walk()}

@@ -10,6 +10,7 @@ from html import unescape
 TEXT, CLOSE = "#", "/"
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_SUBHEADINGS = HEADINGS - {"h1"}
 # Elements that running text is made of. They may repeat anywhere.
 PROSE = HEADINGS | set(
     "address blockquote caption dd dl dt figcaption figure li ol p pre table tbody tfoot th thead"
@@ -21,6 +22,15 @@ _CONTAINERS = frozenset(
 )
 _BLOCKS = PROSE | _CONTAINERS
 _BREAKS = frozenset("body br hr".split())
+# Inline elements that hold no running text if they have one of these names.
+_INLINE_BOXES = ("span", "ins")
+ADVERT_OR_HIDDEN = frozenset("ad ads advert advertisement adverts hidden sponsored".split())
+# Headings that announce what readers have written, in English, German, French and Spanish.
+_COMMENTS_HEADING = re.compile(
+    r"[\W\d]*(?:reader |user )?"
+    r"(?:comments?|replies|kommentare?|commentaires?|comentarios?)[\W\d]*",
+    re.IGNORECASE,
+)
 # The open elements that a start tag closes, besides a paragraph.
 _CLOSED_BY = {
     "li": {"li"},
@@ -59,11 +69,12 @@ def read_page(html: str) -> tuple[str, list[list[Block]]]:
     stream = _Stream()
     pieces = iter(_MARKUP.split(html))
     stream.pending.append(next(pieces))
-    in_link = False
+    in_link, muted_depth = False, 0
     for _, slash, tag, attributes, text in zip(*[pieces] * 5):
         tag = tag and tag.lower()
         if tag in _BLOCKS:
             stream.end_block()
+            muted_depth = 0
             if slash:
                 stream.close(tag)
                 in_link = False
@@ -73,7 +84,11 @@ def read_page(html: str) -> tuple[str, list[list[Block]]]:
             in_link = not slash and "href" in attributes.lower()
         elif tag in _BREAKS:
             stream.end_block()
-        if text:
+        elif tag in _INLINE_BOXES and muted_depth:
+            muted_depth += -1 if slash else 1
+        elif tag in _INLINE_BOXES and attributes and not slash:
+            muted_depth = int(not ADVERT_OR_HIDDEN.isdisjoint(_label(tag, attributes).split(".")))
+        if text and not muted_depth:
             stream.pending.append(text)
             stream.linked += in_link * len(text)
     stream.end_block()
@@ -97,6 +112,8 @@ class _Stream:
             return
         text = " ".join("".join(map(_decode, self.pending)).split())
         if text:
+            if self._heads_box() and _COMMENTS_HEADING.fullmatch(text):
+                self.tokens[-2] += ".comments"
             if self.tokens[-1:] != [TEXT]:
                 self.tokens.append(TEXT)
                 self.slots.append([])
@@ -117,6 +134,12 @@ class _Stream:
             while self._close_innermost() != tag:
                 pass
 
+    def _heads_box(self) -> bool:
+        """Whether a subheading has just opened, as the first thing in a section or ``div``."""
+        if not 2 <= len(self.tags) <= _MAX_DEPTH or self.tags[-1] not in _SUBHEADINGS:
+            return False
+        return self.tags[-2] in ("section", "div") and self.marks[-2][0] == len(self.tokens) - 2
+
     def _close_innermost(self) -> str:
         tag, tokens, slots = self.tags.pop(), self.tokens, self.slots
         if len(self.tags) >= _MAX_DEPTH:

@@ -31,6 +31,19 @@ LAYOUTS = {
         "</div></div><div class=k3>{comments}</div><div>{legal}</div>"
     ),
 }
+# Layouts that part the headline from the text, or put foreign text among it.
+HARD_LAYOUTS = {
+    "subheading": "<div><h1>Site</h1>{menu}</div><div><h2>{title}</h2><div id=k>{body}</div></div>",
+    "far": "<div id=k1><h1>{title}</h1></div><div id=k2><div id=k3>{body}</div><div>{menu}</div>",
+    "boxed": "<header><h1>Site</h1></header><div id=post-header><h1>{title}</div><div>{body}</div>",
+    "linked": "<div id=k1><h1><a href=/self>{title}</a></h1></div><div id=k2>{body}</div>",
+    "announced": "<article><h1>{title}</h1>{body}<section><h2>Comments ({number})</h2>{comments}",
+    "nested": "<article><h1>{title}</h1>{body}<div><article><p>{noise}</article></div></article>",
+    "inline": (
+        "<article><h1>{title}<span hidden><span>a</span>b</span></h1><ins class=ads>{noise}</ins>"
+        "<span class=advert>never closed{body}</article>"
+    ),
+}
 
 
 def made_up_page(generator, layout, number):
@@ -40,7 +53,7 @@ def made_up_page(generator, layout, number):
     tags = ["p", *generator.choices(["p", "p", "p", "h2", "blockquote"], k=generator.randint(1, 9))]
     title, blocks = sentence(5), [sentence(generator.randint(15, 50)) for _ in tags]
     comments = (f"<div><h4>{sentence(1)}</h4><p>{sentence(20)}</div>" for _ in range(number % 5))
-    html = LAYOUTS[layout].format(
+    html = (LAYOUTS | HARD_LAYOUTS)[layout].format(
         number=number,
         title=title,
         body="".join(f"<{tag}>{text}</{tag}>" for tag, text in zip(tags, blocks)),
@@ -73,6 +86,14 @@ def test_articles_of_three_layouts_also_on_unseen_pages(spark, monkeypatch):
     assert dict(found[["page_id", "text"]].collect()) == expected
 
 
+def test_distant_headlines_stay_and_comments_and_adverts_in_an_article_go(spark):
+    generator = random.Random(15)
+    made = [made_up_page(generator, layout, n) for n in range(12) for layout in HARD_LAYOUTS]
+    pages = frame(spark, [(n, url, html) for n, (url, html, _) in enumerate(made)], PAGES)
+    found = html_text.extract_main_text(pages)[["url", "text"]].collect()
+    assert dict(found) == {url: text for url, _, text in made}
+
+
 def test_odd_pages(spark):
     cases = {
         None: "",
