@@ -261,11 +261,19 @@ def _candidate_families(members: DataFrame, similarity: Similarity) -> DataFrame
 
 
 def _compare_leaders(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Candidate families, the ``gap`` between their leaders, and whether those are ``linked``."""
+    """Candidate families, the ``gap`` between their leaders, and whether those are ``linked``.
+
+    Jaccard distance is a metric, so two members link only if their leaders are at most three links
+    apart. Dropping the other pairs here keeps a huge family's members from meeting every stranger
+    that shares a rare shingle with one of them.
+    """
+    part, whole = similarity.ratio
     pairs = _candidate_families(members, similarity)
     pairs = lookup(lookup(pairs, _side(sets, "a"), ["a"]), _side(sets, "b"), ["b"])
     sizes = F.size("a_shingles").cast("long") + F.size("b_shingles")
-    compared = pairs.withColumn("gap", _difference("a_shingles", "b_shingles"))
+    shared = F.size(F.array_intersect("a_shingles", "b_shingles")).cast("long")
+    close = pairs.where(shared * (3 * part - whole) >= sizes * (3 * part - 2 * whole))
+    compared = close.withColumn("gap", _difference("a_shingles", "b_shingles"))
     return compared.select("a", "b", "gap", similarity.allows(F.size("gap"), sizes).alias("linked"))
 
 

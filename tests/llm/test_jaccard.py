@@ -70,6 +70,15 @@ def test_no_link_between_different_sets_is_lost(spark, texts, monkeypatch):
     assert sorted(map(tuple, membership.collect())) == list(enumerate(classes))
 
 
+def test_families_meet_only_if_their_leaders_are_within_three_links(spark, monkeypatch):
+    leaders = [(start, list(range(start, start + 70))) for start in (0, 5, 30, 31, 69)]
+    candidates = frame(spark, [(0, other) for other, _ in leaders[1:]], "a long, b long")
+    monkeypatch.setattr(jaccard, "_candidate_families", lambda *_: candidates)
+    sets = frame(spark, leaders, "set_id long, shingles array<long>")
+    compared = jaccard._compare_leaders(None, sets, Similarity(threshold=0.8))
+    assert dict(compared[["b", "linked"]].collect()) == {5: True, 30: False}
+
+
 def test_one_row_stays_of_repeated_rows_and_shared_or_null_ids(spark):
     rows = [(1, "a b"), (1, "a b"), (1, "other"), (None, "A B"), (None, "own"), (2, None), (3, "")]
     docs = frame(spark, rows).withColumns({"row_key": F.lit(7), "size": F.lit("large")})
