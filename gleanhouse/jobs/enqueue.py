@@ -1,6 +1,7 @@
 """The list jobs: captured list pages in, new pending queue rows out."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import functions as F
 
@@ -14,6 +15,7 @@ from gleanhouse.plans.list_pages import link_rows
 from gleanhouse.plans.queue import METADATA_FLOW
 from gleanhouse.plans.sites import DEFAULT_FORUM, Forum
 from gleanhouse.schemas import LIST_CAPTURES, TOPIC_QUEUE
+from gleanhouse.session import together
 from gleanhouse.sources.scratch import materialize, scratch_scope
 from gleanhouse.sources.store import TableStore, append
 
@@ -34,8 +36,8 @@ def enqueue_sweeps(
     rows = discovery.new_queue_rows(links, queue, flow.source_type, run_time)
     (added,) = store.commit(append(flow.queue, rows), progress={flow.name: run_time.isoformat()})
 
-    sums = totals(judged, reached=F.array_size("links") + F.col("skipped"), ignored="ignored")
-    saved = added.count()
+    figures = {"reached": F.array_size("links") + F.col("skipped"), "ignored": "ignored"}
+    sums, saved = together(store.spark, partial(totals, judged, **figures), added.count)
     skipped = sums["reached"] - saved
     return report(flow.name, added, saved=saved, skipped=skipped, ignored=sums["ignored"])
 
@@ -81,7 +83,8 @@ def discover_topics(
     rows = discovery.new_queue_rows(unknown, queue, METADATA_FLOW, run_time)
     (added,) = store.commit(append(TOPIC_QUEUE, rows))
 
-    sightings, saved = F.col("sightings"), added.count()
-    links = totals(seen, valid=F.when(valid, sightings), invalid=F.when(~valid, sightings))
+    sightings = F.col("sightings")
+    figures = {"valid": F.when(valid, sightings), "invalid": F.when(~valid, sightings)}
+    links, saved = together(store.spark, partial(totals, seen, **figures), added.count)
     skipped = links["valid"] - saved
     return report("discover_topics", added, saved=saved, skipped=skipped, invalid=links["invalid"])

@@ -49,8 +49,8 @@ def ingest_threads(
         outcomes = with_outcome(outcomes, F.col("error"), run_time)
     settled, updated, inserted = store.commit(
         upsert(TOPIC_QUEUE, outcomes),
-        upsert(TOPIC_MASTER, threads.refreshed_threads(read, master, run_time)),
-        append(TOPIC_MASTER, threads.new_threads(read, master, run_time)),
+        lambda: upsert(TOPIC_MASTER, threads.refreshed_threads(read, master, run_time)),
+        lambda: append(TOPIC_MASTER, threads.new_threads(read, master, run_time)),
     )
     stored = updated.union(inserted).selectExpr("news_url AS url", "seq_no AS master_seq_no")
     counts = _counts(settled, inserted, updated)

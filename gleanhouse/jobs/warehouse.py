@@ -5,6 +5,7 @@ Each layer is one commit, so a stop leaves a layer either as it was or complete.
 
 from collections.abc import Sequence
 from decimal import Decimal
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +28,7 @@ from gleanhouse.schemas import (
     WEATHER_READINGS,
     WEATHER_STATIONS,
 )
+from gleanhouse.session import together
 from gleanhouse.sources.csv_files import read_csv_table
 from gleanhouse.sources.scratch import materialize, scratch_scope
 from gleanhouse.sources.store import Change, TableStore, append, replace, upsert
@@ -68,22 +70,29 @@ def build_fact(store: TableStore, before_delivery: str | None = None) -> Report:
     records = stores.typed_records(store.read(STORE_ODS))
     if before_delivery is not None:
         records = records.where(F.col("delivery") < before_delivery)
-    fact = store.prepare(replace(STORE_FACT, stores.newest_per_store(records)))
-    cells = stores.cell_counts(fact.rows)
-    quality = quality_of_counts(cells)
-    store.commit(fact, replace(STORE_COUNTS, cells), replace(STORE_QUALITY, quality))
 
-    counts, inserted = count_records(records), fact.rows.count()
+    def write() -> tuple[DataFrame, int]:
+        fact = store.prepare(replace(STORE_FACT, stores.newest_per_store(records)))
+        cells, count = together(store.spark, partial(_counted, store, fact.rows), fact.rows.count)
+        store.commit(fact, cells, replace(STORE_QUALITY, quality_of_counts(cells.rows)))
+        return fact.rows, count
+
+    (rows, inserted), counts = together(store.spark, write, partial(count_records, records))
     skipped = counts["records"] - counts["invalid"] - inserted
-    return report(
-        "build_fact", fact.rows, inserted=inserted, skipped=skipped, errors=counts["invalid"]
-    )
+    return report("build_fact", rows, inserted=inserted, skipped=skipped, errors=counts["invalid"])
+
 
+def build_marts(store: TableStore, recount: bool = True) -> Report:
+    """Rebuild all that follows from the fact table, in one scan. Returns the mart by district name.
 
-def build_marts(store: TableStore) -> Report:
-    """Rebuild all that follows from the fact table. Returns the mart by district name."""
-    cells = stores.cell_counts(store.read(STORE_FACT))
-    mart, *_ = store.commit(*derived_changes(cells), replace(STORE_COUNTS, cells))
+    Right after ``build_fact`` the stored counts are current, and no ``recount`` is needed.
+    """
+    if recount:
+        cells = _counted(store, store.read(STORE_FACT))
+        changes = [*derived_changes(cells.rows), cells]
+    else:
+        changes = _mart_changes(store.read(STORE_COUNTS))
+    mart, *_ = store.commit(*changes)
     return report("build_marts", mart, districts=mart.count())
 
 
@@ -104,7 +113,7 @@ def build_warehouse(
     if "FACT" in layers:
         counts |= build_fact(store).counts
     if "MART" in layers:
-        counts |= build_marts(store).counts
+        counts |= build_marts(store, recount="FACT" not in layers).counts
     return Report(layer_counts({name: store.read(table) for name, table in LAYERS.items()}), counts)
 
 
@@ -164,12 +173,19 @@ def merge_changes(store: TableStore, compared: DataFrame) -> list[Change]:
 
 def derived_changes(counts: DataFrame) -> list[Change]:
     """Both marts and the quality report as these ``cell_counts`` give them."""
-    marts = STORE_MART, DISTRICT_MART
-    leaders = [replace(mart, stores.leading_categories(counts, mart.key)) for mart in marts]
-    return [*leaders, replace(STORE_QUALITY, quality_of_counts(counts))]
+    return [*_mart_changes(counts), replace(STORE_QUALITY, quality_of_counts(counts))]
 
 
 def count_records(records: DataFrame) -> dict[str, int]:
     """How many typed ``records`` there are, and how many of them are ``invalid``."""
     fault = first_fault(stores.record_faults())
     return count_where(records, records=F.lit(True), invalid=fault.isNotNull())
+
+
+def _counted(store: TableStore, fact: DataFrame) -> Change:
+    return store.prepare(replace(STORE_COUNTS, stores.cell_counts(fact)))
+
+
+def _mart_changes(counts: DataFrame) -> list[Change]:
+    marts = STORE_MART, DISTRICT_MART
+    return [replace(mart, stores.leading_categories(counts, mart.key)) for mart in marts]

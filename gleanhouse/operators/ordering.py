@@ -1,12 +1,14 @@
 """Numbering and ranking rows without passing a table through one task."""
 
 from collections.abc import Sequence
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gleanhouse.operators.joins import lookup
+from gleanhouse.session import together
 from gleanhouse.sources.scratch import materialize
 
 # Spark gathers the rows of a LIMIT in one task. Longer slices are found by numbering instead.
@@ -30,6 +32,13 @@ def number_rows(
     return number_runs(ranges, ["_range"], name, after).drop("_range")
 
 
+def number_after(stored: DataFrame, rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Give new rows the ``seq_no`` values that follow a stored table's largest."""
+    steps = partial(number_rows, rows, order), partial(largest_id, stored)
+    numbered, last = together(rows.sparkSession, *steps)
+    return numbered.withColumn("seq_no", F.col("seq_no") + last)
+
+
 def number_runs(
     rows: DataFrame,
     run: Sequence[str],

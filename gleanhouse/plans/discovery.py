@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from gleanhouse.functions.text import blind_key
 from gleanhouse.functions.times import local_time, seconds_between
 from gleanhouse.operators.joins import lacking_key_in, lookup, narrowing
-from gleanhouse.operators.ordering import largest_id, number_rows
+from gleanhouse.operators.ordering import number_after
 from gleanhouse.plans import list_pages
 from gleanhouse.plans.captures import CAPTURE_ORDER
 from gleanhouse.plans.list_pages import LINK_ORDER, PAGE_COLUMNS, link_rows
@@ -167,7 +167,7 @@ def new_queue_rows(
     links: DataFrame, queue: DataFrame, source_type: str, run_time: datetime
 ) -> DataFrame:
     """Queue rows for distinct links, numbered after the stored ones in the order of sighting."""
-    numbered = number_rows(links, LINK_ORDER, after=largest_id(queue))
+    numbered = number_after(queue, links, LINK_ORDER)
     spelt = "spelling" if "spelling" in links.columns else "url"
     return numbered.withColumnRenamed(spelt, "source_url").withColumns(
         {"source_type": F.lit(source_type), "create_dt": local_time(run_time)}

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gleanhouse.functions.times import local_time
-from gleanhouse.operators.ordering import largest_id, number_rows
+from gleanhouse.operators.ordering import number_after
 from gleanhouse.plans import queue
 from gleanhouse.plans.captures import with_pages
 from gleanhouse.plans.item_pages import with_article
@@ -46,4 +46,4 @@ def as_master_rows(articles: DataFrame, run_time: datetime) -> DataFrame:
 def new_articles(articles: DataFrame, master: DataFrame, run_time: datetime) -> DataFrame:
     """The master rows to add for ``read_articles``, numbered in queue order."""
     passed = articles.where(F.isnull("fail_reason"))
-    return as_master_rows(number_rows(passed, ["first_seq_no"], after=largest_id(master)), run_time)
+    return as_master_rows(number_after(master, passed, ["first_seq_no"]), run_time)

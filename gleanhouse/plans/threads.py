@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gleanhouse.functions.times import local_time
 from gleanhouse.operators.joins import having_key_in, narrowing
 from gleanhouse.operators.merge import update_rows
-from gleanhouse.operators.ordering import largest_id, number_rows, top_per_group
+from gleanhouse.operators.ordering import number_after, top_per_group
 from gleanhouse.plans.captures import CAPTURE_ORDER, with_pages
 from gleanhouse.plans.item_pages import NOT_LOADED, THREAD_ELEMENTS, with_thread, with_verdict
 from gleanhouse.plans.queue import (
@@ -21,7 +21,6 @@ from gleanhouse.plans.queue import (
     requested_captures,
     with_url_facts,
 )
-from gleanhouse.sources.scratch import materialize
 
 
 def read_threads(taken: DataFrame, master: DataFrame, captures: DataFrame) -> DataFrame:
@@ -46,7 +45,7 @@ def outcomes(taken: DataFrame, threads: DataFrame) -> DataFrame:
 def new_threads(threads: DataFrame, master: DataFrame, run_time: datetime) -> DataFrame:
     """The master rows to add for ``read_threads``, numbered in queue order."""
     new = threads.where(F.isnull("fail_reason") & F.isnull("target_seq_no"))
-    ids = number_rows(new.select("first_seq_no"), ["first_seq_no"], after=largest_id(master))
+    ids = number_after(master, new.select("first_seq_no"), ["first_seq_no"])
     return new.join(ids.hint("shuffle_hash"), "first_seq_no").withColumns(
         {"news_url": F.col("url"), "news_update": local_time(run_time)}
     )
@@ -95,9 +94,7 @@ def retry_until_settled(
 def _first_verdicts(urls: DataFrame, captures: DataFrame, count: int) -> DataFrame:
     """Per URL, ``tries``: the verdicts on its first ``count`` captures. No others are parsed."""
     listed = having_key_in(captures.select("url", *CAPTURE_ORDER).distinct(), urls, ["url"])
-    earliest = materialize(top_per_group(listed, ["url"], CAPTURE_ORDER, count))
-    pages = narrowing(earliest, ["capture_id"])(captures.select("capture_id", "html"))
-    chosen = pages.dropDuplicates(["capture_id"]).join(earliest, "capture_id")
-    verdicts = with_verdict(chosen, THREAD_ELEMENTS)
+    earliest = top_per_group(listed, ["url"], CAPTURE_ORDER, count)
+    verdicts = with_verdict(with_pages(earliest, captures), THREAD_ELEMENTS)
     tries = F.sort_array(F.collect_list(F.struct("place", "capture_id", "fail_reason")))
     return verdicts.groupBy("url").agg(tries.alias("tries"))

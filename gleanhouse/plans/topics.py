@@ -9,7 +9,7 @@ from gleanhouse.functions.times import local_time
 from gleanhouse.functions.urls import topic_id
 from gleanhouse.operators.joins import lacking_key_in, lookup
 from gleanhouse.operators.merge import Upserted, upsert_rows
-from gleanhouse.operators.ordering import largest_id, number_rows
+from gleanhouse.operators.ordering import number_after
 from gleanhouse.plans.captures import with_pages
 from gleanhouse.plans.item_pages import with_info, with_metadata
 from gleanhouse.plans.queue import (
@@ -52,7 +52,7 @@ def upsert_topics(
     updated, inserted = upsert_rows(
         master, records, "topic_id", (*CHANGING_FIELDS, "crawl_dt"), order="ready_seq_no"
     )
-    return Upserted(updated, number_rows(inserted, ["ready_seq_no"], after=largest_id(master)))
+    return Upserted(updated, number_after(master, inserted, ["ready_seq_no"]))
 
 
 def with_stored_topic(settled: DataFrame, upserted: DataFrame) -> DataFrame:

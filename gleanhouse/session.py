@@ -1,7 +1,9 @@
 """Starting and sharing a Spark session. The library also works in a session of your own."""
 
 from collections.abc import Callable, Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextvars import copy_context
+from operator import call
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -31,6 +33,16 @@ def build_session(
 
 def side_by_side(spark: SparkSession, action: Callable, items: Iterable) -> list:
     """Run an independent Spark action per item at the same time, so none waits for another."""
+
+    def start(item: object) -> Future:
+        """The thread gets its own copy of the caller's job settings and scratch scope."""
+        return pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
+
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        running = [start(item) for item in items]
     return [future.result() for future in running]
+
+
+def together(spark: SparkSession, *steps: Callable) -> list:
+    """The results of different independent steps, run ``side_by_side``."""
+    return side_by_side(spark, call, steps)

@@ -7,7 +7,7 @@ that has changed nothing. No file is ever overwritten or removed.
 """
 
 import json
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from copy import copy
 from functools import reduce
 from typing import Any, Literal, NamedTuple
@@ -134,10 +134,17 @@ class TableStore:
         return view
 
     def commit(
-        self, *changes: Change, progress: Mapping[str, Any] | None = None
+        self, *changes: Change | Callable[[], Change], progress: Mapping[str, Any] | None = None
     ) -> list[DataFrame]:
-        """Write the changes side by side, publish them at once and return their written rows."""
-        written = side_by_side(self.spark, self.prepare, changes)
+        """Write the changes side by side, publish them at once and return their written rows.
+
+        A change that takes Spark jobs to work out can be a function, so that no other waits for it.
+        """
+
+        def write(change: Change | Callable[[], Change]) -> Change:
+            return self.prepare(change() if callable(change) else change)
+
+        written = side_by_side(self.spark, write, changes)
         view = self.after(*written)
         for change in written:
             view._merge_up_to(change)

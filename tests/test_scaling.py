@@ -7,14 +7,24 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from gleanhouse.jobs.warehouse import build_warehouse
 from gleanhouse.operators import joins
 from gleanhouse.plans import item_pages, topic_trends
 from gleanhouse.plans.captures import each_capture
 from gleanhouse.plans.news import read_articles
 from gleanhouse.plans.queue import next_batch, requested_captures
 from gleanhouse.plans.store_reports import Box, find_stores
+from gleanhouse.plans.stores import fact_rows
+from gleanhouse.plans.threads import retry_until_settled
 from gleanhouse.queries import forum, news, pages, ridership, stores
-from gleanhouse.schemas import NEWS_MASTER, NEWS_QUEUE, PAGE_CAPTURES, STORE_FACT, TOPIC_QUEUE
+from gleanhouse.schemas import (
+    NEWS_MASTER,
+    NEWS_QUEUE,
+    PAGE_CAPTURES,
+    STORE_FACT,
+    STORE_ODS,
+    TOPIC_QUEUE,
+)
 from gleanhouse.sources.store import replace, upsert
 from tests.support.tables import assert_same_rows, frame, run_sql, tuples
 
@@ -92,6 +102,28 @@ def test_captures_are_chosen_without_html_and_stored_urls_get_none(store, plan_o
     assert set(stored) == {(None,)}
 
 
+def test_retrying_threads_sorts_no_html(store, plan_of):
+    plan = plan_of(retry_until_settled(store.read(TOPIC_QUEUE), store.read(PAGE_CAPTURES)))
+    assert "html" in plan
+    assert not any(step.startswith("Sort") and "html" in step for step in operators(plan))
+
+
+@pytest.mark.parametrize("layers", [["FACT", "MART"], ["MART"]])
+def test_all_derived_tables_come_from_one_scan_of_the_fact_table(store, monkeypatch, layers):
+    store.commit(replace(STORE_FACT, fact_rows(store.read(STORE_ODS))))
+    readers, prepare = [], store.prepare
+
+    def watched(change):
+        files = [] if change.folder else change.rows.inputFiles()
+        if any(f"/{STORE_FACT.name}/" in file for file in files):
+            readers.append(change.table.name)
+        return prepare(change)
+
+    monkeypatch.setattr(store, "prepare", watched)
+    assert build_warehouse(store, layers=layers).counts["districts"] > 0
+    assert len(readers) == 1
+
+
 def test_lookups_can_skip_most_files_of_the_fact_table(spark, store, plan_of, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     scattered = spark.range(800).selectExpr(

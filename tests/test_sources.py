@@ -10,9 +10,11 @@ from pyspark.sql import DataFrameWriter
 
 from gleanhouse.jobs import exchange, setup
 from gleanhouse.schemas import NEWS_QUEUE, STORE_QUALITY, TOPIC_QUEUE, Table
+from gleanhouse.session import together
 from gleanhouse.sources import csv_files
 from gleanhouse.sources.catalog import Namespace
 from gleanhouse.sources.database import embedded_database
+from gleanhouse.sources.filesystem import Folder
 from gleanhouse.sources.html_files import read_html_folder, write_html_folder
 from gleanhouse.sources.scratch import materialize, scratch_scope, shared_folder
 from tests.support.tables import frame, tuples
@@ -109,6 +111,14 @@ def test_a_scope_removes_its_own_results_and_no_others(spark):
     assert set(shared.iterdir()) == before and kept.count() == 3
 
 
+def test_steps_that_run_together_share_the_scratch_scope(spark):
+    with scratch_scope():
+        rows, count = together(spark, lambda: materialize(spark.range(3)), spark.range(5).count)
+        folder = Folder(spark, rows.inputFiles()[0].rpartition("/")[0])
+        assert (rows.count(), count, folder.exists()) == (3, 5, True)
+    assert not folder.exists()
+
+
 def test_a_cluster_is_never_given_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
