@@ -107,11 +107,10 @@ def format_conversations(
         rows = zip(messages, first.to_pylist(), total.to_pylist())
         return pa.array([render(own.as_py(), *place) for own, *place in rows], arrow_type)
 
-    parts = quotient(F.col("total") + part_turns - 1, part_turns).alias("parts")
     return (
         _in_parts(turns, part_turns)
         .withColumn("rendered", rendered("messages", F.col("part") * part_turns, "total"))
-        .select("key.conv_id", "part", parts, "rendered.*")
+        .select("key.conv_id", "part", "parts", "rendered.*")
     )
 
 
@@ -123,7 +122,7 @@ def read_turns(text: str) -> Iterator[tuple[str, str]]:
 
 
 def _in_parts(turns: DataFrame, part_turns: int) -> DataFrame:
-    """Per conversation ``key`` and ``part``, its ordered ``messages`` and the ``total`` of all.
+    """Each ``part``'s ordered ``messages``, with its conversation's ``parts`` and ``total`` rows.
 
     Parts are cut by rank, as turn numbers may be tied, null or far apart. Only long conversations
     need ranks, and they get them from a sort that many tasks share.
@@ -140,4 +139,5 @@ def _in_parts(turns: DataFrame, part_turns: int) -> DataFrame:
     starts = ranked.groupBy("key").agg(F.min("rank").alias("start"))
     part = quotient(F.col("rank") - F.col("start"), part_turns).alias("part")
     parts = lookup(ranked, starts, ["key"]).groupBy("key", "total", part).agg(messages)
-    return whole.withColumn("part", F.lit(0)).unionByName(parts)
+    parts = parts.withColumn("parts", quotient(F.col("total") + part_turns - 1, part_turns))
+    return whole.withColumns({"part": F.lit(0), "parts": F.lit(1)}).unionByName(parts)
