@@ -68,8 +68,9 @@ def fit_classifier(
 
     The sample is the ``max_documents`` labelled ids with the lowest hash. Half of its texts give up
     to ``max_pieces`` pieces per dictionary; the other half calibrate the score. Null ids and labels
-    are ignored, an id counts once, and one with both labels counts as bad. If a class is missing,
-    every text scores the other's share; without any labels that is 0.5.
+    are ignored. An id counts once, with the last of its texts in code point order, and as bad if it
+    has both labels. If a class is missing, every text scores the other's share; without any labels
+    that is 0.5.
     """
     judged = labels.where(F.col("quality").isin(0, 1)).select("doc_id", "quality")
     chosen = (
@@ -81,7 +82,8 @@ def fit_classifier(
     )
     with scratch_scope():
         texts = docs.select("doc_id", or_empty("text").alias("text"))
-        sample = stage(texts.join(F.broadcast(chosen), "doc_id").distinct())
+        labelled = texts.join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "quality")
+        sample = stage(labelled.agg(F.max("text").alias("text")))
         # Copies fall on the same side, so that no text is calibrated against its own dictionary.
         builds = F.xxhash64("text") < 0
         classes = (sample.where(builds & (sample.quality == label)) for label in (1, 0))

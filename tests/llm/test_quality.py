@@ -47,3 +47,9 @@ def test_with_one_class_every_text_is_taken_for_it(spark):
     docs = frame(spark, [(n, f"text {n}") for n in range(20)])
     classifier = fit_classifier(docs, frame(spark, [(n, 1) for n in range(20)], LABELS))
     assert all(0.5 < score < 1 for (score,) in docs.select(classifier.score()).collect())
+
+
+def test_an_id_with_many_texts_is_one_example_of_the_bounded_sample(spark):
+    docs = frame(spark, [(7, f"text {n}") for n in range(500)])
+    classifier = fit_classifier(docs, frame(spark, [(7, 1)], LABELS), max_documents=10)
+    assert docs.select(classifier.score()).first()[0] <= 2 / 3 + 1e-9
