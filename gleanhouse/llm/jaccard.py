@@ -28,6 +28,9 @@ from gleanhouse.llm.words import shingle_sets, slices
 from gleanhouse.operators.joins import lookup, matching
 
 _TILE_MEMBERS = 128
+# More sets than this that fail to link with one leader choose new leaders, up to so many times.
+_MAX_STRAYS = 32
+_NEW_ELECTIONS = 8
 
 
 @dataclass(frozen=True)
@@ -83,7 +86,7 @@ def similar_pairs(
     """
     rows = stage(_describe(docs, similarity))
     sets = stage(_candidate_sets(docs, rows, similarity))
-    members = stage(_families(sets, similarity))
+    members = _families(sets, similarity)
     within = members.select(F.col("family").alias("a"), F.col("family").alias("b")).distinct()
     compared = _compare_leaders(members, sets, similarity).select("a", "b", "gap")
     links = _derive_links(compared.union(within.withColumn("gap", F.array())), members, similarity)
@@ -101,7 +104,7 @@ def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Each row's key and set size, with the key of its group's ``first`` row."""
     rows = stage(_describe(docs, similarity))
     sets = stage(_candidate_sets(docs, rows, similarity))
-    members = stage(_families(sets, similarity))
+    members = _families(sets, similarity)
     compared = stage(_compare_leaders(members, sets, similarity))
     # One link joins two families, so members matter only where the leaders don't link.
     derived = _derive_links(compared.where("NOT linked"), members, similarity, per_tile=1)
@@ -208,11 +211,28 @@ def _prefixes(sets: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _families(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each set's ``family`` and its ``delta`` from the leader, with which it is known to link.
+    """A staged table of each set's ``family`` and its ``delta`` from the leader it links with.
 
-    The least edited set of a motto leads. A set that doesn't link with it leads its own family.
+    An excerpt or another revision of a much-copied text can win the lead of its copies, which would
+    then all be compared with each other. Such a crowd of strays votes again. That only saves work:
+    a set that is left over leads its own family, and the index still finds all its links.
     """
-    prefixes = stage(_prefixes(sets, similarity))
+    members = stage(_follow_leaders(stage(_prefixes(sets, similarity)), sets, similarity))
+    # The index never pairs two sets that both have more shingles of their own than this allows.
+    pairable = similarity.allows(F.col("unshared"), F.col("size"))
+    for _ in range(_NEW_ELECTIONS):
+        strays = members.where(pairable & (F.col("family") != F.col("leader")))
+        crowds = strays.groupBy("motto").count().where(F.col("count") > _MAX_STRAYS)
+        if crowds.isEmpty():
+            break
+        voters = stage(_with_new_mottos(lookup(strays, crowds, ["motto"], "left_semi"), sets))
+        settled = members.join(voters, "set_id", "left_anti")
+        members = stage(settled.unionByName(_follow_leaders(voters, sets, similarity)))
+    return members
+
+
+def _follow_leaders(prefixes: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """The least edited set of a motto leads. A set that doesn't link with it is its own family."""
     leaders = prefixes.groupBy("motto").agg(F.min_by("set_id", F.struct("edits", "set_id")))
     leaders = leaders.toDF("motto", "leader").join(_side(sets, "leader"), "leader")
     delta = F.col("difference")
@@ -222,10 +242,25 @@ def _families(sets: DataFrame, similarity: Similarity) -> DataFrame:
         .withColumn("difference", _difference("shingles", "leader_shingles"))
         .withColumn("family", F.when(follows, F.col("leader")).otherwise(F.col("set_id")))
         .withColumn("delta", F.when(follows, delta).otherwise(F.array()))
-        .select("set_id", "digest", "size", "prefix", "unshared", "family", "delta")
+        .select(*prefixes.columns, "digest", "size", "leader", "family", "delta")
     )
 
 
+def _with_new_mottos(strays: DataFrame, sets: DataFrame) -> DataFrame:
+    """Divide strays by the most common shingle that their leader lacks, if a crowd has it."""
+    own = strays.select("set_id", "motto", "leader").join(sets[["set_id", "shingles"]], "set_id")
+    added = (
+        lookup(own, _side(sets, "leader"), ["leader"])
+        .withColumn("shingle", F.explode(F.array_except("shingles", "leader_shingles")))
+        .select("set_id", F.xxhash64("motto", "shingle").alias("choice"))
+    )
+    common = added.groupBy("choice").count().where(F.col("count") > _MAX_STRAYS)
+    best = F.max_by("choice", F.struct("count", "choice")).alias("choice")
+    choices = lookup(added, common, ["choice"], "inner").groupBy("set_id").agg(best)
+    motto = F.coalesce("choice", "motto").alias("motto")
+    return strays.join(choices, "set_id", "left")[["set_id", "prefix", "unshared", "edits", motto]]
+
+
 def _candidate_families(members: DataFrame, similarity: Similarity) -> DataFrame:
     """The pairs of families ``a < b`` that share a prefix shingle early enough for a link.
 

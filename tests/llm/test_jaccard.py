@@ -59,8 +59,10 @@ def test_groups_equal_those_of_all_pairs(spark, texts, monkeypatch):
     assert sorted(map(tuple, found.collect())) == expected
 
 
-def test_no_link_between_different_sets_is_lost(spark, texts, monkeypatch):
+@pytest.mark.parametrize("strays", [1, 1_000])
+def test_no_link_between_different_sets_is_lost(spark, texts, monkeypatch, strays):
     monkeypatch.setattr(jaccard, "_TILE_MEMBERS", 8)
+    monkeypatch.setattr(jaccard, "_MAX_STRAYS", strays)
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
     sets, links = all_links(texts, Similarity())
     classes = [sets.index(own) if own else number for number, own in enumerate(sets)]
@@ -105,3 +107,28 @@ def test_hashed_shingles_overlap_as_the_words_do(texts, width):
     plain = [shingles_of(text, width) for text in texts]
     overlaps = [len(set(a) & set(b)) for a in hashed for b in hashed]
     assert overlaps == [len(a & b) for a in plain for b in plain]
+
+
+def test_an_excerpt_does_not_make_the_copies_of_its_text_meet_in_pairs(spark, monkeypatch):
+    generator = random.Random(21)
+    rows, expected = [], {}
+    for first in range(0, 4_000, 1_000):
+        words = prose(generator, 400)
+        for number, part in enumerate([words[:280], words[120:]]):
+            rows.append((first + number, " ".join(part)))
+            expected[first + number] = first + number
+        for number in range(2, 122):
+            rows.append((first + number, " ".join(edited(generator, words, 2))))
+            expected[first + number] = first + 2
+
+    compared, candidates = [], jaccard._candidate_families
+
+    def counted(*arguments):
+        pairs = candidates(*arguments)
+        compared.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(jaccard, "_candidate_families", counted)
+    groups = jaccard.near_duplicate_groups(frame(spark, rows))
+    assert dict(groups[["doc_id", "component_id"]].collect()) == expected
+    assert sum(compared) < len(rows)
