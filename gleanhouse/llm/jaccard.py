@@ -15,6 +15,7 @@ However many near copies a group has, it is thus one entry per list and a star o
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import reduce
 from itertools import islice
 
 import pyarrow as pa
@@ -214,21 +215,25 @@ def _families(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """A staged table of each set's ``family`` and its ``delta`` from the leader it links with.
 
     An excerpt or another revision of a much-copied text can win the lead of its copies, which would
-    then all be compared with each other. Such a crowd of strays votes again. That only saves work:
-    a set that is left over leads its own family, and the index still finds all its links.
+    then all be compared with each other. Such crowds of strays vote again while their pairs
+    outnumber all sets. That only saves work: a set that is left over leads its own family, and the
+    index still finds all its links.
     """
     members = stage(_follow_leaders(stage(_prefixes(sets, similarity)), sets, similarity))
     # The index never pairs two sets that both have more shingles of their own than this allows.
     pairable = similarity.allows(F.col("unshared"), F.col("size"))
+    settled, total = [], members.count()
     for _ in range(_NEW_ELECTIONS):
         strays = members.where(pairable & (F.col("family") != F.col("leader")))
         crowds = strays.groupBy("motto").count().where(F.col("count") > _MAX_STRAYS)
-        if crowds.isEmpty():
+        if (crowds.agg(F.sum(F.col("count") ** 2 / 2)).first()[0] or 0) <= total:
             break
-        voters = stage(_with_new_mottos(lookup(strays, crowds, ["motto"], "left_semi"), sets))
-        settled = members.join(voters, "set_id", "left_anti")
-        members = stage(settled.unionByName(_follow_leaders(voters, sets, similarity)))
-    return members
+        strays = stage(lookup(strays, crowds, ["motto"], "left_semi"))
+        settled.append(members.join(strays, "set_id", "left_anti"))
+        involved = strays.select("set_id").union(strays.select("leader").distinct())
+        sets = stage(matching(sets, involved, ["set_id"]))
+        members = stage(_follow_leaders(stage(_with_new_mottos(strays, sets)), sets, similarity))
+    return stage(reduce(DataFrame.unionByName, settled, members)) if settled else members
 
 
 def _follow_leaders(prefixes: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
