@@ -3,6 +3,8 @@
 Learning moves no HTML. Each task sums its pages up by shape, and a host's shapes are aligned in a
 tree of groups, so a host with a third of the pages is spread like any other. Extraction aligns each
 page with its host's wrapper, which works for pages that the wrapper has never seen, too.
+A wrapper keeps every shape of its host. A large one is handed out by layout, the set of labels in a
+page, so that a page carries only the terms that it can match, with the whole host's evidence.
 """
 
 from collections.abc import Iterable, Iterator
@@ -18,12 +20,12 @@ from pyspark.sql import functions as F
 
 from gleanhouse.llm.frames import or_empty, stage
 from gleanhouse.llm.main_slots import main_slots
-from gleanhouse.llm.page_tokens import Block, read_page
-from gleanhouse.llm.wrappers import Evidence, Wrapper, align, dumps, from_shape, loads
+from gleanhouse.llm.page_tokens import CLOSE, Block, read_page
+from gleanhouse.llm.wrappers import Evidence, Wrapper, align, dumps, from_shape, loads, narrowing
 from gleanhouse.operators.joins import MAX_BROADCAST_BYTES, lookup
 
-# A wrapper stops growing here. Pages that it doesn't cover are aligned in full when extracted.
-MAX_WRAPPER_TERMS = 2_000
+# A wrapper up to this size travels whole with each page; a larger one is handed out by layout.
+_SMALL_WRAPPER_BYTES = 2**17
 # The groups into which a host's shapes are merged, level by level.
 _MERGE_TREE = (1024, 32, 1)
 _SHAPES_IN_MEMORY = 5_000
@@ -38,9 +40,6 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
     wrappers are learnt from the pages themselves.
     """
     wrappers = stage(learn_wrappers(pages)) if wrappers is None else wrappers
-    size = wrappers.agg(F.sum(F.octet_length(F.concat("host", "wrapper")) + 64)).first()[0] or 0
-    if size <= MAX_BROADCAST_BYTES:
-        wrappers = F.broadcast(wrappers)
 
     @F.arrow_udf("string")
     def main_texts(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
@@ -56,7 +55,7 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
             texts = [main_text(html.as_py(), own.as_py()) for html, own in zip(htmls, known)]
             yield pa.array(texts, pa.string())
 
-    rows = lookup(pages.select(_host(), F.struct("*").alias("row")), wrappers, ["host"])
+    rows = _with_wrappers(pages.select(_host(), F.struct("*").alias("row")), wrappers)
     text = main_texts.asNondeterministic()(or_empty("row.html").cast("binary"), "wrapper")
     others = F.col("row").dropFields("html", "text").alias("row")
     return rows.select(others, text.alias("text")).select("row.*", "text")
@@ -73,6 +72,50 @@ def learn_wrappers(pages: DataFrame) -> DataFrame:
     return partial.drop("part")
 
 
+def _with_wrappers(rows: DataFrame, wrappers: DataFrame) -> DataFrame:
+    """Each ``row`` with its host's ``wrapper``, or with its layout's share of a large one."""
+    large = F.octet_length("wrapper") > _SMALL_WRAPPER_BYTES
+    if wrappers.where(large).isEmpty():
+        return lookup(rows, _broadcast_if_small(wrappers), ["host"])
+
+    @F.arrow_udf("string")
+    def layouts(htmls: pa.Array) -> pa.Array:
+        shapes = (read_page(html.as_py().decode(errors="replace"))[0] for html in htmls)
+        labels = (sorted(set(shape.split()) - {CLOSE}) for shape in shapes)
+        return pa.array(map(" ".join, labels), pa.string())
+
+    hosts = _broadcast_if_small(wrappers.where(large).select("host"))
+    layout = layouts.asNondeterministic()(or_empty("row.html").cast("binary"))
+    varied = rows.join(hosts, "host", "left_semi").withColumn("layout", layout)
+    shares = stage(
+        varied.select("host", "layout")
+        .distinct()
+        .unionByName(wrappers.where(large), allowMissingColumns=True)
+        .repartition("host")
+        .sortWithinPartitions("host", F.asc_nulls_first("layout"))
+        .mapInArrow(_share_out, "host string, layout string, wrapper string")
+    )
+    plain = rows.join(hosts, "host", "left_anti")
+    by_host = lookup(plain, _broadcast_if_small(wrappers.where(~large)), ["host"])
+    by_layout = lookup(varied, _broadcast_if_small(shares), ["host", "layout"])
+    return by_host.unionByName(by_layout.drop("layout"))
+
+
+def _broadcast_if_small(texts: DataFrame) -> DataFrame:
+    size = texts.agg(F.sum(F.octet_length(F.concat(*texts.columns)) + 64)).first()[0] or 0
+    return F.broadcast(texts) if size <= MAX_BROADCAST_BYTES else texts
+
+
+def _share_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Narrow each host's wrapper, which comes first, to each of the layouts that follow it."""
+    rows = (row for batch in batches for row in batch.to_pylist())
+    for _, own in groupby(rows, itemgetter("host")):
+        narrowed = narrowing(loads(next(own)["wrapper"]))
+        shares = (row | {"wrapper": dumps(narrowed(set(row["layout"].split())))} for row in own)
+        while batch := list(islice(shares, 256)):
+            yield pa.RecordBatch.from_pylist(batch)
+
+
 def _host() -> Column:
     address = F.regexp_extract("url", r"^\s*(?:[^/?#]*//)?(?:[^/?#]*@)?([^/?#:]*)", 1)
     return F.make_valid_utf8(F.lower(or_empty(address))).alias("host")
@@ -116,9 +159,7 @@ def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         wrapper = ()
         for _, same_shape in groupby(rows, itemgetter("part")):
             addition = reduce(align, (loads(row["wrapper"]) for row in same_shape))
-            wider = align(wrapper, addition) if wrapper else addition
-            if sum(1 for term in wider for _ in term.walk()) <= MAX_WRAPPER_TERMS:
-                wrapper = wider
+            wrapper = align(wrapper, addition) if wrapper else addition
         return wrapper
 
     rows = (row for batch in batches for row in batch.to_pylist())

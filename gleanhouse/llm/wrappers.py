@@ -7,7 +7,8 @@ which tell a site's articles from its fixed text and its menus.
 """
 
 import json
-from collections.abc import Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Sequence
 from difflib import SequenceMatcher
 from typing import NamedTuple
 
@@ -62,6 +63,11 @@ class Term(NamedTuple):
         """The term's label and those directly inside it."""
         return self.label, *sorted({child.label for child in self.children})
 
+    @property
+    def role(self) -> str | tuple[str, ...]:
+        """Containers without a name can play any part in a layout, so their insides count too."""
+        return self.label if self.tag in PROSE or self.label != self.tag else self.outline
+
     def walk(self) -> Iterator["Term"]:
         yield self
         for child in self.children:
@@ -69,6 +75,7 @@ class Term(NamedTuple):
 
 
 Wrapper = tuple[Term, ...]
+_Pair = tuple[Term | None, Term | None]
 
 
 def from_shape(shape: str, evidence: Sequence[Evidence], numbered: bool = False) -> Wrapper:
@@ -91,7 +98,7 @@ def align(left: Wrapper, right: Wrapper) -> Wrapper:
     """A wrapper that matches every page that either of two does."""
     merged: list[Term] = []
     group_starts = [0, 0]
-    for pair in _pair_up(left, right):
+    for pair in _pool_crossed([*_pair_up(left, right)]):
         one, other = pair
         lone = None if one and other else one or other
         place = _earlier_occurrence(merged, lone) if lone else len(merged)
@@ -110,6 +117,30 @@ def align(left: Wrapper, right: Wrapper) -> Wrapper:
     return tuple(merged)
 
 
+def narrowing(wrapper: Wrapper) -> Callable[[set[str]], Wrapper]:
+    """A function from a page's labels to the part of the wrapper whose slots that page can match.
+
+    Only terms with equal labels are ever aligned. They are indexed by label, so a call takes no
+    time for the terms of other layouts.
+    """
+    places, inside = defaultdict(list), {}
+    for at, term in enumerate(wrapper):
+        places[term.label].append(at)
+
+    def narrowed(labels: set[str]) -> Wrapper:
+        terms = []
+        for at in sorted(at for label in places.keys() & labels for at in places[label]):
+            term = wrapper[at]
+            if term.children and at not in inside:
+                inside[at] = narrowing(term.children)
+            children = term.children and inside[at](labels)
+            if children or term.evidence:
+                terms.append(term._replace(children=children, tied=term.tied and bool(terms)))
+        return tuple(terms)
+
+    return narrowed
+
+
 def pattern(wrapper: Wrapper) -> str:
     """The wrapper as a regular expression over shapes, each token followed by a space."""
     groups: list[list[Term]] = []
@@ -143,7 +174,7 @@ def loads(text: str) -> Wrapper:
 
 def _pair_up(
     left: Wrapper, right: Wrapper, keys: Sequence[str] = ("outline", "label")
-) -> Iterator[tuple[Term | None, Term | None]]:
+) -> Iterator[_Pair]:
     """Match terms in order, first those alike inside and then, between them, by label alone."""
     if not (keys and left and right):
         yield from ((term, None) for term in left)
@@ -158,15 +189,32 @@ def _pair_up(
         yield from zip(*parts) if kind == "equal" else _pair_up(*parts, keys[1:])
 
 
-def _earlier_occurrence(merged: list[Term], term: Term) -> int:
-    """The place of a recent term that an unmatched one repeats, or else the end of the list.
+def _pool_crossed(pairs: list[_Pair]) -> list[_Pair]:
+    """Give a container that both sides have, but in conflicting order, the evidence of both.
 
-    Containers without a name can play any part in a layout, so they must be alike inside too.
+    Optional parts of different layouts are put in an arbitrary order, which a later page may
+    contradict. The container then stands in both places, and neither may know only some pages.
     """
-    key = "label" if term.tag in PROSE or term.label != term.tag else "outline"
+    lone = defaultdict(lambda: ([], []))
+    for at, (one, other) in enumerate(pairs):
+        if not (one and other) and (term := one or other).children and term.tag not in PROSE:
+            lone[term.role][not one].append(at)
+    for ours, theirs in lone.values():
+        for here, there in zip(ours, theirs):
+            one, other = pairs[here][0], pairs[there][1]
+            both = align(one.children, other.children)
+            pairs[there] = None, other._replace(children=both)
+            # The slots of a page that is being extracted stay in that page's own place.
+            if not any(term.slots for term in other.walk()):
+                pairs[here] = one._replace(children=both), None
+    return pairs
+
+
+def _earlier_occurrence(merged: list[Term], term: Term) -> int:
+    """The place of a recent term that an unmatched one repeats, or else the end of the list."""
     recent = reversed(range(max(len(merged) - _LONGEST_GROUP, 0), len(merged)))
-    wanted = getattr(term, key)
-    return next((at for at in recent if getattr(merged[at], key) == wanted), len(merged))
+    wanted = term.role
+    return next((at for at in recent if merged[at].role == wanted), len(merged))
 
 
 def _unify(one: Term, other: Term) -> Term:

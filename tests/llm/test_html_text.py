@@ -94,6 +94,32 @@ def test_distant_headlines_stay_and_comments_and_adverts_in_an_article_go(spark)
     assert dict(found) == {url: text for url, _, text in made}
 
 
+def test_hosts_with_thousands_of_terms_keep_all_their_evidence(spark):
+    generator = random.Random(16)
+
+    def links(name, count):
+        names = (f"{name}x{n // 100}x{n % 100}" for n in range(count))
+        return "".join(f"<div class={own}><a href=/>go</a></div>" for own in names)
+
+    made = []
+    for layout in ("anonymous", "far"):
+        for n in range(60):
+            url, html, text = made_up_page(generator, layout, n)
+            themed = html.replace("=k", f"=t{n // 4}k") + links(f"t{n // 4}", 100)
+            variants = {"themed": themed, "unique": html + links(f"p{n}", 30)}
+            if n < 6:
+                variants |= {"small": html, "long": html + links("all", 1_100)}
+            made += [(url.replace("//", f"//{name}."), own, text) for name, own in variants.items()]
+    made.append(("https://unique.far.example/empty", None, ""))
+    pages = frame(spark, [(n, url, html) for n, (url, html, _) in enumerate(made)], PAGES)
+    expected = sorted((url, text) for url, _, text in made)
+    assert sorted(html_text.extract_main_text(pages)[["url", "text"]].collect()) == expected
+
+    learnt = html_text.learn_wrappers(pages.where(~F.col("url").endswith("/5"))).collect()
+    found = html_text.extract_main_text(pages, frame(spark, learnt, "host string, wrapper string"))
+    assert sorted(found[["url", "text"]].collect()) == expected
+
+
 def test_odd_pages(spark):
     cases = {
         None: "",
