@@ -7,16 +7,9 @@ furniture don't, wherever they stand.
 
 from collections.abc import Iterable, Iterator
 
-from gleanhouse.llm.page_tokens import ADVERT_OR_HIDDEN, HEADINGS, PROSE, TEXT
+from gleanhouse.llm.page_tokens import FURNITURE, HEADINGS, PROSE, TEXT
 from gleanhouse.llm.wrappers import Term, Wrapper
 
-# Tags, roles and words in class names that mark a site's furniture.
-_FURNITURE = ADVERT_OR_HIDDEN.union(
-    "aside banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie"
-    " cookies dialog footer form header masthead menu modal nav navbar navigation newsletter notice"
-    " pagination popup promo related replies reply share sidebar social sponsor subscribe"
-    " widget".split()
-)
 _LANDMARKS = ("article", "main")
 # How much more the text in a landmark, or beside the headline, counts towards being the article.
 _LANDMARK_WEIGHT = 8
@@ -79,7 +72,7 @@ def _headlines(term: Term) -> Iterator[Term]:
 def _without_furniture(term: Term, page_text: float, in_article: bool) -> Term | None:
     if term.label == TEXT:
         return term
-    marks = _FURNITURE.intersection(term.label.split("."))
+    marks = FURNITURE.intersection(term.label.split("."))
     if marks == {"header"} and in_article:
         return _grouped(inner for inner in term.walk() if inner.tag in HEADINGS)
     if marks and not _wraps_article(term, page_text):

@@ -5,6 +5,7 @@ paragraphs, list items and rows count once, so that most pages of a site share a
 """
 
 import re
+from collections import defaultdict
 from html import unescape
 
 TEXT, CLOSE = "#", "/"
@@ -25,6 +26,13 @@ _BREAKS = frozenset("body br hr".split())
 # Inline elements that hold no running text if they have one of these names.
 _INLINE_BOXES = ("span", "ins")
 ADVERT_OR_HIDDEN = frozenset("ad ads advert advertisement adverts hidden sponsored".split())
+# Tags, roles and words in class names that mark a site's furniture.
+FURNITURE = ADVERT_OR_HIDDEN.union(
+    "aside banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie"
+    " cookies dialog footer form header masthead menu modal nav navbar navigation newsletter notice"
+    " pagination popup promo related replies reply share sidebar social sponsor subscribe"
+    " widget".split()
+)
 # Headings that announce what readers have written, in English, German, French and Spanish.
 _COMMENTS_HEADING = re.compile(
     r"[\W\d]*(?:reader |user )?"
@@ -41,8 +49,10 @@ _CLOSED_BY = {
     "tr": {"td", "th", "tr"},
     **dict.fromkeys([*HEADINGS, "p"], HEADINGS),
 }
-# Elements nested deeper than this still end blocks, but are no tokens.
-_MAX_DEPTH = 60
+# Wrappers are walked recursively, so deep nesting is flattened. Beyond this depth, each tag and
+# each mark of furniture nests only so often; further elements just end blocks and keep their text.
+_FULL_DEPTH = 60
+_DEEP_NESTINGS = 3
 
 _MARKUP = re.compile(
     r"""<(?:
@@ -103,9 +113,12 @@ class _Stream:
         self.slots: list[list[Block]] = []
         self.pending: list[str] = []
         self.linked = self.blocks = 0
-        # The open elements, and where their tokens and slots begin.
+        # The open elements. Those that are tokens have a mark: where their tokens and slots
+        # begin, and the roles for which they count in ``deep_roles``.
         self.tags: list[str] = []
-        self.marks: list[tuple[int, int]] = []
+        self.marks: list[tuple[int, int, tuple[str, ...]] | None] = []
+        self.open_tags: dict[str, int] = defaultdict(int)
+        self.deep_roles: dict[str, int] = defaultdict(int)
 
     def end_block(self) -> None:
         if not self.pending:
@@ -125,26 +138,37 @@ class _Stream:
         while self.tags and (self.tags[-1] == "p" or self.tags[-1] in _CLOSED_BY.get(tag, ())):
             self._close_innermost()
         self.tags.append(tag)
-        if len(self.tags) <= _MAX_DEPTH:
-            self.marks.append((len(self.tokens), len(self.slots)))
-            self.tokens.append(_label(tag, attributes) if attributes else tag)
+        self.open_tags[tag] += 1
+        label, roles = _label(tag, attributes) if attributes else tag, ()
+        if len(self.tags) > _FULL_DEPTH:
+            roles = tuple({tag} | FURNITURE.intersection(label.split(".")))
+            if all(self.deep_roles[role] >= _DEEP_NESTINGS for role in roles):
+                self.marks.append(None)
+                return
+            for role in roles:
+                self.deep_roles[role] += 1
+        self.marks.append((len(self.tokens), len(self.slots), roles))
+        self.tokens.append(label)
 
     def close(self, tag: str) -> None:
-        if tag in self.tags[-_MAX_DEPTH:]:
+        if self.open_tags[tag]:
             while self._close_innermost() != tag:
                 pass
 
     def _heads_box(self) -> bool:
         """Whether a subheading has just opened, as the first thing in a section or ``div``."""
-        if not 2 <= len(self.tags) <= _MAX_DEPTH or self.tags[-1] not in _SUBHEADINGS:
+        if len(self.tags) < 2 or self.tags[-1] not in _SUBHEADINGS or not all(self.marks[-2:]):
             return False
         return self.tags[-2] in ("section", "div") and self.marks[-2][0] == len(self.tokens) - 2
 
     def _close_innermost(self) -> str:
         tag, tokens, slots = self.tags.pop(), self.tokens, self.slots
-        if len(self.tags) >= _MAX_DEPTH:
+        self.open_tags[tag] -= 1
+        if not (mark := self.marks.pop()):
             return tag
-        start, first_slot = self.marks.pop()
+        start, first_slot, roles = mark
+        for role in roles:
+            self.deep_roles[role] -= 1
         tokens.append(CLOSE)
         length, count = len(tokens) - start, len(slots) - first_slot
         repeats = tag in PROSE and tokens[max(start - length, 0) : start] == tokens[start:]
