@@ -7,7 +7,7 @@ is used again before all have been used. The plan is arithmetic on sizes; texts
 """
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from fractions import Fraction
 from itertools import accumulate, cycle
 
@@ -58,36 +58,47 @@ class Mix:
 
     def usage(self) -> DataFrame:
         """Per input row: ``size``, its source's size and ``target``, and the words ``taken``."""
-        document = ["row_key", "source", "size", "source_size", "target", "place"]
-        taken = F.coalesce(F.sum("n_words"), F.lit(0)).alias("taken")
-        totals = self._pieces().groupBy(*document).agg(taken)
-        return totals.select("row_key.doc_id", "size", "source_size", "target", "taken", "source")
+        return _usage(self._pieces())
+
+    def packed_usage(self) -> DataFrame:
+        """As ``usage``, but the blocks are packed and ``taken`` counts the words found in them."""
+        layout = stage(self.layout)
+        parts = replace(self, layout=layout)._packed().select(F.inline("parts"))
+        counts = parts.select("row_key", "place", F.size(F.split("text", " ")).alias("n_words"))
+        return _usage(layout.join(counts, ["row_key", "place"], "left"))
 
     def blocks(self) -> DataFrame:
         """The mix itself: per ``shard`` and ``slot``, a ``source``, ``doc_ids`` and ``words``.
 
         A block is shorter only at the end of a pass over its source, or of the source's target.
         """
+        doc_ids = F.col("parts.row_key.doc_id").alias("doc_ids")
+        words = F.split(F.array_join("parts.text", " "), " ").alias("words")
+        return self._packed().select("shard", "slot", "source", doc_ids, words)
+
+    def documents(self) -> DataFrame:
+        """The mix in whole input rows: one for each drawn block that holds a row's first word."""
+        opening = self._pieces().where((F.col("first_word") == 0) & (F.col("n_words") > 0))
+        return fetch_rows(self.docs, _document_key(), opening.select("row_key")).select("row.*")
+
+    def _packed(self) -> DataFrame:
+        """Each block's ``parts`` in order. Words move as one ``text``, smaller than an array."""
         piece = F.struct("shard", "slot", "start", "first_word", "n_words")
         pieces = self._pieces().where(F.col("n_words") > 0)
         wanted = pieces.groupBy("row_key", "place").agg(F.collect_list(piece).alias("pieces"))
         words = F.regexp_extract_all("row.text", F.lit(WORD), 0).alias("words")
-        cut = F.slice("words", F.col("first_word") + 1, "n_words").alias("words")
+        cut = F.array_join(F.slice("words", F.col("first_word") + 1, "n_words"), " ")
+        part = F.struct("start", "row_key", "place", cut.alias("text"))
+        # Keys that differ even in nullability would make the join shuffle the texts once more.
+        key = _document_key().cast(wanted.schema["row_key"].dataType).alias("row_key")
         return (
-            fetch_rows(self.docs, _document_key(), wanted)
-            .select("row.doc_id", "row.source", words, "pieces")
-            .select("doc_id", "source", "words", F.inline("pieces"))
+            fetch_rows(self.docs, key, wanted)
+            .select("row_key", "place", "row.source", words, "pieces")
+            .select("row_key", "place", "source", "words", F.inline("pieces"))
             .groupBy("shard", "slot", "source")
-            .agg(F.sort_array(F.collect_list(F.struct("start", "doc_id", cut))).alias("parts"))
-            .withColumns({"doc_ids": F.col("parts.doc_id"), "words": F.flatten("parts.words")})
-            .drop("parts")
+            .agg(F.sort_array(F.collect_list(part)).alias("parts"))
         )
 
-    def documents(self) -> DataFrame:
-        """The mix in whole input rows: one for each drawn block that holds a row's first word."""
-        opening = self._pieces().where((F.col("first_word") == 0) & (F.col("n_words") > 0))
-        return fetch_rows(self.docs, _document_key(), opening.select("row_key")).select("row.*")
-
     def _pieces(self) -> DataFrame:
         """Each document's words in each slot; a block that no slot drew leaves ``n_words`` null."""
         start, end = F.col("start"), F.col("start") + F.col("size")
@@ -162,6 +173,13 @@ def permute(index: Column, size: Column, key: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.lit(_SWAPS)), index.cast("long"), swap)
 
 
+def _usage(pieces: DataFrame) -> DataFrame:
+    document = ["row_key", "source", "size", "source_size", "target", "place"]
+    taken = F.coalesce(F.sum("n_words"), F.lit(0)).alias("taken")
+    totals = pieces.groupBy(*document).agg(taken)
+    return totals.select("row_key.doc_id", "size", "source_size", "target", "taken", "source")
+
+
 def _lay_out(sized: DataFrame, sources: DataFrame, rows: int, seed: int) -> DataFrame:
     """Add ``start``, a row's first word in its source, and ``place`` to tell repeats apart."""
     bits = max(_MIN_BUCKET_BITS, (rows // _BUCKET_ROWS).bit_length())

@@ -52,9 +52,9 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of each document a mix as large as the corpus takes."""
+    """How many words of each document the packed blocks of a mix as large as the corpus hold."""
     docs = read_corpus_table(spark, data_dir, "documents")
-    return mix_sources(docs, Recipe(repeating_weights(docs, SOURCE_WEIGHTS))).usage()
+    return mix_sources(docs, Recipe(repeating_weights(docs, SOURCE_WEIGHTS))).packed_usage()
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,15 +86,15 @@ def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's place in eight shards of near-equal bytes."""
-    summaries = read_corpus_table(spark, data_dir, "documents").select(
+    return assign_shards(read_corpus_table(spark, data_dir, "documents"), SHARDS).select(
         "doc_id",
         stored_bytes().alias("size"),
         F.crc32(or_empty("text")).alias("text_crc32"),
-        F.xxhash64(or_empty("text")).alias("key"),
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
     )
-    placed = assign_shards(summaries, SHARDS, key=F.col("key"), size=F.col("size"))
-    law, grown = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
-    return placed.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown)
 
 
 def _held_out(folds: int) -> Column:
