@@ -30,8 +30,8 @@ class LeakSearch:
     """A leak is a passage within ``edit_rate`` word edits per word of an item.
 
     ``recall`` is the chance of finding one with the most edits allowed. An item of over
-    ``passage_words`` is cut into equal passages, any of which is a leak. A benchmark of over
-    ``index_bytes`` is searched in several passes, so what is broadcast stays bounded.
+    ``passage_words`` is cut into overlapping passages, any of which is a leak. Passages of over
+    ``index_bytes`` in all are searched in several passes, so what is broadcast stays bounded.
     """
 
     edit_rate: float = 0.2
@@ -64,7 +64,10 @@ def drop_contaminated(
 
 def _searched(docs: DataFrame, benchmark: DataFrame, search: LeakSearch) -> DataFrame:
     items = benchmark.select(F.col("item_id").cast("long"), _valid("text").alias("text")).distinct()
-    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    long = F.regexp_count("text", F.lit(r"[\pL\pN\pM]+")) > search.passage_words
+    per_word = ceil(search.passage_words / _stride(search.passage_words, search))
+    overlaps = F.when(long, per_word).otherwise(1)
+    size = items.agg(F.sum(F.octet_length("text").cast("long") * overlaps)).first()[0] or 0
     passes = ceil(size / search.index_bytes)
     rows = docs.select(F.struct("*").alias("row"), F.array().cast(_LEAKS).alias("leaks"))
     for number in range(passes):
@@ -79,9 +82,9 @@ def _leaks(text: Column, items: DataFrame, search: LeakSearch) -> Column:
     words, counts = _words(table["text"].combine_chunks())
     passages, item_ids = [], []
     for item_id, item in zip(table["item_id"].to_pylist(), np.split(words, np.cumsum(counts))):
-        if parts := ceil(len(item) / search.passage_words):
-            passages += np.array_split(item, parts)
-            item_ids += [item_id] * parts
+        for passage in _passages(item, search):
+            passages.append(passage)
+            item_ids.append(item_id)
     index = EditIndex(passages, search.edit_rate, search.recall)
     # A broadcast refers to classes by name; pickled first, the index brings its own along.
     shared = items.sparkSession.sparkContext.broadcast(cloudpickle.dumps((index, item_ids)))
@@ -102,6 +105,23 @@ def _leaks(text: Column, items: DataFrame, search: LeakSearch) -> Column:
     return leaks.asNondeterministic()(text)
 
 
+def _passages(item: np.ndarray, search: LeakSearch) -> Iterator[np.ndarray]:
+    """An item's equal parts, and each of them moved on in strides until it reaches the next."""
+    if not len(item):
+        return
+    first = 0
+    for size in map(len, np.array_split(item, ceil(len(item) / search.passage_words))):
+        places = range(first, first + size, _stride(size, search))
+        for start in sorted({min(place, len(item) - size) for place in places}):
+            yield item[start : start + size]
+        first += size
+
+
+def _stride(size: int, search: LeakSearch) -> int:
+    """With this stride, an excerpt just long enough to be a leak lies within some passage."""
+    return max(int(size * search.edit_rate), 1)
+
+
 def _valid(text: str) -> Column:
     return F.make_valid_utf8(or_empty(text))
 

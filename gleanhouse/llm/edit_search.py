@@ -13,7 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from gleanhouse.llm.words import hash_runs, mix, ranges
+from gleanhouse.llm.words import hash_runs, mix, ranges, run_starts
 
 _SAMPLED_STEPS = 4
 _SIGNATURES_PER_WALK = 8
@@ -60,6 +60,12 @@ class EditIndex:
 
     def search(self, words: np.ndarray, counts: np.ndarray) -> Iterator[tuple[int, int, int]]:
         """``(text, item, edits)`` for texts of ``counts`` words, laid end to end in ``words``."""
+        # A text may begin in the middle of an item. Filler before it lets a window line up with
+        # the item's start, and costs the same edits as the words that are missing.
+        margin = max((table.edits for table in self.tables.values()), default=0)
+        filler = np.tile(mix(np.arange(1, margin + 1, dtype=np.uint64)), len(counts))
+        words = np.insert(words, np.repeat(run_starts(counts), margin), filler)
+        counts = counts + margin
         ends = np.cumsum(counts)
         for size, starts in self._possible_windows(words):
             table, texts = self.tables[size], np.searchsorted(ends, starts, "right")

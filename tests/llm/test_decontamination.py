@@ -60,6 +60,23 @@ def test_odd_rows_and_a_benchmark_searched_in_passes(spark):
     assert drop_contaminated(docs, benchmark.where("item_id IS NULL")).count() == docs.count()
 
 
+def test_an_excerpt_of_a_long_item_is_found_wherever_it_falls(spark):
+    generator = random.Random(8)
+    items, texts, expected = [], [], []
+    for item_id, (size, length) in enumerate([(200, 80), (101, 41), (250, 68)]):
+        items.append(item := prose(generator, size))
+        for start in range(size - length + 1):
+            for words, leaks in [(length, [item_id]), (length // 2, [])]:
+                for margin in (0, 30):
+                    excerpt = item[start : start + words]
+                    texts.append(prose(generator, margin) + excerpt + prose(generator, margin))
+                    expected.append(leaks)
+    docs = frame(spark, enumerate(map(" ".join, texts)))
+    rows = find_leaks(docs, frame(spark, enumerate(map(" ".join, items)), ITEMS)).collect()
+    found = {row.doc_id: [leak.item_id for leak in row.leaks] for row in rows}
+    assert [number for number, leaks in enumerate(expected) if found[number] != leaks] == []
+
+
 def test_one_edit_leaves_most_of_an_embedding_alone():
     item = mix(np.arange(1, 201, dtype=np.uint64))
     symbols = np.concatenate([item, np.delete(item, 20)])
