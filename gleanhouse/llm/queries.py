@@ -43,7 +43,8 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(each, ",")
 
     patterns = "assign", "access", "hex"
-    return scan_secrets(read_corpus_table(spark, data_dir, "documents")).select(
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return scan_secrets(docs, whole_matches=True).select(
         "doc_id",
         *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in patterns),
         F.sha2(listed(of_kind(*patterns)), 256).alias("base_sha256"),

@@ -1,10 +1,12 @@
 """Every credential here is made up for the test."""
 
 import random
+from hashlib import sha256
 
 import pytest
 from pyspark.sql import functions as F
 
+from gleanhouse.llm.queries import secret_spans
 from gleanhouse.llm.randomness import ENCODINGS, chi_squared_tail, infer_encoding, p_values
 from gleanhouse.llm.secret_scan import redact, scan_secrets
 from tests.llm.corpus import frame, prose
@@ -32,6 +34,22 @@ def test_patterns_give_code_point_spans_and_redaction_covers_them(spark):
     assert redacted == ['😀 Token = "*" é', f"* AKIA{'A' * 15}", "", None]
 
 
+def test_the_query_lists_and_digests_each_assignment_from_its_name_on(spark, tmp_path):
+    cases = {
+        f'😀 Token = "{"ab" * 12}" é': (1, 0, 1, "assign:2:35,hex:11:35"),
+        "secret=short API_KEY':'abcdef": (1, 0, 0, "assign:13:29"),
+        "token=token=abcdef, ſecret=abcdef": (1, 0, 0, "assign:0:18"),
+        "token: token : abcdef": (0, 0, 0, ""),
+        f"passwd:AKIA{'A' * 16}": (1, 1, 0, "assign:0:27,access:7:27"),
+        None: (0, 0, 0, ""),
+    }
+    frame(spark, enumerate(cases)).write.parquet(str(tmp_path / "documents.parquet"))
+    assert sorted(secret_spans(spark, str(tmp_path)).collect()) == [
+        (doc_id, *counts, sha256(spans.encode()).hexdigest(), spans)
+        for doc_id, (*counts, spans) in enumerate(cases.values())
+    ]
+
+
 def test_random_tokens_are_reported_and_orderly_ones_are_not(spark):
     generator = random.Random(13)
     encodings = ["upper hex", "base32", "base36", "base62", "base64", "base64url"]
