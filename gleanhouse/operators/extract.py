@@ -31,6 +31,10 @@ from gleanhouse.sources.filesystem import Folder
 # The helper travels with the tasks, so executors don't need this package installed.
 cloudpickle.register_pickle_by_value(markup)
 
+# A Python worker needs several times a batch's size, and Spark's own limit is 64 MiB.
+BATCH_BYTES = 5 * 2**20
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 class Field(NamedTuple):
     """A value's Spark type, and how to read the value from an element of a page."""
@@ -99,7 +103,14 @@ def extract_fields(pages: DataFrame, fields: Mapping[str, Field], html: str = "h
 
     Only the HTML crosses into Python, in Arrow batches, and nothing is shuffled. No page can
     fail the job: broken markup counts as far as it goes, and bad bytes become U+FFFD.
+
+    A batch ends with the page that fills ``BATCH_BYTES``, so a worker's memory doesn't depend on
+    how many pages its task has. Spark has that limit only per session: it is set there, for all
+    Arrow batches, unless the session has its own ``spark.sql.execution.arrow.maxBytesPerBatch``.
     """
+    settings = pages.sparkSession.conf
+    if settings.get(_BATCH_LIMIT, None) is None:
+        settings.set(_BATCH_LIMIT, BATCH_BYTES)
     data_type, read = record(**fields)
     arrow_type = to_arrow_type(data_type)
 
