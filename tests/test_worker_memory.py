@@ -7,7 +7,7 @@ import pytest
 
 from gleanhouse.operators import extract
 from gleanhouse.operators.markup import Page
-from gleanhouse.queries import queues
+from gleanhouse.queries import pages, queues
 from tests.support.tables import frame, tuples, write_inputs
 
 BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -48,6 +48,11 @@ def forum_lists():
     return captures(f"<article><div>{row}", kind="forum_list", sweep_id=1, page_no=1)
 
 
+def threads():
+    title = '<div class="topictitle link"><a><h1>title {n}</h1></a></div>'
+    return captures(title + "<div id=topic_contents>body {n}</div>", site="forum")
+
+
 def test_extraction_keeps_a_batch_limit_that_the_session_has(spark, configure):
     configure({BATCH_LIMIT: "7m"})
     titles = extract.extract_fields(frame(spark, "html", ("<h1>a",)), {"h": extract.first("h1")})
@@ -59,3 +64,9 @@ def test_links_are_queued_from_more_lists_than_a_worker_holds(spark, tmp_path, s
     folder = write_inputs(tmp_path, list_captures=forum_lists())
     queued = queues.crawl_enqueue_case_blind(spark, folder).select("seq_no", "source_url")
     assert sorted(queued.collect()) == [(n, f"{TOPIC_URL}{n}") for n in NUMBERS]
+
+
+def test_fields_are_read_from_more_threads_than_a_worker_holds(spark, tmp_path, small_workers):
+    folder = write_inputs(tmp_path, page_captures=threads())
+    read = pages.topic_thread_fields(spark, folder).select("capture_id", "news_title", "news_desc")
+    assert sorted(read.collect()) == [(n, f"title {n}", f"body {n}") for n in NUMBERS]
