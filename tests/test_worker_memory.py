@@ -7,7 +7,7 @@ import pytest
 
 from gleanhouse.operators import extract
 from gleanhouse.operators.markup import Page
-from gleanhouse.queries import pages, queues
+from gleanhouse.queries import forum, pages, queues
 from tests.support.tables import frame, tuples, write_inputs
 
 BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -70,3 +70,10 @@ def test_fields_are_read_from_more_threads_than_a_worker_holds(spark, tmp_path,
     folder = write_inputs(tmp_path, page_captures=threads())
     read = pages.topic_thread_fields(spark, folder).select("capture_id", "news_title", "news_desc")
     assert sorted(read.collect()) == [(n, f"title {n}", f"body {n}") for n in NUMBERS]
+
+
+def test_a_crawl_stores_more_threads_than_a_worker_holds(spark, tmp_path, small_workers):
+    folder = write_inputs(tmp_path, list_captures=forum_lists(), page_captures=threads())
+    queue = forum.forum_thread_crawl_end_to_end(spark, folder)
+    settled = queue.select("seq_no", "source_url", "status", "master_seq_no")
+    assert sorted(settled.collect()) == [(n, f"{TOPIC_URL}{n}", "9", n) for n in NUMBERS]
