@@ -12,6 +12,7 @@ choosing among them, cleaning and validating are column expressions in the plans
 """
 
 from collections.abc import Callable, Mapping
+from hashlib import sha256
 from math import ceil
 from typing import Any, NamedTuple
 from urllib.parse import unquote
@@ -31,9 +32,11 @@ from gleanhouse.sources.filesystem import Folder
 # The helper travels with the tasks, so executors don't need this package installed.
 cloudpickle.register_pickle_by_value(markup)
 
-# A Python worker needs several times a batch's size, and Spark's own limit is 64 MiB.
+# A Python worker holds a whole batch and its values, and Spark's own limit is 64 MiB.
 BATCH_BYTES = 5 * 2**20
 _BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+# Values are far larger as Python objects, so they are packed into Arrow after this much HTML.
+_PACK_BYTES = 2**18
 
 
 class Field(NamedTuple):
@@ -111,17 +114,8 @@ def extract_fields(pages: DataFrame, fields: Mapping[str, Field], html: str = "h
     settings = pages.sparkSession.conf
     if settings.get(_BATCH_LIMIT, None) is None:
         settings.set(_BATCH_LIMIT, BATCH_BYTES)
-    data_type, read = record(**fields)
-    arrow_type = to_arrow_type(data_type)
-
-    @F.arrow_udf(data_type)
-    def read_pages(batch: pa.Array) -> pa.Array:
-        # Copies of one page can be much of a table. Each batch parses such a page only once.
-        encoded = batch.dictionary_encode()
-        texts = (raw.as_py().decode(errors="replace") for raw in encoded.dictionary)
-        values = [read(Page(text), ROOT) for text in texts]
-        return pa.array(values, arrow_type).take(encoded.indices)
-
+    whole = record(**fields)
+    read_pages = F.arrow_udf(_batch_reader(whole), whole.data_type)
     # Spark would copy a deterministic call into each later filter and parse the page again.
     parsed = read_pages.asNondeterministic()(F.col(html).cast("binary"))
     kept = [name for name in pages.columns if name not in fields]
@@ -140,3 +134,29 @@ def spread(rows: DataFrame) -> DataFrame:
     split_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
     splits = sum(ceil(Folder(spark, unquote(file)).size() / split_bytes) for file in files)
     return rows.repartition(cores) if splits < cores else rows
+
+
+def _batch_reader(field: Field) -> Callable[[pa.Array], pa.Array]:
+    """A function from a batch of pages to their values, which copies one page at a time."""
+    read, arrow_type = field.read, to_arrow_type(field.data_type)
+
+    def read_pages(batch: pa.Array) -> pa.Array:
+        places, order, packed, values, unpacked_bytes = {}, [], [], [], 0
+        for cell in batch:
+            if (raw := cell.as_py()) is None:
+                order.append(None)
+                continue
+            # Copies of one page can be much of a table. Each batch parses such a page only once.
+            if (digest := sha256(raw).digest()) not in places:
+                places[digest] = len(places)
+                values.append(read(Page(raw.decode(errors="replace")), ROOT))
+                unpacked_bytes += len(raw)
+            order.append(places[digest])
+            if unpacked_bytes >= _PACK_BYTES:
+                packed.append(pa.array(values, arrow_type))
+                values, unpacked_bytes = [], 0
+        distinct = pa.concat_arrays([*packed, pa.array(values, arrow_type)])
+        packed.clear()
+        return distinct.take(pa.array(order, pa.int32()))
+
+    return read_pages

@@ -1,9 +1,12 @@
 """A Python worker holds only a few pages at a time. The padded pages are made up for the tests."""
 
+import sys
 from datetime import datetime
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from gleanhouse.operators import extract
 from gleanhouse.operators.markup import Page
@@ -53,6 +56,13 @@ def threads():
     return captures(title + "<div id=topic_contents>body {n}</div>", site="forum")
 
 
+def gauged(spark, html, pages, gauge, **fields):
+    """The fields of one task's pages, and as ``gauge`` what that function gives at each parse."""
+    rows = spark.range(pages, numPartitions=1).withColumn("html", F.expr(html))
+    reading = extract.Field(LongType(), lambda page, element: gauge())
+    return extract.extract_fields(rows, {"gauge": reading, **fields})
+
+
 def test_extraction_keeps_a_batch_limit_that_the_session_has(spark, configure):
     configure({BATCH_LIMIT: "7m"})
     titles = extract.extract_fields(frame(spark, "html", ("<h1>a",)), {"h": extract.first("h1")})
@@ -77,3 +87,34 @@ def test_a_crawl_stores_more_threads_than_a_worker_holds(spark, tmp_path, small_
     queue = forum.forum_thread_crawl_end_to_end(spark, folder)
     settled = queue.select("seq_no", "source_url", "status", "master_seq_no")
     assert sorted(settled.collect()) == [(n, f"{TOPIC_URL}{n}", "9", n) for n in NUMBERS]
+
+
+def test_a_worker_makes_no_second_copy_of_a_large_batch(spark, configure):
+    configure({BATCH_LIMIT: "64m"})
+    html = "concat('<!', repeat('x', 100000), '><h1>', id)"
+    read = gauged(spark, html, 200, lambda: pa.total_allocated_bytes())
+    assert read.agg(F.max("gauge")).first()[0] < 4 * 2**20
+
+
+def test_the_values_of_a_batch_do_not_pile_up_as_python_objects(spark, configure):
+    configure({BATCH_LIMIT: "64m"})
+    html = "repeat(concat('<p>comment on thread ', id, '</p>'), 500)"
+
+    def live_objects():
+        # Arrow imports modules at its first use, which must not count as growth.
+        pa.array([""])
+        return sys.getallocatedblocks()
+
+    read = gauged(spark, html, 200, live_objects, said=extract.every("p"))
+    objects, comments = read.selectExpr("max(gauge) - min(gauge)", "sum(size(said))").first()
+    assert comments == 100_000
+    assert objects < 30_000
+
+
+def test_copies_far_apart_in_a_batch_share_one_parse(spark, configure):
+    configure({BATCH_LIMIT: "64m"})
+    html = "concat('<!', repeat('x', 100000), '><h1>', nullif(id % 8, 7))"
+    parses = iter(range(24))
+    read = gauged(spark, html, 24, lambda: next(parses), title=extract.first("h1"))
+    once = [*((n, str(n)) for n in range(7)), (None, None)]
+    assert read.select("gauge", "title").collect() == once * 3
