op5_source_mix: shuffle the texts once to pack blocks

Symptom: Packing a mix shuffled 2.44 times its input.
Evidence: On 0.51 GB, 1,245 MB were written and read: 576 MB to join texts with their pieces, and 597 MB to gather the cut pieces again for every slot.
Fix: Each task gets a stretch of consecutive blocks with all its documents, and joins, cuts and packs them in place, once per block however often it is drawn. The words found are summed by the join's own keys. The number of stretches grows with the corpus.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 374 -> 338 s, shuffle 1.50 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 1.24 -> 1.25 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 138 -> 70 MB; at 6 GB of input CPU 1832 -> 1515 s, shuffle 15.26 -> 7.63 GB, spill 0.00 -> 0.00 GB, read 12.40 -> 12.45 GB, longest task 48 -> 44 s, peak JVM execution memory of a task 260 -> 168 MB; with hot keys, at 0.6 GB of input CPU 263 -> 304 s, shuffle 0.49 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.40 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 141 -> 69 MB.

@@ -53,10 +53,15 @@ def row_key(*content: Column | str) -> Column:
     return F.struct(F.col("doc_id"), F.xxhash64(*content).alias("content")).alias("row_key")
 
 
-def fetch_rows(docs: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
-    """Add to ``wanted`` the struct ``row``: all columns of one document with its ``row_key``."""
-    rows = docs.select(key, F.struct("*").alias("row"))
-    return rows.dropDuplicates(["row_key"]).join(wanted, "row_key")
+def fetch_rows(
+    docs: DataFrame, key: Column, wanted: DataFrame, by: Sequence[str] = ()
+) -> DataFrame:
+    """Add to ``wanted`` the struct ``row``: all columns of one document with its ``row_key``.
+
+    Where both are already partitioned ``by`` some columns, rows are matched within those.
+    """
+    rows, keys = docs.select(*by, key, F.struct("*").alias("row")), [*by, "row_key"]
+    return rows.dropDuplicates(keys).join(wanted, keys)
 
 
 def constant_array(values: Sequence, element_type: str) -> Column:

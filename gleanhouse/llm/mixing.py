@@ -4,6 +4,7 @@ Each source's documents are laid end to end in a pseudorandom order and cut into
 output shard draws how many of its slots go to each source. A source's slots, counted through all
 shards, map to its blocks by a permutation that changes with each pass over the source, so no block
 is used again before all have been used. The plan is arithmetic on sizes; texts are joined last.
+They are shuffled once: each task packs a stretch of consecutive blocks and gets all its documents.
 """
 
 from collections.abc import Mapping
@@ -11,7 +12,7 @@ from dataclasses import dataclass, replace
 from fractions import Fraction
 from itertools import accumulate, cycle
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gleanhouse.llm.frames import (
@@ -22,6 +23,7 @@ from gleanhouse.llm.frames import (
     or_empty,
     quotient,
     row_key,
+    shuffle_partitions,
     stage,
 )
 
@@ -30,6 +32,7 @@ MAX_SOURCES = 100_000
 _BUCKET_ROWS = 50_000
 _BUCKET_SHARDS = 10_000
 _MIN_BUCKET_BITS = 8
+_STRETCH_WORDS = 2**24
 _SWAPS = 48
 
 Source = str | None
@@ -55,16 +58,20 @@ class Mix:
     layout: DataFrame
     slots: DataFrame
     block_words: int
+    sources: DataFrame
+    corpus_blocks: int
+    seed: int
 
     def usage(self) -> DataFrame:
         """Per input row: ``size``, its source's size and ``target``, and the words ``taken``."""
-        return _usage(self._pieces())
+        return _usage(self._pieces(self.slots))
 
     def packed_usage(self) -> DataFrame:
         """As ``usage``, but the blocks are packed and ``taken`` counts the words found in them."""
         layout = stage(self.layout)
-        parts = replace(self, layout=layout)._packed().select(F.inline("parts"))
-        counts = parts.select("row_key", "place", F.size(F.split("text", " ")).alias("n_words"))
+        parts = replace(self, layout=layout)._packed().select("slots", F.inline("parts"))
+        in_all_slots = F.size(F.split("text", " ")).cast("long") * F.size("slots")
+        counts = parts.select("row_key", "place", in_all_slots.alias("n_words"))
         return _usage(layout.join(counts, ["row_key", "place"], "left"))
 
     def blocks(self) -> DataFrame:
@@ -74,46 +81,101 @@ class Mix:
         """
         doc_ids = F.col("parts.row_key.doc_id").alias("doc_ids")
         words = F.split(F.array_join("parts.text", " "), " ").alias("words")
-        return self._packed().select("shard", "slot", "source", doc_ids, words)
+        packed = replace(self, layout=stage(self.layout))._packed()
+        return packed.select(F.inline("slots"), "source", doc_ids, words)
 
     def documents(self) -> DataFrame:
         """The mix in whole input rows: one for each drawn block that holds a row's first word."""
-        opening = self._pieces().where((F.col("first_word") == 0) & (F.col("n_words") > 0))
+        pieces = self._pieces(self.slots)
+        opening = pieces.where((F.col("first_word") == 0) & (F.col("n_words") > 0))
         return fetch_rows(self.docs, _document_key(), opening.select("row_key")).select("row.*")
 
     def _packed(self) -> DataFrame:
-        """Each block's ``parts`` in order. Words move as one ``text``, smaller than an array."""
-        piece = F.struct("shard", "slot", "start", "first_word", "n_words")
-        pieces = self._pieces().where(F.col("n_words") > 0)
-        wanted = pieces.groupBy("row_key", "place").agg(F.collect_list(piece).alias("pieces"))
+        """Each block's ``parts`` in order. Words are held as one ``text``, smaller than an array.
+
+        A block is packed once for all ``slots`` that drew it, so repeats cost a task no memory.
+        """
+        bounds = self._stretch_bounds()
+        wanted = self._pieces_by_stretch(bounds)
+        # Keys that differ even in nullability would make the join sort the texts once more.
+        key = F.col("row_key").cast(wanted.schema["row_key"].dataType).alias("row_key")
         words = F.regexp_extract_all("row.text", F.lit(WORD), 0).alias("words")
         cut = F.array_join(F.slice("words", F.col("first_word") + 1, "n_words"), " ")
-        part = F.struct("start", "row_key", "place", cut.alias("text"))
-        # Keys that differ even in nullability would make the join shuffle the texts once more.
-        key = _document_key().cast(wanted.schema["row_key"].dataType).alias("row_key")
+        part = F.struct("start", "row_key", "place", cut.alias("text")).alias("part")
+        return (
+            fetch_rows(self._texts_by_stretch(bounds), key, wanted, by=["stretch"])
+            .select("stretch", "row_key", "place", "row.source", words, "pieces")
+            .select("stretch", "row_key", "place", "source", "words", F.inline("pieces"))
+            .select("stretch", "slots", "source", part)
+            .groupBy("stretch", "slots", "source")
+            .agg(F.sort_array(F.collect_list("part")).alias("parts"))
+        )
+
+    def _stretch_bounds(self) -> list[Row]:
+        """Where each later stretch opens: a document's ``position`` and a block's ``number``.
+
+        There is a stretch per shuffle partition, or more if they would be too long. A document and
+        its repeats open one stretch at most, so none is needed in more than two.
+        """
+        even = -(-self.corpus_blocks // shuffle_partitions(self.docs.sparkSession))
+        length = max(1, min(even, _STRETCH_WORDS // self.block_words))
+        opens_block = (F.col("size") > 0) & (F.col("start") <= F.col("block") * self.block_words)
+        number = _block_number()
+        openings = self._spans().where(opens_block & (number > 0) & (number % length == 0))
+        bounds = openings.groupBy(_position(F.col("order"))).agg(F.min(number).alias("number"))
+        return sorted(bounds.collect())
+
+    def _texts_by_stretch(self, bounds: list[Row]) -> DataFrame:
+        """Send each text to its stretch, and one that opens a stretch also to the one before."""
+        positions = [bound.position.asDict() for bound in bounds]
+        first, last = (
+            bounds_up_to(_position(order), positions, "struct<source_no int, order long>")
+            for order in (F.try_subtract("order", F.lit(1)), F.col("order"))
+        )
+        texts = self.docs.select(_document_key(), "source", "text")
+        return (
+            _with_order(texts, self.sources, self.seed)
+            .withColumn("stretch", F.explode(F.sequence(first, last)))
+            .select("stretch", "row_key", texts["source"], "text")
+            .repartitionById(len(bounds) + 1, "stretch")
+        )
+
+    def _pieces_by_stretch(self, bounds: list[Row]) -> DataFrame:
+        """Per stretch and document, the ``pieces`` to cut, each with the ``slots`` it goes to."""
+        slots = F.sort_array(F.collect_list(F.struct("shard", "slot"))).alias("slots")
+        drawn = self.slots.groupBy("source_no", "block", "block_size").agg(slots)
+        stretch = bounds_up_to(_block_number(), [bound.number for bound in bounds])
+        piece = F.struct("slots", "start", "first_word", "n_words")
         return (
-            fetch_rows(self.docs, key, wanted)
-            .select("row_key", "place", "row.source", words, "pieces")
-            .select("row_key", "place", "source", "words", F.inline("pieces"))
-            .groupBy("shard", "slot", "source")
-            .agg(F.sort_array(F.collect_list(part)).alias("parts"))
+            self._pieces(drawn)
+            .where(F.col("n_words") > 0)
+            .withColumn("stretch", stretch)
+            .repartitionById(len(bounds) + 1, "stretch")
+            .groupBy("stretch", "row_key", "place")
+            .agg(F.collect_list(piece).alias("pieces"))
         )
 
-    def _pieces(self) -> DataFrame:
-        """Each document's words in each slot; a block that no slot drew leaves ``n_words`` null."""
+    def _pieces(self, drawn: DataFrame) -> DataFrame:
+        """Each document's words in each ``drawn`` block; other blocks leave ``n_words`` null."""
         start, end = F.col("start"), F.col("start") + F.col("size")
-        last = F.greatest(start, end - 1)
-        spanned = F.sequence(quotient(start, self.block_words), quotient(last, self.block_words))
         block_start = F.col("block") * self.block_words
         first = F.greatest(start, block_start)
         length = F.least(end, block_start + F.col("block_size")) - first
+        n_words = F.when(F.isnotnull("block_size") & (length > 0), length.cast("int"))
         return (
-            self.layout.withColumn("block", F.explode(spanned))
-            .join(self.slots, ["source_no", "block"], "left")
+            self._spans()
+            .join(drawn, ["source_no", "block"], "left")
             .withColumn("first_word", (first - start).cast("int"))
-            .withColumn("n_words", F.when(F.isnotnull("slot") & (length > 0), length.cast("int")))
+            .withColumn("n_words", n_words)
         )
 
+    def _spans(self) -> DataFrame:
+        """The layout with a row for each ``block`` of its source that a document reaches into."""
+        start = F.col("start")
+        last = F.greatest(start, start + F.col("size") - 1)
+        spanned = F.sequence(quotient(start, self.block_words), quotient(last, self.block_words))
+        return self.layout.withColumn("block", F.explode(spanned))
+
 
 def mix_sources(docs: DataFrame, recipe: Recipe) -> Mix:
     """Plan a mix of rows with ``doc_id``, ``source`` and ``text``. Other columns are left alone.
@@ -127,15 +189,20 @@ def mix_sources(docs: DataFrame, recipe: Recipe) -> Mix:
     totals = _few(sized.groupBy("source").agg(F.sum("size"), F.count("*")))
     sizes = {source: size for source, size, _ in totals}
     targets = source_targets(sizes, recipe)
+    offsets = [0, *accumulate(-(-size // recipe.block_words) for size in sizes.values())]
     plan = [
-        (number, source, size, float(targets[source]), round(targets[source]))
+        (number, source, offsets[number], size, float(targets[source]), round(targets[source]))
         for number, (source, size) in enumerate(sizes.items())
     ]
-    schema = "source_no int, source string, source_size long, target double, quota long"
+    schema = (
+        "source_no int, source string, blocks_before long, source_size long, target double, "
+        "quota long"
+    )
     sources = F.broadcast(_constant_table(docs, plan, schema))
-    draws = [_blocks_needed(quota, size, recipe.block_words) for _, _, size, _, quota in plan]
+    draws = [_blocks_needed(quota, size, recipe.block_words) for *_, size, _, quota in plan]
     layout = _lay_out(sized, sources, sum(rows for *_, rows in totals), recipe.seed)
-    return Mix(docs, layout, _draw_slots(sources, draws, recipe), recipe.block_words)
+    slots = _draw_slots(sources, draws, recipe)
+    return Mix(docs, layout, slots, recipe.block_words, sources, offsets[-1], recipe.seed)
 
 
 def repeating_weights(docs: DataFrame, pattern: tuple[float, ...]) -> dict[Source, float]:
@@ -174,9 +241,10 @@ def permute(index: Column, size: Column, key: Column) -> Column:
 
 
 def _usage(pieces: DataFrame) -> DataFrame:
-    document = ["row_key", "source", "size", "source_size", "target", "place"]
+    document = (F.first(name).alias(name) for name in ("source", "size", "source_size", "target"))
     taken = F.coalesce(F.sum("n_words"), F.lit(0)).alias("taken")
-    totals = pieces.groupBy(*document).agg(taken)
+    # After a join on just these keys, the rows are summed as they pass, without a hash table.
+    totals = pieces.groupBy("row_key", "place").agg(*document, taken)
     return totals.select("row_key.doc_id", "size", "source_size", "target", "taken", "source")
 
 
@@ -184,15 +252,29 @@ def _lay_out(sized: DataFrame, sources: DataFrame, rows: int, seed: int) -> Data
     """Add ``start``, a row's first word in its source, and ``place`` to tell repeats apart."""
     bits = max(_MIN_BUCKET_BITS, (rows // _BUCKET_ROWS).bit_length())
     ordered = (
-        sized.join(sources, sized["source"].eqNullSafe(sources["source"]))
+        _with_order(sized, sources, seed)
         .drop(sized["source"])
-        .withColumn("order", F.xxhash64(F.lit(seed), "row_key"))
         .withColumn("bucket", F.shiftright("order", 64 - bits))
     )
     within = Window.partitionBy("source_no", "bucket").orderBy("order", "row_key")
     return _with_starts(ordered, "size", within).withColumn("place", F.row_number().over(within))
 
 
+def _with_order(rows: DataFrame, sources: DataFrame, seed: int) -> DataFrame:
+    """Add the columns of each row's source, and the ``order`` in which that lays out its rows."""
+    joined = rows.join(sources, rows["source"].eqNullSafe(sources["source"]))
+    return joined.withColumn("order", F.xxhash64(F.lit(seed), "row_key"))
+
+
+def _position(order: Column) -> Column:
+    """Sorts the documents of all sources as ``_block_number`` sorts their blocks."""
+    return F.struct("source_no", order.alias("order")).alias("position")
+
+
+def _block_number() -> Column:
+    return F.col("blocks_before") + F.col("block")
+
+
 def _with_starts(rows: DataFrame, column: str, within: WindowSpec) -> DataFrame:
     """Add ``start``: the sum of a column over a source's earlier buckets and rows ``within`` one.
 

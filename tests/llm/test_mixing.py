@@ -1,4 +1,5 @@
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -64,6 +65,55 @@ def test_blocks_are_full_and_hold_the_words_taken(mix, usage):
     assert all(abs(drawn[shard] - 100 * share) < 20 for shard in range(len(blocks) // 100))
 
 
+def blocks_by_hand(mix):
+    """Every slot's block, cut from its source's words laid end to end. No id has two texts."""
+    texts = {row.doc_id: row.text or "" for row in mix.docs.collect()}
+    laid_out = {}
+    for row in mix.layout.orderBy("start").collect():
+        words = [(row, word) for word in texts[row.row_key.doc_id].split()]
+        laid_out.setdefault(row.source_no, []).extend(words)
+    for slot in mix.slots.collect():
+        first = slot.block * mix.block_words
+        owners, words = zip(*laid_out[slot.source_no][first : first + slot.block_size])
+        doc_ids = [owner.row_key.doc_id for owner in dict.fromkeys(owners)]
+        yield slot.shard, slot.slot, owners[0].source, doc_ids, list(words)
+
+
+@pytest.mark.parametrize("partitions", [1, 7, 150])
+def test_blocks_are_whole_wherever_a_tasks_share_ends(spark, rows, configure, partitions):
+    configure(
+        {"spark.sql.shuffle.partitions": partitions, "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    )
+    repeats = [rows[5]] * 60 + [(None, "rare", "no id")] * 90
+    tiny = [(1_000 + n, None, [None, "", f"word{n}"][n % 3]) for n in range(600)]
+    mix = mix_sources(frame(spark, rows + repeats + tiny, SCHEMA), RECIPE)
+    assert sorted(map(tuple, mix.blocks().collect())) == sorted(blocks_by_hand(mix))
+    assert Counter(mix.packed_usage().collect()) == Counter(mix.usage().collect())
+
+
+@pytest.mark.parametrize("wordless", [[], [(1, "hot", None), (None, None, " ")]])
+def test_a_corpus_without_words_gives_no_blocks(spark, wordless):
+    mix = mix_sources(frame(spark, wordless, SCHEMA), RECIPE)
+    assert mix.blocks().collect() == []
+    assert [row.taken for row in mix.packed_usage().collect()] == [0] * len(wordless)
+
+
+def test_packing_shuffles_the_texts_once(mix, configure, capsys):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    mix.blocks().explain("formatted")
+    shuffled = re.findall(r"^\(\d+\) Exchange\nInput.*", capsys.readouterr().out, re.MULTILINE)
+    (with_texts,) = (columns for columns in shuffled if "source#" in columns)
+    assert "text#" in with_texts
+
+
+def test_a_larger_corpus_is_packed_by_more_tasks_of_even_size(spark, configure, monkeypatch):
+    configure({"spark.sql.shuffle.partitions": "2", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(mixing, "_STRETCH_WORDS", 10 * RECIPE.block_words)
+    docs = frame(spark, [(n, "hot", "a b c d e") for n in range(640)], SCHEMA)
+    tasks = mix_sources(docs, RECIPE).blocks().select(F.spark_partition_id(), "words").collect()
+    assert Counter(task for task, _ in tasks) == dict.fromkeys(range(20), 10)
+
+
 def test_whole_documents_come_as_often_as_they_are_taken(mix, usage):
     documents = mix.documents()
     copies = Counter(row.doc_id for row in documents.collect())
