store_ods_load: tell line ends from each file's header alone

Symptom: A delivery with line breaks inside fields was read twice from start to end.
Evidence: On 400,000 records, a text scan of 401,570 lines (182 MB) and a shuffle served only to see whether each file's header ends in CRLF.
Fix: Read just the first line of each file, through the session's file system and codecs, so that the records are scanned once.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 362 -> 328 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 4.39 -> 2.55 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 34 -> 0 MB; at 6 GB of input CPU 1254 -> 1215 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 26.41 -> 15.36 GB, longest task 18 -> 21 s, peak JVM execution memory of a task 34 -> 0 MB; with hot keys, at 1 GB of input CPU 319 -> 309 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 4.39 -> 2.55 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 34 -> 0 MB.

@@ -1,6 +1,7 @@
 """CSV deliveries: UTF-8, one header line, fields bound by position, inner quotes doubled."""
 
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,6 +9,8 @@ from pyspark.sql import functions as F
 from gleanhouse.functions.text import or_empty
 from gleanhouse.operators.ordering import number_runs
 from gleanhouse.schemas import Table
+from gleanhouse.session import side_by_side
+from gleanhouse.sources.filesystem import first_line
 
 CRLF = "\r\n"
 # Longer deliveries are written as several files, so that no task has to handle a whole one.
@@ -98,10 +101,10 @@ def _read_whole_files(spark: SparkSession, folder: str, table: Table) -> DataFra
     reader = spark.read.schema(table.schema).options(header=True, multiLine=True, lineSep="\n")
     rows = reader.options(**_VERBATIM).csv(folder).select("*", path)
 
-    starts = spark.read.text(folder, lineSep="\n").where("_metadata.file_block_start = 0")
-    ends = starts.select(path, F.col("value").endswith("\r"), F.monotonically_increasing_id())
-    files = ends.toDF("file", "crlf", "line").groupBy("file").agg(F.min_by("crlf", "line"))
-    crlf_files = [file for file, crlf in files.collect() if crlf]
+    # A scan can't stop after each file's header, and would read the whole delivery a second time.
+    files = rows.inputFiles()
+    has_crlf = side_by_side(spark, lambda file: first_line(spark, file).endswith("\r"), files)
+    crlf_files = [unquote(file) for file, crlf in zip(files, has_crlf) if crlf]
     if not crlf_files:
         return rows
     crlf, names = F.col("file_path").isin(crlf_files), list(table.columns)

@@ -1,5 +1,6 @@
 """Folders and small files on whatever file system the session is configured for."""
 
+from contextlib import closing
 from threading import Lock
 from uuid import uuid4
 
@@ -81,3 +82,15 @@ class TemporaryFolder(Folder):
     def remove(self) -> None:
         self._files.delete(self._path, True)
         self._files.cancelDeleteOnExit(self._path)
+
+
+def first_line(spark: SparkSession, uri: str) -> str:
+    """A file's text before its first line feed, decompressed as by Spark's readers."""
+    jvm = spark._jvm
+    path = getattr(jvm, "org.apache.hadoop.fs.Path")(getattr(jvm, "java.net.URI")(uri))
+    streams = getattr(jvm, "org.apache.spark.io.HadoopCodecStreams")
+    line = getattr(jvm, "org.apache.hadoop.io.Text")()
+    settings = spark._jsparkSession.sessionState().newHadoopConf()
+    with closing(streams.createInputStream(settings, path)) as stream:
+        getattr(jvm, "org.apache.hadoop.util.LineReader")(stream, b"\n").readLine(line)
+    return line.toString()

@@ -1,6 +1,7 @@
 """The ridership, warehouse and weather loads: what they write, count and do when run again."""
 
 import csv
+import gzip
 import json
 from datetime import datetime
 
@@ -21,7 +22,9 @@ from gleanhouse.schemas import (
     SUBWAY_RIDES,
     WEATHER_READINGS,
 )
+from gleanhouse.sources.csv_files import read_csv_table
 from gleanhouse.sources.store import TableStore, replace
+from tests.support.reads import counting_reads
 from tests.support.stops import Stopped, stop_at_commit
 from tests.support.tables import assert_same_rows, run_sql, tuples, write_inputs
 
@@ -82,6 +85,34 @@ def test_each_register_file_has_its_own_line_ends(store, tmp_path, multi_line):
     ]
 
 
+def test_line_ends_are_found_in_odd_register_files(store, tmp_path):
+    # Made up for the test: awkward names, compression, and missing, long or undecodable headers.
+    files = {
+        "a b+%41 말.csv": b"\xef\xbb\xbfheader\r\n1,d,x\r\n1,d,x\r\n",
+        "packed.csv.gz": gzip.compress(b"header\r\n2,d,x\r\n"),
+        "long.csv": b"\xff" * 100_000 + b"\r\n,d,x\r\n",
+        "inner.csv": b'he\rader\n3,d,"x\r\ny\r"\n',
+        "bare.csv": b"header",
+        "empty.csv": b"",
+    }
+    (folder := tmp_path / "new csv").mkdir()
+    assert warehouse.load_ods(store, str(folder), multi_line=True).counts == {"loaded": 0}
+    for name, content in files.items():
+        (folder / name).write_bytes(content)
+    ods, counts = warehouse.load_ods(store, str(folder), multi_line=True)
+    landed = [(None, "x"), (1, "x"), (1, "x"), (2, "x"), (3, "x\r\ny\r")]
+    assert (tuples(ods, "rec_no", "col1"), counts) == (landed, {"loaded": 5})
+
+
+@pytest.mark.parametrize("end", ["\n", "\r\n"])
+def test_a_multi_line_delivery_is_scanned_once(spark, tmp_path, end):
+    lines = ["header", *(f'{n},d,"two\nlines",x' for n in range(100)), ""]
+    (tmp_path / "all.csv").write_bytes(end.join(lines).encode())
+    with counting_reads(spark) as read:
+        records = read_csv_table(spark, str(tmp_path), STORE_ODS, multi_line=True).collect()
+    assert read.rows == len(records) == 100
+
+
 def test_one_large_register_file_is_loaded_by_several_tasks(store, tmp_path, configure):
     configure({"spark.sql.files.maxPartitionBytes": "4k"})
     (folder := tmp_path / "csv").mkdir()
