store_warehouse_build: reuse what each layer's build has computed

Symptom: The warehouse job counted its layers again and again, and picked every store's newest record twice.
Evidence: On 400,000 records, four scans of 1,068,866 rows only repeated known counts, and sampling for the fact table's sort read and aggregated a 44 MB shuffle a second time.
Fix: Reconcile the layers from the counts taken when they were built, take the number of stores from the written quality report, and keep the picked records on disk until the fact table is written.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 484 -> 527 s, shuffle 0.67 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 4.16 -> 2.61 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 109 -> 75 MB; at 6 GB of input CPU 1650 -> 1636 s, shuffle 3.91 -> 3.94 GB, spill 0.00 -> 0.00 GB, read 25.02 -> 15.63 GB, longest task 19 -> 17 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 420 -> 524 s, shuffle 0.66 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 4.16 -> 2.60 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 109 -> 75 MB.

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from decimal import Decimal
 from functools import partial
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +16,13 @@ from gleanhouse.operators.cleansing import first_fault
 from gleanhouse.operators.ordering import largest_id
 from gleanhouse.operators.quality import count_where, layer_counts
 from gleanhouse.plans import stores, weather
-from gleanhouse.plans.store_reports import Box, find_stores, quality_of_counts, with_local_weather
+from gleanhouse.plans.store_reports import (
+    Box,
+    find_stores,
+    quality_of_counts,
+    reported_stores,
+    with_local_weather,
+)
 from gleanhouse.schemas import (
     DISTRICT_MART,
     STORE_COUNTS,
@@ -72,10 +79,16 @@ def build_fact(store: TableStore, before_delivery: str | None = None) -> Report:
         records = records.where(F.col("delivery") < before_delivery)
 
     def write() -> tuple[DataFrame, int]:
-        fact = store.prepare(replace(STORE_FACT, stores.newest_per_store(records)))
-        cells, count = together(store.spark, partial(_counted, store, fact.rows), fact.rows.count)
-        store.commit(fact, cells, replace(STORE_QUALITY, quality_of_counts(cells.rows)))
-        return fact.rows, count
+        # Sorting the table samples its rows first, which would pick every store's record twice.
+        newest = stores.newest_per_store(records).persist(StorageLevel.DISK_ONLY)
+        try:
+            fact = store.prepare(replace(STORE_FACT, newest))
+        finally:
+            newest.unpersist()
+        cells = _counted(store, fact.rows)
+        quality = store.prepare(replace(STORE_QUALITY, quality_of_counts(cells.rows)))
+        store.commit(fact, cells, quality)
+        return fact.rows, reported_stores(quality.rows)
 
     (rows, inserted), counts = together(store.spark, write, partial(count_records, records))
     skipped = counts["records"] - counts["invalid"] - inserted
@@ -105,16 +118,20 @@ def build_warehouse(
     """Build the chosen layers, each from the one before. Returns every layer's row count."""
     if not set(layers) <= set(LAYERS):
         raise ValueError(f"The layers are {', '.join(LAYERS)}.")
-    counts = {}
+    counts, written = {}, {}
     if "ODS" in layers:
         if csv_folder is None:
             raise ValueError("The ODS layer needs a folder of CSV files.")
         counts |= load_ods(store, csv_folder, multi_line).counts
+        written["ODS"] = counts["loaded"]
     if "FACT" in layers:
         counts |= build_fact(store).counts
+        written["FACT"] = counts["inserted"]
     if "MART" in layers:
         counts |= build_marts(store, recount="FACT" not in layers).counts
-    return Report(layer_counts({name: store.read(table) for name, table in LAYERS.items()}), counts)
+        written["MART"] = counts["districts"]
+    stored = {name: store.read(table) for name, table in LAYERS.items()}
+    return Report(layer_counts(stored, written), counts)
 
 
 def newest_delivery(store: TableStore) -> str:

@@ -120,13 +120,21 @@ def valid_ratio(rows: DataFrame, valid: Column) -> DataFrame:
     return counts.withColumn("percent", percentage(F.col("valid"), F.col("total")))
 
 
-def layer_counts(layers: Mapping[str, DataFrame]) -> DataFrame:
-    """``(layer, records)`` for each named table, to reconcile one layer with the next."""
-    counts = (
-        rows.agg(F.lit(name).alias("layer"), F.count("*").alias("records"))
-        for name, rows in layers.items()
-    )
-    return reduce(DataFrame.union, counts)
+def layer_counts(
+    layers: Mapping[str, DataFrame], counted: Mapping[str, int] | None = None
+) -> DataFrame:
+    """``(layer, records)`` for each named table, to reconcile one layer with the next.
+
+    Tables that the caller has just ``counted`` aren't read again.
+    """
+
+    def count(name: str) -> DataFrame:
+        if counted and name in counted:
+            known = "SELECT ? AS layer, CAST(? AS BIGINT) AS records"
+            return layers[name].sparkSession.sql(known, [name, counted[name]])
+        return layers[name].agg(F.lit(name).alias("layer"), F.count("*").alias("records"))
+
+    return reduce(DataFrame.union, map(count, layers))
 
 
 def profile_text_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

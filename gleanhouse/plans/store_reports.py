@@ -41,6 +41,11 @@ def quality_of_counts(counts: DataFrame) -> DataFrame:
     return _as_metrics(counts.agg(total.alias("total"), percentage(valid, total).alias("percent")))
 
 
+def reported_stores(quality: DataFrame) -> int:
+    """The number of stores that a ``quality_report`` gives."""
+    return int(dict(quality.collect())[ROW_COUNT_METRIC])
+
+
 def _as_metrics(ratio: DataFrame) -> DataFrame:
     metrics = ratio.select(
         F.col("total").cast("string").alias(ROW_COUNT_METRIC),

@@ -149,6 +149,37 @@ def test_the_warehouse_goes_on_from_its_last_whole_layer(store, expected, awkwar
     assert counts["errors"] == sum(row["no_id"] + row["long_id"] for row in deliveries)
 
 
+@pytest.mark.parametrize(
+    ("records", "sizes", "skipped", "errors"),
+    [
+        ([], [0, 0, 0], 0, 0),
+        (["1,d,", "2,d, ", "3,d," + "x" * 21], [0, 0, 3], 0, 3),
+        (["1,d,a", "1,d,a", "2,d, a ", ",,b", "3,d,"], [2, 2, 5], 2, 1),
+    ],
+)
+def test_reported_counts_are_those_of_the_stored_layers(
+    store, tmp_path, records, sizes, skipped, errors
+):
+    (folder := tmp_path / "csv").mkdir()
+    (folder / "all.csv").write_text("\n".join(["header", *records]))
+    for layers in (["ODS"], ["ODS", "FACT", "MART"]):
+        reported, counts = warehouse.build_warehouse(store, str(folder), layers, multi_line=True)
+        stored = [(name, store.read(table).count()) for name, table in warehouse.LAYERS.items()]
+        assert reported.collect() == stored
+        assert reported.dtypes == [("layer", "string"), ("records", "bigint")]
+    assert tuples(reported) == list(zip(["FACT", "MART", "ODS"], sizes))
+    assert (counts["inserted"], counts["skipped"], counts["errors"]) == (sizes[0], skipped, errors)
+
+
+def test_built_layers_are_not_read_again_to_be_counted(spark, store, tmp_path):
+    (folder := tmp_path / "csv").mkdir()
+    (folder / "all.csv").write_text("header\n" + "".join(f"{n},d,id{n}\n" for n in range(1_000)))
+    with counting_reads(spark) as read:
+        warehouse.build_warehouse(store, str(folder), multi_line=True).rows.collect()
+    # The files, the raw layer for its size, its faults and its stores, and the fact table.
+    assert read.rows // 1_000 == 5
+
+
 def test_a_published_delivery_is_numbered_after_the_stored_records_once(store, expected, tmp_path):
     (folder := tmp_path / "csv").mkdir()
     (folder / "b.csv").write_bytes(b"id,name\r\nthird,x" + b"," * 37 + b"37.5\r\n\r\n")
